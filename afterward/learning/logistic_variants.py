@@ -1,0 +1,146 @@
+"""Many logistic models of the same rows, fitted in shared scans.
+
+MLlib scans the rows some twenty times for each model, so a cross-validated grid of thirty takes six
+hundred scans. Here one scan sums the loss, gradient and curvature of every model, and Newton's method
+(Lee, Sun and Saunders, 2014, for the L1 penalty) needs about seven scans in all.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from afterward.functions.arrays import to_matrix
+from afterward.functions.columns import sigmoid
+from afterward.learning.training_set import TrainingSet
+from afterward.session import ship_with_tasks
+from afterward.sources.tables import small_table
+
+ship_with_tasks(__name__)
+
+# A fit ends when its next step promises less than this share of the objective.
+TOLERANCE = 1e-11
+MAX_STEPS = 200
+# Wide models share a scan with fewer others, so that a task's sums stay within this many numbers.
+MAX_SUMS_PER_SCAN = 4_000_000
+NO_FOLD = -1
+
+
+@dataclass(frozen=True)
+class Variant:
+    """One model: its objective as in ``fit_logistic``, a fold that it does not see, and inputs that it ignores."""
+
+    c: float = 1.0
+    penalty: str = "l2"
+    held_out: int = NO_FOLD
+    ignored: tuple[int, ...] = ()
+
+    def __post_init__(self):
+        if self.penalty not in ("l1", "l2") or self.c <= 0:
+            raise ValueError(f"need a positive c and the penalty 'l1' or 'l2', not {self.c} and {self.penalty!r}")
+
+
+def fit_variants(training: TrainingSet, variants: Sequence[Variant], start: np.ndarray | None = None) -> np.ndarray:
+    """One row of coefficients per variant, with the intercept last. The search begins at ``start``."""
+    width = len(training.names)
+    if start is None:
+        start = np.append(np.zeros(width), np.log(training.positives / training.negatives))
+    fits = [_Fit(variant, start) for variant in variants]
+    for _ in range(MAX_STEPS):
+        unfinished = [fit for fit in fits if not fit.finished]
+        if not unfinished:
+            return np.array([fit.weights for fit in fits])
+        for group in batched(unfinished, max(1, MAX_SUMS_PER_SCAN // (width + 2) ** 2)):
+            weights = np.array([fit.weights for fit in group])
+            held_out = np.array([fit.variant.held_out for fit in group])
+            sums = training.total(partial(_sums, weights, held_out), (len(group), width + 3, width + 1))
+            for fit, own in zip(group, sums):
+                fit.advance(loss=own[0, 0], gradient=own[1], curvature=own[2:])
+    raise RuntimeError(f"the logistic fits did not converge in {MAX_STEPS} steps")
+
+
+def score_held_out(rows: DataFrame, variants: Sequence[Variant], coefficients: np.ndarray) -> DataFrame:
+    """Each encoded row once per variant that held out its ``fold``, with ``c``, ``penalty`` and ``probability``."""
+    models = small_table(
+        rows.sparkSession,
+        [(one.held_out, float(one.c), one.penalty, weights.tolist()) for one, weights in zip(variants, coefficients)],
+        "fold int, c double, penalty string, weights array<double>",
+    )
+    width = coefficients.shape[1] - 1
+    products = F.zip_with("inputs", F.slice("weights", 1, width), lambda value, weight: value * weight)
+    margin = F.aggregate(products, F.get("weights", width), lambda total, product: total + product)
+    return rows.join(F.broadcast(models), "fold").withColumn("probability", sigmoid(margin)).drop("weights")
+
+
+def _sums(weights: np.ndarray, held_out: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Per model, over a batch: a row that starts with the loss, the gradient, and then the curvature matrix."""
+    inputs = np.column_stack([to_matrix(batch["inputs"], weights.shape[1] - 1), np.ones(len(batch))])
+    label = batch["label"].to_numpy()
+    sums = np.zeros((len(weights), weights.shape[1] + 2, weights.shape[1]))
+    for own, margin, fold in zip(sums, weights @ inputs.T, held_out):
+        seen = True if fold == NO_FOLD else batch["fold"].to_numpy() != fold
+        normalizer = np.logaddexp(0, margin)
+        probability = np.exp(margin - normalizer)
+        own[0, 0] = np.sum(seen * (normalizer - label * margin))
+        own[1] = (seen * (probability - label)) @ inputs
+        own[2:] = (inputs.T * (seen * probability * np.exp(-normalizer))) @ inputs
+    return sums
+
+
+class _Fit:
+    """The search for one variant's coefficients. ``weights`` is the point to measure next."""
+
+    def __init__(self, variant: Variant, start: np.ndarray):
+        self.variant = variant
+        self.free = np.setdiff1d(np.arange(len(start)), variant.ignored)
+        self.weights = np.zeros(len(start))
+        self.weights[self.free] = start[self.free]
+        self.best_weights, self.best_objective = self.weights, np.inf
+        self.finished = False
+
+    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        """Take a Newton step, or go half-way back if the last one made things worse."""
+        strength, sparse = 1 / self.variant.c, self.variant.penalty == "l1"
+        slopes = self.weights[:-1]
+        objective = loss + strength * (np.abs(slopes).sum() if sparse else slopes @ slopes / 2)
+        if not objective <= self.best_objective * (1 + TOLERANCE):
+            self.weights = (self.weights + self.best_weights) / 2
+            return
+        self.best_weights, self.best_objective = self.weights.copy(), objective
+
+        curvature = curvature[np.ix_(self.free, self.free)]
+        step = (_l1_step if sparse else _l2_step)(self.weights[self.free], gradient[self.free], curvature, strength)
+        self.weights[self.free] += step
+        promised = step @ curvature @ step + (0 if sparse else strength * step[:-1] @ step[:-1])
+        self.finished = promised <= TOLERANCE * objective
+
+
+def _l2_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, strength: float) -> np.ndarray:
+    ridge = np.append(np.full(len(weights) - 1, strength), 0)
+    return -np.linalg.solve(curvature + np.diag(ridge), gradient + ridge * weights)
+
+
+def _l1_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, strength: float) -> np.ndarray:
+    """Minimise the quadratic model plus the L1 penalty by coordinate descent, with the intercept solved for."""
+    means = curvature[-1, :-1] / curvature[-1, -1]
+    centred = curvature[:-1, :-1] - np.outer(means, curvature[-1, :-1])
+    slope = gradient[:-1] - means * gradient[-1]
+    target = weights[:-1].copy()
+    for _ in range(10_000):
+        gain = 0.0
+        for index, bend in enumerate(centred.diagonal()):
+            pull = bend * target[index] - slope[index]
+            excess = abs(pull) - strength
+            change = (np.sign(pull) * excess / bend if excess > 0 and bend > 0 else 0.0) - target[index]
+            target[index] += change
+            slope += change * centred[index]
+            gain += bend * change * change
+        if gain <= TOLERANCE**1.5 * curvature[-1, -1]:
+            break
+    step = target - weights[:-1]
+    return np.append(step, -gradient[-1] / curvature[-1, -1] - means @ step)
