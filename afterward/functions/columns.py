@@ -1,6 +1,7 @@
 """Small expressions with the null handling that the reports and features share."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +48,12 @@ def percent(part: str, whole: str) -> Column:
     return F.call_function("div", F.col(part) * 20_000 + F.col(whole), divisor) / 100
 
 
+def sum_all(terms: Sequence[Column]) -> Column:
+    """The sum of the terms as a shallow expression, which Spark can analyse however many there are."""
+    middle = len(terms) // 2
+    return sum_all(terms[:middle]) + sum_all(terms[middle:]) if middle else terms[0]
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to the log-odds."""
     return 1 / (1 + F.exp(-log_odds))

@@ -56,6 +56,7 @@ def fit_random_forest(
         maxDepth=max_depth,
         minInstancesPerNode=max(min_leaf_rows, (min_split_rows + 1) // 2),
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=seed,
         **OUTPUT_COLUMNS,
     )

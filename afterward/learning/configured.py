@@ -64,8 +64,7 @@ def select_inputs(design: Design, rows: DataFrame, settings: Settings) -> Design
     if settings.selection_method == "none":
         return design
     ranking = significance.best_features(design.long_form(rows, STAY_LABEL), STAY_LABEL, settings.features_to_select)
-    chosen = ranking.where(F.col("selected") & (F.col("method") == settings.selection_method))
-    return design.keeping([row.feature for row in chosen.collect()])
+    return design.keeping(significance.selected_features(ranking, settings.selection_method))
 
 
 def in_folds(rows: DataFrame, design: Design, folds: int, settings: Settings) -> tuple[TrainingSet, TrainingSet]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from afterward.learning.steps import Design, EncounterMeasures, FillMissing
-from afterward.operators import encoding, encounters, missing
+from afterward.operators import encoding, missing
 from afterward.operators.encounters import EXTENDED_INPUTS, ONE_HOT_FIELDS, PLAIN_INPUTS
 from afterward.session import concurrently
 from afterward.sources.scratch import checkpointed

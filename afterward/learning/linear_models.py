@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterward.functions.columns import flag, sigmoid
+from afterward.functions.columns import flag, sigmoid, sum_all
 from afterward.sources.schemas import NUMERIC_FIELDS, TEXT_FIELDS
 from afterward.sources.tables import collect_if_small
 
@@ -39,7 +39,7 @@ class LinearModel:
                 if feature.startswith(f"{field}_"):
                     terms.append(F.when(F.col(field) == feature.removeprefix(f"{field}_"), weight).otherwise(0))
         fits_64_bits = sum(map(abs, self.weights.values())) < 2**32
-        return _balanced_sum([term.cast("bigint" if fits_64_bits else "decimal(20,0)") for term in terms])
+        return sum_all([term.cast("bigint" if fits_64_bits else "decimal(20,0)") for term in terms])
 
 
 def load_models(model_weights: DataFrame) -> dict[str, LinearModel]:
@@ -79,9 +79,3 @@ def score_under_each(rows: DataFrame, models: Mapping[str, LinearModel], keep: S
     scores = [F.struct(F.lit(name).alias("model_name"), model.score().alias("score")) for name, model in models.items()]
     listed = F.array(*scores) if scores else F.array().cast("array<struct<model_name: string, score: bigint>>")
     return rows.select(*keep, F.inline(listed)).withColumn("probability", probability("score"))
-
-
-def _balanced_sum(terms: Sequence[Column]) -> Column:
-    """The sum as a shallow expression, which Spark can analyse for any number of terms."""
-    middle = len(terms) // 2
-    return _balanced_sum(terms[:middle]) + _balanced_sum(terms[middle:]) if middle else terms[0]

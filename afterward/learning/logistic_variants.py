@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterward.functions.arrays import to_matrix
-from afterward.functions.columns import sigmoid
+from afterward.functions.columns import sigmoid, sum_all
 from afterward.learning.training_set import TrainingSet
 from afterward.session import ship_with_tasks
 from afterward.sources.tables import small_table
@@ -72,8 +72,8 @@ def score_held_out(rows: DataFrame, variants: Sequence[Variant], coefficients: n
         "fold int, c double, penalty string, weights array<double>",
     )
     width = coefficients.shape[1] - 1
-    products = F.zip_with("inputs", F.slice("weights", 1, width), lambda value, weight: value * weight)
-    margin = F.aggregate(products, F.get("weights", width), lambda total, product: total + product)
+    terms = [f"inputs[{index}] * weights[{index}]" for index in range(width)] + [f"weights[{width}]"]
+    margin = sum_all([F.expr(term) for term in terms])
     return rows.join(F.broadcast(models), "fold").withColumn("probability", sigmoid(margin)).drop("weights")
 
 

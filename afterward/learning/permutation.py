@@ -38,8 +38,7 @@ def permutation_importance(
     shuffled = F.explode(F.sequence(F.lit(NOTHING_SHUFFLED), F.lit(len(fields) - 1)))
     borrowed = [f"if(shuffled = {index}, donor.`{name}`, `{name}`) AS `{name}`" for index, name in enumerate(fields)]
     variants = takers.join(donors, "position").withColumn("shuffled", shuffled).selectExpr("shuffled", label, *borrowed)
-    thresholds = metrics.threshold_counts(score(variants), label, ["shuffled"])
-    aucs = dict(metrics.auc(thresholds, ["shuffled"]).select("shuffled", "auc").collect())
+    aucs = dict(metrics.auc(score(variants), label, ["shuffled"]).select("shuffled", "auc").collect())
 
     figures = [(name, aucs.get(NOTHING_SHUFFLED), aucs.get(index)) for index, name in enumerate(fields)]
     table = small_table(rows.sparkSession, figures, "feature string, baseline_auc double, permuted_auc double")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterward.functions.arrays import to_lists, to_matrix
-from afterward.functions.draws import DEFAULT_SEED, random_bits
+from afterward.functions.draws import DEFAULT_SEED, uniform
 from afterward.learning.training_set import spread
 from afterward.session import ship_with_tasks
 from afterward.sources.scratch import scratch_folder
@@ -56,7 +56,9 @@ class Leaves:
 
 def background_sample(rows: DataFrame, key: str, size: int = BACKGROUND_ROWS, seed: int = DEFAULT_SEED) -> np.ndarray:
     """The ``inputs`` of a repeatable random sample of encoded rows."""
-    drawn = rows.orderBy(random_bits(seed, "background", key), key).limit(size)
+    draw = uniform(seed, "background", key)
+    # The filter leaves about ten times the rows needed, so that not every task sends its own smallest draws.
+    drawn = rows.where(draw < 10 * size / rows.count()).orderBy(draw, key).limit(size)
     return np.array([row.inputs for row in drawn.select("inputs").collect()])
 
 

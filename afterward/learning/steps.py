@@ -110,7 +110,8 @@ class Design:
 
     def long_form(self, rows: DataFrame, label: str) -> DataFrame:
         """One ``(feature, value, label)`` row per row and input."""
-        cells = self.encode(rows).select(label, F.posexplode("inputs").alias("position", "value"))
+        # For a plain explode, Spark would derive a filter on the whole array, which takes very long to optimise.
+        cells = self.encode(rows).select(label, F.posexplode_outer("inputs").alias("position", "value"))
         return cells.select(F.get(F.lit(self.names), "position").alias("feature"), "value", label)
 
 

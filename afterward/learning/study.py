@@ -47,9 +47,9 @@ class FeatureStudy:
 
     def mutual_information(self) -> DataFrame:
         """The mutual information per feature after imputation, with each distinct value as a category."""
-        numbers = self._numbers(self.imputed).withColumn("value", F.struct(F.lit(""), "value"))
-        texts = self._texts(self.imputed).withColumn("value", F.struct("value", F.lit(0.0)))
-        return significance.mutual_information(significance.contingency(numbers.union(texts), COHORT_LABEL))
+        numbers = significance.contingency(self._numbers(self.imputed), COHORT_LABEL)
+        texts = significance.contingency(self._texts(self.cohort), COHORT_LABEL, missing.UNKNOWN)
+        return significance.mutual_information(numbers.drop("category").union(texts.drop("category")))
 
     def forest_importances(self) -> np.ndarray:
         """The impurity importance of each of the ``features`` in a random forest."""

@@ -46,7 +46,7 @@ class TrainingSet:
         if not (positives and negatives):
             raise ValueError(f"training needs both classes, not {positives} positive and {negatives} negative rows")
         folds = ["fold"] if "fold" in rows.columns else []
-        encoded = spread(design.encode(rows).select(F.col(label).alias("label"), "inputs", *folds), positives + negatives)
+        encoded = design.encode(spread(rows, positives + negatives)).selectExpr(f"{label} AS label", "inputs", *folds)
         ordered = encoded.sortWithinPartitions(F.xxhash64(*encoded.columns))
         return cls(checkpointed(ordered), design.names, positives, negatives)
 

@@ -135,7 +135,7 @@ def _logistic_aucs(training: TrainingSet, held_out: DataFrame, candidates: Seque
     variants = [Variant(**candidate.settings, held_out=fold) for candidate in candidates for fold in range(folds)]
     scored = score_held_out(held_out, variants, fit_variants(training, variants))
     by = ["c", "penalty", "fold"]
-    found = metrics.auc(metrics.threshold_counts(scored, "label", by, "probability"), by).collect()
+    found = metrics.auc(scored, "label", by, "probability").collect()
     aucs = {Variant(row.c, row.penalty, row.fold): row.auc for row in found}
     return [aucs[variant] for variant in variants]
 

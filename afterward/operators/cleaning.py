@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterward.functions.columns import holds, nan_to_null
@@ -117,13 +117,16 @@ def repair_lab_results(labs: DataFrame, ignore_case: bool = False, fill_missing_
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Of the rows that agree in ``keys``, keep the one with the smallest ``order``.
+    """Of the rows that agree in ``keys``, keep the one with the smallest ``order``, and add ``duplicates_removed``.
 
-    Spark applies the limit of one row per group before the shuffle too, so a record that was entered
-    a billion times reaches its task once per input partition.
+    As an aggregation this starts on the map side, so a record that was entered a billion times reaches its
+    task once per input partition.
     """
-    entry = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return rows.withColumn("_entry", entry).where("_entry = 1").drop("_entry")
+    others = [name for name in rows.columns if name not in keys]
+    groups = rows.groupBy(*keys).agg(
+        F.min_by(F.struct(*others), order).alias("_first"), (F.count("*") - 1).alias("duplicates_removed")
+    )
+    return groups.select("*", "_first.*").select(*rows.columns, "duplicates_removed")
 
 
 def drop_duplicate_records(tables: Tables) -> Tables:
@@ -131,14 +134,11 @@ def drop_duplicate_records(tables: Tables) -> Tables:
     return {name: keep_first(tables[name], keys, key_of(name)) for name, keys in DUPLICATE_KEYS.items()}
 
 
-def duplicate_report(tables: Tables) -> DataFrame:
-    """Per record that ``drop_duplicate_records`` keeps: its id and the number of later entries."""
+def duplicate_report(deduplicated: Tables) -> DataFrame:
+    """Per record that ``drop_duplicate_records`` kept: its id and the number of its later entries."""
     return union_all(
-        tables[name]
-        .groupBy(*keys)
-        .agg(F.min(key_of(name)).alias("row_id"), (F.count("*") - 1).alias("duplicates_removed"))
-        .select(F.lit(name).alias("table_name"), "row_id", "admission_id", "duplicates_removed")
-        for name, keys in DUPLICATE_KEYS.items()
+        rows.selectExpr(f"'{name}' AS table_name", f"{key_of(name)} AS row_id", "admission_id", "duplicates_removed")
+        for name, rows in deduplicated.items()
     )
 
 

@@ -19,17 +19,21 @@ SHORT_NAMES = {"lab_results": "labs", "stay_procedures": "procedures"}
 class Stage:
     """One stage of cleaning.
 
-    ``apply`` returns the tables that the stage changes. ``audit`` takes the tables before the stage and
+    ``operator`` returns the tables that the stage changes. ``audit`` takes the tables before the stage and
     the changed ones, and returns ``(metric, count)`` rows that add up to the stage's counters.
     """
 
     operation: str
-    apply: Callable[[Tables], Tables]
+    operator: Callable[[Tables], Tables]
     audit: Callable[[Tables, Tables], DataFrame]
 
+    def apply(self, tables: Tables) -> Tables:
+        """The changed tables, without the columns in which the operator notes what it did."""
+        return {name: rows.select(tables[name].columns) for name, rows in self.operator(tables).items()}
+
 
 def _repair(name: str, repair: Callable[[DataFrame], DataFrame], tables: Tables) -> Tables:
-    return {name: repair(tables[name]).select(tables[name].columns)}
+    return {name: repair(tables[name])}
 
 
 def _counters(rows: DataFrame, **metrics: Column) -> DataFrame:

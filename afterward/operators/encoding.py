@@ -23,7 +23,7 @@ TARGET_SMOOTHING = 20.0
 def moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float | None]]:
     """The mean and the population standard deviation of each column."""
     figures = rows.selectExpr(*[f"array(avg(`{name}`), stddev_pop(`{name}`))" for name in columns]).first()
-    return dict(zip(columns, figures))
+    return dict(zip(columns, figures or ()))
 
 
 def standardize(rows: DataFrame, moments: Mapping[str, Sequence[float | None]]) -> DataFrame:

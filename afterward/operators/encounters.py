@@ -11,6 +11,7 @@ from afterward.sources.tables import small_table
 KEY = "patient_id"
 LABEL = "readmitted"
 
+GENDER_CODES = {"Male": 0.0, "Female": 1.0}
 # The upper ends, included, of age bands 0 to 3. The first band starts above 0.
 AGE_BAND_ENDS = (30, 50, 70, 100)
 
@@ -30,14 +31,18 @@ def complete(encounters: DataFrame) -> DataFrame:
 
 
 def fully_measured(encounters: DataFrame) -> DataFrame:
-    """The ``complete`` encounters for which ``with_measures`` can derive everything."""
-    return complete(encounters).where(F.col("age").between(1, AGE_BAND_ENDS[-1]) & (F.col("time_in_hospital") != 0))
+    """The labelled encounters for which ``with_measures`` leaves no number null."""
+    derivable = F.col("age").between(1, AGE_BAND_ENDS[-1]) & (F.col("time_in_hospital") != 0)
+    return labelled(encounters).dropna(subset=list(PLAIN_INPUTS)).where(derivable & gender_code().isNotNull())
 
 
 def gender_code() -> Column:
     """0 for male and 1 for female, whatever the case and outer white space; otherwise null."""
     gender = F.col("gender")
-    return F.when(gender.rlike(r"(?iU)\A\s*male\s*\z"), 0.0).when(gender.rlike(r"(?iU)\A\s*female\s*\z"), 1.0)
+    # Plain comparisons settle nearly all rows before any pattern is tried.
+    exact = [F.when(gender == name, code) for name, code in GENDER_CODES.items()]
+    loose = [F.when(gender.rlike(rf"(?iU)\A\s*{name}\s*\z"), code) for name, code in GENDER_CODES.items()]
+    return F.coalesce(*exact, *loose)
 
 
 def with_measures(encounters: DataFrame) -> DataFrame:

@@ -92,7 +92,9 @@ def clinical_features(tables: Tables) -> DataFrame:
 
 def fill_defaults(features: DataFrame) -> DataFrame:
     """Missing numbers become 0 and missing texts 'Unknown'. Dates stay as they are."""
-    return features.fillna(0).fillna(UNKNOWN)
+    # Filling all columns would generate a method too long for the JVM to compile.
+    nullable = [field.name for field in features.schema if field.nullable]
+    return features.fillna(0, nullable).fillna(UNKNOWN, nullable)
 
 
 def split_label_rows(tables: Tables, test_share: float = 0.2, validation_share: float = 0.2) -> DataFrame:

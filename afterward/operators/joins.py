@@ -19,7 +19,9 @@ def lookup(
     """
     keys = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     if not match_null:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        filled = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        table = table.where(filled)
+        rows = rows.where(filled) if how in ("inner", "left_semi") else rows
     equal = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in keys.items()]
     return rows.join(table.withColumnsRenamed(keys), equal, how).drop(*keys.values())
 

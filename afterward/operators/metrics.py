@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterward.functions.columns import holds, ratio_or_zero
-from afterward.operators.ordering import running_totals
+from afterward.operators.ordering import in_ranges, running_totals
 
 DECISION_THRESHOLD = 0.5
 # Probabilities are kept this far from 0 and 1, so that one confident miss has a finite loss.
@@ -48,23 +48,19 @@ def threshold_counts(rows: DataFrame, label: str, by: Sequence[str] = (), score:
     return running_totals(counts, [F.desc("score")], amounts, by)
 
 
-def auc(thresholds: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
-    """From ``threshold_counts``: the share of (positive, negative) pairs in the right order, ties counting half."""
-    outranking = F.col("positives_so_far") - F.col("positives") / 2
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return thresholds.groupBy(*by).agg(
-        F.sum("positives").alias("positives"),
-        F.sum("negatives").alias("negatives"),
-        F.try_divide(F.sum(F.col("negatives") * outranking), pairs).alias("auc"),
-        *extra,
-    )
+def auc(rows: DataFrame, label: str, by: Sequence[str] = (), score: str = "score") -> DataFrame:
+    """The exact share of (positive, negative) pairs that ``score`` puts in the right order, ties counting half.
+
+    Such pairs are counted within each range of scores, and then between the ranges from their class totals.
+    """
+    counts = in_ranges(class_counts(rows, label, [*by, F.col(score).alias("score")]), [*by, F.desc("score")])
+    ranges = _count_ordered_pairs(counts, ["_range", *by], F.desc("score"), _tied_pairs())
+    return _as_auc(_count_ordered_pairs(ranges, by, F.col("_range"), F.col("ordered_pairs")))
 
 
 def auc_of_few_scores(counts: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
-    """The ``auc`` from ``class_counts`` per ``score``, for scores with a known small number of values."""
-    so_far = Window.partitionBy(*by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {f"{name}_so_far": F.sum(name).over(so_far) for name in ("positives", "negatives")}
-    return auc(counts.withColumns(totals), by, *extra)
+    """The ``auc`` and ``extra`` aggregates of ``class_counts`` per ``score``, if the scores are known to be few."""
+    return _as_auc(_count_ordered_pairs(counts, by, F.desc("score"), _tied_pairs(), *extra))
 
 
 def orient(aucs: DataFrame) -> DataFrame:
@@ -172,7 +168,7 @@ def classification_report(confusions: DataFrame, by: Sequence[str] = ()) -> Data
 
 def headline_metrics(rows: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     """Per group: AUC, log loss, accuracy, and the positive class's precision, recall and F1."""
-    aucs = auc(threshold_counts(rows, label, by, "probability"), by)
+    aucs = auc(rows, label, by, "probability")
     figures = confusion(rows, label, by).withColumn("positive", _class_figures(1)).select("*", "positive.*")
     return figures.join(aucs, list(by)).select(*by, *HEADLINE_METRICS)
 
@@ -187,6 +183,29 @@ def calibration(rows: DataFrame, label: str, by: Sequence[str] = (), bins: int =
     )
 
 
+def _count_ordered_pairs(
+    parts: DataFrame, by: Sequence[str], order: Column, inner: Column, *extra: Column
+) -> DataFrame:
+    """Merge each group's parts, whose scores fall in ``order`` and which hold ``inner`` ordered pairs themselves."""
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = parts.withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in ("positives", "negatives")})
+    return ranked.groupBy(*by).agg(
+        F.sum("positives").alias("positives"),
+        F.sum("negatives").alias("negatives"),
+        F.sum(inner + F.expr("double(positives_so_far - positives) * negatives")).alias("ordered_pairs"),
+        *extra,
+    )
+
+
+def _tied_pairs() -> Column:
+    return F.expr("positives / 2 * negatives")
+
+
+def _as_auc(groups: DataFrame) -> DataFrame:
+    share = F.expr("try_divide(ordered_pairs, double(positives) * negatives)")
+    return groups.withColumn("auc", share).drop("ordered_pairs")
+
+
 def _class_figures(label: int) -> Column:
     """One class's figures from the confusion cells. An undefined ratio is 0."""
     own, other = ("positives", "negatives") if label else ("negatives", "positives")

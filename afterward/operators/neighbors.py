@@ -29,18 +29,23 @@ MAX_CELLS = 65_536
 QUERIES_PER_SEARCH = 20_000
 
 
-def nearest_neighbors(points: DataFrame, width: int, count: int, asking: Column | None = None) -> DataFrame:
+def nearest_neighbors(
+    points: DataFrame, width: int, count: int, asking: Column | None = None, max_distance: float = math.inf
+) -> DataFrame:
     """Add ``neighbors``, the ids of the row's ``count`` nearest other rows by Euclidean distance, nearest first.
 
     ``points`` has a unique ``id`` and a ``point`` of ``width`` finite doubles. If ``asking`` is given, only
-    those rows are returned, though all rows can be neighbours.
+    those rows are returned, though all rows can be neighbours. Rows beyond ``max_distance`` are no neighbours.
     """
     askers = points if asking is None else points.where(asking)
     # One more than asked for, because a row is its own nearest. Further copies of a point can never be needed.
     wanted = count + 1
-    copy = F.row_number().over(Window.partitionBy("point").orderBy(random_bits(DEFAULT_SEED, "copy", "id"), "id"))
+    # The hash only speeds up the window's sort, which is slow on arrays.
+    same_point = Window.partitionBy(F.xxhash64("point"), "point")
+    copy = F.row_number().over(same_point.orderBy(random_bits(DEFAULT_SEED, "copy", "id"), "id"))
     candidates = checkpointed(points.select("id", "point", copy.alias("copy")).where(F.col("copy") <= wanted))
-    sites = askers.groupBy("point").agg(F.min("id").alias("id"), F.lit(math.inf).alias("reach"))
+    full_reach = F.lit(float(max_distance) ** 2)
+    sites = askers.groupBy("point").agg(F.min("id").alias("id"), full_reach.alias("reach"))
 
     tree = _cells(candidates, width, wanted)
 
@@ -61,10 +66,8 @@ def nearest_neighbors(points: DataFrame, width: int, count: int, asking: Column
     combine = partial(DataFrame.unionByName, allowMissingColumns=True)
     at_home = checkpointed(search(combine(sites, candidates).withColumn("cell", home_cell("point"))))
     other_cells = F.array_remove(cells_within("point", "reach"), F.col("cell"))
-    visits = (
-        at_home.withColumn("reach", F.array_max("found.distance"))
-        .select("id", "point", "reach", F.explode(other_cells).alias("cell"))
-    )
+    bounded = at_home.withColumn("reach", F.coalesce(F.get("found.distance", wanted - 1), full_reach))
+    visits = bounded.select("id", "point", "reach", F.explode(other_cells).alias("cell"))
     abroad = search(combine(visits, candidates.withColumn("cell", home_cell("point"))))
 
     # A site has one list of findings per cell that it was searched for in.

@@ -12,15 +12,25 @@ from pyspark.sql import functions as F
 from afterward.sources.scratch import checkpointed
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_range``, which rises with ``order`` and cuts the rows into parts of similar size, one per task.
+
+    The cuts come from a sample and may differ each time the result is computed, so use it only once.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    # Left to itself, a window over the ranges would hash them and give several to one task.
+    return ranged.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<name>_so_far`` (up to and including the row) and ``<name>_total`` (its group's) per amount.
 
     ``order`` must tell the rows of a group apart, and amounts must not be null. The rows are computed
-    at once and checkpointed, because the ranges come from a sample and must not change between reads.
+    at once and checkpointed, so the result can be used any number of times.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranged = in_ranges(rows, [*by, *order])
     in_range = Window.partitionBy("_range", *by).orderBy(*order)
     local = {"_opens_group": F.row_number().over(in_range) == 1}
     for name, amount in amounts.items():

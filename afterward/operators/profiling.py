@@ -97,14 +97,14 @@ def box_statistics(rows: DataFrame, columns: Sequence[str], label: str) -> DataF
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and distinct number (``value``) or other ``text``: its ``rows``, and as ``n`` the non-null ones."""
     numeric, _ = numeric_and_text(rows, columns)
-    cells = [
-        f"named_struct('value', double(`{name}`), 'text', string(NULL)) AS `{name}`"
-        if name in numeric
-        else f"named_struct('value', double(NULL), 'text', string(`{name}`)) AS `{name}`"
-        for name in columns
-    ]
-    values = rows.selectExpr(*cells).unpivot([], None, "feature", "cell").select("feature", "cell.*")
-    counts = values.groupBy("feature", "value", "text").agg(F.count("*").alias("rows"))
+    others = [name for name in columns if name not in numeric]
+    numbers = ["double(NULL)"] * len(others) + [f"double(`{name}`)" for name in numeric]
+    texts = [F.expr(f"if(_position = {position}, string(`{name}`), NULL)") for position, name in enumerate(others)]
+    text = F.coalesce(*texts, F.lit(None).cast("string"))
+    # Columns go by position until they are counted, which is much cheaper than by name.
+    cells = rows.selectExpr("*", f"posexplode(array({', '.join(numbers)})) AS (_position, _number)")
+    groups = cells.groupBy("_position", F.col("_number").alias("value"), text.alias("text"))
+    counts = groups.agg(F.count("*").alias("rows")).withColumn("feature", F.get(F.lit(others + numeric), "_position"))
     return counts.withColumn("n", F.expr("if(value IS NULL AND text IS NULL, 0, rows)"))
 
 
@@ -122,6 +122,7 @@ def _every_column(rows: DataFrame, columns: Sequence[str], figures: DataFrame) -
     numeric, _ = numeric_and_text(rows, columns)
     kinds = [(name, name in numeric) for name in columns]
     names = small_table(rows.sparkSession, kinds, "feature string, is_numeric boolean")
+    # The broadcast holds at most one row per column.
     complete = names.join(F.broadcast(figures), "feature", "left")
     return complete.fillna(0, ["row_count", "missing_count", "unique_values"])
 

@@ -5,8 +5,6 @@ report once per combination of a stay's records. None of those joins is carried
 aggregated on its own and the repetition is applied as a factor.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,9 +76,8 @@ def multiplied_counts(tables: Tables) -> DataFrame:
     null. Models should use ``true_counts``.
     """
     stays = _counted_stays(tables)
-    repeats = {size: F.greatest(size, F.lit(1)) for size in COUNTED_SETS}
     multiplied = {
-        count: reduce(F.try_multiply, [repeats[other] for other in repeats if other != size], F.col(count))
+        count: _product([count, *(f"greatest({other}, 1)" for other in COUNTED_SETS if other != size)])
         for size, subsets in COUNTED_SETS.items()
         for count in (size, *subsets)
     }
@@ -165,6 +162,12 @@ def _counted_stays(tables: Tables) -> DataFrame:
     )
 
 
+def _product(factors: list[str]) -> Column:
+    """The product, or null if it overflows. A trial in doubles is far cheaper than a caught overflow."""
+    exact = " * ".join(factors)
+    return F.expr(f"CASE WHEN 1D * {exact} < 9.223372036854e18 THEN {exact} END")
+
+
 def _with_stay_weights(rows: DataFrame, tables: Tables) -> DataFrame:
     """The rows of known stays, with the ``entries`` and ``weight`` of their stay."""
     stays = with_register_entries(tables["admissions"].select("admission_id"), tables["readmissions"])

@@ -23,9 +23,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     sealed = (F.array_size(parsed) == 2) & (F.get(parsed, 1)["age"].try_cast("bigint") == seal)
 
     body = F.col("_body")
-    typed = {name: _whole_number(body[name]) for name in NUMBER_FIELDS} | {name: _text(body[name]) for name in TEXT_FIELDS}
+    typed = {name: (_text if name in TEXT_FIELDS else _whole_number)(body[name]) for name in fields}
     faults = F.concat_ws(", ", *[F.when(F.isnull(name), name) for name in fields])
-    reason = F.when(body.isNull(), "not a JSON object").when(faults != "", F.concat(F.lit("missing or invalid: "), faults))
+    complaint = F.concat(F.lit("missing or invalid: "), faults)
+    reason = F.when(body.isNull(), "not a JSON object").when(faults != "", complaint)
     return (
         requests.withColumn("_parsed", F.from_json(wrapped, schema, STRICT_JSON))
         .withColumn("_body", F.when(sealed, F.get(parsed, 0)))

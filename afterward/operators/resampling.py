@@ -1,6 +1,6 @@
 """Balancing the two classes of training rows, which need a unique whole-number key and a 0/1 label."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +48,11 @@ def oversample(rows: DataFrame, key: str, label: str, seed: int = DEFAULT_SEED)
 
 def undersample(rows: DataFrame, key: str, label: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The minority and equally many random rows of the majority."""
-    part = random_parts(rows, key, label, lambda sizes: {one: [min(sizes.values())] for one in sizes}, seed, "undersample")
+
+    def kept(sizes: Mapping[int, int]) -> Mapping[int, Sequence[int]]:
+        return {member: [min(sizes.values())] for member in sizes}
+
+    part = random_parts(rows, key, label, kept, seed, "undersample")
     return rows.where(part == 0)
 
 
@@ -63,7 +67,7 @@ def smote(
     """
     imbalance = Imbalance.of(rows, label)
     points = _as_points(rows, key, measures, within).where(F.col(label) == imbalance.minority)
-    bases = nearest_neighbors(points, len(measures) + 1, NEIGHBORS)
+    bases = _with_neighbors(points, measures)
     return _interpolate(bases, points, F.lit(1), imbalance, measures, seed).drop(key)
 
 
@@ -72,15 +76,12 @@ def adasyn(
 ) -> DataFrame:
     """Like ``smote``, but a base is used in proportion to its ``majority_neighbors`` (He et al., 2008)."""
     imbalance = Imbalance.of(rows, label)
-    points, width = _as_points(rows, key, measures, within), len(measures) + 1
+    points = _as_points(rows, key, measures, within)
     is_minority = F.col(label) == imbalance.minority
     minority = points.where(is_minority)
     bases, surroundings = concurrently(
         rows.sparkSession,
-        [
-            lambda: nearest_neighbors(minority, width, NEIGHBORS),
-            lambda: nearest_neighbors(points, width, NEIGHBORS, is_minority),
-        ],
+        [lambda: _with_neighbors(minority, measures), lambda: _with_neighbors(points, measures, is_minority)],
     )
     pairs = surroundings.select("id", F.explode("neighbors").alias("neighbor_id"))
     foreign = lookup(pairs, minority.selectExpr("id AS neighbor_id"), "neighbor_id", "left_anti")
@@ -103,6 +104,10 @@ def _as_points(rows: DataFrame, key: str, measures: Sequence[str], within: str |
     return rows.withColumns({"id": F.col(key), "point": F.array(*axes, apart)})
 
 
+def _with_neighbors(points: DataFrame, measures: Sequence[str], asking: Column | None = None) -> DataFrame:
+    return nearest_neighbors(points, len(measures) + 1, NEIGHBORS, asking, max_distance=FAR_APART / 2)
+
+
 def _interpolate(
     bases: DataFrame, minority: DataFrame, weight: Column, imbalance: Imbalance, measures: Sequence[str], seed: int
 ) -> DataFrame:

@@ -154,6 +154,11 @@ def best_features(values: DataFrame, label: str, count: int) -> DataFrame:
     return scores.withColumn("rank", rank).withColumn("selected", F.col("rank") <= count)
 
 
+def selected_features(ranking: DataFrame, method: str) -> list[str]:
+    """The names of the ``best_features`` by one method."""
+    return [row.feature for row in ranking.where(F.col("selected") & (F.col("method") == method)).collect()]
+
+
 def _class_moments(values: DataFrame, label: str) -> DataFrame:
     """Per feature that varies: size, mean and sample variance of each class, and the pooled ``t``."""
     figures = [

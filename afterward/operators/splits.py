@@ -20,6 +20,9 @@ from afterward.operators.ordering import number_rows
 # Given the number of rows per stratum, the sizes of each stratum's parts but the last.
 type PartSizes = Callable[[Mapping[int, int]], Mapping[int, Sequence[int]]]
 
+# Conditions that select the splits.
+TRAIN, TEST, HELD_OUT = "split = 'train'", "split = 'test'", "split != 'train'"
+
 RANDOM_BUCKET_BITS = 10
 # Buckets up to this size are ranked by one task; larger ones are ranked in ranges.
 MAX_ROWS_PER_TASK = 2_000_000

@@ -57,8 +57,7 @@ def clean_lab_results(
 def dedup_clinical_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store diagnoses, prescriptions and procedures without repeated entries, and list the survivors."""
     tables = read_tables(spark, data_dir, cleaning.DUPLICATE_KEYS)
-    Outputs(spark, output_dir).store(**cleaning.drop_duplicate_records(tables))
-    return cleaning.duplicate_report(tables)
+    return cleaning.duplicate_report(Outputs(spark, output_dir).store(**cleaning.drop_duplicate_records(tables)))
 
 
 def remove_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +74,7 @@ def lab_outlier_screen(
     method: str = "iqr",
     threshold: float = outliers.DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """List each lab test's outliers by quartile fences and by z-score, and store the labs without those of ``method``."""
+    """List each lab test's outliers by quartile fences and z-score; store the labs without those of ``method``."""
     if method not in outliers.METHODS:
         raise ValueError(f"the method must be one of {outliers.METHODS}, not {method!r}")
     outputs = Outputs(spark, output_dir)

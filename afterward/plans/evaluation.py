@@ -17,8 +17,7 @@ BY_MODEL = ["model_name"]
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each saved model's exact AUC, and detect models that predict the opposite class."""
     models, scored = _scored(spark, data_dir)
-    aucs = metrics.auc(metrics.threshold_counts(scored, LABEL, BY_MODEL), BY_MODEL)
-    return metrics.orient(_for_every_model(models, aucs, ["positives", "negatives"]))
+    return metrics.orient(_for_every_model(models, metrics.auc(scored, LABEL, BY_MODEL), ["positives", "negatives"]))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +83,5 @@ def _scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _for_every_model(models: DataFrame, figures: DataFrame, counts: list[str]) -> DataFrame:
-    """One row of figures per model, also when there are no encounters."""
+    """One row of figures per model, also without encounters. The number of models was checked on loading."""
     return models.join(F.broadcast(figures), BY_MODEL, "left").fillna(0, counts)

@@ -83,7 +83,8 @@ def export_training_dataset(spark: SparkSession, data_dir: str, output_dir: str
         for split in ("train", "validation", "test")
     ]
     concurrently(spark, writes)
-    return dataset.groupBy("split").agg(F.count("*").alias("row_count"), F.avg(labels.STAY_LABEL).alias("positive_rate"))
+    splits = dataset.groupBy("split")
+    return splits.agg(F.count("*").alias("row_count"), F.avg(labels.STAY_LABEL).alias("positive_rate"))
 
 
 def rule_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def export_hospital_tables(spark: SparkSession, data_dir: str, output_dir: str |
     """Write the seven hospital tables as CSV files, without their entry times, and list the folders."""
     outputs = Outputs(spark, output_dir)
     tables = read_tables(spark, data_dir)
-    writes = [partial(write_csv, rows.drop("created_date"), outputs.path(f"{name}.csv")) for name, rows in tables.items()]
+    writes = [partial(write_csv, tables[name].drop("created_date"), outputs.path(f"{name}.csv")) for name in tables]
     return small_table(spark, zip(tables, concurrently(spark, writes)), "table_name string, folder string")
 
 

@@ -38,7 +38,9 @@ def temporal_split_report(
     return splits.split_report(feature_table.split_label_rows(tables, test_share, validation_share), labels.STAY_LABEL)
 
 
-def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Split the labelled encounters at random into train and test, keeping the class shares."""
     return splits.stratified_split(_labelled(spark, data_dir).select(KEY, LABEL), KEY, LABEL, test_share, seed=seed)
 
@@ -70,7 +72,8 @@ def target_encode(
     tables = read_tables(spark, data_dir, ["admissions", "patients", "readmissions"])
     stays = labels.with_label(stays_with_patients(tables["admissions"], tables["patients"]), tables["readmissions"])
     stays = splits.temporal_split(checkpointed(stays.fillna(UNKNOWN)), ["admission_id"])
-    codes = outputs.table("target_codes").replace(encoding.target_codes(stays, STAY_CATEGORIES, labels.STAY_LABEL, smoothing))
+    fitted = encoding.target_codes(stays, STAY_CATEGORIES, labels.STAY_LABEL, smoothing)
+    codes = outputs.table("target_codes").replace(fitted)
     outputs.store(encoded_stays=encoding.apply_codes(stays, STAY_CATEGORIES, codes))
     return codes
 

@@ -7,6 +7,7 @@ from afterward.operators import cohort, encounters, metrics, profiling
 from afterward.operators.feature_table import BOOKKEEPING
 from afterward.operators.missing import numeric_and_text
 from afterward.operators.quantiles import QUARTILES
+from afterward.operators.splits import TRAIN
 from afterward.plans.features import build_training_dataset
 from afterward.plans.preparation import analysis_cohort
 from afterward.sources.scratch import checkpointed
@@ -29,7 +30,7 @@ def explore_encounters(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every feature of the training split exactly: missing and distinct counts, moments and quartiles."""
-    features = build_training_dataset(spark, data_dir).where("split = 'train'").drop(*BOOKKEEPING)
+    features = build_training_dataset(spark, data_dir).where(TRAIN).drop(*BOOKKEEPING)
     return profiling.profile(features, features.columns).select(
         F.col("feature").alias("feature_name"),
         _kind().alias("data_type"),

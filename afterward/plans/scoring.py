@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from afterward.functions.columns import flag
 from afterward.learning import linear_models
+from afterward.learning.classifiers import fit_logistic
+from afterward.learning.designs import extended_design, with_median_fill
 from afterward.learning.steps import predict
+from afterward.learning.training_set import TrainingSet
+from afterward.operators import encounters
 from afterward.operators.metrics import DECISION_THRESHOLD
 from afterward.sources.store import Outputs, load_model
 from afterward.sources.tables import read_table, stream_table
@@ -30,12 +34,25 @@ def score_forms_with_trained_model(
     spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score every form with the model that a training job saved in ``model_dir``, and store the predictions."""
-    scored = predict(load_model(spark, f"{model_dir}/model"), read_table(spark, data_dir, "form_requests"), ["request_id"])
+    model = load_model(spark, f"{model_dir}/model")
+    scored = predict(model, read_table(spark, data_dir, "form_requests"), ["request_id"])
     high = F.col("probability") > DECISION_THRESHOLD
     predictions = scored.withColumns({"prediction": flag(high), "risk": F.when(high, "High").otherwise("Low")})
     return Outputs(spark, output_dir).table("form_predictions").replace(predictions)
 
 
+def train_and_score_forms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit a logistic model to all labelled encounters, save it, and score every form with the saved model.
+
+    The model carries its own preparation, so a form gets the same derived inputs and medians as a training row.
+    """
+    outputs = Outputs(spark, output_dir)
+    rows = encounters.labelled(read_table(spark, data_dir, "encounters"))
+    design = with_median_fill(extended_design(rows), rows)
+    outputs.store(model=design.then(fit_logistic(TrainingSet.of(rows, design, encounters.LABEL))))
+    return score_forms_with_trained_model(spark, data_dir, outputs.location, outputs.location)
+
+
 def score_request_stream(
     spark: SparkSession,
     data_dir: str,

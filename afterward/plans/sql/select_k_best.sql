@@ -28,6 +28,7 @@ WITH usable AS (
 )
 SELECT
     method, feature, score,
-    row_number() OVER (PARTITION BY method ORDER BY printf('%.8e', score)::DOUBLE DESC NULLS LAST, feature)::INT AS rank,
+    row_number() OVER (PARTITION BY method ORDER BY printf('%.8e', score)::DOUBLE DESC NULLS LAST, feature)::INT
+        AS rank,
     rank <= 20 AS selected
 FROM scores UNPIVOT INCLUDE NULLS (score FOR method IN (mutual_info, chi2, f_score))

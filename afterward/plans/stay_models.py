@@ -1,6 +1,6 @@
 """Jobs that go all the way from the raw hospital tables to saved models and a prediction per stay."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.ml import Model
@@ -18,14 +18,12 @@ from afterward.operators import metrics, reports
 from afterward.operators.cleaning_stages import clean_tables
 from afterward.operators.joins import union_all
 from afterward.operators.labels import STAY_LABEL
-from afterward.operators.splits import temporal_split
+from afterward.operators.splits import HELD_OUT, TEST, TRAIN, temporal_split
 from afterward.session import concurrently
 from afterward.sources.scratch import checkpointed
-from afterward.sources.store import Outputs, save_model
+from afterward.sources.store import Outputs
 from afterward.sources.tables import read_tables, small_table
 
-TRAIN, TEST, HELD_OUT = "split = 'train'", "split = 'test'", "split != 'train'"
-
 
 def records_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and count the hospital tables, train a random forest on the oldest stays, and score every stay.
@@ -42,12 +40,10 @@ def records_to_predictions(spark: SparkSession, data_dir: str, output_dir: str |
     forest = classifiers.fit_random_forest(training, max_depth=6, min_leaf_rows=20)
 
     predictions = outputs.table("predictions").replace(_predictions(design, forest, stays))
-    reported = {
-        "importances": selection.importance_table(spark, design.names, classifiers.importances(forest)),
-        "metrics": partial(metrics.headline_metrics, predictions.where(HELD_OUT), STAY_LABEL, ["split"]),
-    }
-    concurrently(
-        spark, [partial(save_model, spark, design.then(forest), outputs.path("model")), partial(outputs.store, **reported)]
+    outputs.store(
+        model=design.then(forest),
+        importances=selection.importance_table(spark, design.names, classifiers.importances(forest)),
+        metrics=partial(metrics.headline_metrics, predictions.where(HELD_OUT), STAY_LABEL, ["split"]),
     )
     return predictions
 
@@ -89,8 +85,7 @@ def configured_training_run(
             models, lambda one: selection.importance_table(spark, design.names, classifiers.importances(one))
         ),
     }
-    saves = [partial(save_model, spark, design.then(one), outputs.path(f"models/{name}")) for name, one in models.items()]
-    stored, *_ = concurrently(spark, [partial(outputs.store, **tables), *saves])
+    stored = outputs.store(**tables, **{f"models/{name}": design.then(model) for name, model in models.items()})
     chosen = tuning.trial_table(spark, finalists).selectExpr("model", "settings", "mean_auc AS search_auc", "is_best")
     return chosen.join(stored["metrics"], "model")
 
@@ -104,22 +99,25 @@ def _predictions(design: Design, model: Model, stays: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", flag(F.col("probability") >= metrics.DECISION_THRESHOLD))
 
 
-def _per_model(models: Mapping[str, Model], table_of) -> DataFrame:
+def _per_model(models: Mapping[str, Model], table_of: Callable[[Model], DataFrame]) -> DataFrame:
     return union_all(table_of(model).select(F.lit(name).alias("model"), "*") for name, model in models.items())
 
 
 def _test_curves(predictions: DataFrame, families: list[str]) -> dict[str, DataFrame]:
     """The figures behind the usual plots of each model's test predictions."""
     thresholds = metrics.threshold_counts(predictions, STAY_LABEL, ["model"], "probability")
+    models = small_table(predictions.sparkSession, zip(families), "model string")
     return {
         "confusion_matrix": metrics.confusion(predictions, STAY_LABEL, ["model"]),
-        "roc_curve": metrics.roc_points(thresholds, small_table(predictions.sparkSession, zip(families), "model string")),
+        "roc_curve": metrics.roc_points(thresholds, models),
         "precision_recall_curve": metrics.precision_recall_points(thresholds, ["model"]),
         "calibration_curve": metrics.calibration(predictions, STAY_LABEL, ["model"]),
     }
 
 
-def _explanations(stays: DataFrame, design: Design, models: Mapping[str, Model], best: Model, settings: Settings) -> dict:
+def _explanations(
+    stays: DataFrame, design: Design, models: Mapping[str, Model], best: Model, settings: Settings
+) -> dict[str, Callable[[], DataFrame]]:
     """Functions that compute the requested explanations of the test stays."""
 
     def attributions() -> DataFrame:

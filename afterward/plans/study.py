@@ -11,6 +11,7 @@ from afterward.learning.training_set import TrainingSet
 from afterward.operators import cohort, encoding, encounters, feature_table, metrics, significance
 from afterward.operators.labels import STAY_LABEL
 from afterward.operators.missing import numeric_and_text
+from afterward.operators.splits import TRAIN
 from afterward.plans.features import build_training_dataset
 from afterward.plans.loading import load_study_data
 from afterward.plans.preparation import analysis_cohort
@@ -91,7 +92,7 @@ def select_k_best(
     scores = significance.best_features(design.long_form(rows, encounters.LABEL), encounters.LABEL, count)
     ranking = outputs.table("feature_scores").replace(scores)
 
-    chosen = design.keeping([row.feature for row in ranking.where(F.col("selected") & (F.col("method") == method)).collect()])
+    chosen = design.keeping(significance.selected_features(ranking, method))
     features = F.map_from_arrays(F.lit(chosen.names).cast("array<string>"), "inputs").alias("features")
     outputs.store(selected_rows=chosen.encode(rows).select(encounters.KEY, features, encounters.LABEL))
     return ranking
@@ -116,7 +117,7 @@ def importance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which groups of stay features bear on readmission, by summing forest importances per group."""
-    stays = checkpointed(build_training_dataset(spark, data_dir).where("split = 'train'"))
+    stays = checkpointed(build_training_dataset(spark, data_dir).where(TRAIN))
     features = [name for name in stays.columns if name not in (*feature_table.BOOKKEEPING, *feature_table.OUTCOMES)]
     _, text = numeric_and_text(stays, features)
     coded = encoding.apply_codes(stays, text, encoding.label_codes(stays, text))

@@ -21,14 +21,12 @@ from afterward.operators import encounters, metrics
 from afterward.operators.encounters import KEY, LABEL
 from afterward.operators.joins import union_all
 from afterward.operators.metrics import DECISION_THRESHOLD, HEADLINE_METRICS
-from afterward.operators.splits import stratified_folds, stratified_split
+from afterward.operators.splits import TEST, TRAIN, stratified_folds, stratified_split
 from afterward.session import concurrently
 from afterward.sources.scratch import checkpointed
 from afterward.sources.store import Outputs, load_model, save_model
 from afterward.sources.tables import read_table, small_table
 
-TRAIN, TEST = "split = 'train'", "split = 'test'"
-
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the L2-penalised logistic model to all complete encounters and report its coefficients."""
@@ -58,18 +56,22 @@ def train_logistic_model(
     model = _saved(outputs, design.then(classifiers.fit_logistic(TrainingSet.of(rows.where(TRAIN), design, LABEL))))
     scored = checkpointed(predict(model, rows, [KEY, LABEL, "split"]))
 
-    thresholds = metrics.threshold_counts(scored.where(TEST), LABEL, ["split"], "probability")
-    flipped = outputs.table("test_auc").replace(metrics.orient(metrics.auc(thresholds))).first().flipped
+    test_auc = metrics.orient(metrics.auc(scored.where(TEST), LABEL, ["split"], "probability"))
+    flipped = outputs.table("test_auc").replace(test_auc).first().flipped
     if flipped:
         scored = scored.withColumn("probability", 1 - F.col("probability"))
+
+    def roc_curve() -> DataFrame:
         thresholds = metrics.threshold_counts(scored.where(TEST), LABEL, ["split"], "probability")
+        return metrics.roc_points(thresholds, small_table(spark, [["test"]], "split string"))
+
     confusion = metrics.confusion(scored.where(TEST), LABEL)
     verdicts = {"prediction": flag(F.col("probability") >= DECISION_THRESHOLD), "flipped": F.lit(flipped)}
     stored = outputs.store(
         predictions=scored.withColumns(verdicts),
         confusion_matrix=confusion,
         classification_report=metrics.classification_report(confusion),
-        roc_curve=metrics.roc_points(thresholds, small_table(spark, [["test"]], "split string")),
+        roc_curve=roc_curve,
     )
     return stored["predictions"]
 
@@ -135,7 +137,8 @@ def logistic_grid_search(
         )
         for trial in trials
     ]
-    schema = "c decimal(4,2), penalty string, row_count bigint, fold_aucs array<double>, mean_auc double, is_best boolean"
+    setting = "c decimal(4,2), penalty string"
+    schema = f"{setting}, row_count bigint, fold_aucs array<double>, mean_auc double, is_best boolean"
     return small_table(spark, rows, schema)
 
 

@@ -13,12 +13,15 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 # A file with line breaks inside its values cannot be split, so files are kept small enough for one task.
 ROWS_PER_FILE = 2_000_000
 
+# Spark's default format would cut times to milliseconds.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 UNPARSED = "unparsed_line"
 
 
 def write_csv(rows: DataFrame, location: str) -> str:
     """Store the rows as CSV files in place of earlier ones and return the folder that holds the files."""
-    writer = rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
+    writer = rows.write.options(**DIALECT, lineSep="\n", timestampFormat=TIME_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
     return publish(rows.sparkSession, location, writer.csv)
 
 

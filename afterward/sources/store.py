@@ -149,13 +149,17 @@ class Outputs:
         """One output table."""
         return StoredTable(self.spark, self.path(name), key)
 
-    def store(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables side by side and return them as read back.
+    def store(self, **outputs: DataFrame | Callable[[], DataFrame] | PipelineModel) -> dict[str, DataFrame]:
+        """Replace several tables and models side by side, and return the tables as read back.
 
         A table whose construction already runs Spark jobs can be given as a function, to overlap those too.
         """
 
-        def write(name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
-            return self.table(name).replace(rows() if callable(rows) else rows)
+        def write(name: str) -> DataFrame | None:
+            output = outputs[name]
+            if isinstance(output, PipelineModel):
+                return save_model(self.spark, output, self.path(name))
+            return self.table(name).replace(output() if callable(output) else output)
 
-        return dict(zip(tables, concurrently(self.spark, [partial(write, *table) for table in tables.items()])))
+        written = concurrently(self.spark, [partial(write, name) for name in outputs])
+        return {name: table for name, table in zip(outputs, written) if table is not None}

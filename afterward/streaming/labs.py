@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from afterward.operators.cleaning import repair_lab_results
 from afterward.operators.joins import lookup
 from afterward.operators.stay_features import summarize_labs
+from afterward.sources.scratch import checkpointed
 from afterward.sources.store import StoredTable
+from afterward.streaming.copies import drop_copies
 from afterward.streaming.sinks import maintain
 
 
@@ -21,14 +23,15 @@ def append_clean_labs(
     """
 
     def of_known_stays(batch: DataFrame, batch_id: int) -> DataFrame:
-        return lookup(batch, admissions().select("admission_id"), "admission_id", "left_semi")
+        # The batch must be computed to advance the state, and a join with no stays at all would skip it.
+        return lookup(checkpointed(batch), admissions().select("admission_id"), "admission_id", "left_semi")
 
-    once = repair_lab_results(labs).drop("flag_fixed").dropDuplicates(["lab_id"])
+    once = drop_copies(repair_lab_results(labs).drop("flag_fixed"), "lab_id")
     return maintain(table, once, every, of_known_stays)
 
 
 def upsert_lab_features(labs: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
     """Keep each stay's lab features in a table keyed by ``admission_id``, writing only stays that changed."""
     needed = labs.select("lab_id", "admission_id", "test_name", "test_value", "abnormal_flag")
-    once = needed.where("admission_id IS NOT NULL").dropDuplicates(["lab_id"])
+    once = drop_copies(needed.where("admission_id IS NOT NULL"), "lab_id")
     return maintain(table, summarize_labs(once), every)

@@ -8,6 +8,7 @@ from afterward.functions.columns import flag, utc_date
 from afterward.learning.linear_models import LinearModel, probability, score_forms
 from afterward.operators.requests import NUMBER_FIELDS, TEXT_FIELDS, parse_requests
 from afterward.sources.store import StoredTable
+from afterward.streaming.copies import drop_copies
 from afterward.streaming.sinks import maintain, start
 
 
@@ -26,7 +27,7 @@ def answers(requests: DataFrame, model: LinearModel) -> DataFrame:
         "reason",
     )
     verdicts = {"probability": probability("score"), "readmitted": F.when(valid, flag(F.col("score") > 0))}
-    return checked.dropDuplicates(["request_id"]).withColumns(verdicts).drop("score")
+    return drop_copies(checked, "request_id").withColumns(verdicts).drop("score")
 
 
 def append_answers(answered: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
