@@ -59,6 +59,12 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def logistic_probability(inputs: str, weights: str, width: int) -> Column:
+    """The probability from an array of ``width`` inputs and an array of their weights followed by the intercept."""
+    products = [F.expr(f"get({inputs}, {index}) * get({weights}, {index})") for index in range(width)]
+    return sigmoid(sum_all([*products, F.get(weights, width)]))
+
+
 def utc_date(timestamp: str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))

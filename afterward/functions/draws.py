@@ -4,6 +4,7 @@ Unlike ``rand()``, they do not change with partitioning, row order or task retri
 different purposes are independent of each other.
 """
 
+import zlib
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -15,7 +16,7 @@ DEFAULT_SEED = 42
 
 def random_bits(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A 64-bit number per key. Sorting by it shuffles the rows."""
-    return F.xxhash64(F.lit(f"{seed}:{purpose}"), *keys)
+    return F.xxhash64(F.lit(zlib.crc32(f"{seed}:{purpose}".encode())), *keys)
 
 
 def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:

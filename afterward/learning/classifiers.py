@@ -1,42 +1,30 @@
-"""The three model families, fitted by MLlib."""
+"""The three model families. Each fit returns a pipeline stage that adds the class probabilities."""
 
 import numpy as np
+from pyspark.ml import Transformer
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    ProbabilisticClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.sql import functions as F
 
 from afterward.functions.draws import DEFAULT_SEED
-from afterward.learning.steps import PROBABILITIES
+from afterward.learning.logistic import Variant, fit_variants
+from afterward.learning.steps import PROBABILITIES, LogisticScore
 from afterward.learning.training_set import TrainingSet
 
 OUTPUT_COLUMNS = {"probabilityCol": PROBABILITIES, "rawPredictionCol": "raw_scores", "predictionCol": "likeliest_class"}
-L1_SHARES = {"l2": 0.0, "l1": 1.0}
 
 # Forests stop at this depth unless told otherwise. Fully grown trees would grow with the data.
 FOREST_DEPTH = 8
 
 
-def fit_logistic(training: TrainingSet, c: float = 1.0, penalty: str = "l2") -> LogisticRegressionModel:
-    """Minimise ``c`` times the summed log loss plus the penalty on the unscaled coefficients.
-
-    The penalty is half the sum of their squares ('l2') or the sum of their sizes ('l1').
-    """
-    estimator = LogisticRegression(
-        regParam=1 / (c * training.size),
-        elasticNetParam=L1_SHARES[penalty],
-        standardization=False,
-        maxIter=1_000,
-        tol=1e-10,
-        **OUTPUT_COLUMNS,
-    )
-    return estimator.fit(training.vectors())
+def fit_logistic(training: TrainingSet, c: float = 1.0, penalty: str = "l2") -> LogisticScore:
+    """A logistic model with the objective of a ``Variant``."""
+    (weights,) = fit_variants(training, [Variant(c, penalty)])
+    return LogisticScore(weights=weights.tolist())
 
 
 def fit_random_forest(
@@ -90,10 +78,11 @@ def fit_boosted_trees(
 FAMILIES = {"logistic": fit_logistic, "random_forest": fit_random_forest, "boosted_trees": fit_boosted_trees}
 
 
-def importances(model: ProbabilisticClassificationModel) -> np.ndarray:
+def importances(model: Transformer) -> np.ndarray:
     """Each input's share of the trees' decrease in impurity, or of the sizes of a linear model's coefficients."""
-    weights = model.coefficients if isinstance(model, LogisticRegressionModel) else model.featureImportances
-    return shares(np.abs(weights.toArray()))
+    if isinstance(model, LogisticScore):
+        return shares(np.abs(model.weights[:-1]))
+    return shares(model.featureImportances.toArray())
 
 
 def shares(amounts: np.ndarray) -> np.ndarray:

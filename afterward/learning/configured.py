@@ -63,17 +63,18 @@ def select_inputs(design: Design, rows: DataFrame, settings: Settings) -> Design
     """The design with only its best inputs."""
     if settings.selection_method == "none":
         return design
-    ranking = significance.best_features(design.long_form(rows, STAY_LABEL), STAY_LABEL, settings.features_to_select)
+    values = design.long_form(rows, STAY_LABEL)
+    ranking = significance.best_features(values, STAY_LABEL, settings.features_to_select, binned=True)
     return design.keeping(significance.selected_features(ranking, settings.selection_method))
 
 
 def in_folds(rows: DataFrame, design: Design, folds: int, settings: Settings) -> tuple[TrainingSet, TrainingSet]:
     """The training rows in folds: rebalanced for fitting, and as they are for scoring."""
     folded = splits.stratified_folds(rows, KEY, STAY_LABEL, folds, settings.seed)
-    original = TrainingSet.of(folded, design, STAY_LABEL)
+    original = TrainingSet.of(folded, design, STAY_LABEL, keep=["fold"])
     if settings.imbalance_method == "none":
         return original, original
-    return TrainingSet.of(checkpointed(_rebalanced(folded, settings)), design, STAY_LABEL), original
+    return TrainingSet.of(checkpointed(_rebalanced(folded, settings)), design, STAY_LABEL, keep=["fold"]), original
 
 
 def candidates(settings: Settings) -> list[tuning.Candidate]:

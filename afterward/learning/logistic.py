@@ -1,8 +1,8 @@
-"""Many logistic models of the same rows, fitted in shared scans.
+"""Logistic regression, for any number of models of the same rows at once.
 
-MLlib scans the rows some twenty times for each model, so a cross-validated grid of thirty takes six
-hundred scans. Here one scan sums the loss, gradient and curvature of every model, and Newton's method
-(Lee, Sun and Saunders, 2014, for the L1 penalty) needs about seven scans in all.
+One scan sums the loss, gradient and curvature of every model, and Newton's method (Lee, Sun and Saunders,
+2014, for the L1 penalty) needs about six scans in all. MLlib's estimator takes over twenty for each model,
+or six hundred for a cross-validated grid of thirty, and stops short of the optimum if inputs have extreme values.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterward.functions.arrays import to_matrix
-from afterward.functions.columns import sigmoid, sum_all
+from afterward.functions.columns import logistic_probability
 from afterward.learning.training_set import TrainingSet
 from afterward.session import ship_with_tasks
 from afterward.sources.tables import small_table
@@ -25,7 +25,9 @@ ship_with_tasks(__name__)
 
 # A fit ends when its next step promises less than this share of the objective.
 TOLERANCE = 1e-11
-MAX_STEPS = 200
+MAX_STEPS = 500
+# Added to the scaled curvature so that it can always be inverted. It changes the path, not the optimum.
+DAMPING = 1e-14
 # Wide models share a scan with fewer others, so that a task's sums stay within this many numbers.
 MAX_SUMS_PER_SCAN = 4_000_000
 NO_FOLD = -1
@@ -33,7 +35,11 @@ NO_FOLD = -1
 
 @dataclass(frozen=True)
 class Variant:
-    """One model: its objective as in ``fit_logistic``, a fold that it does not see, and inputs that it ignores."""
+    """One model, perhaps with a fold that it does not see and inputs that it ignores.
+
+    It minimises ``c`` times the summed log loss plus a penalty on the unscaled coefficients, but not on the
+    intercept: half the sum of their squares ('l2') or the sum of their sizes ('l1').
+    """
 
     c: float = 1.0
     penalty: str = "l2"
@@ -44,6 +50,11 @@ class Variant:
         if self.penalty not in ("l1", "l2") or self.c <= 0:
             raise ValueError(f"need a positive c and the penalty 'l1' or 'l2', not {self.c} and {self.penalty!r}")
 
+    def objective(self, loss: float, weights: np.ndarray) -> float:
+        """The summed log loss plus ``1 / c`` times the penalty."""
+        slopes = weights[:-1]
+        return loss + (np.abs(slopes).sum() if self.penalty == "l1" else slopes @ slopes / 2) / self.c
+
 
 def fit_variants(training: TrainingSet, variants: Sequence[Variant], start: np.ndarray | None = None) -> np.ndarray:
     """One row of coefficients per variant, with the intercept last. The search begins at ``start``."""
@@ -57,13 +68,18 @@ def fit_variants(training: TrainingSet, variants: Sequence[Variant], start: np.n
             return np.array([fit.weights for fit in fits])
         for group in batched(unfinished, max(1, MAX_SUMS_PER_SCAN // (width + 2) ** 2)):
             weights = np.array([fit.weights for fit in group])
-            held_out = np.array([fit.variant.held_out for fit in group])
+            held_out = [fit.variant.held_out for fit in group]
             sums = training.total(partial(_sums, weights, held_out), (len(group), width + 3, width + 1))
             for fit, own in zip(group, sums):
                 fit.advance(loss=own[0, 0], gradient=own[1], curvature=own[2:])
     raise RuntimeError(f"the logistic fits did not converge in {MAX_STEPS} steps")
 
 
+def summed_log_loss(training: TrainingSet, weights: np.ndarray) -> float:
+    """The log loss of one model, summed over the rows."""
+    return training.total(lambda batch: _sums(weights[None], [NO_FOLD], batch)[:, 0, 0], (1,)).item()
+
+
 def score_held_out(rows: DataFrame, variants: Sequence[Variant], coefficients: np.ndarray) -> DataFrame:
     """Each encoded row once per variant that held out its ``fold``, with ``c``, ``penalty`` and ``probability``."""
     models = small_table(
@@ -71,13 +87,12 @@ def score_held_out(rows: DataFrame, variants: Sequence[Variant], coefficients: n
         [(one.held_out, float(one.c), one.penalty, weights.tolist()) for one, weights in zip(variants, coefficients)],
         "fold int, c double, penalty string, weights array<double>",
     )
-    width = coefficients.shape[1] - 1
-    terms = [f"inputs[{index}] * weights[{index}]" for index in range(width)] + [f"weights[{width}]"]
-    margin = sum_all([F.expr(term) for term in terms])
-    return rows.join(F.broadcast(models), "fold").withColumn("probability", sigmoid(margin)).drop("weights")
+    probability = logistic_probability("inputs", "weights", coefficients.shape[1] - 1)
+    # The broadcast holds one row per variant.
+    return rows.join(F.broadcast(models), "fold").withColumn("probability", probability).drop("weights")
 
 
-def _sums(weights: np.ndarray, held_out: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+def _sums(weights: np.ndarray, held_out: Sequence[int], batch: pa.RecordBatch) -> np.ndarray:
     """Per model, over a batch: a row that starts with the loss, the gradient, and then the curvature matrix."""
     inputs = np.column_stack([to_matrix(batch["inputs"], weights.shape[1] - 1), np.ones(len(batch))])
     label = batch["label"].to_numpy()
@@ -101,46 +116,60 @@ class _Fit:
         self.weights = np.zeros(len(start))
         self.weights[self.free] = start[self.free]
         self.best_weights, self.best_objective = self.weights, np.inf
-        self.finished = False
+        self.promised, self.finished = np.inf, False
 
     def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
-        """Take a Newton step, or go half-way back if the last one made things worse."""
+        """Take a Newton step, or shorten the last one if it made things worse."""
         strength, sparse = 1 / self.variant.c, self.variant.penalty == "l1"
-        slopes = self.weights[:-1]
-        objective = loss + strength * (np.abs(slopes).sum() if sparse else slopes @ slopes / 2)
+        objective = self.variant.objective(loss, self.weights)
         if not objective <= self.best_objective * (1 + TOLERANCE):
-            self.weights = (self.weights + self.best_weights) / 2
+            share = max(0.1, self.promised / (2 * (objective - self.best_objective + self.promised)))
+            self.weights = self.best_weights + share * (self.weights - self.best_weights)
             return
         self.best_weights, self.best_objective = self.weights.copy(), objective
 
         curvature = curvature[np.ix_(self.free, self.free)]
         step = (_l1_step if sparse else _l2_step)(self.weights[self.free], gradient[self.free], curvature, strength)
         self.weights[self.free] += step
-        promised = step @ curvature @ step + (0 if sparse else strength * step[:-1] @ step[:-1])
-        self.finished = promised <= TOLERANCE * objective
+        self.promised = step @ curvature @ step + (0 if sparse else strength * step[:-1] @ step[:-1])
+        self.finished = self.promised <= TOLERANCE * objective
 
 
 def _l2_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, strength: float) -> np.ndarray:
     ridge = np.append(np.full(len(weights) - 1, strength), 0)
-    return -np.linalg.solve(curvature + np.diag(ridge), gradient + ridge * weights)
+    return _solve(curvature + np.diag(ridge), -gradient - ridge * weights)
 
 
 def _l1_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, strength: float) -> np.ndarray:
-    """Minimise the quadratic model plus the L1 penalty by coordinate descent, with the intercept solved for."""
-    means = curvature[-1, :-1] / curvature[-1, -1]
-    centred = curvature[:-1, :-1] - np.outer(means, curvature[-1, :-1])
-    slope = gradient[:-1] - means * gradient[-1]
-    target = weights[:-1].copy()
-    for _ in range(10_000):
-        gain = 0.0
-        for index, bend in enumerate(centred.diagonal()):
-            pull = bend * target[index] - slope[index]
-            excess = abs(pull) - strength
-            change = (np.sign(pull) * excess / bend if excess > 0 and bend > 0 else 0.0) - target[index]
-            target[index] += change
-            slope += change * centred[index]
-            gain += bend * change * change
-        if gain <= TOLERANCE**1.5 * curvature[-1, -1]:
+    """Minimise the quadratic model plus the L1 penalty by feature-sign search (Lee, Battle, Raina and Ng, 2006).
+
+    While the signs are fixed, the minimum solves a linear system. A coefficient that would change its sign on
+    the way there leaves the model, and at the minimum the one that is pulled away from 0 hardest joins it.
+    """
+    penalised = np.arange(len(weights)) < len(weights) - 1
+    target, signs = weights.copy(), np.sign(weights) * penalised
+    for _ in range(20 * len(weights)):
+        active = (signs != 0) | ~penalised
+        slope = gradient + curvature @ (target - weights) + strength * signs
+        move = np.zeros(len(weights))
+        move[active] = _solve(curvature[np.ix_(active, active)], -slope[active])
+
+        crossing = np.flatnonzero((target + move) * signs < 0)
+        if crossing.size:
+            first = crossing[np.argmin(-target[crossing] / move[crossing])]
+            target -= move * target[first] / move[first]
+            target[first] = signs[first] = 0
+            continue
+        target += move
+        pull = -(gradient + curvature @ (target - weights)) * ~active
+        hardest = np.abs(pull).argmax()
+        if abs(pull[hardest]) <= strength:
             break
-    step = target - weights[:-1]
-    return np.append(step, -gradient[-1] / curvature[-1, -1] - means @ step)
+        signs[hardest] = np.sign(pull[hardest])
+    return target - weights
+
+
+def _solve(curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """Solve a system whose inputs may differ in scale by many powers of ten, or be collinear."""
+    scale = np.sqrt(curvature.diagonal().clip(min=DAMPING))
+    return np.linalg.solve(curvature / np.outer(scale, scale) + DAMPING * np.eye(len(scale)), pull / scale) / scale

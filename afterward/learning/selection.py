@@ -6,7 +6,7 @@ from decimal import Decimal
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from afterward.learning.logistic_variants import Variant, fit_variants
+from afterward.learning.logistic import Variant, fit_variants
 from afterward.learning.training_set import TrainingSet
 from afterward.sources.tables import small_table
 

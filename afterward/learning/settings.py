@@ -27,10 +27,10 @@ class Settings(SimpleNamespace):
     """Every setting as an attribute, whichever section of the file it stands in."""
 
 
-def load_settings(path: str | None = None) -> Settings:
-    """The defaults, overridden by a TOML file. An unknown name or choice is an error before any work starts."""
+def load_settings(path: str | None = None, **changes) -> Settings:
+    """The defaults, overridden by a TOML file and then by ``changes``. An unknown name or choice is an error."""
     values = _flatten(tomllib.loads(files(__package__).joinpath("training_settings.toml").read_text()))
-    overrides = _flatten(tomllib.loads(Path(path).read_text())) if path else {}
+    overrides = _flatten(tomllib.loads(Path(path).read_text() if path else "")) | changes
     _require_known("setting", overrides, values)
     values |= overrides
 

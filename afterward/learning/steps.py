@@ -10,6 +10,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterward.functions.columns import logistic_probability
 from afterward.operators import encoding, encounters, missing
 
 PROBABILITIES = "class_probabilities"
@@ -69,18 +70,37 @@ class Products(Step):
 class Assemble(Step):
     """Gathers ``numbers`` and one-hot ``indicators`` in the array ``inputs`` and the vector ``features``.
 
-    A number that is null or that the record lacks counts as 0, and an unknown level sets no indicator.
+    A number that is null, not finite or absent from the record counts as 0, and an unknown level sets no indicator.
     """
 
     @staticmethod
     def apply(rows: DataFrame, numbers: Sequence[str], indicators: Sequence[Sequence[str]]) -> DataFrame:
         present = set(rows.columns)
-        values = [F.expr(f"zeroifnull(double(`{name}`))" if name in present else "0D") for name in numbers]
+        finite_or_zero = "if(abs(double(`{0}`)) < double('inf'), double(`{0}`), 0D)"
+        values = [F.expr(finite_or_zero.format(name) if name in present else "0D") for name in numbers]
         values += [F.col(column).eqNullSafe(level).cast("double") for column, level in indicators]
         assembled = rows.withColumn("inputs", F.array(*values).cast("array<double>"))
         return assembled.withColumn("features", array_to_vector(F.col("inputs")))
 
 
+class LogisticScore(Step):
+    """Adds the class probabilities of a logistic model with fitted ``weights``, as MLlib's classifiers do."""
+
+    @property
+    def weights(self) -> list[float]:
+        """The coefficient of each input, followed by the intercept."""
+        return self.getOrDefault(self.arguments)["weights"]
+
+    @staticmethod
+    def apply(rows: DataFrame, weights: Sequence[float]) -> DataFrame:
+        return (
+            rows.withColumn("_weights", F.lit(weights))
+            .withColumn("_positive", logistic_probability("inputs", "_weights", len(weights) - 1))
+            .withColumn(PROBABILITIES, array_to_vector(F.expr("array(1 - _positive, _positive)")))
+            .drop("_weights", "_positive")
+        )
+
+
 @dataclass(frozen=True)
 class Design:
     """How records become model inputs: the ``steps``, then ``numbers`` and ``(column, level)`` indicators."""

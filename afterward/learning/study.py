@@ -5,6 +5,7 @@ from functools import cached_property
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from afterward.learning import classifiers
 from afterward.learning.designs import NumericCoding
@@ -46,8 +47,12 @@ class FeatureStudy:
         return significance.anova(self._numbers(self.imputed), COHORT_LABEL)
 
     def mutual_information(self) -> DataFrame:
-        """The mutual information per feature after imputation, with each distinct value as a category."""
-        numbers = significance.contingency(self._numbers(self.imputed), COHORT_LABEL)
+        """The mutual information per feature after imputation. Features that are not whole numbers are binned."""
+        fractional = [name for name in self.numeric if isinstance(self.cohort.schema[name].dataType, FractionalType)]
+        values = long_form(self.imputed, [name for name in self.numeric if name not in fractional], keep=[COHORT_LABEL])
+        if fractional:
+            values = values.unionByName(significance.in_bins(long_form(self.imputed, fractional, keep=[COHORT_LABEL])))
+        numbers = significance.contingency(values, COHORT_LABEL)
         texts = significance.contingency(self._texts(self.cohort), COHORT_LABEL, missing.UNKNOWN)
         return significance.mutual_information(numbers.drop("category").union(texts.drop("category")))
 

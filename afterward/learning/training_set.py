@@ -1,7 +1,7 @@
 """Encoded training rows, laid out for the many passes that fitting takes."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +32,7 @@ def spread(rows: DataFrame, size: int, min_rows_per_task: int = MIN_ROWS_PER_TAS
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with a ``label``, ``inputs`` and perhaps a ``fold``."""
+    """Rows with a ``label``, ``inputs`` and any columns that were kept, such as a ``fold``."""
 
     rows: DataFrame
     names: list[str]
@@ -40,13 +40,12 @@ class TrainingSet:
     negatives: int
 
     @classmethod
-    def of(cls, rows: DataFrame, design: Design, label: str) -> "TrainingSet":
+    def of(cls, rows: DataFrame, design: Design, label: str, keep: Sequence[str] = ()) -> "TrainingSet":
         """Encode and checkpoint the rows, so that a retried task sees the same rows in the same order."""
         positives, negatives = class_counts(rows, label, []).first()
         if not (positives and negatives):
             raise ValueError(f"training needs both classes, not {positives} positive and {negatives} negative rows")
-        folds = ["fold"] if "fold" in rows.columns else []
-        encoded = design.encode(spread(rows, positives + negatives)).selectExpr(f"{label} AS label", "inputs", *folds)
+        encoded = design.encode(spread(rows, positives + negatives)).selectExpr(f"{label} AS label", "inputs", *keep)
         ordered = encoded.sortWithinPartitions(F.xxhash64(*encoded.columns))
         return cls(checkpointed(ordered), design.names, positives, negatives)
 

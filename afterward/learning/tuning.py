@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from afterward.functions.draws import DEFAULT_SEED
 from afterward.learning.classifiers import FAMILIES
-from afterward.learning.logistic_variants import Variant, fit_variants, score_held_out
+from afterward.learning.logistic import Variant, fit_variants, score_held_out
 from afterward.learning.steps import PROBABILITIES
 from afterward.learning.training_set import TrainingSet
 from afterward.operators import metrics

@@ -41,7 +41,17 @@ FEATURE_GROUPS = {
         "previous_readmissions",
         "has_readmission_history",
     ),
-    "diagnoses": ("diagnosis_count", *stay_features.CONDITION_CODES, "comorbidity_score"),
+    "diagnoses": (
+        "diagnosis_count",
+        "heart_failure",
+        "diabetes",
+        "hypertension",
+        "copd",
+        "kidney_disease",
+        "dementia",
+        "coronary_disease",
+        "comorbidity_score",
+    ),
     "lab_results": (
         "lab_test_count",
         "abnormal_lab_count",

@@ -13,7 +13,7 @@ from afterward.operators.joins import lookup
 from afterward.operators.metrics import class_counts
 from afterward.operators.neighbors import nearest_neighbors
 from afterward.operators.ordering import number_rows, running_totals
-from afterward.operators.splits import random_parts
+from afterward.operators.splits import with_random_parts
 from afterward.session import concurrently
 
 NEIGHBORS = 5
@@ -52,8 +52,7 @@ def undersample(rows: DataFrame, key: str, label: str, seed: int = DEFAULT_SEED)
     def kept(sizes: Mapping[int, int]) -> Mapping[int, Sequence[int]]:
         return {member: [min(sizes.values())] for member in sizes}
 
-    part = random_parts(rows, key, label, kept, seed, "undersample")
-    return rows.where(part == 0)
+    return with_random_parts(rows, "_surplus", key, label, kept, seed).where("_surplus = 0").drop("_surplus")
 
 
 def smote(

@@ -3,7 +3,8 @@
 Both are summed in whole hundredths, so equal scores are exactly equal and rank as ties.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from operator import eq, gt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,39 +12,38 @@ from pyspark.sql import functions as F
 from afterward.operators.metrics import auc_of_few_scores, class_counts
 from afterward.operators.ordering import number_rows
 
-# The additive rule for stays, in hundredths. Age and length score the highest step that they exceed.
-BASE_POINTS = 12
-AGE_POINTS = {75: 5, 65: 3}
-INSURANCE_POINTS = {"Medicaid": 3, "Uninsured": 5}
-LENGTH_POINTS = {7: 4, 3: 2}
-POINTS_PER_EARLIER_STAY = 2
-MAX_POINTS = 40
+# The additive rule for stays. Age and length add the risk of the highest step that they exceed.
+BASE_RISK = 0.12
+AGE_RISKS = {75: 0.05, 65: 0.03}
+INSURANCE_RISKS = {"Medicaid": 0.03, "Uninsured": 0.05}
+LENGTH_RISKS = {7: 0.04, 3: 0.02}
+RISK_PER_EARLIER_STAY = 0.02
+MAX_RISK = 0.40
 
-# The linear formula for encounters: (hundredths per unit, typical value) of each field.
+# The linear formula for encounters: each field's (weight, typical value), and what being male adds.
 LINEAR_TERMS = {
-    "age": (3, 50),
-    "time_in_hospital": (10, 5),
-    "num_lab_procedures": (2, 40),
-    "num_medications": (5, 15),
-    "number_diagnoses": (10, 4),
+    "age": (0.03, 50),
+    "time_in_hospital": (0.1, 5),
+    "num_lab_procedures": (0.02, 40),
+    "num_medications": (0.05, 15),
+    "number_diagnoses": (0.1, 4),
 }
-MALE_POINTS = 10
-# Its probability in thousandths: at a score of 0, at least and at most.
-TYPICAL_PER_MILLE, MIN_PER_MILLE, MAX_PER_MILLE = 100, 50, 900
+GENDER_TERMS = {"Male": 0.1}
+# Its probability is the typical one plus a tenth of the score, kept within the bounds.
+TYPICAL_PROBABILITY, MIN_PROBABILITY, MAX_PROBABILITY = 0.1, 0.05, 0.9
 
 
 def rule_risks(stays: DataFrame) -> DataFrame:
     """Per stay: its ids and dates, its ``stay_ordinal`` among the patient's stays from 0, and the rule's ``risk``."""
-    insurance = [F.when(F.col("insurance_type") == kind, points) for kind, points in INSURANCE_POINTS.items()]
     own_points = (
-        _step_points("age", AGE_POINTS)
-        + _step_points("length_of_stay", LENGTH_POINTS)
-        + F.coalesce(*insurance, F.lit(0))
+        _first_match("age", gt, AGE_RISKS)
+        + _first_match("insurance_type", eq, INSURANCE_RISKS)
+        + _first_match("length_of_stay", gt, LENGTH_RISKS)
     )
     scored = stays.select("admission_id", "patient_id", "admission_date", "discharge_date", own_points.alias("points"))
     numbered = number_rows(scored, [F.asc_nulls_last("admission_date"), "admission_id"], ["patient_id"], "stay_ordinal")
-    points = F.col("points") + F.col("stay_ordinal") * POINTS_PER_EARLIER_STAY + BASE_POINTS
-    return numbered.withColumn("risk", F.least(points, F.lit(MAX_POINTS)) / 100).drop("points")
+    points = F.col("points") + F.col("stay_ordinal") * _hundredths(RISK_PER_EARLIER_STAY) + _hundredths(BASE_RISK)
+    return numbered.withColumn("risk", F.least(points / 100, F.lit(MAX_RISK))).drop("points")
 
 
 def monthly_backtest(scored_stays: DataFrame, label: str) -> DataFrame:
@@ -52,7 +52,7 @@ def monthly_backtest(scored_stays: DataFrame, label: str) -> DataFrame:
         F.trunc("discharge_date", "month").alias("discharge_month"), F.col("risk").alias("score"), label
     )
     stays = F.col("positives") + F.col("negatives")
-    # The rule gives fewer than MAX_POINTS distinct scores.
+    # Risks are whole hundredths, so a month has fewer than a hundred distinct scores.
     months = auc_of_few_scores(
         class_counts(discharged, label, ["discharge_month", "score"]),
         ["discharge_month"],
@@ -64,13 +64,19 @@ def monthly_backtest(scored_stays: DataFrame, label: str) -> DataFrame:
 
 def with_linear_risk(encounters: DataFrame) -> DataFrame:
     """Add the formula's ``risk_score`` and ``probability``; both are null if one of its numbers is."""
-    points = sum((F.col(name).cast("bigint") - typical) * weight for name, (weight, typical) in LINEAR_TERMS.items())
-    points += F.when(F.col("gender") == "Male", MALE_POINTS).otherwise(0)
-    per_mille = F.greatest(F.lit(MIN_PER_MILLE), F.least(points + TYPICAL_PER_MILLE, F.lit(MAX_PER_MILLE)))
-    return encounters.withColumns(
-        {"risk_score": points / 100, "probability": F.when(points.isNotNull(), per_mille / 1000)}
-    )
+    points = _first_match("gender", eq, GENDER_TERMS)
+    for name, (weight, typical) in LINEAR_TERMS.items():
+        points += (F.col(name).cast("bigint") - typical) * _hundredths(weight)
+    unbounded = (points + 10 * _hundredths(TYPICAL_PROBABILITY)) / 1000
+    probability = F.greatest(F.lit(MIN_PROBABILITY), F.least(unbounded, F.lit(MAX_PROBABILITY)))
+    return encounters.withColumns({"risk_score": points / 100, "probability": F.when(points.isNotNull(), probability)})
+
+
+def _first_match(column: str, matches: Callable, amounts: Mapping[int | str, float]) -> Column:
+    """In hundredths, the amount of the first entry that the column matches; 0 if there is none."""
+    matched = [F.when(matches(F.col(column), entry), _hundredths(amount)) for entry, amount in amounts.items()]
+    return F.coalesce(*matched, F.lit(0))
 
 
-def _step_points(column: str, steps: Mapping[int, int]) -> Column:
-    return F.coalesce(*[F.when(F.col(column) > step, points) for step, points in steps.items()], F.lit(0))
+def _hundredths(amount: float) -> int:
+    return round(amount * 100)

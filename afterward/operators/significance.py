@@ -17,6 +17,7 @@ from afterward.sources.scratch import checkpointed
 SIGNIFICANCE_LEVEL = 0.05
 SHORTLIST_SIZES = {"numeric": 6, "categorical": 4}
 MISSING_CATEGORY = "Missing"
+QUANTILE_BINS = 10
 SELECTION_METHODS = ("mutual_info", "chi2", "f_score")
 
 
@@ -62,6 +63,19 @@ def rank_sum_tests(values: DataFrame, label: str) -> DataFrame:
     )
 
 
+def in_bins(values: DataFrame, bins: int = QUANTILE_BINS) -> DataFrame:
+    """Replace each value by the number of its feature's quantile bin.
+
+    Without bins, a continuous feature would seem to explain the label merely because its values are all different.
+    """
+    shares = [index / bins for index in range(1, bins)]
+    # The smallest value is an edge too, so that a rare indicator keeps its two values apart.
+    edges = F.array_union(F.array(F.min("value")), F.percentile_approx("value", shares))
+    # The broadcast holds one row per feature.
+    bounded = values.join(F.broadcast(values.groupBy("feature").agg(edges.alias("edges"))), "feature")
+    return bounded.withColumn("value", F.size(F.filter("edges", lambda edge: edge < F.col("value")))).drop("edges")
+
+
 def contingency(values: DataFrame, label: str, missing: str | None = None) -> DataFrame:
     """Per feature and ``category``: the rows of each class, next to the feature's totals.
 
@@ -137,9 +151,12 @@ def shortlist(
     return ranked.where(F.col("rank") <= places)
 
 
-def best_features(values: DataFrame, label: str, count: int) -> DataFrame:
-    """Score and ``rank`` the features by each selection ``method``; the first ``count`` are ``selected``."""
-    cells = contingency(values, label)
+def best_features(values: DataFrame, label: str, count: int, binned: bool = False) -> DataFrame:
+    """Score and ``rank`` the features by each selection ``method``; the first ``count`` are ``selected``.
+
+    Mutual information and chi-square take each distinct value as a category, or with ``binned`` each quantile bin.
+    """
+    cells = contingency(in_bins(values) if binned else values, label)
     scores = union_all(
         table.select(F.lit(method).alias("method"), "feature", F.col(score).alias("score"))
         for method, table, score in (

@@ -45,8 +45,8 @@ def temporal_split(
     if _exact(test_share) + _exact(validation_share) > 1:
         raise ValueError("the test and validation shares add up to more than 1")
     day = F.coalesce(F.unix_date("admission_date").cast("bigint"), F.lit(AFTER_ALL_DATES))
-    part = _part_number(rows, F.lit(0), [day, *map(F.zeroifnull, keys)], sizes)
-    return rows.withColumn("split", F.get(F.lit(["train", "validation", "test"]), part))
+    parts = _with_parts(rows, "split", F.lit(0), [day, *map(F.zeroifnull, keys)], sizes)
+    return parts.withColumn("split", F.get(F.lit(["train", "validation", "test"]), "split"))
 
 
 def stratified_split(
@@ -66,8 +66,8 @@ def stratified_split(
         test, validation = (_quotas(counts, _exact(share)) for share in (test_share, validation_share))
         return {stratum: [test[stratum], validation[stratum]] for stratum in counts}
 
-    part = random_parts(rows, key, label, sizes, seed, "split")
-    return rows.withColumn("split", F.get(F.lit(["test", "validation", "train"]), part))
+    parts = with_random_parts(rows, "split", key, label, sizes, seed)
+    return parts.withColumn("split", F.get(F.lit(["test", "validation", "train"]), "split"))
 
 
 def stratified_folds(rows: DataFrame, key: str, label: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -76,13 +76,13 @@ def stratified_folds(rows: DataFrame, key: str, label: str, folds: int, seed: in
     def sizes(counts: Mapping[int, int]) -> Mapping[int, Sequence[int]]:
         return {stratum: [(count + fold) // folds for fold in range(folds - 1)] for stratum, count in counts.items()}
 
-    return rows.withColumn("fold", random_parts(rows, key, label, sizes, seed, "fold"))
+    return with_random_parts(rows, "fold", key, label, sizes, seed)
 
 
-def random_parts(rows: DataFrame, key: str, label: str, sizes: PartSizes, seed: int, purpose: str) -> Column:
-    """The number of each row's part when every class is shuffled and cut into parts of the given sizes."""
-    bits = random_bits(seed, purpose, key)
-    return _part_number(rows, F.col(label), [F.shiftright(bits, 64 - RANDOM_BUCKET_BITS), bits, F.col(key)], sizes)
+def with_random_parts(rows: DataFrame, name: str, key: str, label: str, sizes: PartSizes, seed: int) -> DataFrame:
+    """Shuffle every class, cut it into parts of the given sizes, and add the part's number as ``name``."""
+    bits = random_bits(seed, name, key)
+    return _with_parts(rows, name, F.col(label), [F.shiftright(bits, 64 - RANDOM_BUCKET_BITS), bits, F.col(key)], sizes)
 
 
 def split_report(rows: DataFrame, label: str) -> DataFrame:
@@ -105,25 +105,26 @@ def split_report(rows: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _part_number(rows: DataFrame, stratum: Column, order: Sequence[Column], sizes: PartSizes) -> Column:
-    """The number of cuts at or before each row.
+def _with_parts(rows: DataFrame, name: str, stratum: Column, order: Sequence[Column], sizes: PartSizes) -> DataFrame:
+    """Add as ``name`` the number of cuts at or before each row.
 
     ``order`` holds non-null whole numbers that tell the rows apart. The first is the bucket, and must
     have a bounded number of values, such as calendar days or the leading bits of a hash.
     """
-    key = F.array(*[column.cast("bigint") for column in order])
-    keyed = rows.select(stratum.alias("stratum"), order[0].alias("bucket"), key.alias("key"))
+    key = ["_bucket", *(f"_key{index}" for index in range(1, len(order)))]
+    keyed = rows.withColumns({"_stratum": stratum, **dict(zip(key, order))})
     parts = [
-        F.when(stratum == value, sum((key >= _key_literal(cut)).cast("int") for cut in cuts))
-        for value, cuts in _cut_keys(keyed, sizes).items()
+        F.when(F.col("_stratum") == value, F.expr(_count_reached(key, cuts)))
+        for value, cuts in _cut_keys(keyed.select("_stratum", *key), key, sizes).items()
     ]
-    return F.coalesce(*parts, F.lit(0))
+    return keyed.withColumn(name, F.coalesce(*parts, F.lit(0))).drop("_stratum", *key)
 
 
-def _cut_keys(keyed: DataFrame, sizes: PartSizes) -> dict[int, list[list[int]]]:
+def _cut_keys(keyed: DataFrame, key: Sequence[str], sizes: PartSizes) -> dict[int, list[list[int]]]:
     """Per stratum, the key of the first row after each cut."""
+    by = ["_stratum", "_bucket"]
     histograms = defaultdict(dict)
-    for stratum, bucket, count in sorted(keyed.groupBy("stratum", "bucket").count().collect()):
+    for stratum, bucket, count in sorted(keyed.groupBy(by).count().collect()):
         histograms[stratum][bucket] = count
     part_sizes = sizes({stratum: sum(histogram.values()) for stratum, histogram in histograms.items()})
 
@@ -137,14 +138,14 @@ def _cut_keys(keyed: DataFrame, sizes: PartSizes) -> dict[int, list[list[int]]]:
     if not places:
         return {}
 
-    near_cuts = keyed.where(F.col("bucket").isin({bucket for _, bucket, _ in places}))
+    near_cuts = keyed.where(F.col("_bucket").isin({bucket for _, bucket, _ in places}))
     if max(max(histogram.values()) for histogram in histograms.values()) <= MAX_ROWS_PER_TASK:
-        position = F.row_number().over(Window.partitionBy("stratum", "bucket").orderBy("key")) - 1
+        position = F.row_number().over(Window.partitionBy(by).orderBy(*key[1:])) - 1
         ranked = near_cuts.withColumn("position", position)
     else:
-        ranked = number_rows(near_cuts, ["key"], ["stratum", "bucket"])
+        ranked = number_rows(near_cuts, key[1:], by)
     candidates = ranked.where(F.col("position").isin({position for _, _, position in places})).collect()
-    found = {(row.stratum, row.bucket, row.position): row.key for row in candidates}
+    found = {(row["_stratum"], row["_bucket"], row.position): [row[name] for name in key] for row in candidates}
 
     cuts = defaultdict(list)
     for place in places:
@@ -152,8 +153,16 @@ def _cut_keys(keyed: DataFrame, sizes: PartSizes) -> dict[int, list[list[int]]]:
     return cuts
 
 
-def _key_literal(key: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{part}L' for part in key)})")
+def _count_reached(key: Sequence[str], cuts: Sequence[Sequence[int]], passed: int = 0) -> str:
+    """SQL for the number of the ascending ``cuts`` that the key reaches, by binary search."""
+    if not cuts:
+        return str(passed)
+    middle = len(cuts) // 2
+    reached = "true"
+    for column, value in reversed(list(zip(key, cuts[middle]))):
+        reached = f"{column} >= {value}L AND ({column} > {value}L OR {reached})"
+    later = _count_reached(key, cuts[middle + 1 :], passed + middle + 1)
+    return f"if({reached}, {later}, {_count_reached(key, cuts[:middle], passed)})"
 
 
 def _quotas(counts: Mapping[int, int], share: Fraction) -> dict[int, int]:

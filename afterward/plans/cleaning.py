@@ -14,10 +14,11 @@ from afterward.sources.tables import read_table, read_tables
 
 
 def clean_hospital_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the five cleaning stages, store the cleaned tables and report the 18 audit counters.
+    """Store a consistent copy of the seven hospital tables, and count what each cleaning stage changed.
 
-    Each stage's tables are in force as soon as it ends. The input is never changed and every repair is
-    repeatable, so a run that is started again ends with the same tables and counters.
+    Patients, stays and labs are repaired, then repeated entries and orphans are deleted. Each stage's tables are
+    in force as soon as it ends. The input is never changed and every repair is repeatable, so a run that is
+    started again ends with the same tables and counters.
     """
     if output_dir and output_dir.rstrip("/") == data_dir.rstrip("/"):
         raise ValueError("the cleaned tables need a folder of their own, or a restart would clean them twice")
@@ -26,42 +27,66 @@ def clean_hospital_tables(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def row_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every hospital row that breaks a not-null, value-list, range or date-order constraint."""
+    """Show which values would keep a row from loading, so that they can be corrected at their source.
+
+    There is one row per table, id, column and rule: 'not_null', 'allowed', 'range' or 'date_order'.
+    """
     return constraints.row_violations(read_tables(spark, data_dir))
 
 
 def key_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated primary keys and dangling foreign keys of the hospital tables."""
+    """Show the ids that would make joins repeat or lose rows.
+
+    An id is a 'duplicate' if several rows have it as their key, and 'dangling' if it names a parent that is not
+    there.
+    """
     return constraints.key_violations(read_tables(spark, data_dir))
 
 
 def clean_patients(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Flag patients with bad demographics, repair impossible ages and draw missing genders and insurance."""
+    """Give every patient a usable gender and insurance type and no impossible age.
+
+    Gaps are drawn with fixed shares, so that filling them skews no group. ``had_issue`` marks the rows that were
+    faulty.
+    """
     repaired = cleaning.repair_patients(read_table(spark, data_dir, "patients"), seed)
     return repaired.drop("created_date", "age_replaced", "cells_filled")
 
 
 def clean_admissions(spark: SparkSession, data_dir: str, length_after_swap: bool = False) -> DataFrame:
-    """Flag stays with inconsistent dates or length, swap reversed dates and recompute the length."""
+    """Make each stay's dates and length agree with each other.
+
+    ``had_issue`` marks the stays that were repaired, and ``dates_swapped`` those that ended before they began.
+    """
     return cleaning.repair_admissions(read_table(spark, data_dir, "admissions"), length_after_swap).drop("created_date")
 
 
 def clean_lab_results(
     spark: SparkSession, data_dir: str, ignore_case: bool = False, fill_missing_flags: bool = False
 ) -> DataFrame:
-    """Delete implausible lab values and correct the flags against each row's normal range."""
+    """Drop the lab values that no patient can have, and recompute the low, high and normal flags.
+
+    Laboratories have their own normal ranges, so each row is judged by the range that it came with.
+    """
     labs = read_table(spark, data_dir, "lab_results")
     return cleaning.repair_lab_results(labs, ignore_case, fill_missing_flags).drop("created_date")
 
 
 def dedup_clinical_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store diagnoses, prescriptions and procedures without repeated entries, and list the survivors."""
+    """Store diagnoses, prescriptions and procedures with each record once, so that counts are not inflated.
+
+    The entry with the smallest id is kept. The result lists those, each with the number of later entries that
+    went.
+    """
     tables = read_tables(spark, data_dir, cleaning.DUPLICATE_KEYS)
     return cleaning.duplicate_report(Outputs(spark, output_dir).store(**cleaning.drop_duplicate_records(tables)))
 
 
 def remove_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the stays that have a patient and the rows that have such a stay, and list what was deleted."""
+    """Store only the rows that lead back to a patient, and list the others with the reason why they went.
+
+    A stay without a patient takes its diagnoses, labs, prescriptions, procedures and register rows with it.
+    """
     tables = read_tables(spark, data_dir)
     Outputs(spark, output_dir).store(**cleaning.drop_orphans(tables))
     return cleaning.orphan_report(tables)
@@ -74,7 +99,11 @@ def lab_outlier_screen(
     method: str = "iqr",
     threshold: float = outliers.DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """List each lab test's outliers by quartile fences and z-score; store the labs without those of ``method``."""
+    """List the lab values that lie far from the others of their test, which catches slips that fixed limits miss.
+
+    Each is judged by quartile fences and by z-score. The limits are stored, and so are the labs without the
+    outliers of ``method``.
+    """
     if method not in outliers.METHODS:
         raise ValueError(f"the method must be one of {outliers.METHODS}, not {method!r}")
     outputs = Outputs(spark, output_dir)
@@ -87,13 +116,19 @@ def lab_outlier_screen(
 
 
 def isolation_outliers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Score how unusual each encounter's combination of measures is, and flag the most unusual 2%."""
+    """Give each encounter an anomaly score, and flag about the highest 2%.
+
+    Unlike a screen of single columns, this also finds ordinary values in an unusual combination.
+    """
     scored = with_anomaly_scores(read_table(spark, data_dir, "encounters"), "patient_id", MEASURES, seed=seed)
     return scored.select("patient_id", "anomaly_score", "is_outlier")
 
 
 def missing_value_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the flat table under each of the three missing-value policies: drop, impute and flag."""
+    """Show the flat table under each way of handling nulls, so that their effects can be compared.
+
+    'drop' keeps the complete rows, 'impute' fills in medians and 'Unknown', and 'flag' names each row's gaps.
+    """
     encounters = read_table(spark, data_dir, "encounters").select(
         "patient_id", *FORM_FIELDS, F.lit(None).cast("string").alias("missing_fields")
     )
@@ -106,6 +141,6 @@ def missing_value_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_length_filter(
     spark: SparkSession, data_dir: str, shortest: int = outliers.MIN_STAY_DAYS, longest: int = outliers.MAX_STAY_DAYS
 ) -> DataFrame:
-    """Keep the stays whose recorded length lies within the bounds for modelling."""
+    """Leave out the stays that are too short, too long or of unknown length, as they would distort a model."""
     stays = read_table(spark, data_dir, "admissions").drop("created_date")
     return outliers.within_stay_bounds(stays, shortest, longest)

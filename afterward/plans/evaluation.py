@@ -15,44 +15,47 @@ BY_MODEL = ["model_name"]
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each saved model's exact AUC, and detect models that predict the opposite class."""
+    """Measure how well each saved model ranks readmitted encounters above the others.
+
+    A model that does worse than chance has its classes the wrong way; it is marked as ``flipped``.
+    """
     models, scored = _scored(spark, data_dir)
     return metrics.orient(_for_every_model(models, metrics.auc(scored, LABEL, BY_MODEL), ["positives", "negatives"]))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the exact ROC points of each saved model, leaving out redundant ones."""
+    """Show for each saved model how hits trade against false alarms as its threshold is lowered."""
     models, scored = _scored(spark, data_dir)
     points = metrics.roc_points(metrics.threshold_counts(scored, LABEL, BY_MODEL), models)
     return points.withColumn("threshold", linear_models.probability("threshold"))
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each saved model's precision and recall at every distinct score, for choosing an alert threshold."""
+    """Show for each threshold of each saved model how many alerts it raises, and how many of them are right."""
     _, scored = _scored(spark, data_dir)
     points = metrics.precision_recall_points(metrics.threshold_counts(scored, LABEL, BY_MODEL), BY_MODEL)
     return points.withColumn("threshold", linear_models.probability("threshold"))
 
 
 def roc_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each saved model's ROC curve in 101 points, for inputs with too many distinct scores to list."""
+    """Sketch each saved model's ROC curve and AUC in one scan, with a result of the same size for any input."""
     models, scored = _scored(spark, data_dir)
     return metrics.approximate_roc(scored, LABEL, models)
 
 
 def confusion_and_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each saved model's right and wrong predictions at threshold 0.5, with accuracy and log loss."""
+    """Show which mistakes each saved model makes when it alerts from 0.5 up, and how good its probabilities are."""
     models, scored = _scored(spark, data_dir)
     return _for_every_model(models, metrics.confusion(scored, LABEL, BY_MODEL), list(metrics.CONFUSION_CELLS))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report precision, recall, F1 and support per class for each saved model, with accuracy and averages."""
+    """Show how well each saved model finds either class, since accuracy alone hides a neglected minority."""
     return metrics.classification_report(confusion_and_log_loss(spark, data_dir), BY_MODEL)
 
 
 def calibration_curve(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """Compare each saved model's probabilities with the observed readmission rates."""
+    """Check whether each saved model's probabilities can be taken at face value, bin by bin."""
     _, scored = _scored(spark, data_dir)
     return metrics.calibration(scored, LABEL, BY_MODEL, bins)
 
@@ -60,7 +63,7 @@ def calibration_curve(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
 def permutation_importance(
     spark: SparkSession, data_dir: str, model_name: str = "full", seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Measure how far a saved model's AUC falls when each input field is shuffled."""
+    """Find the fields that a saved model really depends on, by scrambling them one at a time."""
     score = linear_models.load_model(read_table(spark, data_dir, "model_weights"), model_name).score()
     rows = encounters.labelled(read_table(spark, data_dir, "encounters"))
     return permutation.permutation_importance(
@@ -69,7 +72,7 @@ def permutation_importance(
 
 
 def rule_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the rule-based risk score against registered readmissions, month by month."""
+    """Show for each month of discharge whether the bedside rule's risks matched what was later registered."""
     tables = read_tables(spark, data_dir, ["admissions", "patients", "readmissions"])
     scored = risk_rules.rule_risks(stays_with_patients(tables["admissions"], tables["patients"]))
     return risk_rules.monthly_backtest(labels.with_label(scored, tables["readmissions"]), labels.STAY_LABEL)

@@ -13,53 +13,62 @@ from afterward.sources.tables import read_table, read_tables
 
 
 def base_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stay: demographics, age group, long-stay and weekend flags, and season."""
+    """Describe each stay by what its own row and its patient's row say: who, how long, which weekday and season."""
     return stay_features.base_features(**read_tables(spark, data_dir, ["admissions", "patients"]))
 
 
 def admission_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stay: the count, length and recency of the patient's earlier stays, and their readmissions."""
+    """Describe each stay by the patient's stays that had ended before it began, since past use predicts returns."""
     tables = read_tables(spark, data_dir, ["admissions", "readmissions"])
     return history.with_history(_arrivals(tables["admissions"]), **tables).drop("patient_id", "admission_date")
 
 
 def point_in_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stay: the patient's history as known on admission, so that later events cannot leak into training."""
+    """Count the earlier stays and readmissions that were known on each admission day.
+
+    A model trained on these counts sees nothing that it would not have when it is used.
+    """
     tables = read_tables(spark, data_dir, ["admissions", "readmissions"])
     known = history.with_point_in_time_history(_arrivals(tables["admissions"]), **tables)
     return known.drop("patient_id", "admission_date")
 
 
 def diagnosis_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stay: diagnosis counts, seven chronic-condition flags and a comorbidity score."""
+    """Describe how ill each stay's patient is: the number of diagnoses and which chronic conditions are among them."""
     return _for_every_stay(spark, data_dir, stay_features.summarize_diagnoses(read_table(spark, data_dir, "diagnoses")))
 
 
 def lab_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stay: lab counts, the share of abnormal results, peak values of seven tests and four warnings."""
+    """Describe each stay's lab work: how much, how abnormal, the highest value of each key test, and warnings."""
     return _for_every_stay(spark, data_dir, stay_features.summarize_labs(read_table(spark, data_dir, "lab_results")))
 
 
 def latest_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stay: the most recent value of each of the seven key tests."""
+    """Take each stay's last reading of each key test, which is nearer the state at discharge than its peak is."""
     labs = read_table(spark, data_dir, "lab_results")
     return _for_every_stay(spark, data_dir, stay_features.summarize_latest_labs(labs))
 
 
 def medication_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stay: prescription counts, flags for high-risk drugs, and polypharmacy."""
+    """Describe each stay's drugs: how many there are, and whether any need close watching after discharge."""
     medications = read_table(spark, data_dir, "medications")
     return _for_every_stay(spark, data_dir, stay_features.summarize_medications(medications))
 
 
 def readmission_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every stay with whether a readmission is registered for it, and after how many days."""
+    """Give the stays the outcome that models learn, from the readmission register.
+
+    A stay has one positive row per register row that names it, or else one negative row.
+    """
     tables = read_tables(spark, data_dir, ["admissions", "readmissions"])
     return labels.label_rows(tables["admissions"], tables["readmissions"]).drop("readmission_id")
 
 
 def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stay: calendar fields, risk scores, interaction terms and category crosses, with gaps filled."""
+    """Combine a stay's features into the calendar fields, scores, products and crosses that linear models need.
+
+    Missing numbers become 0 and missing texts 'Unknown'.
+    """
     tables = read_tables(spark, data_dir, ["admissions", "patients", "diagnoses", "lab_results", "readmissions"])
     derived = feature_table.derived_columns()
     features = feature_table.clinical_features(tables).withColumns(derived)
@@ -69,7 +78,11 @@ def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_training_dataset(
     spark: SparkSession, data_dir: str, test_share: float = 0.2, validation_share: float = 0.2
 ) -> DataFrame:
-    """Join all stay features and the label into one filled table, split by time into train, validation and test."""
+    """Join all features and the label of the stays into one filled table with a ``split`` column.
+
+    The oldest stays are for training and the newest for testing, as a model is always used on later stays than it
+    saw.
+    """
     tables = read_tables(spark, data_dir, feature_table.SOURCE_TABLES)
     return feature_table.training_table(tables, test_share, validation_share)
 
@@ -88,13 +101,17 @@ def export_training_dataset(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def rule_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every stay by an additive rule over age, insurance, length and the number of earlier stays."""
+    """Estimate each stay's risk by a rule that can be worked out at the bedside.
+
+    Age, insurance, length and earlier stays each add a few hundredths. ``rule_score_backtest`` shows how well
+    that does.
+    """
     stays = stay_features.stays_with_patients(**read_tables(spark, data_dir, ["admissions", "patients"]))
     return risk_rules.rule_risks(stays).select("admission_id", "patient_id", "stay_ordinal", "risk")
 
 
 def linear_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every flat encounter by a fixed linear formula, a baseline that needs no training."""
+    """Estimate each flat encounter's risk by a formula with fixed weights, which trained models have to beat."""
     scored = risk_rules.with_linear_risk(read_table(spark, data_dir, "encounters"))
     return scored.select("patient_id", "risk_score", "probability")
 

@@ -21,7 +21,7 @@ from afterward.streaming import labs, readmissions, scoring
 def stream_clean_labs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Clean lab results as they arrive: drop resent rows, implausible values and unknown stays, and fix flags."""
+    """Append arriving lab rows to a clean table: each once, plausible, of a known stay and rightly flagged."""
     table = Outputs(spark, output_dir).table("lab_results")
     arriving = stream_table(spark, data_dir, "lab_results")
     query = labs.append_clean_labs(arriving, lambda: read_table(spark, data_dir, "admissions"), table, every)
@@ -31,7 +31,7 @@ def stream_clean_labs(
 def stream_lab_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each stay's lab features up to date as results arrive."""
+    """Update a stay's lab features whenever one of its results arrives, so that they are ready at discharge."""
     table = Outputs(spark, output_dir).table("lab_features", key="admission_id")
     return _when_caught_up(labs.upsert_lab_features(stream_table(spark, data_dir, "lab_results"), table, every), table)
 
@@ -39,7 +39,10 @@ def stream_lab_features(
 def stream_readmissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Detect 30-day returns as stays are entered, correcting earlier findings when a stay arrives late."""
+    """Keep the table of first returns right as stays are entered, in whatever order.
+
+    A stay that is entered late can be an earlier return than the one found before, and then replaces it.
+    """
     table = Outputs(spark, output_dir).table("returns", key="original_admission_id")
     query = readmissions.upsert_returns(stream_table(spark, data_dir, "admissions"), table, every)
     return _when_caught_up(query, table)
@@ -53,7 +56,7 @@ def stream_daily_risk(
     model_name: str = "full",
     every: str | None = None,
 ) -> DataFrame:
-    """Score forms as they arrive and track each day's requests, high-risk count and mean probability."""
+    """Keep daily totals of the scored forms, in which a drift of the patients or the model shows early."""
     model = linear_models.load_model(read_table(spark, model_dir or data_dir, "model_weights"), model_name)
     table = Outputs(spark, output_dir).table("daily_risk", key="request_date")
     query = scoring.upsert_daily_risk(stream_table(spark, data_dir, "form_requests"), model, table, every)

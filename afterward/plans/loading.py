@@ -58,14 +58,21 @@ def load_csv_delivery(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def load_hospital_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Deliver the raw hospital tables as CSV files and load that delivery into checked, typed tables."""
+    """Send the raw hospital tables through a CSV delivery into checked, typed tables.
+
+    This is ``export_hospital_tables`` followed by ``load_csv_delivery``, whose counts account for every row.
+    """
     outputs = Outputs(spark, output_dir)
     export_hospital_tables(spark, data_dir, outputs.path("delivery"))
     return load_csv_delivery(spark, outputs.path("delivery"), outputs.location)
 
 
 def load_encounter_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the flat table's columns and key, replace the stored table with it, and read that back."""
+    """Replace the stored copy of the flat table, and return it as read back.
+
+    Training relies on its columns and on one row per patient, so a table that breaks either is refused before
+    anything is written.
+    """
     encounters = spark.read.parquet(f"{data_dir}/encounters.parquet")
     constraints.require_schema(encounters, SCHEMAS["encounters"])
     constraints.require_unique_key(encounters, "patient_id")
@@ -89,7 +96,10 @@ def load_study_data(spark: SparkSession, data_dir: str, extract_dir: str | None
 
 
 def csv_fallback_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the visit table as the cleaned-data extract and load the study data as a later study would."""
+    """Export the visit table as the cleaned-data extract, and load the study data as a later study would.
+
+    An extract keeps every visit and column name, and counts only the outcome '<30' as a readmission.
+    """
     outputs = Outputs(spark, output_dir)
     write_csv(read_table(spark, data_dir, "raw_encounters"), outputs.path("cleaned_data.csv"))
     return load_study_data(spark, data_dir, outputs.location)

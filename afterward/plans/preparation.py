@@ -19,12 +19,15 @@ from afterward.sources.tables import read_table, read_tables, small_table
 
 
 def analysis_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the study cohort from the raw visits, leaving out young children, and derive its label."""
+    """Label the raw visits and keep those on which features are studied: known age, and not a young child."""
     return cohort.select_cohort(read_table(spark, data_dir, "raw_encounters"))
 
 
 def encounter_design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the flat table into numeric inputs and one-hot indicators, and store the ordered feature list."""
+    """Express each encounter as the numbers and one-hot indicators that a model takes.
+
+    The list of all features is stored in order, so that new records can be laid out alike.
+    """
     matrix, feature_list = encounters.design_matrix(read_table(spark, data_dir, "encounters"))
     Outputs(spark, output_dir).store(feature_list=feature_list)
     return matrix
@@ -33,7 +36,7 @@ def encounter_design_matrix(spark: SparkSession, data_dir: str, output_dir: str
 def temporal_split_report(
     spark: SparkSession, data_dir: str, test_share: float = 0.2, validation_share: float = 0.2
 ) -> DataFrame:
-    """Split the labelled stays by time and report each split's size, period and positive rate."""
+    """Show where the cuts between training, validation and test fall, and whether the positive rate drifts."""
     tables = read_tables(spark, data_dir, ["admissions", "patients", "readmissions"])
     return splits.split_report(feature_table.split_label_rows(tables, test_share, validation_share), labels.STAY_LABEL)
 
@@ -41,12 +44,15 @@ def temporal_split_report(
 def stratified_split(
     spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split the labelled encounters at random into train and test, keeping the class shares."""
+    """Hold out a random share of the labelled encounters for testing, with as many positives in proportion."""
     return splits.stratified_split(_labelled(spark, data_dir).select(KEY, LABEL), KEY, LABEL, test_share, seed=seed)
 
 
 def impute_and_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill the cohort's missing numbers with medians and code its texts; store the medians and the codes."""
+    """Make every cohort feature a number without gaps: medians for missing numbers, integer codes for texts.
+
+    The medians and the codes are stored, so that new rows can be treated alike.
+    """
     visits = analysis_cohort(spark, data_dir).drop(cohort.OUTCOME)
     numeric, text = cohort.cohort_features(visits)
     coding = NumericCoding(visits, numeric + text)
@@ -56,7 +62,10 @@ def impute_and_encode(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Standardise the flat table's numeric fields to mean 0 and variance 1; store the means and deviations."""
+    """Put the flat table's numeric fields on one scale, so that none dominates a distance or a penalty.
+
+    The means and population deviations are stored, so that new rows can be treated alike.
+    """
     numbers = read_table(spark, data_dir, "encounters").select(KEY, *NUMERIC_FIELDS)
     moments = encoding.moments(numbers, NUMERIC_FIELDS)
     rows = [(name, *figures) for name, figures in moments.items()]
@@ -67,7 +76,10 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
 def target_encode(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, smoothing: float = encoding.TARGET_SMOOTHING
 ) -> DataFrame:
-    """Code the stays' categories by their smoothed readmission rate in training, and store the coded stays."""
+    """Give each category of the stays one number: its readmission rate, shrunk towards the overall rate.
+
+    Only training stays count, so no held-out label leaks. All stays are stored with their categories so coded.
+    """
     outputs = Outputs(spark, output_dir)
     tables = read_tables(spark, data_dir, ["admissions", "patients", "readmissions"])
     stays = labels.with_label(stays_with_patients(tables["admissions"], tables["patients"]), tables["readmissions"])
@@ -79,20 +91,23 @@ def target_encode(
 
 
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand each encounter's six measures to all their exact products of degree two."""
+    """Add the squares and pairwise products of each encounter's measures, with which a linear model can bend."""
     measures = read_table(spark, data_dir, "encounters").select(KEY, *MEASURES)
     return encoding.with_products(measures, encoding.polynomial_terms(MEASURES), "bigint")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each label of the flat table, with its share and the weight that balances the classes."""
+    """Show how rare readmissions are in the flat table, and how much weight would make up for that."""
     return metrics.class_balance(read_table(spark, data_dir, "encounters"), LABEL)
 
 
 def random_resample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Store the encounters balanced by random over- and undersampling, and count each one's copies in both."""
+    """Store two sets of encounters with even classes, and count how often each encounter occurs in them.
+
+    'oversample' repeats rows of the smaller class, and 'undersample' leaves out rows of the larger.
+    """
     rows = _labelled(spark, data_dir)
     balanced = Outputs(spark, output_dir).store(
         oversample=resampling.oversample(rows, KEY, LABEL, seed),
@@ -109,14 +124,18 @@ def random_resample(
 def smote_resample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Make minority rows between near neighbours until the classes are even, and store the balanced set."""
+    """Even out the classes with made-up minority encounters that lie between similar real ones.
+
+    A model cannot memorise these as it can repeated rows. They are returned, and stored together with the real
+    rows.
+    """
     return _interpolated(spark, data_dir, output_dir, resampling.smote, seed)
 
 
 def adasyn_resample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Make minority rows mostly where the majority surrounds the minority, and store the balanced set."""
+    """Even out the classes like ``smote_resample``, but mostly near the minority rows that are hardest to learn."""
     return _interpolated(spark, data_dir, output_dir, resampling.adasyn, seed)
 
 

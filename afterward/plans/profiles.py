@@ -16,7 +16,10 @@ from afterward.sources.tables import read_table
 
 
 def explore_encounters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe the type, completeness and distribution of the flat table's columns; store the label's shares."""
+    """Get to know the flat table: one row per column with its kind, its filled cells and its spread.
+
+    The shares of the label are stored as ``class_balance``.
+    """
     rows = read_table(spark, data_dir, "encounters")
     Outputs(spark, output_dir).store(class_balance=metrics.class_balance(rows, encounters.LABEL))
     return profiling.profile(rows, rows.columns).select(
@@ -29,7 +32,7 @@ def explore_encounters(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every feature of the training split exactly: missing and distinct counts, moments and quartiles."""
+    """Describe every feature exactly as a model will see it, on the training split alone."""
     features = build_training_dataset(spark, data_dir).where(TRAIN).drop(*BOOKKEEPING)
     return profiling.profile(features, features.columns).select(
         F.col("feature").alias("feature_name"),
@@ -41,19 +44,19 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the numeric features of all splits with sketched distinct counts and quartiles."""
+    """Describe the numeric features of all splits from sketches, when they have too many values to count exactly."""
     features = build_training_dataset(spark, data_dir).drop(*BOOKKEEPING)
     numeric, _ = numeric_and_text(features, features.columns)
     return profiling.approximate_profile(features, numeric).withColumnRenamed("feature", "feature_name")
 
 
 def lab_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each lab test with sketched distinct stays and value quartiles."""
+    """Describe each lab test in one cheap scan: exact counts, and sketched numbers of stays and quartiles."""
     return profiling.approximate_lab_profile(read_table(spark, data_dir, "lab_results"))
 
 
 def column_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the missing and distinct values of the cohort's features, and store it without the constant ones."""
+    """Find the cohort's features that are often missing or never vary, and store the cohort without the latter."""
     visits = analysis_cohort(spark, data_dir)
     screen = checkpointed(cohort.screen_features(visits))
     constant = [row.feature for row in screen.where("dropped").collect()]
@@ -62,7 +65,7 @@ def column_screen(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures of a box plot per numeric cohort feature and class."""
+    """Show how each numeric feature is spread in either class, in the figures that a box plot is drawn from."""
     visits = analysis_cohort(spark, data_dir)
     numeric, _ = cohort.cohort_features(visits)
     return profiling.box_statistics(visits, numeric, cohort.COHORT_LABEL)

@@ -18,7 +18,10 @@ VIEWS = {
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the six reports as views of the session, and sum up each one by querying it."""
+    """Make the six reports available to SQL in this session, replacing earlier views of the same names.
+
+    The result is a check on them, obtained by querying each one: its rows, its columns and its readmissions.
+    """
 
     def overview(view: str, counter: str | None) -> DataFrame:
         total = f"coalesce(sum({counter}), 0)" if counter else "bigint(NULL)"
@@ -42,48 +45,74 @@ def query_reports(spark: SparkSession, data_dir: str, statement: str) -> DataFra
 
 
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per patient: stays, readmissions and their rate, mean stay, first admission and last discharge."""
+    """Sum up each patient's time in hospital, to see who comes often and who comes back.
+
+    Patients without a stay are included. A stay counts once per register row that names it.
+    """
     return reports.patient_summary(read_tables(spark, data_dir, ["patients", "admissions", "readmissions"]))
 
 
 def admission_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-stay report whose counts are multiplied with each other, as one flat join of all tables gives them."""
+    """Describe each stay as one flat join of all its records counts them, for readers who rely on those figures.
+
+    Such a join multiplies the counts with each other; ``admission_true_counts`` does not.
+    """
     return reports.multiplied_counts(read_tables(spark, data_dir))
 
 
 def admission_true_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stay: the true numbers of earlier stays, diagnoses, labs, prescriptions and procedures, and the label."""
+    """Describe each stay that has a patient by its numbers of earlier stays and of records, and label it.
+
+    This is the table that the stay models are trained on.
+    """
     return reports.true_counts(read_tables(spark, data_dir))
 
 
 def high_risk_diagnoses(spark: SparkSession, data_dir: str, min_cases: int = reports.MIN_CASES) -> DataFrame:
-    """Rank the diagnoses that have enough cases by their readmission rate."""
+    """Show after which diagnoses patients return most often, leaving out those too rare to tell."""
     tables = read_tables(spark, data_dir, ["diagnoses", "admissions", "readmissions"])
     return reports.high_risk_diagnoses(tables, min_cases)
 
 
 def lab_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per lab test: volume, value range, abnormal results and readmission rate."""
+    """Describe each lab test's results and how often the tested stays were followed by a return.
+
+    The rate sets lab rows of readmitted stays against distinct stays, so a much repeated test can exceed 100.
+    """
     return reports.lab_risk_summary(read_tables(spark, data_dir, ["lab_results", "admissions", "readmissions"]))
 
 
 def medication_risk_patterns(spark: SparkSession, data_dir: str, min_cases: int = reports.MIN_CASES) -> DataFrame:
-    """Rank the drugs that were given on enough stays by their readmission rate."""
+    """Show after which drugs patients return most often, leaving out those given on too few stays to tell.
+
+    The rate sets prescriptions of readmitted stays against distinct stays, so it can exceed 100.
+    """
     tables = read_tables(spark, data_dir, ["medications", "admissions", "readmissions"])
     return reports.medication_risk_patterns(tables, min_cases)
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and missing key fields of patients, admissions and diagnoses."""
+    """Give a quick reading of how complete patients, admissions and diagnoses are before cleaning.
+
+    The three tables share the columns: ``null_age`` counts missing lengths for admissions and missing codes for
+    diagnoses.
+    """
     return reports.data_quality_summary(read_tables(spark, data_dir, reports.QUALITY_CHECKS))
 
 
 def derive_readmissions(spark: SparkSession, data_dir: str, within_days: int = returns.RETURN_WINDOW_DAYS) -> DataFrame:
-    """Find each stay's first return within 30 days of discharge among the stays themselves."""
+    """Find returns in the admissions themselves, as a cross-check on the hand-kept register.
+
+    There is one row per stay after which the patient was admitted again within the window, naming the first such
+    stay.
+    """
     admissions = read_table(spark, data_dir, "admissions")
     return returns.first_returns(admissions, admissions, within_days)
 
 
 def readmission_chains(spark: SparkSession, data_dir: str, within_days: int = returns.RETURN_WINDOW_DAYS) -> DataFrame:
-    """Follow each stay through its successive returns, to find patients who keep coming back."""
+    """Show for each stay how many returns follow it in an unbroken series, where that ends and how long it lasts.
+
+    Long series mark the patients whom discharge keeps failing. Stays with missing or reversed dates are left out.
+    """
     return returns.return_chains(read_table(spark, data_dir, "admissions"), within_days)

@@ -23,7 +23,11 @@ def score_form_requests(
     model_dir: str | None = None,
     model_name: str = "full",
 ) -> DataFrame:
-    """Score every form with a linear model from the weight table in ``model_dir``, and store the predictions."""
+    """Give every filled-in form a probability and a risk level, and store those in place of earlier ones.
+
+    The model comes from the weight table in ``model_dir``, or else in ``data_dir``. No form is turned down: what
+    it lacks counts as 0.
+    """
     model = linear_models.load_model(read_table(spark, model_dir or data_dir, "model_weights"), model_name)
     scored = linear_models.score_forms(read_table(spark, data_dir, "form_requests"), model)
     predictions = scored.select("request_id", "probability", "prediction", "risk")
@@ -61,7 +65,11 @@ def score_request_stream(
     model_name: str = "short",
     every: str | None = None,
 ) -> DataFrame:
-    """Check and score JSON requests as they arrive, each exactly once, setting invalid ones aside."""
+    """Answer each JSON scoring request once, however often it is sent.
+
+    Predictions and rejected requests, with their body and the reason, are appended under ``answers``. Run again
+    with the same ``output_dir``, the job takes up where it stopped.
+    """
     model = linear_models.load_model(read_table(spark, model_dir or data_dir, "model_weights"), model_name)
     answers = scoring.answers(stream_table(spark, data_dir, "api_requests"), model)
     location = Outputs(spark, output_dir).path("answers")

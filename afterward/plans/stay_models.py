@@ -26,23 +26,21 @@ from afterward.sources.tables import read_tables, small_table
 
 
 def records_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean and count the hospital tables, train a random forest on the oldest stays, and score every stay.
+    """Clean and count the hospital tables, train a logistic model on the oldest stays, and score every stay.
 
     Stores the model with its scaling and encoding, the predictions, the importances, and the metrics of the
     validation and test splits.
     """
     outputs = Outputs(spark, output_dir)
     stays = temporal_split(checkpointed(_counted_stays(spark, data_dir)), [KEY])
-    settings = load_settings()
-    settings.interactions = []
-    design = configured.fit_design(stays.where(TRAIN), settings)
+    design = configured.fit_design(stays.where(TRAIN), load_settings(interactions=[]))
     training = TrainingSet.of(stays.where(TRAIN), design, STAY_LABEL)
-    forest = classifiers.fit_random_forest(training, max_depth=6, min_leaf_rows=20)
+    model = classifiers.fit_logistic(training, c=0.05)
 
-    predictions = outputs.table("predictions").replace(_predictions(design, forest, stays))
+    predictions = outputs.table("predictions").replace(_predictions(design, model, stays))
     outputs.store(
-        model=design.then(forest),
-        importances=selection.importance_table(spark, design.names, classifiers.importances(forest)),
+        model=design.then(model),
+        importances=selection.importance_table(spark, design.names, classifiers.importances(model)),
         metrics=partial(metrics.headline_metrics, predictions.where(HELD_OUT), STAY_LABEL, ["split"]),
     )
     return predictions

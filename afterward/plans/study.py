@@ -22,7 +22,11 @@ from afterward.sources.tables import read_table
 
 
 def analyze_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole feature study, store each of its tables, and return one verdict row per feature."""
+    """Weigh every feature of the study data by tests, tree importances and model-based selection.
+
+    Each method has its blind spots, so the result sets their main figures side by side. The full table of each
+    method is stored. See ``load_study_data`` for where the visits come from.
+    """
     study = FeatureStudy(load_study_data(spark, data_dir))
     inputs, _ = concurrently(spark, [lambda: study.inputs, lambda: study.imputed])
     parts = {
@@ -44,45 +48,48 @@ def analyze_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def numeric_feature_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each numeric feature between the classes: means, effect size and a t test."""
+    """Ask whether each numeric feature's mean differs between readmitted and other visits, and by how much."""
     return _study(spark, data_dir).t_tests()
 
 
 def rank_sum_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each numeric feature for a shift between the classes with the Mann-Whitney test."""
+    """Ask whether each numeric feature runs higher in one class, by ranks, which long tails cannot mislead."""
     return _study(spark, data_dir).rank_sum_tests()
 
 
 def category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross every categorical feature with the label: counts, and shares within each class."""
+    """Show how readmitted and other visits are spread over the categories of each text feature."""
     return significance.crosstab(_study(spark, data_dir).category_counts())
 
 
 def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each categorical feature for independence from the label, with Cramer's V as effect size."""
+    """Ask whether each text feature is related to readmission at all, and how strongly."""
     return _study(spark, data_dir).chi_square_tests()
 
 
 def significant_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shortlist the six numeric and four categorical features most significantly related to readmission."""
+    """Pick the few features of each kind whose tests are most convincing, as the first to look into."""
     study = _study(spark, data_dir)
     return significance.shortlist(study.t_tests(), study.chi_square_tests())
 
 
 def anova_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the numeric features by their analysis-of-variance F against the label."""
+    """Order the numeric features by how far the classes lie apart, compared with the spread inside them."""
     return _study(spark, data_dir).anova().orderBy(F.desc("f_score"))
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all cohort features by the information that they carry about the label."""
+    """Order all features by how much they tell about the label, whatever the shape of the relation."""
     return _study(spark, data_dir).mutual_information().orderBy(F.desc("mi_score"))
 
 
 def select_k_best(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 20, method: str = "mutual_info"
 ) -> DataFrame:
-    """Rank the flat table's model inputs by three methods, and store its rows with the best by ``method``."""
+    """Score the flat table's model inputs one by one in three ways, and mark the ``count`` best of each way.
+
+    The encounters are stored with only the inputs that ``method`` keeps.
+    """
     if method not in significance.SELECTION_METHODS:
         raise ValueError(f"the method must be one of {significance.SELECTION_METHODS}, not {method!r}")
     outputs = Outputs(spark, output_dir)
@@ -99,24 +106,27 @@ def select_k_best(
 
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the cohort's features by their impurity importance in a random forest."""
+    """Order the cohort's features by how much a random forest gains from them, interactions included."""
     study = _study(spark, data_dir)
     return selection.importance_table(spark, study.features, study.forest_importances())
 
 
 def extra_trees_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the cohort's features by their impurity importance in extremely randomised trees."""
+    """Order the cohort's features by how much trees with random cuts gain from them.
+
+    Random cuts favour features with many values less than a forest's best cuts do.
+    """
     study = _study(spark, data_dir)
     return selection.importance_table(spark, study.features, study.extra_trees_importances())
 
 
 def importance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two tree rankings: their mean, their correlation and a histogram of the forest's."""
+    """Set the importances of the two kinds of trees side by side, to see how far they can be trusted."""
     return _compared_importances(spark, _study(spark, data_dir))
 
 
 def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which groups of stay features bear on readmission, by summing forest importances per group."""
+    """Add up a forest's importances by theme, to see which kinds of hospital data are worth collecting."""
     stays = checkpointed(build_training_dataset(spark, data_dir).where(TRAIN))
     features = [name for name in stays.columns if name not in (*feature_table.BOOKKEEPING, *feature_table.OUTCOMES)]
     _, text = numeric_and_text(stays, features)
@@ -130,12 +140,12 @@ def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recursive_elimination(spark: SparkSession, data_dir: str, keep: int = selection.FEATURES_TO_KEEP) -> DataFrame:
-    """Select features by refitting a logistic model and dropping the weakest one each time."""
+    """Narrow the cohort's features down to ``keep`` that work well together in a logistic model."""
     return selection.eliminate_recursively(_study(spark, data_dir).inputs, keep)
 
 
 def l1_selection_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which features an L1-penalised logistic model keeps at four penalty strengths."""
+    """Show in which order the cohort's features enter a logistic model as its L1 penalty is eased."""
     return selection.l1_path(_study(spark, data_dir).inputs)
 
 

@@ -14,7 +14,7 @@ from afterward.functions.columns import flag
 from afterward.functions.draws import DEFAULT_SEED
 from afterward.learning import classifiers, shapley, tuning
 from afterward.learning.designs import extended_design, plain_design, with_median_fill
-from afterward.learning.logistic_variants import Variant, fit_variants, score_held_out
+from afterward.learning.logistic import Variant, fit_variants, score_held_out, summed_log_loss
 from afterward.learning.steps import Design, predict
 from afterward.learning.training_set import TrainingSet
 from afterward.operators import encounters, metrics
@@ -29,13 +29,13 @@ from afterward.sources.tables import read_table, small_table
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the L2-penalised logistic model to all complete encounters and report its coefficients."""
+    """Show how much each input adds to the log-odds of a return, from a fit to all complete encounters."""
     rows = encounters.complete(read_table(spark, data_dir, "encounters"))
     training = TrainingSet.of(rows, plain_design(rows), LABEL)
-    model = classifiers.fit_logistic(training)
-    # MLlib reports the objective per row.
-    objective = model.summary.objectiveHistory[-1] * training.size
-    coefficients = [("intercept", model.intercept), *zip(training.names, model.coefficients.toArray())]
+    variant = Variant(c=1.0, penalty="l2")
+    (weights,) = fit_variants(training, [variant])
+    objective = variant.objective(summed_log_loss(training, weights), weights)
+    coefficients = zip([*training.names, "intercept"], weights)
     return small_table(
         spark,
         [(*coefficient, objective, training.size) for coefficient in coefficients],
@@ -79,7 +79,11 @@ def train_logistic_model(
 def train_boosted_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = 100, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train and save class-weighted boosted trees, score every labelled encounter, and explain the test rows."""
+    """Train and save boosted trees, which unlike the logistic model also take encounters with gaps.
+
+    Returns the prediction for every labelled encounter. Stores the test accuracy, the class balance and the
+    attributions of the test rows. Positives are weighted up, so the probabilities rank well but run high.
+    """
     outputs = Outputs(spark, output_dir)
     rows, design, booster = _boosted(spark, data_dir, trees, seed)
 
@@ -98,19 +102,26 @@ def train_boosted_model(
 def shapley_attributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = 100, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Explain each held-out prediction of boosted trees by Shapley values, and store the features' ranking."""
+    """Show how much each input raises or lowers the boosted trees' log-odds for each test encounter.
+
+    The inputs' ranking by mean absolute attribution is stored as ``attribution_ranking``.
+    """
     return _explained(Outputs(spark, output_dir), *_boosted(spark, data_dir, trees, seed), seed)
 
 
 def cross_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Score every complete encounter with a logistic model that has not seen it, and store each fold's metrics."""
+    """Score every complete encounter with a logistic model that has not seen it.
+
+    This gives a steadier estimate than one test split. Each fold's metrics and their means are stored as
+    ``fold_metrics``.
+    """
     outputs = Outputs(spark, output_dir)
-    rows, design, training = _in_folds(spark, data_dir, folds, seed)
+    _, training = _in_folds(spark, data_dir, folds, seed)
     variants = [Variant(held_out=fold) for fold in range(folds)]
-    scored = score_held_out(design.encode(rows), variants, fit_variants(training, variants))
-    predictions = outputs.table("predictions").replace(scored.select(KEY, LABEL, "fold", "probability"))
+    scored = score_held_out(training.rows, variants, fit_variants(training, variants))
+    predictions = outputs.table("predictions").replace(scored.selectExpr(KEY, f"label {LABEL}", "fold", "probability"))
     # The row without a fold holds the means.
     per_fold = metrics.headline_metrics(predictions, LABEL, ["fold"]).rollup("fold")
     outputs.store(fold_metrics=per_fold.agg(*[F.avg(name).alias(name) for name in HEADLINE_METRICS]))
@@ -124,7 +135,7 @@ def logistic_grid_search(
     folds: int = tuning.SEARCH_FOLDS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Tune the logistic model's strength and penalty by cross-validated AUC, and save the best one refitted."""
+    """Find the penalty under which the logistic model does best on held-out folds, and save it fitted to all rows."""
     trials = _tuned(spark, data_dir, output_dir, tuning.grid(tuning.LOGISTIC_GRID), folds, seed)
     rows = [
         (
@@ -151,7 +162,10 @@ def tree_random_search(
     seed: int = DEFAULT_SEED,
     grids: tuning.Grids = tuning.TREE_GRIDS,
 ) -> DataFrame:
-    """Tune random forests and boosted trees by random draws from their grids, and save the best one refitted."""
+    """Try random settings of forests and boosted trees on held-out folds, and save the best fitted to all rows.
+
+    With the declared grids this fits 250 large ensembles, which takes hours even on small tables.
+    """
     candidates = tuning.random_draws(grids, draws, seed)
     return tuning.trial_table(spark, _tuned(spark, data_dir, output_dir, candidates, folds, seed))
 
@@ -159,7 +173,10 @@ def tree_random_search(
 def compare_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = 100, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train logistic, forest and boosted models on one split, compare them on its test rows, and save the best."""
+    """Find out which model family does best on the same test rows, and save that model.
+
+    Each family's test predictions are stored too.
+    """
     outputs = Outputs(spark, output_dir)
     rows = stratified_split(encounters.complete(read_table(spark, data_dir, "encounters")), KEY, LABEL, seed=seed)
     design = plain_design(rows)
@@ -212,10 +229,10 @@ def _explained(outputs: Outputs, rows: DataFrame, design: Design, booster: Model
     return stored
 
 
-def _in_folds(spark: SparkSession, data_dir: str, folds: int, seed: int) -> tuple[DataFrame, Design, TrainingSet]:
+def _in_folds(spark: SparkSession, data_dir: str, folds: int, seed: int) -> tuple[Design, TrainingSet]:
     rows = stratified_folds(encounters.complete(read_table(spark, data_dir, "encounters")), KEY, LABEL, folds, seed)
     design = plain_design(rows)
-    return rows, design, TrainingSet.of(rows, design, LABEL)
+    return design, TrainingSet.of(rows, design, LABEL, keep=[KEY, "fold"])
 
 
 def _tuned(
@@ -226,7 +243,7 @@ def _tuned(
     folds: int,
     seed: int,
 ) -> list[tuning.Trial]:
-    _, design, training = _in_folds(spark, data_dir, folds, seed)
+    design, training = _in_folds(spark, data_dir, folds, seed)
     trials = tuning.cross_validate(training, training, candidates, folds)
     winner = design.then(tuning.best(trials).candidate.fit(training))
     save_model(spark, winner, Outputs(spark, output_dir).path("model"))

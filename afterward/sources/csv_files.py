@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from afterward.sources.schemas import Schema, ddl
-from afterward.sources.store import live_versions, publish
+from afterward.sources.store import newest_version, publish
 
 # Quotes are doubled as in RFC 4180, so a backslash is an ordinary character. Outer spaces are data.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -35,8 +35,8 @@ def read_csv(
     A line that does not fit the types is an error, or with ``keep_unparsed`` is returned in the column
     ``unparsed_line``.
     """
-    versions = live_versions(spark, location)
-    path = versions[-1].folder if versions else location
+    stored = newest_version(spark, location)
+    path = stored.folder if stored else location
     options = {**DIALECT, "multiLine": True, "enforceSchema": False}
     if keep_empty_text:
         # Spark reads its null marker, by default the empty text, as null. Name one that no file holds.

@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,10 +17,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, path = _resolve(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match the pattern, last first. Each is fetched only when needed."""
+    system, path = _resolve(spark, pattern)
+    for entry in reversed(system.globStatus(path) or []):
+        yield entry.getPath().getName()
 
 
 def touch(spark: SparkSession, location: str) -> None:

@@ -8,7 +8,7 @@ writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -24,8 +24,8 @@ from afterward.sources.scratch import scratch_folder
 MARKER = "_COMPLETE"
 FOLDER_NAME = re.compile(r"(?P<number>\d{8})\.(?P<kind>full|change)\.(?P<mark>-?\d*)\.\w+")
 
-# Readers merge at most this many sets of upserted rows; the next upsert writes the table in full.
-MAX_PENDING_UPSERTS = 32
+# The number of changes at which a table is consolidated.
+MAX_PENDING_CHANGES = 32
 
 
 class Version(NamedTuple):
@@ -37,42 +37,39 @@ class Version(NamedTuple):
     folder: str
 
 
-def live_versions(spark: SparkSession, location: str) -> list[Version]:
-    """The newest full version and the changes made since, oldest first."""
-    versions = []
-    for name in reversed(files.children(spark, location)):
-        parts = FOLDER_NAME.fullmatch(name)
-        if parts and files.exists(spark, f"{location}/{name}/{MARKER}"):
-            mark = int(parts["mark"]) if parts["mark"] else None
-            versions.append(Version(int(parts["number"]), parts["kind"] == "full", mark, f"{location}/{name}"))
-            if versions[-1].full:
-                break
-    return versions[::-1]
+def newest_version(spark: SparkSession, location: str) -> Version | None:
+    """The newest finished write, if there is one."""
+    return next(_newest_first(spark, location), None)
 
 
-def current_folder(spark: SparkSession, location: str) -> str:
-    """The folder of the newest finished write. It is an error if there is none."""
-    return _required_versions(spark, location)[-1].folder
+def live_versions(spark: SparkSession, location: str) -> list[Version]:
+    """The newest full version and the changes made since, oldest first. It is an error if there is none."""
+    versions = []
+    for version in _newest_first(spark, location):
+        versions.append(version)
+        if version.full:
+            return versions[::-1]
+    raise FileNotFoundError(f"nothing is stored at {location}")
 
 
 def publish(
     spark: SparkSession, location: str, write: Callable[[str], None], full: bool = True, mark: int | None = None
 ) -> str:
     """Let ``write`` fill the location's next folder, then put that folder in force and return it."""
-    earlier = live_versions(spark, location)
-    number = earlier[-1].number + 1 if earlier else 1
-    name = [f"{number:08d}", "full" if full else "change", "" if mark is None else str(mark), uuid.uuid4().hex[:12]]
-    folder = f"{location}/{'.'.join(name)}"
+    earlier = newest_version(spark, location)
+    number, kind = earlier.number + 1 if earlier else 1, "full" if full or not earlier else "change"
+    folder = f"{location}/{number:08d}.{kind}.{'' if mark is None else mark}.{uuid.uuid4().hex[:12]}"
     write(folder)
     files.touch(spark, f"{folder}/{MARKER}")
     return folder
 
 
-def _required_versions(spark: SparkSession, location: str) -> list[Version]:
-    versions = live_versions(spark, location)
-    if not versions:
-        raise FileNotFoundError(f"nothing is stored at {location}")
-    return versions
+def _newest_first(spark: SparkSession, location: str) -> Iterator[Version]:
+    for name in files.names_descending(spark, f"{location}/[0-9]*"):
+        parts = FOLDER_NAME.fullmatch(name)
+        if parts and files.exists(spark, f"{location}/{name}/{MARKER}"):
+            mark = int(parts["mark"]) if parts["mark"] else None
+            yield Version(int(parts["number"]), parts["kind"] == "full", mark, f"{location}/{name}")
 
 
 @dataclass(frozen=True)
@@ -92,13 +89,18 @@ class StoredTable:
         """Append or upsert ``rows``, unless the table has already reached ``mark``."""
         if self.has_reached(mark):
             return
-        if self.key and len(live_versions(self.spark, self.location)) > MAX_PENDING_UPSERTS:
+        if self.key:
+            self.consolidate()
+        publish(self.spark, self.location, rows.write.parquet, full=False, mark=mark)
+
+    def consolidate(self) -> None:
+        """Write the table in full if so many changes have piled up that reading it has become slow."""
+        if self.exists() and len(live_versions(self.spark, self.location)) > MAX_PENDING_CHANGES:
             self.replace(self.read(), self.mark())
-        publish(self.spark, self.location, rows.write.parquet, full=not self.exists(), mark=mark)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        base, *changes = [version.folder for version in _required_versions(self.spark, self.location)]
+        base, *changes = [version.folder for version in live_versions(self.spark, self.location)]
         if not (self.key and changes):
             return self.spark.read.parquet(base, *changes)
         rows = self.spark.read.parquet(base)
@@ -111,12 +113,12 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(live_versions(self.spark, self.location))
+        return newest_version(self.spark, self.location) is not None
 
     def mark(self) -> int | None:
         """The mark of the newest write."""
-        versions = live_versions(self.spark, self.location)
-        return versions[-1].mark if versions else None
+        newest = newest_version(self.spark, self.location)
+        return newest.mark if newest else None
 
     def has_reached(self, mark: int) -> bool:
         """Whether a write with this mark, or a later one, has finished."""
@@ -131,7 +133,7 @@ def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None
 
 def load_model(spark: SparkSession, location: str) -> PipelineModel:
     """Load the pipeline last saved at the location. A missing model is an error."""
-    return PipelineModel.read().session(spark).load(current_folder(spark, location))
+    return PipelineModel.read().session(spark).load(live_versions(spark, location)[-1].folder)
 
 
 class Outputs:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from afterward.operators.returns import revised_returns
-from afterward.sources.store import StoredTable, current_folder
+from afterward.sources.store import StoredTable, newest_version
 from afterward.streaming.sinks import maintain
 
 
@@ -18,9 +18,10 @@ def upsert_returns(admissions: DataFrame, table: StoredTable, every: str | None
     seen = StoredTable(spark, f"{table.location}/stays_seen")
 
     def revise(batch: DataFrame, batch_id: int) -> DataFrame:
+        seen.consolidate()
         seen.add(batch, batch_id)
         # Read back, the batch has a known size, so Spark can broadcast it when it is small.
-        new_stays = spark.read.schema(batch.schema).parquet(current_folder(spark, seen.location))
+        new_stays = spark.read.schema(batch.schema).parquet(newest_version(spark, seen.location).folder)
         return revised_returns(new_stays, seen.read())
 
     stays = admissions.select("admission_id", "patient_id", "admission_date", "discharge_date")

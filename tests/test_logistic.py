@@ -3,10 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
-from afterward.learning import classifiers, logistic_variants
+from afterward.learning import logistic
 from afterward.learning.designs import plain_design
-from afterward.learning.logistic_variants import Variant, fit_variants
+from afterward.learning.logistic import Variant, fit_variants
 from afterward.learning.steps import predict
 from afterward.learning.training_set import TrainingSet
 from afterward.operators import encounters
@@ -33,14 +34,23 @@ def optimum(inputs, labels, c=1.0):
     return pd.Series(weights, matrix.columns)
 
 
-@pytest.fixture(scope="module")
-def flat(medium_dir):
+def objective(inputs, labels, weights):
+    margins = inputs @ weights.drop("intercept") + weights.intercept
+    return np.logaddexp(0, np.where(labels == 1, -margins, margins)).sum() + (weights.drop("intercept") ** 2).sum() / 2
+
+
+def complete_encounters(data_dir):
     """The inputs and labels of the complete encounters."""
-    rows = run_sql(medium_dir, "FROM encounters").to_pandas().set_index("patient_id")
+    rows = run_sql(data_dir, "FROM encounters WHERE readmitted IN (0, 1)").to_pandas().set_index("patient_id")
     rows = rows.assign(gender=rows.gender.str.strip().str.lower().map({"male": 0, "female": 1})).dropna()
     return pd.get_dummies(rows.drop(columns="readmitted"), drop_first=True).astype(float), rows.readmitted
 
 
+@pytest.fixture(scope="module")
+def flat(medium_dir):
+    return complete_encounters(medium_dir)
+
+
 @pytest.fixture(scope="module")
 def cohort(medium_dir):
     """The standardised features and labels of the cohort."""
@@ -53,13 +63,19 @@ def test_coefficients_and_objective(spark, medium_dir, flat):
     inputs, labels = flat
     result = to_pandas(training.logistic_coefficients(spark, medium_dir)).set_index("feature")
 
-    def objective(weights):
-        p = probabilities(inputs, weights)
-        return -np.log(np.where(labels == 1, p, 1 - p)).sum() + (weights.drop("intercept") ** 2).sum() / 2
-
     assert (result.row_count == len(inputs)).all()
-    np.testing.assert_allclose(result.objective, objective(result.coefficient), rtol=1e-12)
-    np.testing.assert_allclose(result.objective, objective(optimum(inputs, labels)), rtol=1e-9)
+    np.testing.assert_allclose(result.objective, objective(inputs, labels, result.coefficient), rtol=1e-12)
+    np.testing.assert_allclose(result.objective, objective(inputs, labels, optimum(inputs, labels)), rtol=1e-9)
+
+
+def test_no_nudge_improves_the_fit_to_extreme_values_and_garbled_levels(spark, awkward_dir):
+    inputs, labels = complete_encounters(awkward_dir)
+    weights = to_pandas(training.logistic_coefficients(spark, awkward_dir)).set_index("feature").coefficient
+    nudges = [size * (weights.index == name) for name in weights.index for size in (-1e-3, -1e-10, 1e-10, 1e-3)]
+
+    assert inputs.abs().max(axis=None) > 1e9
+    nudged = min(objective(inputs, labels, weights + nudge) for nudge in nudges)
+    assert nudged > objective(inputs, labels, weights) - 1e-8
 
 
 def test_the_trained_model_its_reports_and_its_use_on_forms(spark, medium_dir, flat, tmp_path):
@@ -116,12 +132,13 @@ def test_training_needs_both_classes(spark, small_dir, tmp_path):
 
 
 def test_shared_scans_agree_with_mllib(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(logistic_variants, "MAX_SUMS_PER_SCAN", 1)
+    monkeypatch.setattr(logistic, "MAX_SUMS_PER_SCAN", 1)
     rows = encounters.complete(read_table(spark, small_dir, "encounters"))
     training_set = TrainingSet.of(rows, plain_design(rows), "readmitted")
     variants = [Variant(0.1, "l1"), Variant(10, "l2")]
     for variant, weights in zip(variants, fit_variants(training_set, variants)):
-        model = classifiers.fit_logistic(training_set, variant.c, variant.penalty)
+        penalty = {"regParam": 1 / (variant.c * training_set.size), "elasticNetParam": float(variant.penalty == "l1")}
+        model = LogisticRegression(**penalty, standardization=False, tol=1e-10).fit(training_set.vectors())
         np.testing.assert_allclose(weights, [*model.coefficients.toArray(), model.intercept], atol=2e-3)
 
 
@@ -140,14 +157,17 @@ def test_cross_validation_scores_each_row_by_the_optimum_without_its_fold(spark,
     assert pairwise_auc(labels, rows.probability) >= 0.70
 
 
-def test_the_grid_search_saves_its_best_setting(spark, medium_dir, tmp_path):
+def test_the_grid_search_saves_its_best_setting(spark, medium_dir, flat, tmp_path):
     grid = to_pandas(training.logistic_grid_search(spark, medium_dir, str(tmp_path)))
     (best,) = grid[grid.is_best].itertuples()
     model = load_model(spark, str(tmp_path / "model"))
     scored = to_pandas(predict(model, encounters.complete(read_table(spark, medium_dir, "encounters")), ["readmitted"]))
 
     assert np.stack(grid.fold_aucs).shape == (6, 5) and best.mean_auc == grid.mean_auc.max()
-    assert model.stages[-1].getRegParam() == pytest.approx(1 / (float(best.c) * best.row_count))
+    inputs, labels = flat
+    weights = pd.Series(model.stages[-1].weights, [*inputs, "intercept"])
+    pull = float(best.c) * inputs.age @ (labels - probabilities(inputs, weights))
+    assert pull == pytest.approx(1 if best.penalty == "l1" else weights.age, abs=1e-4)
     np.testing.assert_allclose(grid.mean_auc, pairwise_auc(scored.readmitted, scored.probability), atol=0.02)
 
 

@@ -11,9 +11,9 @@ from tests.support import assert_same_rows, run_sql, to_pandas
 
 
 @pytest.fixture(scope="module")
-def training(small_dir):
+def training(awkward_dir):
     """The usable rows by id, and the distance between each two of them."""
-    rows = run_sql(small_dir, "FROM encounters WHERE readmitted IN (0, 1)").to_pandas()
+    rows = run_sql(awkward_dir, "FROM encounters WHERE readmitted IN (0, 1)").to_pandas()
     rows = rows.dropna(subset=MEASURES).set_index("patient_id")
     scaled = (rows[list(MEASURES)] / rows[list(MEASURES)].std(ddof=0)).to_numpy()
     distances = np.linalg.norm(scaled[:, None] - scaled[None], axis=-1)
@@ -28,16 +28,16 @@ def assert_interpolated(samples, rows, distances):
 
     assert sorted(samples.sample_id) == list(range(1, len(rows) - 2 * minority.sum() + 1))
     assert minority[base].all() and minority[neighbor].all() and (samples.readmitted == 1).all()
-    places = (distances[base][:, minority] < distances[base, neighbor][:, None] - 1e-6).sum(axis=1)
+    places = (distances[base][:, minority] < distances[base, neighbor][:, None] * (1 - 1e-6)).sum(axis=1)
     assert set(places) == {0, 1, 2, 3, 4}
     assert samples.gap.between(0, 1).all() and samples.gap.mean() == pytest.approx(0.5, abs=0.05)
     expected = values[base] + samples.gap.to_numpy()[:, None] * (values[neighbor] - values[base])
     np.testing.assert_allclose(samples[list(MEASURES)], expected)
 
 
-def test_smote_uses_every_base_equally(spark, small_dir, training, tmp_path):
+def test_smote_uses_every_base_equally(spark, awkward_dir, training, tmp_path):
     rows, distances = training
-    samples = to_pandas(preparation.smote_resample(spark, small_dir, str(tmp_path)))
+    samples = to_pandas(preparation.smote_resample(spark, awkward_dir, str(tmp_path)))
     assert_interpolated(samples, rows, distances)
 
     uses = samples.base_id.value_counts()
@@ -46,16 +46,16 @@ def test_smote_uses_every_base_equally(spark, small_dir, training, tmp_path):
     assert (len(balanced), balanced.readmitted.mean()) == (len(rows) + len(samples), 0.5)
 
 
-def test_adasyn_uses_bases_by_their_majority_neighbors(spark, small_dir, training):
+def test_adasyn_uses_bases_by_their_majority_neighbors(spark, awkward_dir, training):
     rows, distances = training
-    samples = to_pandas(preparation.adasyn_resample(spark, small_dir))
+    samples = to_pandas(preparation.adasyn_resample(spark, awkward_dir))
     assert_interpolated(samples, rows, distances)
 
     bases = samples.groupby("base_id").majority_neighbors.agg(["first", "size"])
     own = distances[rows.index.get_indexer(bases.index)]
     fifth, majority = np.sort(own)[:, 4:5], (rows.readmitted == 0).to_numpy()
-    assert (bases["first"] >= (majority & (own < fifth - 1e-6)).sum(axis=1)).all()
-    assert (bases["first"] <= (majority & (own < fifth + 1e-6)).sum(axis=1)).all()
+    assert (bases["first"] >= (majority & (own < fifth * (1 - 1e-6))).sum(axis=1)).all()
+    assert (bases["first"] <= (majority & (own <= fifth * (1 + 1e-6))).sum(axis=1)).all()
     assert (abs(bases["size"] - len(samples) * bases["first"] / bases["first"].sum()) < 1).all()
 
 

@@ -69,16 +69,16 @@ def test_the_feature_list_names_the_numbers_and_then_every_indicator(spark, awkw
     assert {name for (name,) in matrix.select(F.explode("indicators")).collect()} == set(indicators)
 
 
-def test_permuted_aucs_are_close_to_those_of_local_shuffles(spark, small_dir):
-    rows = run_sql(small_dir, "FROM encounters WHERE readmitted IN (0, 1)").to_pandas()
-    weights = run_sql(small_dir, "SELECT feature, weight::DOUBLE weight FROM model_weights WHERE model_name = 'full'")
-    weights = (weights.to_pandas().set_index("feature").weight * 1e6).round()
+def test_permuted_aucs_are_close_to_those_of_local_shuffles(spark, awkward_dir):
+    rows = run_sql(awkward_dir, "FROM encounters WHERE readmitted IN (0, 1)").to_pandas()
+    model = run_sql(awkward_dir, "FROM model_weights WHERE model_name = 'full'").to_pandas()
+    weights = (model.set_index("feature").weight * 10**6).astype(float)
     terms = {
         name: (rows[name] * weights[name] if kind == "int" else (f"{name}_" + rows[name]).map(weights)).fillna(0)
         for name, kind in FORM_FIELDS.items()
     }
     margin, random = sum(terms.values()), np.random.default_rng(0)
-    result = evaluation.permutation_importance(spark, small_dir).collect()
+    result = evaluation.permutation_importance(spark, awkward_dir).collect()
 
     assert [row.feature for row in result] == list(FORM_FIELDS)
     for name, baseline, permuted, drop in result:

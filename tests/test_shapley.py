@@ -4,7 +4,6 @@ import math
 from itertools import product
 
 import numpy as np
-import pytest
 from pyspark.ml.functions import vector_to_array
 
 from afterward.learning import classifiers, shapley
@@ -46,13 +45,13 @@ def test_attributions_equal_the_average_over_all_coalitions(spark):
     assert (attributions.unused == 0).all()
 
 
-def test_every_test_row_is_explained_and_its_attributions_add_up(spark, medium_dir):
-    result = to_pandas(training.shapley_attributions(spark, medium_dir, trees=6))
-    rows = run_sql(medium_dir, "FROM encounters WHERE readmitted IN (0, 1)").to_pandas().set_index("patient_id")
+def test_every_test_row_is_explained_and_its_attributions_add_up(spark, awkward_dir):
+    result = to_pandas(training.shapley_attributions(spark, awkward_dir, trees=3))
+    labelled = run_sql(awkward_dir, "FROM encounters WHERE readmitted IN (0, 1)").num_rows
     attributions = result.pivot(index="patient_id", columns="feature", values="attribution")
 
-    assert len(attributions) == pytest.approx(len(rows) / 5, abs=1) and attributions.notna().all(axis=None)
+    assert len(attributions) == math.ceil(labelled / 5) and attributions.notna().all(axis=None)
+    assert {"race_Asian", "race_asian"} <= set(attributions)
     (base_value,) = result.base_value.unique()
     margins = result.groupby("patient_id").margin.first()
     np.testing.assert_allclose(attributions.sum(axis=1) + base_value, margins, atol=1e-9)
-    assert attributions.age.corr(rows.age) > 0 and attributions.num_medications.corr(rows.num_medications) > 0

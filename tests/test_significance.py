@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from afterward.functions import tails
+from afterward.learning.study import FeatureStudy
 from afterward.operators import significance
 from afterward.plans import study
 from afterward.sources.tables import small_table
@@ -71,6 +72,17 @@ def test_the_shortlist_holds_the_most_significant_features(spark, medium_dir):
         assert shortlist.get_group(kind).tolist() == significant[:size]
 
 
+def test_continuous_noise_carries_no_information_and_a_rare_indicator_keeps_its_own(spark):
+    visits = spark.range(5000).selectExpr(
+        "int(id % 50 = 0) AS readmitted_30_days",
+        "hash(id) / 7 AS noise",
+        "double(id % 100 = 0) AS rare",
+        "id % 2 AS odd",
+    )
+    scores = dict(FeatureStudy(visits).mutual_information().collect())
+    assert scores["noise"] < 0.003 < scores["odd"] < scores["rare"]
+
+
 def test_tails_at_their_extremes(spark):
     one = F.lit(1)
     figures = spark.range(1).select(

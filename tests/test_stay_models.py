@@ -36,12 +36,6 @@ max_depth = [2]
 """
 
 
-def settings_with(**changes):
-    settings = load_settings()
-    vars(settings).update(changes)
-    return settings
-
-
 @pytest.fixture(scope="module")
 def stays(spark, small_dir):
     return spark.createDataFrame(stated(small_dir, "admission_true_counts"))
@@ -98,7 +92,7 @@ def test_mistakes_in_the_settings_are_named(tmp_path, text, complaint):
 
 
 def test_dropping_incomplete_stays_before_a_temporal_split(stays):
-    rows = to_pandas(configured.split_stays(stays, settings_with(handle_missing="drop", split="temporal", max_los=5)))
+    rows = to_pandas(configured.split_stays(stays, load_settings(handle_missing="drop", split="temporal", max_los=5)))
     assert rows.avg_previous_los.notna().all() and rows.length_of_stay.between(1, 5).all()
     periods = rows.dropna(subset="admission_date").groupby("split").admission_date
     assert periods.max()["train"] <= periods.min()["test"]
@@ -107,20 +101,20 @@ def test_dropping_incomplete_stays_before_a_temporal_split(stays):
 @pytest.mark.parametrize("method", ["iqr", "zscore", "isolation"])
 def test_each_outlier_method_removes_the_stay_with_the_most_labs(stays, method):
     before = to_pandas(stays)
-    after = to_pandas(configured.without_outliers(stays, settings_with(outlier_method=method)))
+    after = to_pandas(configured.without_outliers(stays, load_settings(outlier_method=method)))
     assert after.lab_test_count.max() < before.lab_test_count.max() and len(after) > 0.8 * len(before)
 
 
 @pytest.mark.parametrize("method", ["adasyn", "random_oversample", "random_undersample"])
 def test_each_imbalance_method_evens_out_the_fitted_rows_only(stays, method):
     features = {"numerical": ["age", "avg_previous_los"], "categorical": [], "interactions": []}
-    settings = settings_with(imbalance_method=method, **features)
+    settings = load_settings(imbalance_method=method, **features)
     balanced, original = configured.in_folds(stays, configured.fit_design(stays, settings), 2, settings)
     assert balanced.positives == balanced.negatives and original.size == stays.count()
 
 
 def test_label_codes_and_polynomials_become_inputs(stays):
-    settings = settings_with(
+    settings = load_settings(
         numerical=["age", "length_of_stay"],
         categorical=["gender"],
         interactions=[["length_of_stay", "age"]],

@@ -40,7 +40,7 @@ def test_rows_are_appended_once_per_mark(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_of_each_key_and_are_folded_in(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(store, "MAX_PENDING_CHANGES", 2)
     table = StoredTable(spark, str(tmp_path), key="id")
     for mark in range(5):
         table.add(numbers(spark, mark, mark + 3, mark), mark)

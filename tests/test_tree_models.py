@@ -63,8 +63,8 @@ def test_rankings_are_compared_by_mean_correlation_and_histogram(spark):
     assert (level.correlation, level.histogram_bin, level.bin_count) == (None, 1, 2)
 
 
-def test_group_importances_cover_every_feature_once(spark, small_dir):
-    groups = to_pandas(study.feature_group_importance(spark, small_dir)).set_index("feature_group")
+def test_group_importances_cover_every_feature_once(spark, awkward_dir):
+    groups = to_pandas(study.feature_group_importance(spark, awkward_dir)).set_index("feature_group")
     sizes = {name: len(members) for name, members in FEATURE_GROUPS.items()}
     assert groups.feature_count.to_dict() == {**sizes, "ungrouped": 14}
     # A column that gave the label away would take most of the importance.
@@ -78,10 +78,15 @@ def test_the_boosted_model_scores_every_labelled_row_and_leans_towards_the_minor
     assert len(rows) == run_sql(medium_dir, "FROM encounters WHERE readmitted IN (0, 1)").num_rows
     assert pairwise_auc(test.readmitted, test.probability) >= 0.60
     assert rows.probability.mean() > rows.readmitted.mean()
+    explained = to_pandas(Outputs(spark, str(tmp_path)).table("attributions").read())
     # The predictions come from the reloaded model and the margins from the one in memory.
-    margins = to_pandas(Outputs(spark, str(tmp_path)).table("attributions").read()).groupby("patient_id").margin.first()
+    margins = explained.groupby("patient_id").margin.first()
     np.testing.assert_allclose(1 / (1 + np.exp(-margins[test.index])), test.probability)
 
+    fields = run_sql(medium_dir, "FROM encounters").to_pandas().set_index("patient_id")[["age", "num_medications"]]
+    attributions = explained.pivot(index="patient_id", columns="feature", values="attribution")
+    assert (attributions[list(fields)].corrwith(fields) > 0).all()
+
 
 def test_models_are_compared_on_one_split_and_the_best_is_saved(spark, medium_dir, tmp_path):
     comparison = training.compare_models(spark, medium_dir, str(tmp_path), trees=6).collect()
