@@ -10,7 +10,7 @@ from afterward.learning.steps import Design, FillMissing, FlagMissing, MapCodes,
 from afterward.learning.training_set import TrainingSet
 from afterward.operators import encoding, missing, outliers, resampling, significance, splits
 from afterward.operators.labels import STAY_LABEL
-from afterward.sources.scratch import checkpointed
+from afterward.sources.scratch import materialized
 
 KEY = "admission_id"
 
@@ -20,7 +20,7 @@ def split_stays(stays: DataFrame, settings: Settings) -> DataFrame:
     stays = outliers.within_stay_bounds(stays, settings.min_los, settings.max_los)
     if settings.handle_missing == "drop":
         stays = missing.drop_incomplete(stays, settings.numerical + settings.categorical)
-    stays, shares = checkpointed(stays), (settings.test_share, settings.validation_share)
+    stays, shares = materialized(stays), (settings.test_share, settings.validation_share)
     if settings.split == "temporal":
         return splits.temporal_split(stays, [KEY], *shares)
     return splits.stratified_split(stays, KEY, STAY_LABEL, *shares, settings.seed)
@@ -74,7 +74,7 @@ def in_folds(rows: DataFrame, design: Design, folds: int, settings: Settings) ->
     original = TrainingSet.of(folded, design, STAY_LABEL, keep=["fold"])
     if settings.imbalance_method == "none":
         return original, original
-    return TrainingSet.of(checkpointed(_rebalanced(folded, settings)), design, STAY_LABEL, keep=["fold"]), original
+    return TrainingSet.of(materialized(_rebalanced(folded, settings)), design, STAY_LABEL, keep=["fold"]), original
 
 
 def candidates(settings: Settings) -> list[tuning.Candidate]:

@@ -17,6 +17,7 @@ from afterward.operators import encoding, missing, significance
 from afterward.operators.cohort import COHORT_LABEL, cohort_features
 from afterward.operators.profiling import varying_columns
 from afterward.operators.quantiles import long_form
+from afterward.session import concurrently
 
 
 class FeatureStudy:
@@ -77,8 +78,12 @@ class FeatureStudy:
     @cached_property
     def inputs(self) -> TrainingSet:
         """The ``features`` imputed, coded and standardised. Trees are indifferent to the scaling."""
-        coded = NumericCoding(self.cohort, self.features).apply(self.cohort)
-        design = Design([Standardize(moments=encoding.moments(coded, self.features))], self.features)
+        coding, features = concurrently(
+            self.cohort.sparkSession,
+            [lambda: NumericCoding(self.cohort, self.numeric + self.text), lambda: self.features],
+        )
+        coded = coding.apply(self.cohort)
+        design = Design([Standardize(moments=encoding.moments(coded, features))], features)
         return TrainingSet.of(coded, design, COHORT_LABEL)
 
     def _numbers(self, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from itertools import batched, product
 from statistics import fmean
 
-from pyspark.ml import Model
+from pyspark.ml import Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ class Candidate:
     family: str
     settings: Mapping[str, float | int | str]
 
-    def fit(self, training: TrainingSet) -> Model:
+    def fit(self, training: TrainingSet) -> Transformer:
         """Fit the model to the rows."""
         return FAMILIES[self.family](training, **self.settings)
 

@@ -10,6 +10,7 @@ from afterward.functions.draws import DEFAULT_SEED, uniform, weighted_choice
 from afterward.operators.constraints import ALLOWED_RANGES, ALLOWED_VALUES
 from afterward.operators.joins import lookup, union_all
 from afterward.sources.schemas import STAY_COLUMNS, key_of
+from afterward.sources.scratch import materialized
 from afterward.sources.tables import Tables
 
 # The ages whose mean stands in for an impossible age.
@@ -144,7 +145,9 @@ def duplicate_report(deduplicated: Tables) -> DataFrame:
 
 def drop_orphans(tables: Tables) -> Tables:
     """The stays that have a patient, and the rows of the five dependent tables that have such a stay."""
-    stays = lookup(tables["admissions"], tables["patients"].select("patient_id"), "patient_id", "left_semi")
+    patients = tables["patients"].select("patient_id")
+    # Computed once, since all six results need them.
+    stays = materialized(lookup(tables["admissions"], patients, "patient_id", "left_semi"))
     dependants = {
         name: lookup(tables[name], stays.select(F.col("admission_id").alias(column)), column, "left_semi")
         for name, column in STAY_COLUMNS.items()

@@ -85,7 +85,7 @@ STAGES = (
 
 
 def clean_tables(tables: Tables) -> Tables:
-    """The seven tables after all stages, as lazy plans."""
+    """The seven tables after all stages, without storing or auditing each stage."""
     for stage in STAGES:
         tables = {**tables, **stage.apply(tables)}
     return tables

@@ -120,6 +120,6 @@ def require_schema(rows: DataFrame, schema: Schema) -> None:
 
 def require_unique_key(rows: DataFrame, key: str) -> None:
     """Fail if the key is null or repeated on any row."""
-    offender = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).first()
+    offender = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).orderBy(key).first()
     if offender is not None:
         raise ConstraintError(f"{key} must be filled and unique, but is {offender[key]} in {offender['count']} row(s)")

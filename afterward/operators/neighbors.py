@@ -49,18 +49,18 @@ def nearest_neighbors(
 
     tree = _cells(candidates, width, wanted)
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("int")
     def home_cell(point: pa.Array) -> pa.Array:
-        return pa.array(tree.locate(to_matrix(point, width)))
+        return pa.array(tree.locate(to_matrix(point, width)), pa.int32())
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<int>")
     def cells_within(point: pa.Array, reach: pa.Array) -> pa.Array:
         visitor, cell = tree.leaves_within(to_matrix(point, width), reach.to_numpy())
-        return to_lists(cell[np.argsort(visitor)], np.bincount(visitor, minlength=len(point)))
+        return to_lists(cell[np.argsort(visitor)].astype(np.int32), np.bincount(visitor, minlength=len(point)))
 
     def search(members: DataFrame) -> DataFrame:
-        grouped = members.repartition(int((tree.left < 0).sum()), "cell").groupBy("cell")
-        schema = "cell bigint, id bigint, point array<double>, found array<struct<distance: double, id: bigint>>"
+        grouped = members.repartitionById(int((tree.left < 0).sum()), "cell").groupBy("cell")
+        schema = "cell int, id bigint, point array<double>, found array<struct<distance: double, id: bigint>>"
         return grouped.applyInArrow(lambda cell: _search_cell(cell, width, wanted), schema)
 
     combine = partial(DataFrame.unionByName, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from afterward.session import shuffle_partitions
 from afterward.sources.scratch import checkpointed
 
 
@@ -19,7 +20,7 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     # Left to itself, a window over the ranges would hash them and give several to one task.
-    return ranged.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+    return ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
 
 
 def running_totals(

@@ -14,11 +14,11 @@ from afterward.operators.metrics import class_counts
 from afterward.operators.neighbors import nearest_neighbors
 from afterward.operators.ordering import number_rows, running_totals
 from afterward.operators.splits import with_random_parts
-from afterward.session import concurrently
+from afterward.session import concurrently, shuffle_partitions
 
 NEIGHBORS = 5
 # A base that owes more new rows than this has them made by several tasks.
-SAMPLES_PER_TASK = 100_000
+SAMPLES_PER_TASK = 10_000
 # Rows that differ in the ``within`` column are placed this many deviations apart.
 FAR_APART = 1e9
 
@@ -123,7 +123,7 @@ def _interpolate(
         dealt.withColumns({"first": first, "last": last})
         .where("first <= last")
         .withColumn("first", F.explode(F.sequence("first", "last", F.lit(SAMPLES_PER_TASK))))
-        .repartition(_task_count(bases, imbalance.shortfall), "first")
+        .repartition(min(imbalance.shortfall // SAMPLES_PER_TASK + 1, shuffle_partitions(bases.sparkSession)), "first")
     )
     sample_ids = F.sequence("first", F.least("last", F.col("first") + (SAMPLES_PER_TASK - 1)))
     choice = random_index(F.size("neighbors"), seed, "neighbor", "sample_id").cast("int")
@@ -139,8 +139,3 @@ def _interpolate(
         .withColumns(moved)
         .select("sample_id", F.col("id").alias("base_id"), "neighbor_id", "gap", *inherited)
     )
-
-
-def _task_count(rows: DataFrame, samples: int) -> int:
-    """Enough tasks to make the samples in even lots, but no more than a few waves of the cluster."""
-    return min(samples // SAMPLES_PER_TASK + 1, 4 * rows.sparkSession.sparkContext.defaultParallelism)

@@ -25,7 +25,7 @@ TRAIN, TEST, HELD_OUT = "split = 'train'", "split = 'test'", "split != 'train'"
 
 RANDOM_BUCKET_BITS = 10
 # Buckets up to this size are ranked by one task; larger ones are ranked in ranges.
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 10_000
 AFTER_ALL_DATES = 2**31
 
 

@@ -13,7 +13,7 @@ from afterward.operators.joins import union_all
 from afterward.operators.missing import UNKNOWN
 from afterward.operators.stay_features import STAY_CATEGORIES, stays_with_patients
 from afterward.sources.schemas import MEASURES, NUMERIC_FIELDS
-from afterward.sources.scratch import checkpointed
+from afterward.sources.scratch import materialized
 from afterward.sources.store import Outputs
 from afterward.sources.tables import read_table, read_tables, small_table
 
@@ -83,7 +83,7 @@ def target_encode(
     outputs = Outputs(spark, output_dir)
     tables = read_tables(spark, data_dir, ["admissions", "patients", "readmissions"])
     stays = labels.with_label(stays_with_patients(tables["admissions"], tables["patients"]), tables["readmissions"])
-    stays = splits.temporal_split(checkpointed(stays.fillna(UNKNOWN)), ["admission_id"])
+    stays = splits.temporal_split(materialized(stays.fillna(UNKNOWN)), ["admission_id"])
     fitted = encoding.target_codes(stays, STAY_CATEGORIES, labels.STAY_LABEL, smoothing)
     codes = outputs.table("target_codes").replace(fitted)
     outputs.store(encoded_stays=encoding.apply_codes(stays, STAY_CATEGORIES, codes))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.ml import Model
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +20,13 @@ from afterward.operators.joins import union_all
 from afterward.operators.labels import STAY_LABEL
 from afterward.operators.splits import HELD_OUT, TEST, TRAIN, temporal_split
 from afterward.session import concurrently
-from afterward.sources.scratch import checkpointed
+from afterward.sources.scratch import materialized
 from afterward.sources.store import Outputs
 from afterward.sources.tables import read_tables, small_table
 
+# A firm penalty, which keeps misspelt categories with a handful of stays from getting large coefficients.
+FIXED_MODEL_C = 0.05
+
 
 def records_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and count the hospital tables, train a logistic model on the oldest stays, and score every stay.
@@ -32,16 +35,16 @@ def records_to_predictions(spark: SparkSession, data_dir: str, output_dir: str |
     validation and test splits.
     """
     outputs = Outputs(spark, output_dir)
-    stays = temporal_split(checkpointed(_counted_stays(spark, data_dir)), [KEY])
+    stays = temporal_split(materialized(_counted_stays(spark, data_dir)), [KEY])
     design = configured.fit_design(stays.where(TRAIN), load_settings(interactions=[]))
     training = TrainingSet.of(stays.where(TRAIN), design, STAY_LABEL)
-    model = classifiers.fit_logistic(training, c=0.05)
+    model = classifiers.fit_logistic(training, c=FIXED_MODEL_C)
 
-    predictions = outputs.table("predictions").replace(_predictions(design, model, stays))
+    predictions = outputs.table("predictions").replace(_predictions(stays, design, model))
     outputs.store(
         model=design.then(model),
-        importances=selection.importance_table(spark, design.names, classifiers.importances(model)),
-        metrics=partial(metrics.headline_metrics, predictions.where(HELD_OUT), STAY_LABEL, ["split"]),
+        importances=_importances(spark, design, model),
+        metrics=metrics.headline_metrics(predictions.where(HELD_OUT), STAY_LABEL, ["split"]),
     )
     return predictions
 
@@ -58,7 +61,7 @@ def configured_training_run(
     settings = load_settings(settings_file)
     outputs = Outputs(spark, output_dir)
     stays = configured.split_stays(_counted_stays(spark, data_dir), settings)
-    train = checkpointed(configured.without_outliers(stays.where(TRAIN), settings))
+    train = materialized(configured.without_outliers(stays.where(TRAIN), settings))
     design = configured.select_inputs(configured.fit_design(train, settings), train, settings)
 
     balanced, original = configured.in_folds(train, design, settings.search_folds, settings)
@@ -67,23 +70,17 @@ def configured_training_run(
     fits = concurrently(spark, [partial(trial.candidate.fit, balanced) for trial in finalists])
     models = {trial.candidate.family: model for trial, model in zip(finalists, fits)}
     winner = tuning.best(finalists).candidate
+    predictions = outputs.table("predictions").replace(_per_model(models, partial(_predictions, stays, design)))
 
-    def final_cross_validation() -> DataFrame:
-        folded = configured.in_folds(train, design, settings.final_folds, settings)
-        return tuning.trial_table(spark, tuning.cross_validate(*folded, [winner], settings.final_folds))
-
-    predictions = outputs.table("predictions").replace(_per_model(models, lambda one: _predictions(design, one, stays)))
-    tables = {
-        **({"final_cross_validation": final_cross_validation} if settings.final_folds else {}),
+    stored = outputs.store(
+        **_final_cross_validation(train, design, winner, settings),
         **_explanations(stays, design, models, models[winner.family], settings),
         **_test_curves(predictions.where(TEST), list(models)),
-        "metrics": partial(metrics.headline_metrics, predictions.where(HELD_OUT), STAY_LABEL, ["model", "split"]),
-        "trials": tuning.trial_table(spark, trials),
-        "importances": _per_model(
-            models, lambda one: selection.importance_table(spark, design.names, classifiers.importances(one))
-        ),
-    }
-    stored = outputs.store(**tables, **{f"models/{name}": design.then(model) for name, model in models.items()})
+        **{f"models/{family}": design.then(model) for family, model in models.items()},
+        metrics=metrics.headline_metrics(predictions.where(HELD_OUT), STAY_LABEL, ["model", "split"]),
+        importances=_per_model(models, partial(_importances, spark, design)),
+        trials=tuning.trial_table(spark, trials),
+    )
     chosen = tuning.trial_table(spark, finalists).selectExpr("model", "settings", "mean_auc AS search_auc", "is_best")
     return chosen.join(stored["metrics"], "model")
 
@@ -92,12 +89,16 @@ def _counted_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.true_counts(clean_tables(read_tables(spark, data_dir)))
 
 
-def _predictions(design: Design, model: Model, stays: DataFrame) -> DataFrame:
+def _predictions(stays: DataFrame, design: Design, model: Transformer) -> DataFrame:
     scored = predict(design.then(model), stays, [KEY, "split", STAY_LABEL])
     return scored.withColumn("prediction", flag(F.col("probability") >= metrics.DECISION_THRESHOLD))
 
 
-def _per_model(models: Mapping[str, Model], table_of: Callable[[Model], DataFrame]) -> DataFrame:
+def _importances(spark: SparkSession, design: Design, model: Transformer) -> DataFrame:
+    return selection.importance_table(spark, design.names, classifiers.importances(model))
+
+
+def _per_model(models: Mapping[str, Transformer], table_of: Callable[[Transformer], DataFrame]) -> DataFrame:
     return union_all(table_of(model).select(F.lit(name).alias("model"), "*") for name, model in models.items())
 
 
@@ -113,8 +114,20 @@ def _test_curves(predictions: DataFrame, families: list[str]) -> dict[str, DataF
     }
 
 
+def _final_cross_validation(
+    train: DataFrame, design: Design, winner: tuning.Candidate, settings: Settings
+) -> dict[str, Callable[[], DataFrame]]:
+    """If it is requested, a function that measures the winning settings on new folds."""
+
+    def measure() -> DataFrame:
+        folded = configured.in_folds(train, design, settings.final_folds, settings)
+        return tuning.trial_table(train.sparkSession, tuning.cross_validate(*folded, [winner], settings.final_folds))
+
+    return {"final_cross_validation": measure} if settings.final_folds else {}
+
+
 def _explanations(
-    stays: DataFrame, design: Design, models: Mapping[str, Model], best: Model, settings: Settings
+    stays: DataFrame, design: Design, models: Mapping[str, Transformer], best: Transformer, settings: Settings
 ) -> dict[str, Callable[[], DataFrame]]:
     """Functions that compute the requested explanations of the test stays."""
 

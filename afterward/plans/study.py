@@ -16,7 +16,7 @@ from afterward.plans.features import build_training_dataset
 from afterward.plans.loading import load_study_data
 from afterward.plans.preparation import analysis_cohort
 from afterward.session import concurrently
-from afterward.sources.scratch import checkpointed
+from afterward.sources.scratch import materialized
 from afterward.sources.store import Outputs
 from afterward.sources.tables import read_table
 
@@ -127,7 +127,7 @@ def importance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up a forest's importances by theme, to see which kinds of hospital data are worth collecting."""
-    stays = checkpointed(build_training_dataset(spark, data_dir).where(TRAIN))
+    stays = materialized(build_training_dataset(spark, data_dir).where(TRAIN))
     features = [name for name in stays.columns if name not in (*feature_table.BOOKKEEPING, *feature_table.OUTCOMES)]
     _, text = numeric_and_text(stays, features)
     coded = encoding.apply_codes(stays, text, encoding.label_codes(stays, text))

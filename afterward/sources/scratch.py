@@ -13,6 +13,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, for rows whose readers each need only a few of their columns."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """An unused location in the shared folder."""
     return f"{_application_folder(spark)}/output-{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ def answers(requests: DataFrame, model: LinearModel) -> DataFrame:
     """One row per request id: 'scored' with its prediction, or 'rejected' with its body and the reason."""
     valid = F.isnull("reason")
     # A request only says whether the patient is female; no other level of the model applies.
-    gender = F.when(F.lower("gender") == "female", "Female")
+    gender = F.when(F.col("gender").rlike(r"(?i)\Afemale\z"), "Female")
     parsed = parse_requests(requests).withColumn("gender", gender)
     checked = parsed.select(
         "request_id",

@@ -16,9 +16,9 @@ GARBLED = ["", " ", 'a"b', "a,b", "a\\", "a\r\nb", "\n", " é😀 ", "Ａ", "`a.
 BY_TYPE = {
     "bigint": [*range(1, 70), *[1] * 30],
     "int": [-(2**31), -1, 0, 1, 3, 4, 7, 8, 18, 30, 31, 50, 65, 70, 75, 76, 100, 120, 121, 2**31 - 1],
-    "double": [NAN, INFINITY, -1.0, 0.0, 0.1, 1.2, 4.0, 11.0, 12.0, 20.0, 180.0, 180.5, 800.0, 801.0],
+    "double": [NAN, INFINITY, -1.0, -0.0, 0.0, 0.1, 1.2, 4.0, 11.0, 12.0, 20.0, 180.0, 180.5, 800.0, 801.0],
     "boolean": [True, False],
-    "date": [date(2024, 2, 28) + timedelta(days) for days in (0, 1, 2, 3, 30, 31, 32, 61, 62, 200)],
+    "date": [date.min, date.max, *(date(2024, 2, 28) + timedelta(days) for days in (0, 1, 2, 3, 30, 31, 32, 61, 200))],
     "timestamp": [datetime(2025, 7, 1, tzinfo=UTC) + timedelta(microseconds=step) for step in (-1, 0, 1, -(10**12))],
     "string": GARBLED,
 }

@@ -12,15 +12,22 @@ from afterward.sources.schemas import SCHEMAS
 from tests.awkward import awkward_rows
 from tests.support import arrow_table, deliver, sample_dir
 
+# Many short queries gain nothing from the JVM's optimising compiler.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session. Its many short queries gain nothing from the JVM's optimising compiler."""
+    """A local session, set up for many short queries."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     # Started elsewhere, the Python workers cannot import the package, just as on a cluster.

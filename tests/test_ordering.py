@@ -50,6 +50,16 @@ def test_auc_counts_the_pairs_within_and_between_ranges(skewed):
     assert found == pytest.approx(expected, rel=1e-12)
 
 
+def test_losing_all_shuffle_output_changes_no_result(spark, skewed):
+    rows = skewed.selectExpr("id", "value AS score", "amount % 2 AS label", "id % 3 AS team")
+    results = [number_rows(rows, ["score", "id"]), metrics.auc(rows, "label", ["team"])]
+    before = [sorted(result.collect()) for result in results]
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert [sorted(result.collect()) for result in results] == before
+
+
 def test_quartiles_and_moments_equal_numpy(skewed):
     groups = quantiles.distribution(skewed, ["team"]).groupBy("team")
     figures = to_pandas(groups.agg(*quantiles.quartiles(), quantiles.mean(), quantiles.sample_deviation()))
