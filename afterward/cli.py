@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 
 from afterward import plans
 from afterward.session import build_session
+from afterward.sources.csv_files import write_csv
 from afterward.sources.store import Outputs
 
+logger = logging.getLogger(__name__)
+
 ROWS_SHOWN = 40
 
 
@@ -40,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data-dir", required=True, help="the folder of the input tables")
         command.add_argument("--output-dir", help="where to store the result, as a table named after the job")
+        command.add_argument("--csv", metavar="LOCATION", help="where to store the result as CSV files as well")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -52,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("afterward").setLevel(logging.INFO)
 
-    name, output_dir = options.pop("job"), options["output_dir"]
+    name, csv_location, output_dir = options.pop("job"), options.pop("csv"), options["output_dir"]
     job = jobs()[name]
     if "output_dir" not in inspect.signature(job).parameters:
         del options["output_dir"]
@@ -60,6 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(spark, **options)
     if output_dir:
         result = Outputs(spark, output_dir).table(name).replace(result)
+    if csv_location:
+        logger.info("wrote the result to %s", write_csv(result, csv_location))
     result.show(ROWS_SHOWN, truncate=40)
 
 

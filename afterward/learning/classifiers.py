@@ -17,8 +17,10 @@ from afterward.learning.training_set import TrainingSet
 
 OUTPUT_COLUMNS = {"probabilityCol": PROBABILITIES, "rawPredictionCol": "raw_scores", "predictionCol": "likeliest_class"}
 
-# Forests stop at this depth unless told otherwise. Fully grown trees would grow with the data.
+# Fully grown trees would grow with the data. Forests stop at this depth unless told otherwise, and at any
+# depth a tree has at most this many leaves.
 FOREST_DEPTH = 8
+MAX_LEAVES = 10_000
 
 
 def fit_logistic(training: TrainingSet, c: float = 1.0, penalty: str = "l2") -> LogisticScore:
@@ -43,6 +45,7 @@ def fit_random_forest(
         numTrees=trees,
         maxDepth=max_depth,
         minInstancesPerNode=max(min_leaf_rows, (min_split_rows + 1) // 2),
+        minWeightFractionPerNode=1 / MAX_LEAVES,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
         seed=seed,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from afterward.operators.encoding import categories
 from afterward.operators.ordering import number_rows
 from afterward.sources.schemas import FORM_FIELDS, TEXT_FIELDS
+from afterward.sources.scratch import checkpointed
 from afterward.sources.tables import small_table
 
 KEY = "patient_id"
@@ -63,19 +64,20 @@ def design_matrix(encounters: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A row names its indicators instead of having a column for each, so any number of levels is fine.
     """
-    first_levels = encounters.agg(*map(F.min, ONE_HOT_FIELDS)).first()
+    levels = checkpointed(categories(encounters, ONE_HOT_FIELDS))
+    first_levels = levels.select(*[F.min(F.when(levels.feature == name, levels.category)) for name in ONE_HOT_FIELDS])
+    baselines = list(first_levels.first())
     indicators = [
-        F.when(F.col(name) != first, F.concat(F.lit(f"{name}_"), name))
-        for name, first in zip(ONE_HOT_FIELDS, first_levels)
+        F.when(F.col(name) != baseline, F.concat(F.lit(f"{name}_"), name))
+        for name, baseline in zip(ONE_HOT_FIELDS, baselines)
     ]
     numbers = [F.col(name).cast("double") for name in EXTENDED_INPUTS]
     matrix = with_measures(encounters).select(
         KEY, *numbers, F.array_compact(F.array(*indicators)).alias("indicators"), LABEL
     )
 
-    place = F.array_position(F.lit(list(ONE_HOT_FIELDS)), F.col("feature"))
-    levels = categories(encounters, ONE_HOT_FIELDS).withColumn("place", place.cast("int"))
-    kept = levels.where(F.col("category") != F.element_at(F.lit(list(first_levels)), F.col("place")))
+    placed = levels.withColumn("place", F.array_position(F.lit(list(ONE_HOT_FIELDS)), levels.feature).cast("int"))
+    kept = placed.where(F.col("category") != F.element_at(F.lit(baselines), F.col("place")))
     listed = number_rows(kept, ["place", "category"]).select(
         F.col("position") + len(EXTENDED_INPUTS), F.concat_ws("_", "feature", "category")
     )

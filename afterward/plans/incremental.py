@@ -70,7 +70,7 @@ def refresh_stay_counts(
 
     If there is no table yet, it is first built from the rows without an entry time and those entered before
     ``first_build_until`` (UTC). Each write is marked with the last entry time that it covers, so no row is ever
-    merged twice.
+    merged twice. A row may concern any earlier stay, but must carry a later entry time than those merged so far.
     """
     table = Outputs(spark, output_dir).table("stay_counts", key="admission_id")
     tables = read_tables(spark, data_dir, stay_counts.COUNTED_TABLES)

@@ -12,7 +12,7 @@ from afterward.session import concurrently
 from afterward.sources import files
 from afterward.sources.csv_files import UNPARSED, read_csv, write_csv
 from afterward.sources.schemas import HOSPITAL_SCHEMAS, SCHEMAS
-from afterward.sources.scratch import checkpointed
+from afterward.sources.scratch import materialized
 from afterward.sources.store import Outputs
 from afterward.sources.tables import read_table, read_tables, small_table
 
@@ -46,7 +46,7 @@ def load_csv_delivery(spark: SparkSession, data_dir: str, output_dir: str | None
         delivered = read_csv(spark, f"{data_dir}/{name}.csv", schema, keep_empty_text=True, keep_unparsed=True)
         typed = constraints.conform(delivered, {**schema, UNPARSED: "string"}, defaults)
         broken = constraints.broken_rules(name, {(UNPARSED, "type"): F.isnotnull(UNPARSED)})
-        distinct = checkpointed(typed.groupBy(typed.columns).count().withColumn("broken_rules", broken))
+        distinct = materialized(typed.groupBy(typed.columns).count().withColumn("broken_rules", broken))
 
         valid = F.size("broken_rules") == 0
         rejected = outputs.table(f"quarantine/{name}").replace(distinct.where(~valid).drop("count"))

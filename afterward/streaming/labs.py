@@ -23,8 +23,9 @@ def append_clean_labs(
     """
 
     def of_known_stays(batch: DataFrame, batch_id: int) -> DataFrame:
-        # The batch must be computed to advance the state, and a join with no stays at all would skip it.
-        return lookup(checkpointed(batch), admissions().select("admission_id"), "admission_id", "left_semi")
+        stays = admissions().select("admission_id")
+        # The batch must be computed to advance the state, but a join with no stays at all would skip it.
+        return lookup(checkpointed(batch) if stays.isEmpty() else batch, stays, "admission_id", "left_semi")
 
     once = drop_copies(repair_lab_results(labs).drop("flag_fixed"), "lab_id")
     return maintain(table, once, every, of_known_stays)

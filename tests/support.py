@@ -34,10 +34,12 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def deliver(data_dir: Path, name: str, rows: pa.Table) -> None:
-    """Add one more file to an input table's folder."""
+    """Add one more file to an input table's folder, so that a running stream never sees half of it."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    target, hidden = folder / f"part-{len(list(folder.iterdir()))}.parquet", folder / ".arriving"
+    pq.write_table(rows, hidden)
+    hidden.rename(target)
 
 
 def run_sql(data_dir: str | Path, query: str) -> pa.Table:

@@ -3,6 +3,7 @@
 import pytest
 
 from afterward import cli
+from afterward.sources.csv_files import read_csv
 from afterward.sources.store import Outputs
 
 
@@ -22,6 +23,8 @@ def test_the_help_lists_every_job():
 
 
 def test_a_job_stores_and_shows_its_result(spark, small_dir, tmp_path, capsys):
-    cli.main(["calibration_curve", "--data-dir", small_dir, "--output-dir", str(tmp_path), "--bins", "1"])
+    locations = ["--data-dir", small_dir, "--output-dir", str(tmp_path), "--csv", str(tmp_path / "report")]
+    cli.main(["calibration_curve", *locations, "--bins", "1"])
+    assert read_csv(spark, str(tmp_path / "report"), {}).select("bin").distinct().collect() == [(0,)]
     assert "observed_rate" in capsys.readouterr().out
     assert {row.bin for row in Outputs(spark, str(tmp_path)).table("calibration_curve").read().collect()} == {0}

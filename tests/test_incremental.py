@@ -1,5 +1,6 @@
 """Jobs that follow arriving rows end with the right table, whatever the order, the batches and the stops."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -7,9 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from afterward.plans import incremental, scoring
+from afterward.sources import store
 from afterward.sources.schemas import HOSPITAL_SCHEMAS
+from afterward.sources.tables import stream_table
+from afterward.streaming.readmissions import upsert_returns
 from afterward.streaming.sinks import STATE_SETTINGS
-from tests.support import assert_same_rows, deliver, run_sql, stated
+from tests.support import arrow_table, assert_same_rows, deliver, run_sql, stated
 
 # Each streaming job and the table that it follows.
 STREAMS = {
@@ -29,7 +33,8 @@ def forget_last_commit(output_dir: Path, batch_id: int) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_shuffled_batches_restarts_and_a_replay_change_nothing(spark, awkward_dir, tmp_path, job):
+def test_shuffled_batches_restarts_and_a_replay_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(store, "MAX_PENDING_CHANGES", 1)
     data_dir, output_dir, followed = tmp_path / "data", tmp_path / "output", STREAMS[job]
     for name in {"admissions", "model_weights"} - {followed}:
         deliver(data_dir, name, pq.read_table(f"{awkward_dir}/{name}.parquet"))
@@ -45,6 +50,29 @@ def test_shuffled_batches_restarts_and_a_replay_change_nothing(spark, awkward_di
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
+def test_a_running_query_replaces_a_return_when_an_earlier_one_is_entered_late(spark, tmp_path):
+    def enter(key: int, day: int) -> None:
+        dates = {"admission_date": date(2024, 1, day), "discharge_date": date(2024, 1, day + 1)}
+        deliver(tmp_path, "admissions", arrow_table("admissions", [{"admission_id": key, "patient_id": 1, **dates}]))
+
+    def findings() -> dict[int, int]:
+        # The first wait may end with a trigger that had listed the files before the last one came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return dict(table.read().select("original_admission_id", "readmission_admission_id").collect())
+
+    table = store.StoredTable(spark, str(tmp_path / "returns"), key="original_admission_id")
+    enter(1, day=1)
+    enter(2, day=20)
+    query = upsert_returns(stream_table(spark, str(tmp_path), "admissions"), table, every="100 milliseconds")
+    try:
+        assert findings() == {1: 2}
+        enter(3, day=10)
+        assert findings() == {1: 3, 3: 2}
+    finally:
+        query.stop()
+
+
 def test_labs_that_arrive_before_any_stay_is_known_are_dropped(spark, small_dir, tmp_path):
     deliver(tmp_path, "lab_results", run_sql(small_dir, "FROM lab_results"))
     deliver(tmp_path, "admissions", run_sql(small_dir, "FROM admissions LIMIT 0"))

@@ -1,6 +1,7 @@
 """Tree models find planted and sample signals, judged on rows that they have not seen."""
 
 import json
+from itertools import product
 
 import numpy as np
 import pytest
@@ -119,6 +120,16 @@ def test_random_draws_are_distinct_repeatable_and_shared_among_the_families():
     assert len(tuning.random_draws({**tuning.TREE_GRIDS, **tuning.LOGISTIC_GRID}, 50)) == 50
 
 
+def test_the_ends_of_the_declared_grids_can_be_fitted(spark):
+    rows = spark.range(200).selectExpr("id", "id % 7 AS other", "int(id >= 150) AS label")
+    design = Design([], ["id", "other"])
+    training_set = TrainingSet.of(rows, design, "label")
+    for (family, options), end in product(tuning.TREE_GRIDS.items(), (0, -1)):
+        settings = {name: values[end] for name, values in options.items()} | {"trees": 3}
+        scored = to_pandas(predict(design.then(tuning.Candidate(family, settings).fit(training_set)), rows, ["label"]))
+        assert pairwise_auc(scored.label, scored.probability) > 0.95
+
+
 def test_the_random_search_saves_the_draw_with_the_best_held_out_auc(spark, medium_dir, tmp_path):
     grids = {"random_forest": {"trees": [1, 30], "max_depth": [4]}, "boosted_trees": {"trees": [2], "max_depth": [1]}}
     trials = training.tree_random_search(spark, medium_dir, str(tmp_path), draws=3, folds=2, grids=grids).collect()
