@@ -17,6 +17,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location as Spark understands it, with its scheme and an absolute path, for use outside the JVM."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the files and folders that match the pattern, last first. Each is fetched only when needed."""
     system, path = _resolve(spark, pattern)
