@@ -5,6 +5,7 @@ import zlib
 from collections.abc import Iterator
 from io import BufferedReader
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -85,7 +86,7 @@ def scan_archives(spark: SparkSession, location: str) -> DataFrame:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for path in chain.from_iterable(python_values(batch["path"]) for batch in batches):
-            with BufferedReader(open_file(path), SLICE_BYTES) as source:
+            with BufferedReader(open_file(quote(path, safe=":/@")), SLICE_BYTES) as source:
                 yield from ((path, found.offset, found.length, *_described(found)) for found in salvage(source))
 
     files = spark.read.load(location, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)

@@ -11,6 +11,7 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+MANDATORY_FIELDS = {"warc-record-id", "content-length", "warc-date", "warc-type"}
 BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
@@ -125,8 +126,7 @@ def _read_record(source: BinaryIO, at: int, size: int) -> tuple[list[Record], in
     if not VERSION_LINE.fullmatch(source.readline(16)):
         raise Damage("there is no version line")
     fields = _read_fields(source)
-    length = fields.get("content-length", "")
-    if not re.fullmatch(r"[0-9]{1,18}", length) or "warc-type" not in fields:
+    if not (fields.keys() >= MANDATORY_FIELDS and re.fullmatch(r"[0-9]{1,18}", length := fields["content-length"])):
         raise Damage("a mandatory field is missing")
     if source.tell() + int(length) + len(BLANK_LINE) > size:
         raise Damage("the record is cut off")
@@ -134,9 +134,10 @@ def _read_record(source: BinaryIO, at: int, size: int) -> tuple[list[Record], in
     if source.read(len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("the record does not end where its length says")
     _check_digest(fields.get("warc-block-digest"), block)
-    is_http = fields.get("content-type", "").startswith("application/http")
+    is_response = fields["warc-type"] == "response"
+    is_http = fields.get("content-type", "").startswith("application/http") or is_response and block[:5] == b"HTTP/"
     http_head, _, payload = block.partition(BLANK_LINE) if is_http else (b"", b"", block)
-    if fields["warc-type"] == "response" and "warc-truncated" not in fields:
+    if is_response and "warc-truncated" not in fields:
         _check_digest(fields.get("warc-payload-digest"), payload)
     return [Record(at, source.tell() - at, fields, http_head, payload)], source.tell()
 
@@ -146,7 +147,7 @@ def _read_fields(source: BinaryIO) -> dict[str, str]:
     while (line := source.readline(MAX_LINE_BYTES)) != b"\r\n":
         text = line.decode(errors="replace")
         if name and text.startswith((" ", "\t")):
-            fields[name] += " " + text.strip()
+            fields[name] = f"{fields[name]} {text.strip()}".strip()
             continue
         name, colon, value = text.partition(":")
         name = name.lower()
