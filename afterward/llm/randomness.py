@@ -17,6 +17,9 @@ ENCODINGS = {
     "base64url": ("-_" + digits, ascii_uppercase, ascii_lowercase),
 }
 
+# Runs and serial correlation tend to agree, so the four tests weigh like fewer independent ones.
+INDEPENDENT_TESTS = 3.5
+
 
 def infer_encoding(token: str) -> str | None:
     """The narrowest encoding that has all of the token's characters."""
@@ -34,7 +37,7 @@ def randomness(token: str, encoding: str) -> float:
         runs_test(values, len(alphabet)),
         serial_correlation(values, len(alphabet)),
     ]
-    return 1 - (1 - min(tests)) ** len(tests)
+    return 1 - (1 - min(tests)) ** INDEPENDENT_TESTS
 
 
 def symbol_uniformity(values: list[int], size: int) -> float:

@@ -72,13 +72,13 @@ def cutoff(histogram: np.ndarray, false_discovery_rate: float, significance: flo
     """The lowest p-value, from ``significance`` up, at which few enough of the tokens above it are not random.
 
     Random tokens spread evenly over the p-values and others gather near 0, so the upper half shows how many
-    random ones there are (Storey, 2002). Its count is taken at the top of its sampling error: a handful of tokens
-    is no evidence against any of them.
+    random ones there are (Storey, 2002). The estimate gets one standard error on top, and at least four tokens,
+    because a handful of tokens is no evidence against any of them.
     """
     edges = np.arange(len(histogram)) / len(histogram)
     above = np.cumsum(histogram[::-1])[::-1]
-    upper_half = above[len(histogram) // 2]
-    random_above = 2 * (upper_half + 2 * sqrt(upper_half) + 2) * (1 - edges)
+    estimate = 2 * above[len(histogram) // 2]
+    random_above = (estimate + sqrt(estimate + 16)) * (1 - edges)
     return max(significance, float(edges[random_above >= (1 - false_discovery_rate) * above][0]))
 
 
