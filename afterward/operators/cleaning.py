@@ -10,7 +10,6 @@ from afterward.functions.draws import DEFAULT_SEED, uniform, weighted_choice
 from afterward.operators.constraints import ALLOWED_RANGES, ALLOWED_VALUES
 from afterward.operators.joins import lookup, union_all
 from afterward.sources.schemas import STAY_COLUMNS, key_of
-from afterward.sources.scratch import materialized
 from afterward.sources.tables import Tables
 
 # The ages whose mean stands in for an impossible age.
@@ -143,20 +142,34 @@ def duplicate_report(deduplicated: Tables) -> DataFrame:
     )
 
 
-def drop_orphans(tables: Tables) -> Tables:
-    """The stays that have a patient, and the rows of the five dependent tables that have such a stay."""
-    patients = tables["patients"].select("patient_id")
-    # Computed once, since all six results need them.
-    stays = materialized(lookup(tables["admissions"], patients, "patient_id", "left_semi"))
-    dependants = {
+def stays_of_known_patients(tables: Tables) -> DataFrame:
+    """The stays that have a patient."""
+    return lookup(tables["admissions"], tables["patients"].select("patient_id"), "patient_id", "left_semi")
+
+
+def records_of(stays: DataFrame, tables: Tables) -> Tables:
+    """The rows of the five dependent tables that belong to one of the stays."""
+    return {
         name: lookup(tables[name], stays.select(F.col("admission_id").alias(column)), column, "left_semi")
         for name, column in STAY_COLUMNS.items()
     }
-    return {"admissions": stays, **dependants}
+
+
+def without_orphans(tables: Tables, report: DataFrame) -> Tables:
+    """The six tables without the rows of an ``orphan_report``.
+
+    They are joined only to the failed references, so unless those are many, no wide row is shuffled.
+    """
+
+    def survivors(name: str, parent: str) -> DataFrame:
+        failed = report.where(F.col("table_name") == name).select(F.col("parent_id").alias(parent))
+        return lookup(tables[name].where(F.isnotnull(parent)), failed.distinct(), parent, "left_anti")
+
+    return {name: survivors(name, parent) for name, parent in {"admissions": "patient_id", **STAY_COLUMNS}.items()}
 
 
 def orphan_report(tables: Tables) -> DataFrame:
-    """Per id that ``drop_orphans`` deletes: the parent that it names, the reason and its number of rows."""
+    """Per id that does not lead back to a patient: the parent that it names, the reason and its number of rows."""
 
     def links(name: str, parent: str) -> DataFrame:
         return tables[name].selectExpr(f"'{name}' AS table_name", f"{key_of(name)} AS row_id", f"{parent} AS parent_id")

@@ -1,105 +1,80 @@
 """The five stages of cleaning in their order, each with the counters that audit it."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from afterward.operators import cleaning
 from afterward.operators.joins import union_all
-from afterward.sources.tables import Tables
+from afterward.sources.scratch import materialized
+from afterward.sources.tables import Tables, small_table
 
 # How tables are called in the names of counters.
 SHORT_NAMES = {"lab_results": "labs", "stay_procedures": "procedures"}
 
-
-@dataclass(frozen=True)
-class Stage:
-    """One stage of cleaning.
-
-    ``operator`` returns the tables that the stage changes. ``audit`` takes the tables before the stage and
-    the changed ones, and returns ``(metric, count)`` rows that add up to the stage's counters.
-    """
-
-    operation: str
-    operator: Callable[[Tables], Tables]
-    audit: Callable[[Tables, Tables], DataFrame]
-
-    def apply(self, tables: Tables) -> Tables:
-        """The changed tables, without the columns in which the operator notes what it did."""
-        return {name: rows.select(tables[name].columns) for name, rows in self.operator(tables).items()}
-
-
-def _repair(name: str, repair: Callable[[DataFrame], DataFrame], tables: Tables) -> Tables:
-    return {name: repair(tables[name])}
-
-
-def _counters(rows: DataFrame, **metrics: Column) -> DataFrame:
-    totals = rows.agg(*[total.alias(metric) for metric, total in metrics.items()])
-    return totals.unpivot([], None, "metric", "count")
-
-
-def _audit_patients(before: Tables, after: Tables) -> DataFrame:
-    return _counters(
-        cleaning.repair_patients(before["patients"]),
-        patients_processed=F.count_if("had_issue"),
-        age_outliers_fixed=F.count_if("age_replaced"),
-        missing_values_fixed=F.zeroifnull(F.sum("cells_filled")),
-    )
-
-
-def _audit_admissions(before: Tables, after: Tables) -> DataFrame:
-    return _counters(
-        cleaning.repair_admissions(before["admissions"]),
-        admissions_processed=F.count_if("had_issue"),
-        date_issues_fixed=F.count_if("dates_swapped"),
-        los_issues_fixed=F.count_if("had_issue"),
-    )
-
-
-def _audit_labs(before: Tables, after: Tables) -> DataFrame:
-    labs = before["lab_results"]
-    deleted = F.count_if(cleaning.implausible_lab_value())
-    flags = _counters(cleaning.repair_lab_results(labs), abnormal_flags_fixed=F.count_if("flag_fixed"))
-    return _counters(labs, labs_processed=deleted, outliers_removed=deleted).unionByName(flags)
-
-
-def _audit_deletions(cause: str, before: Tables, after: Tables) -> DataFrame:
-    metrics = {name: f"{cause}_{SHORT_NAMES.get(name, name)}_removed" for name in after}
-    return union_all(
-        tables[name].selectExpr(f"'{metric}' AS metric", f"{sign} * count(*) AS count")
-        for name, metric in metrics.items()
-        for tables, sign in ((before, 1), (after, -1))
-    )
-
-
-STAGES = (
-    Stage("patient_cleaning", partial(_repair, "patients", cleaning.repair_patients), _audit_patients),
-    Stage("admission_cleaning", partial(_repair, "admissions", cleaning.repair_admissions), _audit_admissions),
-    Stage("lab_cleaning", partial(_repair, "lab_results", cleaning.repair_lab_results), _audit_labs),
-    Stage("duplicate_removal", cleaning.drop_duplicate_records, partial(_audit_deletions, "duplicate")),
-    Stage("integrity_validation", cleaning.drop_orphans, partial(_audit_deletions, "orphaned")),
-)
+REPAIRS = {
+    "patients": cleaning.repair_patients,
+    "admissions": cleaning.repair_admissions,
+    "lab_results": cleaning.repair_lab_results,
+}
 
 
 def clean_tables(tables: Tables) -> Tables:
     """The seven tables after all stages, without storing or auditing each stage."""
-    for stage in STAGES:
-        tables = {**tables, **stage.apply(tables)}
-    return tables
+    repaired = {name: repair(tables[name]) for name, repair in REPAIRS.items()}
+    changed = {**tables, **_as_declared(repaired | cleaning.drop_duplicate_records(tables), tables)}
+    # Computed once, since all six results need them.
+    stays = materialized(cleaning.stays_of_known_patients(changed))
+    return {**changed, "admissions": stays, **cleaning.records_of(stays, changed)}
 
 
 def clean_and_audit(tables: Tables, store: Callable[..., Tables]) -> DataFrame:
     """Run the stages one after another and return their counters.
 
-    ``store`` is given each stage's changed tables by name and returns them as stored. The next stage
-    reads those, so no stage is computed twice.
+    ``store`` is given each stage's changed tables by name and returns them as stored. The next stage reads those.
+    Repairs are counted while their rows are written, and deletions from the row counts of the stored files, so a
+    stage scans each of its tables once.
     """
-    audits = []
-    for stage in STAGES:
-        changed = store(**stage.apply(tables))
-        audits.append(stage.audit(tables, changed).withColumn("operation", F.lit(stage.operation)))
-        tables = {**tables, **changed}
-    return union_all(audits).groupBy("operation", "metric").agg(F.sum("count").alias("count"))
+    tables, counters, deletions = dict(tables), [], []
+
+    def apply(changed: Tables) -> None:
+        tables.update(store(**_as_declared(changed, tables)))
+
+    def repair(operation: str, name: str, before: Mapping[str, Column], **after: Column) -> None:
+        raw, repaired = Observation(), Observation()
+        rows = _observed(tables[name], raw, before) if before else tables[name]
+        apply({name: _observed(REPAIRS[name](rows), repaired, after)})
+        found = repaired.get | (raw.get if before else {})
+        counters.extend((operation, metric, found.get(metric) or 0) for metric in (*before, *after))
+
+    def delete(operation: str, cause: str, survivors: Tables) -> None:
+        before = dict(tables)
+        apply(survivors)
+        for name in survivors:
+            labels = f"'{operation}' AS operation", f"'{cause}_{SHORT_NAMES.get(name, name)}_removed' AS metric"
+            deletions.append(before[name].selectExpr(*labels, "count(*) AS count"))
+            deletions.append(tables[name].selectExpr(*labels, "-count(*) AS count"))
+
+    issues, implausible = F.count_if("had_issue"), F.count_if(cleaning.implausible_lab_value())
+    fixed = {"age_outliers_fixed": F.count_if("age_replaced"), "missing_values_fixed": F.sum("cells_filled")}
+    repair("patient_cleaning", "patients", {}, patients_processed=issues, **fixed)
+    fixed = {"date_issues_fixed": F.count_if("dates_swapped"), "los_issues_fixed": issues}
+    repair("admission_cleaning", "admissions", {}, admissions_processed=issues, **fixed)
+    deleted = {"labs_processed": implausible, "outliers_removed": implausible}
+    repair("lab_cleaning", "lab_results", deleted, abnormal_flags_fixed=F.count_if("flag_fixed"))
+    delete("duplicate_removal", "duplicate", cleaning.drop_duplicate_records(tables))
+    delete("integrity_validation", "orphaned", {"admissions": cleaning.stays_of_known_patients(tables)})
+    delete("integrity_validation", "orphaned", cleaning.records_of(tables["admissions"], tables))
+
+    repairs = small_table(tables["patients"].sparkSession, counters, "operation string, metric string, count bigint")
+    return union_all([repairs, *deletions]).groupBy("operation", "metric").agg(F.sum("count").alias("count"))
+
+
+def _observed(rows: DataFrame, observation: Observation, metrics: Mapping[str, Column]) -> DataFrame:
+    return rows.observe(observation, *[total.alias(metric) for metric, total in metrics.items()])
+
+
+def _as_declared(changed: Tables, tables: Tables) -> Tables:
+    """The changed tables without the columns in which the operators note what they did."""
+    return {name: rows.select(tables[name].columns) for name, rows in changed.items()}

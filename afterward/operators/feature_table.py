@@ -1,12 +1,15 @@
 """The wide table of all stay features, as models are trained on it."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterward.functions.columns import flag
 from afterward.operators import stay_features
 from afterward.operators.history import with_history
-from afterward.operators.joins import lookup
+from afterward.operators.joins import is_crowded, lookup
 from afterward.operators.labels import STAY_LABEL, label_rows
 from afterward.operators.missing import UNKNOWN
 from afterward.operators.splits import temporal_split
@@ -19,6 +22,16 @@ SOURCE_TABLES = ("patients", "admissions", "diagnoses", "lab_results", "medicati
 BOOKKEEPING = ("admission_id", "patient_id", "admission_date", "discharge_date", "split")
 OUTCOMES = (STAY_LABEL, "days_to_readmission")
 
+# The training table lists the features job by job, starting with these.
+FIRST_FEATURES = {
+    "base_features": "age",
+    "admission_history": "previous_admissions",
+    "diagnosis_features": "diagnosis_count",
+    "lab_features": "lab_test_count",
+    "medication_features": "medication_count",
+    "derived_features": "admission_hour",
+}
+
 # The age risk score is the number of these ages that the patient is above.
 AGE_RISK_STEPS = (50, 65, 75)
 
@@ -118,17 +131,26 @@ def split_label_rows(tables: Tables, test_share: float = 0.2, validation_share:
 def training_table(tables: Tables, test_share: float = 0.2, validation_share: float = 0.2) -> DataFrame:
     """All 65 columns, filled, and the ``split``. A stay has one row per register row, or one without any.
 
-    The split is decided on the narrow label rows, so the wide rows are computed only once.
+    The split is decided on the narrow label rows, so the wide rows are computed only once. They are already
+    partitioned by stay, and are shuffled again only if one stay has more label rows than a task should get.
     """
     features = stay_features.attach(
         clinical_features(tables), stay_features.summarize_medications(tables["medications"])
     )
     labelled = split_label_rows(tables, test_share, validation_share).drop("admission_date")
     derived = derived_columns()
-    rows = lookup(labelled, features, "admission_id", "inner").withColumns(derived)
+    join = lookup if is_crowded(tables["readmissions"], "original_admission_id") else DataFrame.join
+    rows = join(labelled, features, "admission_id", "inner").withColumns(derived)
     return fill_defaults(rows.select(*features.columns, *OUTCOMES, *derived, "split"))
 
 
+def feature_sets(columns: Sequence[str]) -> dict[str, list[str]]:
+    """The features among the columns of the ``training_table``, by the job that computes them."""
+    features = [name for name in columns if name not in (*BOOKKEEPING, *OUTCOMES)]
+    bounds = [*map(features.index, FIRST_FEATURES.values()), len(features)]
+    return {name: features[first:after] for name, (first, after) in zip(FIRST_FEATURES, pairwise(bounds))}
+
+
 def feature_group(feature: Column) -> Column:
     """The theme of a feature name."""
     themes = [F.when(feature.isin(*members), group) for group, members in FEATURE_GROUPS.items()]

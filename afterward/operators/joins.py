@@ -2,10 +2,20 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterward.sources.tables import collect_if_small
+
+# A scan is narrowed to at most this many ranges, worked out from at most this many blocks of keys.
+MAX_RANGES = 32
+MAX_BLOCKS = 100_000
+# One task can join this many rows of one key without holding the others up.
+MAX_ROWS_PER_KEY = 100_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", match_null: bool = False
@@ -26,6 +36,27 @@ def lookup(
     return rows.join(table.withColumnsRenamed(keys), equal, how).drop(*keys.values())
 
 
+def is_crowded(rows: DataFrame, key: str) -> bool:
+    """Whether some value of the key has so many rows that a join on it has to be a ``lookup``."""
+    return not rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > MAX_ROWS_PER_KEY).isEmpty()
+
+
+def near_keys(table: DataFrame, wanted: DataFrame, key: str, block: int = 1) -> DataFrame:
+    """The table's rows in a few ranges that cover every ``wanted`` whole-number key, as a first cut before a join.
+
+    Unlike a join, the ranges reach the Parquet scan, which then skips what lies outside them. They are made of
+    blocks of ``block`` keys. Keys that are spread over very many blocks would leave nothing to skip.
+    """
+    ends = wanted.where(F.isnotnull(key)).groupBy(F.expr(f"{key} div {block}")).agg(F.min(key), F.max(key))
+    if (found := collect_if_small(ends, MAX_BLOCKS)) is None:
+        return table
+    blocks = sorted(found)
+    gaps = sorted(range(1, len(blocks)), key=lambda at: blocks[at - 1][0] - blocks[at][0])[: MAX_RANGES - 1]
+    cuts = sorted({0, len(blocks), *(at for at in gaps if blocks[at][0] - blocks[at - 1][0] > 1)})
+    ranges = [F.col(key).between(blocks[first][1], blocks[after - 1][2]) for first, after in pairwise(cuts)]
+    return table.where(reduce(or_, ranges, F.lit(False)))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
     return reduce(DataFrame.unionByName, parts)

@@ -39,6 +39,22 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _every_column(rows, columns, figures)
 
 
+def kind() -> Column:
+    """What a row of a ``profile`` describes: 'numeric' or 'text'."""
+    return F.when(F.col("is_numeric"), "numeric").otherwise("text")
+
+
+def feature_profile(features: DataFrame) -> DataFrame:
+    """The ``profile`` of every column as a report: its kind, its gaps, its distinct values and its spread."""
+    return profile(features, features.columns).select(
+        F.col("feature").alias("feature_name"),
+        kind().alias("data_type"),
+        "missing_count",
+        F.try_divide(F.col("missing_count") * 100, "row_count").alias("missing_percentage"),
+        *("unique_values", "mean", "std", "min", "max", *QUARTILES),
+    )
+
+
 def varying_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """The columns that have at least two distinct non-null values."""
     varies = rows.selectExpr(*[f"min(`{name}`) < max(`{name}`)" for name in columns]).first()

@@ -5,12 +5,14 @@ report once per combination of a stay's records. None of those joins is carried
 aggregated on its own and the repetition is applied as a factor.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterward.functions.columns import nan_to_null, percent
 from afterward.operators.history import with_earlier_stays
-from afterward.operators.joins import lookup, union_all
+from afterward.operators.joins import is_crowded, lookup, union_all
 from afterward.operators.labels import STAY_LABEL, label_rows, with_label, with_register_entries
 from afterward.operators.stay_features import (
     attach,
@@ -81,8 +83,14 @@ def multiplied_counts(tables: Tables) -> DataFrame:
         for size, subsets in COUNTED_SETS.items()
         for count in (size, *subsets)
     }
-    labels = label_rows(tables["admissions"], tables["readmissions"])
-    return lookup(labels, stays.withColumns(multiplied), "admission_id", "inner").select(*stays.columns, STAY_LABEL)
+    stays, register = stays.withColumns(multiplied), tables["readmissions"]
+    if is_crowded(register, "original_admission_id"):
+        labelled = lookup(label_rows(tables["admissions"], register), stays, "admission_id", "inner")
+    else:
+        # The stays are already partitioned by their id, so a plain join moves only the register.
+        entries = register.selectExpr("original_admission_id AS admission_id", f"1 AS {STAY_LABEL}")
+        labelled = stays.join(entries, "admission_id", "left").fillna(0, [STAY_LABEL])
+    return labelled.select(*stays.columns, STAY_LABEL)
 
 
 def high_risk_diagnoses(tables: Tables, min_cases: int = MIN_CASES) -> DataFrame:
@@ -164,8 +172,8 @@ def _counted_stays(tables: Tables) -> DataFrame:
 
 def _product(factors: list[str]) -> Column:
     """The product, or null if it overflows. A trial in doubles is far cheaper than a caught overflow."""
-    exact = " * ".join(factors)
-    return F.expr(f"CASE WHEN 1D * {exact} < 9.223372036854e18 THEN {exact} END")
+    exact, checked = " * ".join(factors), reduce("try_multiply({}, {})".format, factors)
+    return F.expr(f"CASE WHEN 1D * {exact} < 9.3e18 THEN {checked} END")
 
 
 def _with_stay_weights(rows: DataFrame, tables: Tables) -> DataFrame:

@@ -87,9 +87,10 @@ def remove_orphans(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A stay without a patient takes its diagnoses, labs, prescriptions, procedures and register rows with it.
     """
-    tables = read_tables(spark, data_dir)
-    Outputs(spark, output_dir).store(**cleaning.drop_orphans(tables))
-    return cleaning.orphan_report(tables)
+    outputs, tables = Outputs(spark, output_dir), read_tables(spark, data_dir)
+    report = outputs.table("orphans").replace(cleaning.orphan_report(tables))
+    outputs.store(**cleaning.without_orphans(tables, report))
+    return report
 
 
 def lab_outlier_screen(
@@ -120,7 +121,8 @@ def isolation_outliers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
     Unlike a screen of single columns, this also finds ordinary values in an unusual combination.
     """
-    scored = with_anomaly_scores(read_table(spark, data_dir, "encounters"), "patient_id", MEASURES, seed=seed)
+    measured = read_table(spark, data_dir, "encounters").select("patient_id", *MEASURES)
+    scored = with_anomaly_scores(measured, "patient_id", MEASURES, seed=seed)
     return scored.select("patient_id", "anomaly_score", "is_outlier")
 
 

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterward.operators import feature_table, history, labels, risk_rules, stay_features
+from afterward.operators import feature_table, history, labels, profiling, risk_rules, stay_features
+from afterward.operators.splits import TRAIN
 from afterward.session import concurrently
 from afterward.sources.csv_files import write_csv
 from afterward.sources.store import Outputs
@@ -88,14 +89,22 @@ def build_training_dataset(
 
 
 def export_training_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the training table, write each split as CSV files, and report each split's size and positive rate."""
+    """Store the training table, write each split as CSV files, and report each split's size and positive rate.
+
+    The profile of the training split goes next to them, as ``feature_summary.csv``.
+    """
     outputs = Outputs(spark, output_dir)
     dataset = outputs.table("training_dataset").replace(build_training_dataset(spark, data_dir))
     writes = [
         partial(write_csv, dataset.where(F.col("split") == split).drop("split"), outputs.path(f"{split}.csv"))
         for split in ("train", "validation", "test")
     ]
-    concurrently(spark, writes)
+
+    def write_profile() -> str:
+        profile = profiling.feature_profile(dataset.where(TRAIN).drop(*feature_table.BOOKKEEPING))
+        return write_csv(profile, outputs.path("feature_summary.csv"))
+
+    concurrently(spark, [*writes, write_profile])
     splits = dataset.groupBy("split")
     return splits.agg(F.count("*").alias("row_count"), F.avg(labels.STAY_LABEL).alias("positive_rate"))
 

@@ -32,18 +32,22 @@ def export_hospital_tables(spark: SparkSession, data_dir: str, output_dir: str |
     return small_table(spark, zip(tables, concurrently(spark, writes)), "table_name string, folder string")
 
 
-def load_csv_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Load the seven ``<table>.csv`` files or folders into typed tables, and count what became of the rows.
 
     Exact copies are taken once. Rows that break a constraint or do not fit the declared types go to
     ``quarantine/<table>`` with the rules that they break. Each table is replaced whole or not at all.
+    Set ``multi_line`` if values hold line breaks; a file can then no longer be split among tasks.
     """
     outputs = Outputs(spark, output_dir)
     defaults = {"created_date": datetime.now(UTC), "primary_diagnosis": False}
 
     def load(name: str) -> tuple:
         schema = HOSPITAL_SCHEMAS[name]
-        delivered = read_csv(spark, f"{data_dir}/{name}.csv", schema, keep_empty_text=True, keep_unparsed=True)
+        location = f"{data_dir}/{name}.csv"
+        delivered = read_csv(spark, location, schema, keep_empty_text=True, keep_unparsed=True, multi_line=multi_line)
         typed = constraints.conform(delivered, {**schema, UNPARSED: "string"}, defaults)
         broken = constraints.broken_rules(name, {(UNPARSED, "type"): F.isnotnull(UNPARSED)})
         distinct = materialized(typed.groupBy(typed.columns).count().withColumn("broken_rules", broken))
@@ -79,17 +83,19 @@ def load_encounter_table(spark: SparkSession, data_dir: str, output_dir: str | N
     return Outputs(spark, output_dir).table("encounters").replace(encounters.select(*SCHEMAS["encounters"]))
 
 
-def load_study_data(spark: SparkSession, data_dir: str, extract_dir: str | None = None) -> DataFrame:
+def load_study_data(
+    spark: SparkSession, data_dir: str, extract_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """The labelled visits from the first source that exists: engineered CSV, cleaned CSV, visit table.
 
     The extracts are looked for in ``extract_dir``, or else in ``data_dir``. Only a missing one is passed over;
-    one that cannot be read is an error. The source used is logged.
+    one that cannot be read is an error. The source used is logged. Set ``multi_line`` if values hold line breaks.
     """
     for extract in STUDY_EXTRACTS:
         location = f"{extract_dir or data_dir}/{extract}"
         if files.exists(spark, location):
             logger.info("reading the study data from %s", location)
-            visits = read_csv(spark, location, SCHEMAS["raw_encounters"])
+            visits = read_csv(spark, location, SCHEMAS["raw_encounters"], multi_line=multi_line)
             return cohort.with_cohort_label(visits, cohort.POSITIVE_EXTRACT_OUTCOMES)
     logger.info("reading the study data from the table raw_encounters in %s", data_dir)
     return cohort.select_cohort(read_table(spark, data_dir, "raw_encounters"))

@@ -1,6 +1,6 @@
 """Jobs that describe the distribution of columns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterward.operators import cohort, encounters, metrics, profiling
@@ -24,7 +24,7 @@ def explore_encounters(spark: SparkSession, data_dir: str, output_dir: str | Non
     Outputs(spark, output_dir).store(class_balance=metrics.class_balance(rows, encounters.LABEL))
     return profiling.profile(rows, rows.columns).select(
         F.col("feature").alias("column_name"),
-        _kind().alias("kind"),
+        profiling.kind().alias("kind"),
         "row_count",
         (F.col("row_count") - F.col("missing_count")).alias("non_null_count"),
         *("mean", "std", "min", *QUARTILES, "max"),
@@ -33,14 +33,7 @@ def explore_encounters(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every feature exactly as a model will see it, on the training split alone."""
-    features = build_training_dataset(spark, data_dir).where(TRAIN).drop(*BOOKKEEPING)
-    return profiling.profile(features, features.columns).select(
-        F.col("feature").alias("feature_name"),
-        _kind().alias("data_type"),
-        "missing_count",
-        F.try_divide(F.col("missing_count") * 100, "row_count").alias("missing_percentage"),
-        *("unique_values", "mean", "std", "min", "max", *QUARTILES),
-    )
+    return profiling.feature_profile(build_training_dataset(spark, data_dir).where(TRAIN).drop(*BOOKKEEPING))
 
 
 def feature_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +62,3 @@ def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = analysis_cohort(spark, data_dir)
     numeric, _ = cohort.cohort_features(visits)
     return profiling.box_statistics(visits, numeric, cohort.COHORT_LABEL)
-
-
-def _kind() -> Column:
-    return F.when(F.col("is_numeric"), "numeric").otherwise("text")

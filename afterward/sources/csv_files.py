@@ -26,7 +26,12 @@ def write_csv(rows: DataFrame, location: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, location: str, declared: Schema, keep_empty_text: bool = False, keep_unparsed: bool = False
+    spark: SparkSession,
+    location: str,
+    declared: Schema,
+    keep_empty_text: bool = False,
+    keep_unparsed: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a CSV file, a folder of them, or what ``write_csv`` stored.
 
@@ -34,10 +39,13 @@ def read_csv(
     are inferred, which costs an extra scan. A quoted empty text is null unless ``keep_empty_text`` is set.
     A line that does not fit the types is an error, or with ``keep_unparsed`` is returned in the column
     ``unparsed_line``.
+
+    Files are split among tasks at line breaks. If values hold line breaks too, set ``multi_line``; each file is
+    then read by one task. What ``write_csv`` stored is always read that way, as its files are small.
     """
     stored = newest_version(spark, location)
     path = stored.folder if stored else location
-    options = {**DIALECT, "multiLine": True, "enforceSchema": False}
+    options = {**DIALECT, "multiLine": multi_line or stored is not None, "enforceSchema": False}
     if keep_empty_text:
         # Spark reads its null marker, by default the empty text, as null. Name one that no file holds.
         options["nullValue"] = uuid.uuid4().hex

@@ -1,16 +1,23 @@
 """A key that holds a large share of the rows is split or reduced before it can overload a task."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from afterward.operators import cleaning, labels, reports, returns
+from afterward.operators import cleaning, joins, labels, reports, returns
+from afterward.operators.cleaning_stages import clean_and_audit
 from afterward.operators.history import with_earlier_stays
 from afterward.operators.joins import lookup
 from afterward.plans.cleaning import stay_length_filter
-from afterward.plans.features import medication_features
-from tests.support import executed_plan, to_pandas
+from afterward.plans.features import build_training_dataset, medication_features
+from afterward.plans.reports import admission_features
+from afterward.sources.csv_files import read_csv
+from afterward.sources.scratch import materialized
+from afterward.sources.store import Outputs
+from afterward.sources.tables import read_tables
+from tests.support import assert_same_rows, executed_plan, to_pandas
 
 ROWS = 30_000
 
@@ -99,3 +106,41 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     assert "LessThanOrEqual(length_of_stay,30)" in executed_plan(stay_length_filter(spark, small_dir))
     assert "struct<admission_id:bigint,medication_name:string>" in executed_plan(medication_features(spark, small_dir))
+
+
+def planned(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [build_training_dataset, admission_features])
+def test_wide_rows_are_shuffled_for_their_label_only_if_one_stay_fills_the_register(
+    spark, small_dir, configure, monkeypatch, job
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    usual = job(spark, small_dir)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 0)
+    crowded = job(spark, small_dir)
+
+    assert "hashpartitioning(coalesce(_lookup_admission_id" not in planned(usual)
+    assert planned(usual).count("Exchange") < planned(crowded).count("Exchange")
+    assert_same_rows(crowded, usual)
+
+
+def test_auditing_the_cleaning_reads_no_column_again(spark, small_dir):
+    counters = clean_and_audit(read_tables(spark, small_dir), Outputs(spark).store)
+    assert set(re.findall(r"ReadSchema: (\S+)", planned(counters))) == {"struct<>"}
+
+
+def test_survivors_are_picked_without_joining_the_parent_tables_again(spark, small_dir):
+    tables = read_tables(spark, small_dir)
+    for rows in cleaning.without_orphans(tables, materialized(cleaning.orphan_report(tables))).values():
+        assert planned(rows).count("FileScan") == 2 and "SortMergeJoin" not in planned(rows)
+
+
+def test_a_csv_file_is_split_unless_its_values_hold_line_breaks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    (tmp_path / "ids.csv").write_text("id\n" + "".join(f"{key}\n" for key in range(3000)))
+    split, whole = (read_csv(spark, str(tmp_path / "ids.csv"), {"id": "int"}, multi_line=on) for on in (False, True))
+
+    assert split.rdd.getNumPartitions() > 4 and whole.rdd.getNumPartitions() == 1
+    assert_same_rows(split, whole)
