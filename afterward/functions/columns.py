@@ -1,7 +1,8 @@
 """Small expressions with the null handling that the reports and features share."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,9 +30,14 @@ def nan_to_null(column: Column | str) -> Column:
     return F.nanvl(column, F.lit(None))
 
 
-def finite(column: str) -> Column:
+def finite(column: Column | str) -> Column:
     """The value, or null if it is NaN or infinite."""
-    return F.when(F.abs(column) < math.inf, F.col(column))
+    return F.when(F.abs(column) < math.inf, F.col(column) if isinstance(column, str) else column)
+
+
+def literal(value: Sequence | Mapping, kind: str) -> Column:
+    """An array or map as one constant, where ``lit`` would build an expression for each element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
 def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
@@ -59,10 +65,11 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def logistic_probability(inputs: str, weights: str, width: int) -> Column:
-    """The probability from an array of ``width`` inputs and an array of their weights followed by the intercept."""
-    products = [F.expr(f"get({inputs}, {index}) * get({weights}, {index})") for index in range(width)]
-    return sigmoid(sum_all([*products, F.get(weights, width)]))
+def logistic_probability(weights: str, numbers: int, texts: int) -> Column:
+    """The probability of a row's ``inputs`` and ``levels`` under an array of weights that ends with the intercept."""
+    products = [F.expr(f"get(inputs, {index}) * get({weights}, {index})") for index in range(numbers)]
+    indicators = [F.expr(f"zeroifnull(get({weights}, get(levels, {index})))") for index in range(texts)]
+    return sigmoid(sum_all([*products, *indicators, F.element_at(weights, -1)]))
 
 
 def utc_date(timestamp: str) -> Column:

@@ -17,16 +17,14 @@ from afterward.learning.training_set import TrainingSet
 
 OUTPUT_COLUMNS = {"probabilityCol": PROBABILITIES, "rawPredictionCol": "raw_scores", "predictionCol": "likeliest_class"}
 
-# Fully grown trees would grow with the data. Forests stop at this depth unless told otherwise, and at any
-# depth a tree has at most this many leaves.
+# Fully grown trees would grow with the data, so forests stop at this depth unless told otherwise.
 FOREST_DEPTH = 8
-MAX_LEAVES = 10_000
 
 
 def fit_logistic(training: TrainingSet, c: float = 1.0, penalty: str = "l2") -> LogisticScore:
     """A logistic model with the objective of a ``Variant``."""
     (weights,) = fit_variants(training, [Variant(c, penalty)])
-    return LogisticScore(weights=weights.tolist())
+    return LogisticScore(weights=weights.tolist(), shape=training.shape)
 
 
 def fit_random_forest(
@@ -45,13 +43,12 @@ def fit_random_forest(
         numTrees=trees,
         maxDepth=max_depth,
         minInstancesPerNode=max(min_leaf_rows, (min_split_rows + 1) // 2),
-        minWeightFractionPerNode=1 / MAX_LEAVES,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
         seed=seed,
         **OUTPUT_COLUMNS,
     )
-    return estimator.fit(training.vectors())
+    return estimator.fit(training.vectors)
 
 
 def fit_boosted_trees(
@@ -61,12 +58,17 @@ def fit_boosted_trees(
     learning_rate: float = 0.3,
     row_share: float = 1.0,
     column_share: float = 1.0,
+    min_leaf_rows: int = 1,
     seed: int = DEFAULT_SEED,
 ) -> GBTClassificationModel:
-    """Gradient-boosted trees on log loss, in which the positives together weigh as much as the negatives."""
+    """Gradient-boosted trees on log loss, in which the positives together weigh as much as the negatives.
+
+    On few rows, a ``min_leaf_rows`` of some dozens keeps the trees from learning single rows by heart.
+    """
     estimator = GBTClassifier(
         maxIter=trees,
         maxDepth=max_depth,
+        minInstancesPerNode=min_leaf_rows,
         stepSize=learning_rate,
         subsamplingRate=row_share,
         featureSubsetStrategy="all" if column_share == 1 else str(column_share),
@@ -75,7 +77,7 @@ def fit_boosted_trees(
     )
     outputs = {estimator.getParam(name): column for name, column in OUTPUT_COLUMNS.items()}
     weight = F.when(F.col("label") == 1, training.negatives / training.positives).otherwise(1.0)
-    return estimator.fit(training.vectors().withColumn("weight", weight), outputs)
+    return estimator.fit(training.vectors.withColumn("weight", weight), outputs)
 
 
 FAMILIES = {"logistic": fit_logistic, "random_forest": fit_random_forest, "boosted_trees": fit_boosted_trees}

@@ -1,5 +1,8 @@
 """The steps of training on stays that the settings choose between."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from afterward.learning.steps import Design, FillMissing, FlagMissing, MapCodes,
 from afterward.learning.training_set import TrainingSet
 from afterward.operators import encoding, missing, outliers, resampling, significance, splits
 from afterward.operators.labels import STAY_LABEL
+from afterward.session import concurrently
 from afterward.sources.scratch import materialized
 
 KEY = "admission_id"
@@ -63,18 +67,44 @@ def select_inputs(design: Design, rows: DataFrame, settings: Settings) -> Design
     """The design with only its best inputs."""
     if settings.selection_method == "none":
         return design
-    values = design.long_form(rows, STAY_LABEL)
-    ranking = significance.best_features(values, STAY_LABEL, settings.features_to_select, binned=True)
+    values, indicators = design.long_form(rows, STAY_LABEL), design.indicator_counts(rows, STAY_LABEL)
+    ranking = significance.best_features(values, indicators, STAY_LABEL, settings.features_to_select, binned=True)
     return design.keeping(significance.selected_features(ranking, settings.selection_method))
 
 
-def in_folds(rows: DataFrame, design: Design, folds: int, settings: Settings) -> tuple[TrainingSet, TrainingSet]:
-    """The training rows in folds: rebalanced for fitting, and as they are for scoring."""
+def prepare(rows: DataFrame, settings: Settings) -> Design:
+    """Everything that is learned from training rows before a model is: ``fit_design``, then ``select_inputs``."""
+    return select_inputs(fit_design(rows, settings), rows, settings)
+
+
+def in_folds(rows: DataFrame, folds: int, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The training rows with their ``fold``: rebalanced for fitting, and as they are for scoring."""
     folded = splits.stratified_folds(rows, KEY, STAY_LABEL, folds, settings.seed)
-    original = TrainingSet.of(folded, design, STAY_LABEL, keep=["fold"])
-    if settings.imbalance_method == "none":
-        return original, original
-    return TrainingSet.of(materialized(_rebalanced(folded, settings)), design, STAY_LABEL, keep=["fold"]), original
+    return folded if settings.imbalance_method == "none" else materialized(_rebalanced(folded, settings)), folded
+
+
+def cross_validate(
+    balanced: DataFrame, original: DataFrame, tried: Sequence[tuning.Candidate], folds: int, settings: Settings
+) -> list[tuning.Trial]:
+    """Measure the candidates on each fold of ``in_folds``.
+
+    Target codes and feature selection use the labels, so each fold gets a design that was prepared without it.
+    """
+
+    def measure(fold: int) -> list[tuning.Trial]:
+        held_out = F.col("fold") == fold
+        design = prepare(original.where(~held_out), settings)
+        training, unseen = (
+            TrainingSet.of(rows, design, STAY_LABEL, keep=["fold"])
+            for rows in (balanced.where(~held_out), original.where(held_out))
+        )
+        return tuning.cross_validate(training, unseen, tried, [fold], settings.seed)
+
+    by_fold = concurrently(original.sparkSession, [partial(measure, fold) for fold in range(folds)])
+    return [
+        tuning.Trial(own[0].candidate, sum(trial.row_count for trial in own), [trial.mean_auc for trial in own])
+        for own in zip(*by_fold)
+    ]
 
 
 def candidates(settings: Settings) -> list[tuning.Candidate]:
@@ -91,10 +121,7 @@ def _category_codes(rows: DataFrame, settings: Settings) -> MapCodes:
     else:
         table = encoding.target_codes(rows, settings.categorical, STAY_LABEL)
         (default,) = rows.select(F.avg(STAY_LABEL)).first()
-    codes = encoding.inline_codes(table)
-    if codes is None:
-        raise ValueError(f"a saved model holds at most {encoding.MAX_INLINE_CATEGORIES} categories")
-    return MapCodes(codes=codes, default=default)
+    return MapCodes(codes=encoding.code_mappings(table), default=default)
 
 
 def _rebalanced(rows: DataFrame, settings: Settings) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from afterward.learning.steps import Design, EncounterMeasures, FillMissing
 from afterward.operators import encoding, missing
 from afterward.operators.encounters import EXTENDED_INPUTS, ONE_HOT_FIELDS, PLAIN_INPUTS
+from afterward.operators.requests import NUMBER_FIELDS, TEXT_FIELDS
 from afterward.session import concurrently
 from afterward.sources.scratch import checkpointed
 
@@ -21,6 +22,11 @@ def extended_design(rows: DataFrame) -> Design:
     return Design([EncounterMeasures()], EXTENDED_INPUTS, encoding.indicator_levels(rows, ONE_HOT_FIELDS))
 
 
+def request_design() -> Design:
+    """The fields of a scoring request, with the gender coded."""
+    return Design([EncounterMeasures()], (*NUMBER_FIELDS, *TEXT_FIELDS))
+
+
 def with_median_fill(design: Design, training_rows: DataFrame) -> Design:
     """The design with missing numbers replaced by their medians in the training rows."""
     values = missing.stand_ins(design.encode(training_rows), design.numbers)

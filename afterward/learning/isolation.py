@@ -18,13 +18,14 @@ from afterward.functions.columns import holds
 from afterward.functions.draws import DEFAULT_SEED, uniform
 from afterward.learning.training_set import spread
 from afterward.session import ship_with_tasks
+from afterward.sources.scratch import checkpointed
 
 ship_with_tasks(__name__)
 
 ROWS_PER_TREE = 256
-# The trees draw their rows from a random pool of about this size, which also sets the cut-off.
-POOL_ROWS = 4_096
 OUTLIER_SHARE = 0.02
+# The cut-off is read from a histogram of all scores with this many bins, which unlike a sketch is repeatable.
+SCORE_BINS = 2**16
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,13 @@ class IsolationForest:
     sample_size: int
 
     @classmethod
-    def fit(cls, pool: np.ndarray, trees: int, seed: int) -> "IsolationForest":
-        """Build the trees on samples of the pool."""
-        random = np.random.default_rng(seed)
-        size = min(ROWS_PER_TREE, len(pool))
+    def fit(cls, samples: np.ndarray, random: np.random.Generator) -> "IsolationForest":
+        """Build a tree on each sample of points."""
+        trees, size, _ = samples.shape
         leaves = 2 ** max(1, math.ceil(math.log2(size)))
         forest = cls(np.zeros((trees, leaves), int), np.full((trees, leaves), np.inf), np.zeros((trees, leaves)), size)
-        for tree in range(trees):
-            forest._grow(tree, 1, random.choice(pool, size, replace=False), random)
+        for tree, sample in enumerate(samples):
+            forest._grow(tree, 1, sample, random)
         return forest
 
     @property
@@ -98,18 +98,24 @@ def with_anomaly_scores(
     if not size:
         return rows.withColumns({"anomaly_score": F.lit(None).cast("double"), "is_outlier": F.lit(False)})
 
-    drawn = complete.where(uniform(seed, "isolation", key) < POOL_ROWS / size).select(key, point.alias("point"))
-    pool = to_matrix(drawn.toArrow().sort_by(key)["point"], width)
-    forest = IsolationForest.fit(pool, trees, seed)
-    cut_off = float(np.quantile(forest.score(pool), 1 - outlier_share))
+    random = np.random.default_rng(seed)
+    # Each tree draws row numbers from the whole table. The numbers drawn then stand for as many random rows.
+    numbers = np.array([random.choice(size, min(ROWS_PER_TREE, size), replace=False) for _ in range(trees)])
+    distinct, places = np.unique(numbers, return_inverse=True)
+    draw = uniform(seed, "isolation", key)
+    drawn = complete.where(draw < 2 * len(distinct) / size).select(draw.alias("draw"), point.alias("point"))
+    forest = IsolationForest.fit(to_matrix(drawn.toArrow().sort_by("draw")["point"], width)[places], random)
 
     @F.arrow_udf("double")
     def anomaly_score(points: pa.Array) -> pa.Array:
         matrix = to_matrix(points, width)
         return pa.array(forest.score(matrix), mask=np.isnan(matrix).any(axis=1))
 
-    scored = spread(rows, size).withColumn("anomaly_score", anomaly_score(point))
-    return scored.withColumn("is_outlier", holds(F.col("anomaly_score") > cut_off))
+    scored = checkpointed(spread(rows, size).withColumn("anomaly_score", anomaly_score(point)))
+    score_bin = F.floor(F.col("anomaly_score") * SCORE_BINS)
+    bins, counts = np.array(sorted(scored.groupBy(score_bin.alias("bin")).count().dropna().collect())).T
+    last_ordinary = int(bins[np.searchsorted(np.cumsum(counts), (1 - outlier_share) * size)])
+    return scored.withColumn("is_outlier", holds(score_bin > last_ordinary))
 
 
 def _expected_path_length(size: int) -> float:

@@ -11,13 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterward.functions.columns import flag, sigmoid, sum_all
+from afterward.functions.columns import flag, literal, sigmoid, sum_all
+from afterward.operators.joins import lookup
 from afterward.sources.schemas import NUMERIC_FIELDS, TEXT_FIELDS
-from afterward.sources.tables import collect_if_small
 
 MILLION = 1_000_000
-# The weights become literals of the query plan, so their number is checked.
-MAX_WEIGHTS = 10_000
+# Up to this many weights, all models are written into the query plan. A longer table is joined.
+MAX_INLINE_WEIGHTS = 2_000
 
 
 @dataclass(frozen=True)
@@ -32,23 +32,19 @@ class LinearModel:
         Nulls, levels that the model lacks and features that the record lacks all add nothing.
         """
         terms = [F.lit(self.weights.get("intercept", 0))]
-        for feature, weight in self.weights.items():
-            if feature in numeric:
-                terms.append(F.expr(f"zeroifnull({feature}) * {weight}L"))
-            for field in text:
-                if feature.startswith(f"{field}_"):
-                    terms.append(F.when(F.col(field) == feature.removeprefix(f"{field}_"), weight).otherwise(0))
+        terms += [F.expr(f"zeroifnull({field}) * {self.weights[field]}L") for field in numeric if field in self.weights]
+        for field, prefix in ((field, f"{field}_") for field in text):
+            levels = {name.removeprefix(prefix): own for name, own in self.weights.items() if name.startswith(prefix)}
+            if levels:
+                terms.append(F.zeroifnull(F.try_element_at(literal(levels, "map<string, bigint>"), field)))
         fits_64_bits = sum(map(abs, self.weights.values())) < 2**32
         return sum_all([term.cast("bigint" if fits_64_bits else "decimal(20,0)") for term in terms])
 
 
 def load_models(model_weights: DataFrame) -> dict[str, LinearModel]:
     """All models of a weight table, by name."""
-    rows = collect_if_small(model_weights.select("model_name", "feature", "weight"), MAX_WEIGHTS)
-    if rows is None:
-        raise ValueError(f"cannot load more than {MAX_WEIGHTS} weights at once")
     weights = defaultdict(dict)
-    for name, feature, weight in sorted(rows):
+    for name, feature, weight in sorted(model_weights.select("model_name", "feature", "weight").collect()):
         weights[name][feature] = int(weight * MILLION)
     return {name: LinearModel(own) for name, own in weights.items()}
 
@@ -79,3 +75,19 @@ def score_under_each(rows: DataFrame, models: Mapping[str, LinearModel], keep: S
     scores = [F.struct(F.lit(name).alias("model_name"), model.score().alias("score")) for name, model in models.items()]
     listed = F.array(*scores) if scores else F.array().cast("array<struct<model_name: string, score: bigint>>")
     return rows.select(*keep, F.inline(listed)).withColumn("probability", probability("score"))
+
+
+def score_by_join(rows: DataFrame, model_weights: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
+    """What ``score_under_each`` gives, for a weight table of any length: each row's features are joined to it."""
+    features = [
+        "'intercept', 1",
+        *(f"'{field}', {field}" for field in NUMERIC_FIELDS),
+        *(f"'{field}_' || {field}, 1" for field in TEXT_FIELDS),
+    ]
+    terms = rows.selectExpr(key, *keep, f"stack({len(features)}, {', '.join(features)}) AS (feature, value)")
+    # With an intercept of 0 added to each, every model meets every row.
+    zeros = model_weights.selectExpr("model_name", "'intercept'", "0L").distinct()
+    weights = model_weights.selectExpr("model_name", "feature", f"bigint(weight * {MILLION}) AS weight").union(zeros)
+    margin = F.sum((F.col("weight") * F.col("value")).cast("decimal(20,0)")).cast("decimal(20,0)")
+    margins = lookup(terms, weights, "feature", "inner").groupBy(key, *keep, "model_name").agg(margin.alias("score"))
+    return margins.drop(key).withColumn("probability", probability("score"))

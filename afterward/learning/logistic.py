@@ -3,6 +3,7 @@
 One scan sums the loss, gradient and curvature of every model, and Newton's method (Lee, Sun and Saunders,
 2014, for the L1 penalty) needs about six scans in all. MLlib's estimator takes over twenty for each model,
 or six hundred for a cross-validated grid of thirty, and stops short of the optimum if inputs have extreme values.
+A row's work depends on how many numbers and texts it has, not on how many levels the texts have.
 """
 
 from collections.abc import Sequence
@@ -13,11 +14,12 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from afterward.functions.arrays import to_matrix
 from afterward.functions.columns import logistic_probability
+from afterward.learning.curvature import Curvature, l1_step, l2_step
 from afterward.learning.training_set import TrainingSet
+from afterward.operators.joins import lookup
 from afterward.session import ship_with_tasks
 from afterward.sources.tables import small_table
 
@@ -26,9 +28,7 @@ ship_with_tasks(__name__)
 # A fit ends when its next step promises less than this share of the objective.
 TOLERANCE = 1e-11
 MAX_STEPS = 500
-# Added to the scaled curvature so that it can always be inverted. It changes the path, not the optimum.
-DAMPING = 1e-14
-# Wide models share a scan with fewer others, so that a task's sums stay within this many numbers.
+# Wide models share a scan with fewer others, so that a task's sums stay within about this many numbers.
 MAX_SUMS_PER_SCAN = 4_000_000
 NO_FOLD = -1
 
@@ -37,74 +37,138 @@ NO_FOLD = -1
 class Variant:
     """One model, perhaps with a fold that it does not see and inputs that it ignores.
 
-    It minimises ``c`` times the summed log loss plus a penalty on the unscaled coefficients, but not on the
-    intercept: half the sum of their squares ('l2') or the sum of their sizes ('l1').
+    It minimises ``c`` times the summed log loss plus a penalty on the coefficients, but not on the intercept:
+    half the sum of their squares ('l2') or the sum of their sizes ('l1'). The first inputs are penalised as if
+    they had been divided by their ``scales``.
+
+    A model ``as_of`` a period sees the rows with ``usable_from`` up to it, and as positive only those whose
+    ``positive_from`` is up to it too.
     """
 
     c: float = 1.0
     penalty: str = "l2"
     held_out: int = NO_FOLD
     ignored: tuple[int, ...] = ()
+    scales: tuple[float, ...] = ()
+    as_of: int | None = None
 
     def __post_init__(self):
         if self.penalty not in ("l1", "l2") or self.c <= 0:
             raise ValueError(f"need a positive c and the penalty 'l1' or 'l2', not {self.c} and {self.penalty!r}")
 
+    def strengths(self, size: int) -> np.ndarray:
+        """The factor of each of ``size`` coefficients in the penalty; the last is the intercept's."""
+        scales = np.concatenate([self.scales, np.ones(size - len(self.scales) - 1), [0]])
+        return (scales if self.penalty == "l1" else scales**2) / self.c
+
     def objective(self, loss: float, weights: np.ndarray) -> float:
         """The summed log loss plus ``1 / c`` times the penalty."""
-        slopes = weights[:-1]
-        return loss + (np.abs(slopes).sum() if self.penalty == "l1" else slopes @ slopes / 2) / self.c
+        return loss + self.strengths(len(weights)) @ (np.abs(weights) if self.penalty == "l1" else weights**2 / 2)
+
+    def view(self, batch: pa.RecordBatch) -> tuple[np.ndarray | bool, np.ndarray]:
+        """Which of the rows the model sees, and their labels."""
+        seen = self.held_out == NO_FOLD or batch["fold"].to_numpy() != self.held_out
+        if self.as_of is None:
+            return seen, batch["label"].to_numpy()
+        return seen & (batch["usable_from"].to_numpy() <= self.as_of), batch["positive_from"].to_numpy() <= self.as_of
 
 
 def fit_variants(training: TrainingSet, variants: Sequence[Variant], start: np.ndarray | None = None) -> np.ndarray:
     """One row of coefficients per variant, with the intercept last. The search begins at ``start``."""
-    width = len(training.names)
     if start is None:
-        start = np.append(np.zeros(width), np.log(training.positives / training.negatives))
+        start = np.append(np.zeros(len(training.names)), np.log(training.positives / training.negatives))
     fits = [_Fit(variant, start) for variant in variants]
-    for _ in range(MAX_STEPS):
-        unfinished = [fit for fit in fits if not fit.finished]
-        if not unfinished:
-            return np.array([fit.weights for fit in fits])
-        for group in batched(unfinished, max(1, MAX_SUMS_PER_SCAN // (width + 2) ** 2)):
-            weights = np.array([fit.weights for fit in group])
-            held_out = [fit.variant.held_out for fit in group]
-            sums = training.total(partial(_sums, weights, held_out), (len(group), width + 3, width + 1))
-            for fit, own in zip(group, sums):
-                fit.advance(loss=own[0, 0], gradient=own[1], curvature=own[2:])
+    per_scan = max(1, MAX_SUMS_PER_SCAN // (len(start) * (sum(training.shape) + 2)))
+    with training.cached():
+        for _ in range(MAX_STEPS):
+            unfinished = [fit for fit in fits if not fit.finished]
+            if not unfinished:
+                return np.array([fit.weights for fit in fits])
+            for group in batched(unfinished, per_scan):
+                measured = _measure(training, [fit.variant for fit in group], np.array([fit.weights for fit in group]))
+                for fit, figures in zip(group, measured):
+                    fit.advance(*figures)
     raise RuntimeError(f"the logistic fits did not converge in {MAX_STEPS} steps")
 
 
-def summed_log_loss(training: TrainingSet, weights: np.ndarray) -> float:
-    """The log loss of one model, summed over the rows."""
-    return training.total(lambda batch: _sums(weights[None], [NO_FOLD], batch)[:, 0, 0], (1,)).item()
+def objectives(training: TrainingSet, variants: Sequence[Variant], coefficients: np.ndarray) -> list[float]:
+    """Each variant's objective at its coefficients."""
+    losses = [loss for loss, _, _ in _measure(training, variants, coefficients)]
+    return list(map(Variant.objective, variants, losses, coefficients))
 
 
-def score_held_out(rows: DataFrame, variants: Sequence[Variant], coefficients: np.ndarray) -> DataFrame:
-    """Each encoded row once per variant that held out its ``fold``, with ``c``, ``penalty`` and ``probability``."""
+def score_under(encoded: DataFrame, models: DataFrame, on: str, shape: tuple[int, int]) -> DataFrame:
+    """Join encoded rows of a design's ``shape`` to a table of models with ``weights``, and add ``probability``."""
+    joined = lookup(encoded, models, on, "inner")
+    return joined.withColumn("probability", logistic_probability("weights", *shape)).drop("weights")
+
+
+def score_held_out(folded: TrainingSet, variants: Sequence[Variant], coefficients: np.ndarray) -> DataFrame:
+    """Each row once per variant that held out its ``fold``, with ``c``, ``penalty`` and ``probability``."""
     models = small_table(
-        rows.sparkSession,
-        [(one.held_out, float(one.c), one.penalty, weights.tolist()) for one, weights in zip(variants, coefficients)],
+        folded.rows.sparkSession,
+        [(one.held_out, float(one.c), one.penalty, weights) for one, weights in zip(variants, coefficients)],
         "fold int, c double, penalty string, weights array<double>",
     )
-    probability = logistic_probability("inputs", "weights", coefficients.shape[1] - 1)
-    # The broadcast holds one row per variant.
-    return rows.join(F.broadcast(models), "fold").withColumn("probability", probability).drop("weights")
-
-
-def _sums(weights: np.ndarray, held_out: Sequence[int], batch: pa.RecordBatch) -> np.ndarray:
-    """Per model, over a batch: a row that starts with the loss, the gradient, and then the curvature matrix."""
-    inputs = np.column_stack([to_matrix(batch["inputs"], weights.shape[1] - 1), np.ones(len(batch))])
-    label = batch["label"].to_numpy()
-    sums = np.zeros((len(weights), weights.shape[1] + 2, weights.shape[1]))
-    for own, margin, fold in zip(sums, weights @ inputs.T, held_out):
-        seen = True if fold == NO_FOLD else batch["fold"].to_numpy() != fold
+    return score_under(folded.rows, models, "fold", folded.shape)
+
+
+def _measure(
+    training: TrainingSet, variants: Sequence[Variant], weights: np.ndarray
+) -> list[tuple[float, np.ndarray, Curvature]]:
+    """The loss, gradient and curvature of each model, from one scan."""
+    size = weights.shape[1]
+    cells, sums = training.sparse_total(partial(_sums, variants, weights, training.shape))
+    places, measured = np.unravel_index(cells, (len(weights), size + 1, size + 1)), []
+    for model in range(len(weights)):
+        row, column, values = (array[places[0] == model] for array in (*places[1:], sums))
+        edge = column == size
+        *gradient, loss = np.bincount(row[edge], values[edge], size + 1)
+        measured.append((loss, np.array(gradient), Curvature.from_triangle(row[~edge], column[~edge], values[~edge])))
+    return measured
+
+
+def _sums(
+    variants: Sequence[Variant], weights: np.ndarray, shape: tuple[int, int], batch: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells and values of each model's upper curvature triangle, with the gradient and loss as a last column.
+
+    Rows that have the same levels are summed first, and each such group then adds to the cells of its levels.
+    """
+    (n_numbers, n_texts), size = shape, weights.shape[1]
+    numbers = np.column_stack([to_matrix(batch["inputs"], n_numbers), np.ones(len(batch))])
+    levels = to_matrix(batch["levels"], n_texts).astype(np.int64)
+    order = np.lexsort(levels.T) if n_texts else np.arange(len(batch))
+    numbers, levels, batch = numbers[order], levels[order], batch.drop_columns(["inputs", "levels"]).take(order)
+    opens_group = np.append(True, (levels[1:] != levels[:-1]).any(axis=1))
+    starts, group, levels = np.flatnonzero(opens_group), np.cumsum(opens_group) - 1, levels[opens_group]
+
+    dense = np.append(np.arange(n_numbers), size - 1)
+    upper, (first, second) = np.triu_indices(len(dense)), np.triu_indices(n_texts)
+    holder, slot = np.nonzero(levels >= 0)
+    sharer, pair = np.nonzero((levels[:, first] >= 0) & (levels[:, second] >= 0))
+    pairs = [
+        (np.append(dense, size), size),
+        (dense[upper[0]], dense[upper[1]]),
+        (levels[holder, slot, None], np.append(dense, size)),
+        (levels[sharer, first[pair]], levels[sharer, second[pair]]),
+    ]
+    terms = np.concatenate([np.minimum(*ends) * (size + 1) + np.maximum(*ends) for ends in pairs], axis=None)
+    cells, cell_of_term = np.unique(terms, return_inverse=True)
+
+    sums = []
+    for variant, own in zip(variants, weights):
+        seen, label = variant.view(batch)
+        margin = numbers @ own[dense] + np.where(levels >= 0, own[levels], 0).sum(axis=1)[group]
         normalizer = np.logaddexp(0, margin)
         probability = np.exp(margin - normalizer)
-        own[0, 0] = np.sum(seen * (normalizer - label * margin))
-        own[1] = (seen * (probability - label)) @ inputs
-        own[2:] = (inputs.T * (seen * probability * np.exp(-normalizer))) @ inputs
-    return sums
+        residual = seen * (probability - label)
+        weighted = numbers * (seen * probability * np.exp(-normalizer))[:, None]
+        by_group = np.column_stack([np.add.reduceat(weighted, starts), np.add.reduceat(residual, starts)])
+        loss = np.sum(seen * (normalizer - label * margin))
+        values = [residual @ numbers, loss, (weighted.T @ numbers)[upper], by_group[holder], by_group[sharer, -2]]
+        sums.append(np.bincount(cell_of_term, np.concatenate(values, axis=None)))
+    return (np.arange(len(weights))[:, None] * (size + 1) ** 2 + cells).ravel(), np.concatenate(sums)
 
 
 class _Fit:
@@ -112,15 +176,13 @@ class _Fit:
 
     def __init__(self, variant: Variant, start: np.ndarray):
         self.variant = variant
-        self.free = np.setdiff1d(np.arange(len(start)), variant.ignored)
-        self.weights = np.zeros(len(start))
-        self.weights[self.free] = start[self.free]
+        self.free = ~np.isin(np.arange(len(start)), variant.ignored)
+        self.weights = np.where(self.free, start, 0)
         self.best_weights, self.best_objective = self.weights, np.inf
         self.promised, self.finished = np.inf, False
 
-    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+    def advance(self, loss: float, gradient: np.ndarray, curvature: Curvature) -> None:
         """Take a Newton step, or shorten the last one if it made things worse."""
-        strength, sparse = 1 / self.variant.c, self.variant.penalty == "l1"
         objective = self.variant.objective(loss, self.weights)
         if not objective <= self.best_objective * (1 + TOLERANCE):
             share = max(0.1, self.promised / (2 * (objective - self.best_objective + self.promised)))
@@ -128,48 +190,9 @@ class _Fit:
             return
         self.best_weights, self.best_objective = self.weights.copy(), objective
 
-        curvature = curvature[np.ix_(self.free, self.free)]
-        step = (_l1_step if sparse else _l2_step)(self.weights[self.free], gradient[self.free], curvature, strength)
+        strengths, sparse = self.variant.strengths(len(self.free))[self.free], self.variant.penalty == "l1"
+        curvature = curvature.among(self.free)
+        step = (l1_step if sparse else l2_step)(self.weights[self.free], gradient[self.free], curvature, strengths)
         self.weights[self.free] += step
-        self.promised = step @ curvature @ step + (0 if sparse else strength * step[:-1] @ step[:-1])
+        self.promised = step @ (curvature @ step) + (0 if sparse else strengths @ step**2)
         self.finished = self.promised <= TOLERANCE * objective
-
-
-def _l2_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, strength: float) -> np.ndarray:
-    ridge = np.append(np.full(len(weights) - 1, strength), 0)
-    return _solve(curvature + np.diag(ridge), -gradient - ridge * weights)
-
-
-def _l1_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, strength: float) -> np.ndarray:
-    """Minimise the quadratic model plus the L1 penalty by feature-sign search (Lee, Battle, Raina and Ng, 2006).
-
-    While the signs are fixed, the minimum solves a linear system. A coefficient that would change its sign on
-    the way there leaves the model, and at the minimum the one that is pulled away from 0 hardest joins it.
-    """
-    penalised = np.arange(len(weights)) < len(weights) - 1
-    target, signs = weights.copy(), np.sign(weights) * penalised
-    for _ in range(20 * len(weights)):
-        active = (signs != 0) | ~penalised
-        slope = gradient + curvature @ (target - weights) + strength * signs
-        move = np.zeros(len(weights))
-        move[active] = _solve(curvature[np.ix_(active, active)], -slope[active])
-
-        crossing = np.flatnonzero((target + move) * signs < 0)
-        if crossing.size:
-            first = crossing[np.argmin(-target[crossing] / move[crossing])]
-            target -= move * target[first] / move[first]
-            target[first] = signs[first] = 0
-            continue
-        target += move
-        pull = -(gradient + curvature @ (target - weights)) * ~active
-        hardest = np.abs(pull).argmax()
-        if abs(pull[hardest]) <= strength:
-            break
-        signs[hardest] = np.sign(pull[hardest])
-    return target - weights
-
-
-def _solve(curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
-    """Solve a system whose inputs may differ in scale by many powers of ten, or be collinear."""
-    scale = np.sqrt(curvature.diagonal().clip(min=DAMPING))
-    return np.linalg.solve(curvature / np.outer(scale, scale) + DAMPING * np.eye(len(scale)), pull / scale) / scale

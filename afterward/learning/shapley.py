@@ -8,7 +8,7 @@ costs one lookup per leaf and is never paired with the background rows.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterward.functions.arrays import to_lists, to_matrix
+from afterward.functions.columns import literal
 from afterward.functions.draws import DEFAULT_SEED, uniform
 from afterward.learning.training_set import spread
 from afterward.session import ship_with_tasks
@@ -55,11 +56,11 @@ class Leaves:
 
 
 def background_sample(rows: DataFrame, key: str, size: int = BACKGROUND_ROWS, seed: int = DEFAULT_SEED) -> np.ndarray:
-    """The ``inputs`` of a repeatable random sample of encoded rows."""
+    """All inputs of a repeatable random sample of encoded rows."""
     draw = uniform(seed, "background", key)
     # The filter leaves about ten times the rows needed, so that not every task sends its own smallest draws.
     drawn = rows.where(draw < 10 * size / rows.count()).orderBy(draw, key).limit(size)
-    return np.array([row.inputs for row in drawn.select("inputs").collect()])
+    return np.array([row.features.toArray() for row in drawn.select("features").collect()])
 
 
 def attributions(
@@ -67,24 +68,29 @@ def attributions(
 ) -> DataFrame:
     """Per encoded row and input: its ``attribution``. A row's attributions add up to ``margin - base_value``."""
     trees = _read_trees(rows.sparkSession, model)
-    width = len(names)
+    # Only the inputs that some tree splits on are worked with. All others earn nothing.
+    used = np.unique(np.concatenate([leaves.feature for leaves in trees]))
+    trees = [replace(leaves, feature=np.searchsorted(used, leaves.feature)) for leaves in trees]
+    background, width = background[:, used], len(used)
 
     @F.arrow_udf("array<double>")
-    def explain(inputs: pa.Array) -> pa.Array:
-        explained = _explain(trees, background, to_matrix(inputs, width))
+    def explain(inputs: pa.Array, levels: pa.Array) -> pa.Array:
+        explained = _explain(trees, background, _input_columns(inputs, levels, used))
         return to_lists(explained.ravel(), np.full(len(inputs), width + 1))
 
+    place_of = dict(zip(used.tolist(), range(width)))
+    places = [{"feature": name, "place": place_of.get(position)} for position, name in enumerate(names)]
     base_value = float(sum(leaves.margins(leaves.patterns(background)).mean() for leaves in trees))
     return (
-        spread(rows.select(key, "inputs"), rows.count(), MIN_ROWS_PER_TASK)
-        .select(key, explain("inputs").alias("figures"))
-        .select(key, F.get("figures", width).alias("margin"), F.posexplode(F.slice("figures", 1, width)))
+        spread(rows.select(key, "inputs", "levels"), rows.count(), MIN_ROWS_PER_TASK)
+        .select(key, explain("inputs", "levels").alias("figures"))
+        .select("*", F.inline(literal(places, "array<struct<feature: string, place: int>>")))
         .select(
             key,
-            F.get(F.lit(list(names)), "pos").alias("feature"),
-            F.col("col").alias("attribution"),
+            "feature",
+            F.zeroifnull(F.get("figures", "place")).alias("attribution"),
             F.lit(base_value).alias("base_value"),
-            "margin",
+            F.get("figures", width).alias("margin"),
         )
     )
 
@@ -95,6 +101,14 @@ def attribution_ranking(attributed: DataFrame) -> DataFrame:
     return sizes.orderBy(F.desc("mean_absolute_attribution"), "feature")
 
 
+def _input_columns(inputs: pa.Array, levels: pa.Array, positions: np.ndarray) -> np.ndarray:
+    """The inputs at the ascending positions, as one matrix row per encoded row."""
+    numbers, set_ones = (to_matrix(lists, len(lists[0])) for lists in (inputs, levels))
+    is_number = positions < numbers.shape[1]
+    indicators = (set_ones[:, :, None] == positions[~is_number]).any(axis=1)
+    return np.column_stack([numbers[:, positions[is_number]], indicators])
+
+
 def _explain(trees: Sequence[Leaves], background: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Per point: the attribution of each input, followed by the margin."""
     depth, width = trees[0].feature.shape[1], points.shape[1]
@@ -138,18 +152,19 @@ def _read_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Leav
     folder = scratch_folder(spark)
     model.write().session(spark).save(folder)
     saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*")
-    records = saved.selectExpr(
-        "treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex", "split.leftCategoriesOrThreshold"
-    )
+    records = saved.select("treeID", "id", "prediction", "leftChild", "rightChild", "split")
     nodes = {(tree, node): rest for tree, node, *rest in records.collect()}
 
     def leaves_below(tree: int, node: int, intervals: dict) -> Iterator[tuple]:
-        value, left, right, feature, cuts = nodes[tree, node]
+        value, left, right, (feature, cuts, categories) = nodes[tree, node]
         if left < 0:
             conditions = [(name, *interval) for name, interval in intervals.items()]
             # Short paths are padded with conditions that everyone meets, which earn nothing.
             yield value, *zip(*conditions, *[(0, -np.inf, np.inf)] * (depth - len(conditions)))
             return
+        if categories > 0:
+            # A split on a flag names the value that goes left.
+            (left, right), cuts = (right, left) if cuts[0] else (left, right), [0.5]
         low, high = intervals.get(feature, (-np.inf, np.inf))
         yield from leaves_below(tree, left, {**intervals, feature: (low, min(high, cuts[0]))})
         yield from leaves_below(tree, right, {**intervals, feature: (max(low, cuts[0]), high)})

@@ -1,17 +1,22 @@
 """Preparation steps as MLlib pipeline stages, so that a saved model carries its own encoding."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from afterward.functions.columns import logistic_probability
+from afterward.functions.columns import literal, logistic_probability
 from afterward.operators import encoding, encounters, missing
+from afterward.operators.metrics import class_counts
+from afterward.sources.tables import small_table
 
 PROBABILITIES = "class_probabilities"
 
@@ -68,9 +73,11 @@ class Products(Step):
 
 
 class Assemble(Step):
-    """Gathers ``numbers`` and one-hot ``indicators`` in the array ``inputs`` and the vector ``features``.
+    """Gathers the ``numbers`` in ``inputs``, the one-hot ``indicators`` in ``levels``, and both in ``features``.
 
-    A number that is null, not finite or absent from the record counts as 0, and an unknown level sets no indicator.
+    ``levels`` has an entry per text: the position among all inputs of the indicator that it sets, or -1. A row is
+    thus as small with thousands of levels as with two. A number that is null, not finite or absent from the record
+    counts as 0, and an unknown level sets no indicator.
     """
 
     @staticmethod
@@ -78,9 +85,13 @@ class Assemble(Step):
         present = set(rows.columns)
         finite_or_zero = "if(abs(double(`{0}`)) < double('inf'), double(`{0}`), 0D)"
         values = [F.expr(finite_or_zero.format(name) if name in present else "0D") for name in numbers]
-        values += [F.col(column).eqNullSafe(level).cast("double") for column, level in indicators]
-        assembled = rows.withColumn("inputs", F.array(*values).cast("array<double>"))
-        return assembled.withColumn("features", array_to_vector(F.col("inputs")))
+        positions = defaultdict(dict)
+        for position, (column, level) in enumerate(indicators, len(numbers)):
+            positions[f"_level_{column}"][level] = position
+        texts = rows.withColumns({name: F.col(name.removeprefix("_level_")) for name in positions})
+        arrays = {"inputs": F.array(*values).cast("array<double>"), "levels": F.array(*positions).cast("array<int>")}
+        assembled = encoding.map_codes(texts, positions, -1).withColumns(arrays).drop(*positions)
+        return assembled.withColumn("features", feature_vector(len(numbers), len(numbers) + len(indicators)))
 
 
 class LogisticScore(Step):
@@ -92,10 +103,10 @@ class LogisticScore(Step):
         return self.getOrDefault(self.arguments)["weights"]
 
     @staticmethod
-    def apply(rows: DataFrame, weights: Sequence[float]) -> DataFrame:
+    def apply(rows: DataFrame, weights: Sequence[float], shape: Sequence[int]) -> DataFrame:
         return (
-            rows.withColumn("_weights", F.lit(weights))
-            .withColumn("_positive", logistic_probability("inputs", "_weights", len(weights) - 1))
+            rows.withColumn("_weights", literal(weights, "array<double>"))
+            .withColumn("_positive", logistic_probability("_weights", *shape))
             .withColumn(PROBABILITIES, array_to_vector(F.expr("array(1 - _positive, _positive)")))
             .drop("_weights", "_positive")
         )
@@ -114,8 +125,14 @@ class Design:
         """The name of each input, in order."""
         return [*self.numbers, *(f"{column}_{level}" for column, level in self.indicators)]
 
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The lengths of an encoded row's ``inputs`` and ``levels``."""
+        return len(self.numbers), len({column for column, _ in self.indicators})
+
     def keeping(self, names: Sequence[str]) -> "Design":
         """The same design with only the named inputs."""
+        names = set(names)
         numbers = [name for name in self.numbers if name in names]
         return Design(self.steps, numbers, [pair for pair in self.indicators if "_".join(pair) in names])
 
@@ -125,14 +142,37 @@ class Design:
         return PipelineModel([*self.steps, assemble, *stages])
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """The prepared rows with their ``inputs`` and ``features``."""
+        """The prepared rows with their ``inputs``, ``levels`` and ``features``."""
         return self.then().transform(rows)
 
     def long_form(self, rows: DataFrame, label: str) -> DataFrame:
-        """One ``(feature, value, label)`` row per row and input."""
+        """One ``(feature, value, label)`` row per row and number."""
         # For a plain explode, Spark would derive a filter on the whole array, which takes very long to optimise.
         cells = self.encode(rows).select(label, F.posexplode_outer("inputs").alias("position", "value"))
-        return cells.select(F.get(F.lit(self.names), "position").alias("feature"), "value", label)
+        return cells.select(F.get(F.lit(list(self.numbers)), "position").alias("feature"), "value", label)
+
+    def indicator_counts(self, rows: DataFrame, label: str) -> DataFrame:
+        """Per indicator that some row sets: the ``positives`` and ``negatives`` that do, and both totals."""
+        positives, negatives = class_counts(rows, label, []).first()
+        set_ones = self.encode(rows).select(label, F.explode_outer("levels").alias("position"))
+        names = small_table(rows.sparkSession, enumerate(self.names), "position int, feature string")
+        counts = class_counts(set_ones, label, ["position"]).join(names, "position").drop("position")
+        return counts.selectExpr("*", f"{positives}L AS positives_total", f"{negatives}L AS negatives_total")
+
+
+def feature_vector(numbers: int, width: int) -> Column:
+    """A row's ``inputs`` and ``levels`` as an MLlib vector of ``width`` entries, sparse if there are indicators."""
+    if numbers == width:
+        return array_to_vector(F.col("inputs"))
+    set_ones = F.array_remove("levels", -1)
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        F.concat(literal(list(range(numbers)), "array<int>"), set_ones).alias("indices"),
+        F.concat("inputs", F.array_repeat(F.lit(1.0), F.size(set_ones))).alias("values"),
+    )
+    # JSON is the only way from expressions to a sparse vector that stays in the JVM.
+    return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -57,13 +57,13 @@ class FeatureStudy:
         texts = significance.contingency(self._texts(self.cohort), COHORT_LABEL, missing.UNKNOWN)
         return significance.mutual_information(numbers.drop("category").union(texts.drop("category")))
 
-    def forest_importances(self) -> np.ndarray:
+    def forest_importances(self, max_depth: int) -> np.ndarray:
         """The impurity importance of each of the ``features`` in a random forest."""
-        return classifiers.importances(classifiers.fit_random_forest(self.inputs))
+        return classifiers.importances(classifiers.fit_random_forest(self.inputs, max_depth=max_depth))
 
-    def extra_trees_importances(self) -> np.ndarray:
+    def extra_trees_importances(self, max_depth: int) -> np.ndarray:
         """The impurity importance of each of the ``features`` in extremely randomised trees."""
-        return extra_trees_importances(self.inputs)
+        return extra_trees_importances(self.inputs, max_depth=max_depth)
 
     @cached_property
     def features(self) -> list[str]:
@@ -76,15 +76,24 @@ class FeatureStudy:
         return missing.impute(self.cohort, self.numeric + self.text)
 
     @cached_property
-    def inputs(self) -> TrainingSet:
-        """The ``features`` imputed, coded and standardised. Trees are indifferent to the scaling."""
+    def coded(self) -> DataFrame:
+        """The label and the ``features``, imputed and with integer codes for texts."""
         coding, features = concurrently(
             self.cohort.sparkSession,
             [lambda: NumericCoding(self.cohort, self.numeric + self.text), lambda: self.features],
         )
-        coded = coding.apply(self.cohort)
-        design = Design([Standardize(moments=encoding.moments(coded, features))], features)
-        return TrainingSet.of(coded, design, COHORT_LABEL)
+        return coding.apply(self.cohort).select(*features, COHORT_LABEL)
+
+    @cached_property
+    def inputs(self) -> TrainingSet:
+        """The ``coded`` rows, for trees."""
+        return TrainingSet.of(self.coded, Design([], self.features), COHORT_LABEL)
+
+    @cached_property
+    def scaled_inputs(self) -> TrainingSet:
+        """The ``coded`` rows standardised, for penalised linear models."""
+        design = Design([Standardize(moments=encoding.moments(self.coded, self.features))], self.features)
+        return TrainingSet.of(self.coded, design, COHORT_LABEL)
 
     def _numbers(self, rows: DataFrame) -> DataFrame:
         return long_form(rows, self.numeric, keep=[COHORT_LABEL])

@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterward.learning.steps import Design
+from afterward.learning.steps import Design, feature_vector
 from afterward.operators.metrics import class_counts
 from afterward.session import ship_with_tasks
 from afterward.sources.scratch import checkpointed
@@ -20,10 +21,16 @@ ship_with_tasks(__name__)
 # A task is worth starting for this many rows. With this many per core, the input's own partitions fill the cluster.
 MIN_ROWS_PER_TASK = 1_000
 PLENTY_OF_ROWS_PER_CORE = 1_000_000
+# Trees are fitted in this many partitions, and in more once those hold this many rows each.
+TREE_PARTITIONS = 8
+TREE_ROWS_PER_PARTITION = 250_000
 
 
 def spread(rows: DataFrame, size: int, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> DataFrame:
-    """Spread ``size`` rows that are few but costly over the cluster's cores. Large inputs are not shuffled."""
+    """Spread ``size`` rows that are few but costly over the cluster's cores. Large inputs are not shuffled.
+
+    This is only for work whose result does not depend on the partitions.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if size > cores * PLENTY_OF_ROWS_PER_CORE:
         return rows
@@ -32,36 +39,68 @@ def spread(rows: DataFrame, size: int, min_rows_per_task: int = MIN_ROWS_PER_TAS
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with a ``label``, ``inputs`` and any columns that were kept, such as a ``fold``."""
+    """Rows with a ``label``, ``inputs``, ``levels`` and any columns that were kept, such as a ``fold``."""
 
     rows: DataFrame
     names: list[str]
+    shape: tuple[int, int]
     positives: int
     negatives: int
 
     @classmethod
     def of(cls, rows: DataFrame, design: Design, label: str, keep: Sequence[str] = ()) -> "TrainingSet":
-        """Encode and checkpoint the rows, so that a retried task sees the same rows in the same order."""
+        """Encode and checkpoint the rows, so that no pass has to prepare them again."""
         positives, negatives = class_counts(rows, label, []).first()
         if not (positives and negatives):
             raise ValueError(f"training needs both classes, not {positives} positive and {negatives} negative rows")
-        encoded = design.encode(spread(rows, positives + negatives)).selectExpr(f"{label} AS label", "inputs", *keep)
-        ordered = encoded.sortWithinPartitions(F.xxhash64(*encoded.columns))
-        return cls(checkpointed(ordered), design.names, positives, negatives)
+        encoded = design.encode(spread(rows, positives + negatives))
+        stored = checkpointed(encoded.selectExpr(f"{label} AS label", "inputs", "levels", *keep))
+        return cls(stored, design.names, design.shape, positives, negatives)
 
     @property
     def size(self) -> int:
         """The number of rows."""
         return self.positives + self.negatives
 
+    @cached_property
     def vectors(self) -> DataFrame:
-        """The rows with their inputs as MLlib's ``features``."""
-        return self.rows.withColumn("features", array_to_vector(F.col("inputs")))
+        """``label`` and MLlib's ``features``, in partitions and an order that depend on nothing but the rows.
+
+        MLlib draws its samples partition by partition, so this makes a seed give the same trees on any cluster.
+        Equal rows are counted and dealt out in lots, which spreads even a row that fills the table.
+
+        MLlib also takes its cuts from a sample, which would miss a rare flag. So flags are declared as such.
+        """
+        few = min(TREE_PARTITIONS, math.ceil(self.size / MIN_ROWS_PER_TASK))
+        partitions = max(few, math.ceil(self.size / TREE_ROWS_PER_PARTITION))
+        counted = self.rows.groupBy("label", "inputs", "levels").count()
+        lots = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(MIN_ROWS_PER_TASK))))
+        # Rounding keeps the last bits of a fitted mean, which vary with the order of summing, out of the hash.
+        draw = F.xxhash64("label", F.transform("inputs", lambda value: F.rint(value * 1e6)), "levels", "first")
+        dealt = lots.withColumn("draw", draw).repartition(partitions, "draw").sortWithinPartitions("draw", "inputs")
+        copies = F.explode(F.sequence("first", F.least("count", F.col("first") + MIN_ROWS_PER_TASK - 1)))
+        features = feature_vector(self.shape[0], len(self.names)).alias("features")
+        vectors = checkpointed(dealt.select("label", features, copies).select("label", "features"))
+
+        tests = [f"bool_and(inputs[{place}] IN (0, 1))" for place in range(self.shape[0])]
+        (is_flag,) = self.rows.selectExpr(f"array({', '.join(tests)})").first()
+        flags = [{"idx": place} for place in range(len(self.names)) if place >= len(is_flag) or is_flag[place]]
+        attributes = {"attrs": {"binary": flags} if flags else {}, "num_attrs": len(self.names)}
+        return vectors.withMetadata("features", {"ml_attr": attributes})
 
     def without_fold(self, fold: int) -> "TrainingSet":
         """The rows of all other folds."""
         rows = self.rows.where(F.col("fold") != fold)
-        return TrainingSet(rows, self.names, *class_counts(rows, "label", []).first())
+        return replace(self, rows=rows, **class_counts(rows, "label", []).first().asDict())
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the rows in the executors' memory for a run of scans. A lost block is read from the checkpoint."""
+        self.rows.persist()
+        try:
+            yield
+        finally:
+            self.rows.unpersist()
 
     def total(self, summarize: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """The sum over all batches of rows of an array of the given shape."""
@@ -71,10 +110,22 @@ class TrainingSet:
         """The minimum over all batches of rows of an array of the given shape."""
         return _reduce(self.rows, summarize, shape, np.minimum, F.min, np.inf)
 
+    def sparse_total(
+        self, summarize: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The sum over all batches of rows of a sparse array, given as its cells and their values."""
 
-def _reduce(rows: DataFrame, summarize: Callable, shape: tuple, combine: Callable, aggregate: Callable, neutral: float):
-    """Each task combines its own batches and Spark combines the tasks, so only one array is ever collected."""
+        def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells, values = np.zeros(0, np.int64), np.zeros(0)
+            for more_cells, more_values in map(summarize, batches):
+                cells, place = np.unique(np.append(cells, more_cells), return_inverse=True)
+                values = np.bincount(place, np.append(values, more_values))
+            yield pa.record_batch({"cell": cells, "value": values})
 
+        return _combine_tasks(self.rows, summarize_partition, F.sum)
+
+
+def _reduce(rows: DataFrame, summarize: Callable, shape: tuple, combine: Callable, aggregate: Callable, neutral: float):
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.full(shape, neutral)
         for batch in batches:
@@ -82,8 +133,13 @@ def _reduce(rows: DataFrame, summarize: Callable, shape: tuple, combine: Callabl
         cells = np.flatnonzero(partial != neutral)
         yield pa.record_batch({"cell": cells, "value": partial.ravel()[cells]})
 
-    partials = rows.mapInArrow(summarize_partition, "cell bigint, value double")
-    combined = partials.groupBy("cell").agg(aggregate("value").alias("value")).toArrow()
     result = np.full(shape, neutral)
-    result.flat[combined["cell"].to_numpy()] = combined["value"].to_numpy()
+    result.put(*_combine_tasks(rows, summarize_partition, aggregate))
     return result
+
+
+def _combine_tasks(rows: DataFrame, summarize_partition: Callable, aggregate: Callable) -> tuple[np.ndarray, ...]:
+    """Each task combines its own batches and Spark combines the tasks, so only one array is ever collected."""
+    partials = rows.mapInArrow(summarize_partition, "cell bigint, value double")
+    combined = partials.groupBy("cell").agg(aggregate("value").alias("value")).toArrow()
+    return combined["cell"].to_numpy(), combined["value"].to_numpy()

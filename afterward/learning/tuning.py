@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from afterward.functions.draws import DEFAULT_SEED
 from afterward.learning.classifiers import FAMILIES
 from afterward.learning.logistic import Variant, fit_variants, score_held_out
-from afterward.learning.steps import PROBABILITIES
+from afterward.learning.steps import PROBABILITIES, feature_vector
 from afterward.learning.training_set import TrainingSet
 from afterward.operators import metrics
 from afterward.session import concurrently
@@ -53,9 +53,10 @@ class Candidate:
     family: str
     settings: Mapping[str, float | int | str]
 
-    def fit(self, training: TrainingSet) -> Transformer:
-        """Fit the model to the rows."""
-        return FAMILIES[self.family](training, **self.settings)
+    def fit(self, training: TrainingSet, seed: int = DEFAULT_SEED) -> Transformer:
+        """Fit the model to the rows. Only trees draw anything with the seed."""
+        seeded = {} if self.family == "logistic" else {"seed": seed}
+        return FAMILIES[self.family](training, **{**seeded, **self.settings})
 
 
 @dataclass(frozen=True)
@@ -91,20 +92,23 @@ def random_draws(grids: Grids, draws: int, seed: int = DEFAULT_SEED) -> list[Can
 
 
 def cross_validate(
-    training: TrainingSet, held_out: TrainingSet, candidates: Sequence[Candidate], folds: int
+    training: TrainingSet,
+    held_out: TrainingSet,
+    candidates: Sequence[Candidate],
+    folds: Sequence[int],
+    seed: int = DEFAULT_SEED,
 ) -> list[Trial]:
-    """Fit each candidate without each fold of ``training`` and score that fold of ``held_out``.
+    """Fit each candidate without each of the ``folds`` of ``training`` and score that fold of ``held_out``.
 
     The two differ when the training rows were resampled. Logistic candidates share their scans; tree models
     are fitted side by side.
     """
-    if min(held_out.positives, held_out.negatives) < folds:
-        raise ValueError(f"{folds} folds need at least {folds} rows of each class")
+    if min(held_out.positives, held_out.negatives) < len(folds):
+        raise ValueError(f"{len(folds)} folds need at least {len(folds)} rows of each class")
     linear = [candidate for candidate in candidates if candidate.family == "logistic"]
     trees = [candidate for candidate in candidates if candidate.family != "logistic"]
-    rows = held_out.vectors()
-    aucs = _logistic_aucs(training, rows, linear, folds) + _tree_aucs(training, rows, trees, folds)
-    return [Trial(candidate, held_out.size, own) for candidate, own in zip(linear + trees, batched(aucs, folds))]
+    aucs = _logistic_aucs(training, held_out, linear, folds) + _tree_aucs(training, held_out, trees, folds, seed)
+    return [Trial(candidate, held_out.size, own) for candidate, own in zip(linear + trees, batched(aucs, len(folds)))]
 
 
 def best(trials: Sequence[Trial]) -> Trial:
@@ -129,10 +133,12 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def _logistic_aucs(training: TrainingSet, held_out: DataFrame, candidates: Sequence[Candidate], folds: int) -> list:
+def _logistic_aucs(
+    training: TrainingSet, held_out: TrainingSet, candidates: Sequence[Candidate], folds: Sequence[int]
+) -> list[float]:
     if not candidates:
         return []
-    variants = [Variant(**candidate.settings, held_out=fold) for candidate in candidates for fold in range(folds)]
+    variants = [Variant(**candidate.settings, held_out=fold) for candidate in candidates for fold in folds]
     scored = score_held_out(held_out, variants, fit_variants(training, variants))
     by = ["c", "penalty", "fold"]
     found = metrics.auc(scored, "label", by, "probability").collect()
@@ -140,14 +146,17 @@ def _logistic_aucs(training: TrainingSet, held_out: DataFrame, candidates: Seque
     return [aucs[variant] for variant in variants]
 
 
-def _tree_aucs(training: TrainingSet, held_out: DataFrame, candidates: Sequence[Candidate], folds: int) -> list:
+def _tree_aucs(
+    training: TrainingSet, held_out: TrainingSet, candidates: Sequence[Candidate], folds: Sequence[int], seed: int
+) -> list[float]:
     if not candidates:
         return []
-    spark = held_out.sparkSession
-    remainders = concurrently(spark, [partial(training.without_fold, fold) for fold in range(folds)])
+    spark = held_out.rows.sparkSession
+    remainders = dict(zip(folds, concurrently(spark, [partial(training.without_fold, fold) for fold in folds])))
+    unseen = held_out.rows.withColumn("features", feature_vector(held_out.shape[0], len(held_out.names)))
 
     def held_out_auc(candidate: Candidate, fold: int) -> float:
-        scored = candidate.fit(remainders[fold]).transform(held_out.where(F.col("fold") == fold))
+        scored = candidate.fit(remainders[fold], seed).transform(unseen.where(F.col("fold") == fold))
         return BinaryClassificationEvaluator(rawPredictionCol=PROBABILITIES, numBins=0).evaluate(scored)
 
-    return concurrently(spark, [partial(held_out_auc, one, fold) for one in candidates for fold in range(folds)])
+    return concurrently(spark, [partial(held_out_auc, one, fold) for one in candidates for fold in folds])

@@ -1,6 +1,5 @@
 """Turning columns into model inputs. What is learned from the rows is kept apart from its use on new rows."""
 
-import json
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
@@ -9,13 +8,14 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterward.functions.columns import literal
 from afterward.operators.joins import lookup
 from afterward.operators.ordering import number_rows
 from afterward.operators.quantiles import long_form
-from afterward.sources.tables import collect_if_small
+from afterward.sources.tables import collect_if_small, small_table
 
-# Up to this many categories are written into query plans and models. Longer code tables are joined.
-MAX_INLINE_CATEGORIES = 1_000
+# Up to this many categories are written into query plans. Longer code tables are joined.
+MAX_INLINE_CATEGORIES = 200
 # The prior of a target code weighs as much as this many training rows.
 TARGET_SMOOTHING = 20.0
 
@@ -41,15 +41,16 @@ def categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.withColumnRenamed("value", "category").distinct()
 
 
-def indicator_levels(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
-    """The ``(column, level)`` of each one-hot indicator: every level but the first in code-point order."""
-    found = collect_if_small(categories(rows, columns), MAX_INLINE_CATEGORIES)
-    if found is None:
-        raise ValueError(f"more than {MAX_INLINE_CATEGORIES} levels are too many for one-hot inputs; use target codes")
+def indicator_levels(rows: DataFrame, columns: Sequence[str], drop_first: bool = True) -> list[tuple[str, str]]:
+    """The ``(column, level)`` of each one-hot indicator in code-point order, by default without a column's first.
+
+    The list becomes part of a model, which has a coefficient for each.
+    """
+    found = sorted(categories(rows, columns).collect())
     return [
         (column, level)
         for column in columns
-        for level in sorted(category for feature, category in found if feature == column)[1:]
+        for level in [category for feature, category in found if feature == column][drop_first:]
     ]
 
 
@@ -76,32 +77,32 @@ def target_codes(rows: DataFrame, columns: Sequence[str], label: str, smoothing:
     )
 
 
-def inline_codes(code_table: DataFrame) -> dict[str, dict[str, float]] | None:
-    """A table of ``label_codes`` or ``target_codes`` as a mapping per column, or None if it is too long."""
-    entries = collect_if_small(code_table.select("feature", "category", "encoded"), MAX_INLINE_CATEGORIES)
-    if entries is None:
-        return None
-    codes = defaultdict(dict)
-    for feature, category, code in entries:
-        codes[feature][category] = code
-    return dict(codes)
+def code_mappings(code_table: DataFrame) -> dict[str, dict[str, float]]:
+    """A table of ``label_codes`` or ``target_codes`` as a mapping per column, to be saved with a model."""
+    return _by_column(code_table.select("feature", "category", "encoded").collect())
 
 
 def map_codes(rows: DataFrame, codes: Mapping[str, Mapping[str, float]], default: float | None = None) -> DataFrame:
-    """Replace texts by their codes, and unknown texts by ``default``."""
-    maps = {name: F.from_json(F.lit(json.dumps(mapping)), "map<string, double>") for name, mapping in codes.items()}
-    return rows.withColumns({name: F.coalesce(F.try_element_at(maps[name], name), F.lit(default)) for name in codes})
+    """Replace texts by their codes, however many, and unknown texts by ``default``. Works on streams too."""
+    coded = {}
+    for name, mapping in codes.items():
+        if len(mapping) <= MAX_INLINE_CATEGORIES:
+            coded[name] = F.try_element_at(literal(mapping, "map<string, double>"), name)
+        else:
+            vocabulary = small_table(rows.sparkSession, mapping.items(), "category string, encoded double")
+            rows, coded[name] = _joined_codes(rows, name, vocabulary), F.col(name)
+    return rows.withColumns({name: F.coalesce(code, F.lit(default)) for name, code in coded.items()})
 
 
 def apply_codes(rows: DataFrame, columns: Sequence[str], code_table: DataFrame) -> DataFrame:
     """Replace texts by their codes in a code table of any length. Unknown texts become null."""
-    codes = inline_codes(code_table)
-    if codes is not None:
+    entries = collect_if_small(code_table.select("feature", "category", "encoded"), MAX_INLINE_CATEGORIES)
+    if entries is not None:
+        codes = _by_column(entries)
         coded = map_codes(rows, {name: codes.get(name, {}) for name in columns})
         return coded.withColumns({name: F.col(name).cast(code_table.schema["encoded"].dataType) for name in columns})
     for name in columns:
-        entries = code_table.where(F.col("feature") == name).select(F.col("category").alias(name), "encoded")
-        rows = lookup(rows, entries, name).withColumn(name, F.col("encoded")).drop("encoded")
+        rows = _joined_codes(rows, name, code_table.where(F.col("feature") == name))
     return rows
 
 
@@ -118,3 +119,15 @@ def term_name(term: Iterable[str]) -> str:
 def with_products(rows: DataFrame, terms: Iterable[Sequence[str]], kind: str = "double") -> DataFrame:
     """Add one column per term, multiplied in the given type."""
     return rows.withColumns({term_name(term): math.prod(F.col(name).cast(kind) for name in term) for term in terms})
+
+
+def _by_column(entries: Iterable[tuple[str, str, float]]) -> dict[str, dict[str, float]]:
+    codes = defaultdict(dict)
+    for feature, category, code in entries:
+        codes[feature][category] = code
+    return dict(codes)
+
+
+def _joined_codes(rows: DataFrame, name: str, vocabulary: DataFrame) -> DataFrame:
+    entries = vocabulary.select(F.col("category").alias(name), "encoded")
+    return lookup(rows, entries, name).withColumn(name, F.col("encoded")).drop("encoded")

@@ -25,8 +25,10 @@ ship_with_tasks(__name__)
 POINTS_PER_CELL = 200_000
 # The cells are drawn from a sample of this many points per cell, which bounds the sample and the tree.
 SAMPLE_PER_CELL = 32
+# With more points than this many cells should hold, each cell is split again into tiles that do fit a task.
 MAX_CELLS = 65_536
 QUERIES_PER_SEARCH = 20_000
+FINDINGS = "cell int, tile int, id bigint, point array<double>, found array<struct<distance: double, id: bigint>>"
 
 
 def nearest_neighbors(
@@ -47,7 +49,8 @@ def nearest_neighbors(
     full_reach = F.lit(float(max_distance) ** 2)
     sites = askers.groupBy("point").agg(F.min("id").alias("id"), full_reach.alias("reach"))
 
-    tree = _cells(candidates, width, wanted)
+    size = max(candidates.count(), 1)
+    tree, parts = _cells(candidates, size, width, wanted), math.ceil(size / MAX_CELLS / POINTS_PER_CELL)
 
     @F.arrow_udf("int")
     def home_cell(point: pa.Array) -> pa.Array:
@@ -59,14 +62,16 @@ def nearest_neighbors(
         return to_lists(cell[np.argsort(visitor)].astype(np.int32), np.bincount(visitor, minlength=len(point)))
 
     def search(members: DataFrame) -> DataFrame:
-        grouped = members.repartitionById(int((tree.left < 0).sum()), "cell").groupBy("cell")
-        schema = "cell int, id bigint, point array<double>, found array<struct<distance: double, id: bigint>>"
-        return grouped.applyInArrow(lambda cell: _search_cell(cell, width, wanted), schema)
+        tasks = int((tree.left < 0).sum()) * parts**2
+        tiles = _in_tiles(members, parts).repartitionById(tasks, "tile").groupBy("tile")
+        return tiles.applyInArrow(lambda tile: _search_cell(tile, width, wanted), FINDINGS)
 
     combine = partial(DataFrame.unionByName, allowMissingColumns=True)
     at_home = checkpointed(search(combine(sites, candidates).withColumn("cell", home_cell("point"))))
     other_cells = F.array_remove(cells_within("point", "reach"), F.col("cell"))
-    bounded = at_home.withColumn("reach", F.coalesce(F.get("found.distance", wanted - 1), full_reach))
+    # What a site found among any one part of its cell's candidates bounds how far it has to look.
+    first_part = at_home.where(F.col("tile") % parts == 0)
+    bounded = first_part.withColumn("reach", F.coalesce(F.get("found.distance", wanted - 1), full_reach))
     visits = bounded.select("id", "point", "reach", F.explode(other_cells).alias("cell"))
     abroad = search(combine(visits, candidates.withColumn("cell", home_cell("point"))))
 
@@ -77,9 +82,16 @@ def nearest_neighbors(
     return lookup(askers, merged, "point", "inner").withColumn("neighbors", others)
 
 
-def _cells(candidates: DataFrame, width: int, at_least: int) -> KdTree:
+def _in_tiles(members: DataFrame, parts: int) -> DataFrame:
+    """Cut a cell's sites and its candidates into ``parts`` each, and add the ``tile`` of every pair of parts."""
+    own = F.pmod(F.xxhash64("id"), parts)
+    pair = F.when(F.isnull("reach"), F.col("other") * parts + own).otherwise(own * parts + F.col("other"))
+    repeated = members.withColumn("other", F.explode(F.lit(list(range(parts)))))
+    return repeated.withColumn("tile", (F.col("cell") * parts**2 + pair).cast("int")).drop("other")
+
+
+def _cells(candidates: DataFrame, size: int, width: int, at_least: int) -> KdTree:
     """Cut space into enough cells to fill the cluster, each holding ``at_least`` candidates if there are that many."""
-    size = max(candidates.count(), 1)
     cell_count = min(max(size / POINTS_PER_CELL, candidates.sparkSession.sparkContext.defaultParallelism), MAX_CELLS)
     sample = candidates.where(uniform(DEFAULT_SEED, "cells", "id") < cell_count * SAMPLE_PER_CELL / size)
     return KdTree.build(to_matrix(sample.select("point").toArrow()["point"], width), SAMPLE_PER_CELL, at_least)
@@ -89,8 +101,8 @@ def _search_cell(members: pa.Table, width: int, count: int) -> pa.Table:
     """For the members that have a ``reach``: the nearest of those that have none."""
     queries = members.filter(members["reach"].is_valid())
     candidates = members.filter(members["reach"].is_null()).sort_by("id")
-    findings = []
-    if len(queries):
+    findings = [] if len(candidates) else [[[]] * len(queries)]
+    if len(queries) and len(candidates):
         index = NeighborIndex(to_matrix(candidates["point"], width), count)
         ids = candidates["id"].to_numpy()
         for batch in queries.combine_chunks().to_batches(QUERIES_PER_SEARCH):
@@ -98,4 +110,4 @@ def _search_cell(members: pa.Table, width: int, count: int) -> pa.Table:
             pairs = pa.StructArray.from_arrays([distance, ids[point]], ["distance", "id"])
             findings.append(to_lists(pairs, np.bincount(query, minlength=len(batch))))
     found = pa.chunked_array(findings, pa.list_(pa.struct({"distance": pa.float64(), "id": pa.int64()})))
-    return queries.select(["cell", "id", "point"]).append_column("found", found)
+    return queries.select(["cell", "tile", "id", "point"]).append_column("found", found)

@@ -53,10 +53,14 @@ def screen_labs(labs: DataFrame, limits: DataFrame) -> DataFrame:
 def drop_outliers(
     rows: DataFrame, columns: Sequence[str], method: str = "iqr", threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """The rows in which none of the columns is an outlier. Nulls are not outliers."""
+    """The rows in which none of the columns is an outlier. Nulls are not outliers.
+
+    A column whose limits coincide is passed over: where most rows have one value, all others would go.
+    """
     limits = outlier_limits(quantiles.long_form(rows, columns), "feature", threshold)
     for name, low, high in limits.select("feature", f"{method}_low", f"{method}_high").collect():
-        rows = rows.where(~_outside(F.col(name), F.lit(low), F.lit(high)))
+        if low is not None and high - low > 3 * SLACK:
+            rows = rows.where(~_outside(F.col(name), F.lit(low), F.lit(high)))
     return rows
 
 

@@ -90,9 +90,7 @@ def contingency(values: DataFrame, label: str, missing: str | None = None) -> Da
         F.count_if(F.col("filled") > 0).alias("unique_values"),
     )
     # The broadcast holds one row per feature.
-    return cells.join(F.broadcast(totals.where("unique_values > 1")), "feature").selectExpr(
-        "*", "double(positives + negatives) AS size", "double(positives_total + negatives_total) AS size_total"
-    )
+    return _with_sizes(cells.join(F.broadcast(totals.where("unique_values > 1")), "feature"))
 
 
 def crosstab(cells: DataFrame) -> DataFrame:
@@ -151,18 +149,23 @@ def shortlist(
     return ranked.where(F.col("rank") <= places)
 
 
-def best_features(values: DataFrame, label: str, count: int, binned: bool = False) -> DataFrame:
+def best_features(values: DataFrame, indicators: DataFrame, label: str, count: int, binned: bool = False) -> DataFrame:
     """Score and ``rank`` the features by each selection ``method``; the first ``count`` are ``selected``.
 
     Mutual information and chi-square take each distinct value as a category, or with ``binned`` each quantile bin.
+    One-hot ``indicators`` come as the class counts of the rows that set them, next to the class totals; their
+    zeros are never listed.
     """
-    cells = contingency(in_bins(values) if binned else values, label)
+    indicators = checkpointed(indicators.where("positives + negatives < positives_total + negatives_total"))
+    numbers = contingency(in_bins(values) if binned else values, label)
+    cells = numbers.unionByName(_indicator_contingency(indicators), allowMissingColumns=True)
+    f_scores = anova(values, label).select("feature", "f_score").union(_indicator_f_scores(indicators))
     scores = union_all(
         table.select(F.lit(method).alias("method"), "feature", F.col(score).alias("score"))
         for method, table, score in (
             ("mutual_info", mutual_information(cells), "mi_score"),
             ("chi2", chi_square_tests(cells, continuity_correction=False), "chi2_statistic"),
-            ("f_score", anova(values, label), "f_score"),
+            ("f_score", f_scores, "f_score"),
         )
     )
     # Scores that agree in nine significant digits are ties, whatever order their terms were summed in.
@@ -176,6 +179,27 @@ def selected_features(ranking: DataFrame, method: str) -> list[str]:
     return [row.feature for row in ranking.where(F.col("selected") & (F.col("method") == method)).collect()]
 
 
+def _indicator_contingency(indicators: DataFrame) -> DataFrame:
+    """The cells that ``contingency`` would give: one of the rows that set an indicator, and one of the others."""
+    both = "stack(2, positives, negatives, positives_total - positives, negatives_total - negatives)"
+    cells = indicators.selectExpr("feature", "positives_total", "negatives_total", f"{both} AS (positives, negatives)")
+    return _with_sizes(cells.selectExpr("*", "2L AS categories", "2L AS unique_values"))
+
+
+def _indicator_f_scores(indicators: DataFrame) -> DataFrame:
+    n1, n0 = (F.col(f"{name}_total").cast("double") for name in ("positives", "negatives"))
+    mean1, mean0 = F.try_divide("positives", n1), F.try_divide("negatives", n0)
+    between = n1 * n0 / (n1 + n0) * (mean1 - mean0) ** 2
+    within = F.col("positives") * (1 - mean1) + F.col("negatives") * (1 - mean0)
+    return indicators.select("feature", F.try_divide(between * (n1 + n0 - 2), within).alias("f_score"))
+
+
+def _with_sizes(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr(
+        "*", "double(positives + negatives) AS size", "double(positives_total + negatives_total) AS size_total"
+    )
+
+
 def _class_moments(values: DataFrame, label: str) -> DataFrame:
     """Per feature that varies: size, mean and sample variance of each class, and the pooled ``t``."""
     figures = [

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterward.functions.columns import utc_date
 from afterward.functions.draws import DEFAULT_SEED
 from afterward.learning import linear_models, permutation
-from afterward.operators import encounters, labels, metrics, risk_rules
+from afterward.operators import drift, encounters, labels, metrics, risk_rules
 from afterward.operators.encounters import KEY, LABEL
 from afterward.operators.stay_features import stays_with_patients
-from afterward.sources.schemas import FORM_FIELDS
+from afterward.sources.schemas import FORM_FIELDS, MEASURES
 from afterward.sources.tables import read_table, read_tables, small_table
 
 BY_MODEL = ["model_name"]
@@ -78,13 +79,29 @@ def rule_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_rules.monthly_backtest(labels.with_label(scored, tables["readmissions"]), labels.STAY_LABEL)
 
 
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn when the forms stop looking like the labelled encounters, long before their outcomes could show it.
+
+    Per UTC month and field: the forms that leave it empty, those with a value that training never saw, and a
+    distance from 0 to 1 between the two distributions. Category codes are compared as categories.
+    """
+    month = F.trunc(utc_date("received_at"), "month")
+    forms = read_table(spark, data_dir, "form_requests").withColumn("request_month", month)
+    baseline = encounters.labelled(read_table(spark, data_dir, "encounters"))
+    categorical = [name for name in FORM_FIELDS if name not in MEASURES]
+    return drift.drift_report(baseline, forms, "request_month", MEASURES, categorical)
+
+
 def _scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The names of the saved models, and the labelled encounters as each of them scores them."""
-    models = linear_models.load_models(read_table(spark, data_dir, "model_weights"))
+    weights = read_table(spark, data_dir, "model_weights")
     rows = encounters.labelled(read_table(spark, data_dir, "encounters"))
+    if weights.count() > linear_models.MAX_INLINE_WEIGHTS:
+        return weights.select("model_name").distinct(), linear_models.score_by_join(rows, weights, KEY, [LABEL])
+    models = linear_models.load_models(weights)
     return small_table(spark, zip(models), "model_name string"), linear_models.score_under_each(rows, models, [LABEL])
 
 
 def _for_every_model(models: DataFrame, figures: DataFrame, counts: list[str]) -> DataFrame:
-    """One row of figures per model, also without encounters. The number of models was checked on loading."""
-    return models.join(F.broadcast(figures), BY_MODEL, "left").fillna(0, counts)
+    """One row of figures per model, also without encounters."""
+    return models.join(figures, BY_MODEL, "left").fillna(0, counts)

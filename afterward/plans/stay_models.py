@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterward.functions.columns import flag
-from afterward.learning import classifiers, configured, selection, shapley, tuning
+from afterward.learning import backtests, classifiers, configured, selection, shapley, tuning
 from afterward.learning.configured import KEY
 from afterward.learning.permutation import permutation_importance
 from afterward.learning.settings import Settings, load_settings
 from afterward.learning.steps import Design, predict
 from afterward.learning.training_set import TrainingSet
-from afterward.operators import metrics, reports
+from afterward.operators import feature_table, metrics, reports
 from afterward.operators.cleaning_stages import clean_tables
 from afterward.operators.joins import union_all
 from afterward.operators.labels import STAY_LABEL
@@ -57,23 +57,28 @@ def configured_training_run(
     Returns one row per family and held-out split, with its best settings, their cross-validated AUC and the
     split's metrics. Stores each family's model in ``models/<family>``, and the predictions, importances, trials,
     curves and explanations. Everything is fitted on the training split alone.
+
+    The packaged grids hold 330 settings, each fitted five times, which takes a cluster. A settings file can name
+    smaller ones.
     """
     settings = load_settings(settings_file)
     outputs = Outputs(spark, output_dir)
     stays = configured.split_stays(_counted_stays(spark, data_dir), settings)
     train = materialized(configured.without_outliers(stays.where(TRAIN), settings))
-    design = configured.select_inputs(configured.fit_design(train, settings), train, settings)
 
-    balanced, original = configured.in_folds(train, design, settings.search_folds, settings)
-    trials = tuning.cross_validate(balanced, original, configured.candidates(settings), settings.search_folds)
+    balanced, original = configured.in_folds(train, settings.search_folds, settings)
+    tried = configured.candidates(settings)
+    trials = configured.cross_validate(balanced, original, tried, settings.search_folds, settings)
     finalists = tuning.best_per_family(trials)
-    fits = concurrently(spark, [partial(trial.candidate.fit, balanced) for trial in finalists])
+    design = configured.prepare(train, settings)
+    training = TrainingSet.of(balanced, design, STAY_LABEL)
+    fits = concurrently(spark, [partial(trial.candidate.fit, training, settings.seed) for trial in finalists])
     models = {trial.candidate.family: model for trial, model in zip(finalists, fits)}
     winner = tuning.best(finalists).candidate
     predictions = outputs.table("predictions").replace(_per_model(models, partial(_predictions, stays, design)))
 
     stored = outputs.store(
-        **_final_cross_validation(train, design, winner, settings),
+        **_final_cross_validation(train, winner, settings),
         **_explanations(stays, design, models, models[winner.family], settings),
         **_test_curves(predictions.where(TEST), list(models)),
         **{f"models/{family}": design.then(model) for family, model in models.items()},
@@ -85,6 +90,32 @@ def configured_training_run(
     return chosen.join(stored["metrics"], "model")
 
 
+def evaluate_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find out what each kind of stay feature adds, by fitting a logistic model to one more set at each step.
+
+    The models learn from the oldest stays. Their AUCs on the later validation and test stays show which of the
+    sets are worth their upkeep.
+    """
+    stays = feature_table.training_table(read_tables(spark, data_dir, feature_table.SOURCE_TABLES))
+    return backtests.compare_feature_sets(stays, feature_table.feature_sets(stays.columns))
+
+
+def backtest_retraining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show how a logistic model would have done had it been refitted every quarter on what was known by then.
+
+    Returns are registered late, so such a model sees fewer positives than hindsight does. Stores each discharged
+    stay's prediction, and the metrics of each quarter that had a model as ``quarterly_metrics``.
+    """
+    outputs, tables, settings = Outputs(spark, output_dir), read_tables(spark, data_dir), load_settings()
+    stays = reports.true_counts(tables)
+    scored = backtests.retrain_quarterly(stays, tables["readmissions"], settings.numerical, settings.categorical)
+    columns = (KEY, "quarter_start", "train_rows", "train_positives", STAY_LABEL, "probability")
+    predictions = outputs.table("predictions").replace(scored.select(*columns))
+    with_model = predictions.where("probability IS NOT NULL")
+    outputs.store(quarterly_metrics=metrics.headline_metrics(with_model, STAY_LABEL, ["quarter_start"]))
+    return predictions
+
+
 def _counted_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.true_counts(clean_tables(read_tables(spark, data_dir)))
 
@@ -115,13 +146,14 @@ def _test_curves(predictions: DataFrame, families: list[str]) -> dict[str, DataF
 
 
 def _final_cross_validation(
-    train: DataFrame, design: Design, winner: tuning.Candidate, settings: Settings
+    train: DataFrame, winner: tuning.Candidate, settings: Settings
 ) -> dict[str, Callable[[], DataFrame]]:
     """If it is requested, a function that measures the winning settings on new folds."""
 
     def measure() -> DataFrame:
-        folded = configured.in_folds(train, design, settings.final_folds, settings)
-        return tuning.trial_table(train.sparkSession, tuning.cross_validate(*folded, [winner], settings.final_folds))
+        folded = configured.in_folds(train, settings.final_folds, settings)
+        trials = configured.cross_validate(*folded, [winner], settings.final_folds, settings)
+        return tuning.trial_table(train.sparkSession, trials)
 
     return {"final_cross_validation": measure} if settings.final_folds else {}
 

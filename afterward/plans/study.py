@@ -1,9 +1,11 @@
 """Jobs that test, rank and select features."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterward.learning import classifiers, selection
+from afterward.learning.classifiers import FOREST_DEPTH
 from afterward.learning.designs import extended_design
 from afterward.learning.steps import Design
 from afterward.learning.study import FeatureStudy, verdicts
@@ -21,16 +23,18 @@ from afterward.sources.store import Outputs
 from afterward.sources.tables import read_table
 
 
-def analyze_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def analyze_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Weigh every feature of the study data by tests, tree importances and model-based selection.
 
     Each method has its blind spots, so the result sets their main figures side by side. The full table of each
     method is stored. See ``load_study_data`` for where the visits come from.
     """
     study = FeatureStudy(load_study_data(spark, data_dir))
-    inputs, _ = concurrently(spark, [lambda: study.inputs, lambda: study.imputed])
+    inputs, _ = concurrently(spark, [lambda: study.scaled_inputs, lambda: study.imputed])
     parts = {
-        "importances": lambda: _compared_importances(spark, study),
+        "importances": lambda: _compared_importances(spark, study, max_depth),
         "elimination": lambda: selection.eliminate_recursively(inputs),
         "l1_path": lambda: selection.l1_path(inputs),
         "screen": lambda: cohort.screen_features(study.cohort),
@@ -96,42 +100,45 @@ def select_k_best(
     table = read_table(spark, data_dir, "encounters")
     design = extended_design(table)
     rows = encounters.fully_measured(table)
-    scores = significance.best_features(design.long_form(rows, encounters.LABEL), encounters.LABEL, count)
+    values, indicators = design.long_form(rows, encounters.LABEL), design.indicator_counts(rows, encounters.LABEL)
+    scores = significance.best_features(values, indicators, encounters.LABEL, count)
     ranking = outputs.table("feature_scores").replace(scores)
 
     chosen = design.keeping(significance.selected_features(ranking, method))
-    features = F.map_from_arrays(F.lit(chosen.names).cast("array<string>"), "inputs").alias("features")
+    names = F.lit(chosen.names).cast("array<string>")
+    features = F.map_from_arrays(names, vector_to_array(F.col("features"))).alias("features")
     outputs.store(selected_rows=chosen.encode(rows).select(encounters.KEY, features, encounters.LABEL))
     return ranking
 
 
-def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_importance(spark: SparkSession, data_dir: str, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Order the cohort's features by how much a random forest gains from them, interactions included."""
     study = _study(spark, data_dir)
-    return selection.importance_table(spark, study.features, study.forest_importances())
+    return selection.importance_table(spark, study.features, study.forest_importances(max_depth))
 
 
-def extra_trees_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def extra_trees_importance(spark: SparkSession, data_dir: str, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Order the cohort's features by how much trees with random cuts gain from them.
 
     Random cuts favour features with many values less than a forest's best cuts do.
     """
     study = _study(spark, data_dir)
-    return selection.importance_table(spark, study.features, study.extra_trees_importances())
+    return selection.importance_table(spark, study.features, study.extra_trees_importances(max_depth))
 
 
-def importance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance_comparison(spark: SparkSession, data_dir: str, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Set the importances of the two kinds of trees side by side, to see how far they can be trusted."""
-    return _compared_importances(spark, _study(spark, data_dir))
+    return _compared_importances(spark, _study(spark, data_dir), max_depth)
 
 
-def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_group_importance(spark: SparkSession, data_dir: str, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Add up a forest's importances by theme, to see which kinds of hospital data are worth collecting."""
     stays = materialized(build_training_dataset(spark, data_dir).where(TRAIN))
     features = [name for name in stays.columns if name not in (*feature_table.BOOKKEEPING, *feature_table.OUTCOMES)]
     _, text = numeric_and_text(stays, features)
     coded = encoding.apply_codes(stays, text, encoding.label_codes(stays, text))
-    forest = classifiers.fit_random_forest(TrainingSet.of(coded, Design([], features), STAY_LABEL))
+    training = TrainingSet.of(coded, Design([], features), STAY_LABEL)
+    forest = classifiers.fit_random_forest(training, max_depth=max_depth)
     return (
         selection.importance_table(spark, features, classifiers.importances(forest))
         .groupBy(feature_table.feature_group(F.col("feature")).alias("feature_group"))
@@ -141,19 +148,20 @@ def feature_group_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_elimination(spark: SparkSession, data_dir: str, keep: int = selection.FEATURES_TO_KEEP) -> DataFrame:
     """Narrow the cohort's features down to ``keep`` that work well together in a logistic model."""
-    return selection.eliminate_recursively(_study(spark, data_dir).inputs, keep)
+    return selection.eliminate_recursively(_study(spark, data_dir).scaled_inputs, keep)
 
 
 def l1_selection_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which order the cohort's features enter a logistic model as its L1 penalty is eased."""
-    return selection.l1_path(_study(spark, data_dir).inputs)
+    return selection.l1_path(_study(spark, data_dir).scaled_inputs)
 
 
 def _study(spark: SparkSession, data_dir: str) -> FeatureStudy:
     return FeatureStudy(analysis_cohort(spark, data_dir))
 
 
-def _compared_importances(spark: SparkSession, study: FeatureStudy) -> DataFrame:
+def _compared_importances(spark: SparkSession, study: FeatureStudy, max_depth: int) -> DataFrame:
     names = study.inputs.names
-    forest, extra = concurrently(spark, [study.forest_importances, study.extra_trees_importances])
+    fits = [lambda: study.forest_importances(max_depth), lambda: study.extra_trees_importances(max_depth)]
+    forest, extra = concurrently(spark, fits)
     return selection.compare_importances(spark, names, forest, extra)

@@ -14,7 +14,7 @@ from afterward.functions.columns import flag
 from afterward.functions.draws import DEFAULT_SEED
 from afterward.learning import classifiers, shapley, tuning
 from afterward.learning.designs import extended_design, plain_design, with_median_fill
-from afterward.learning.logistic import Variant, fit_variants, score_held_out, summed_log_loss
+from afterward.learning.logistic import Variant, fit_variants, objectives, score_held_out
 from afterward.learning.steps import Design, predict
 from afterward.learning.training_set import TrainingSet
 from afterward.operators import encounters, metrics
@@ -32,10 +32,10 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each input adds to the log-odds of a return, from a fit to all complete encounters."""
     rows = encounters.complete(read_table(spark, data_dir, "encounters"))
     training = TrainingSet.of(rows, plain_design(rows), LABEL)
-    variant = Variant(c=1.0, penalty="l2")
-    (weights,) = fit_variants(training, [variant])
-    objective = variant.objective(summed_log_loss(training, weights), weights)
-    coefficients = zip([*training.names, "intercept"], weights)
+    variants = [Variant(c=1.0, penalty="l2")]
+    fitted = fit_variants(training, variants)
+    (objective,) = objectives(training, variants, fitted)
+    coefficients = zip([*training.names, "intercept"], *fitted)
     return small_table(
         spark,
         [(*coefficient, objective, training.size) for coefficient in coefficients],
@@ -77,15 +77,21 @@ def train_logistic_model(
 
 
 def train_boosted_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = 100, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = 100,
+    seed: int = DEFAULT_SEED,
+    min_leaf_rows: int = 1,
 ) -> DataFrame:
     """Train and save boosted trees, which unlike the logistic model also take encounters with gaps.
 
     Returns the prediction for every labelled encounter. Stores the test accuracy, the class balance and the
     attributions of the test rows. Positives are weighted up, so the probabilities rank well but run high.
+    On a small table, raise ``min_leaf_rows`` against overfitting.
     """
     outputs = Outputs(spark, output_dir)
-    rows, design, booster = _boosted(spark, data_dir, trees, seed)
+    rows, design, booster = _boosted(spark, data_dir, trees, seed, min_leaf_rows)
 
     def score() -> DataFrame:
         scored = predict(_saved(outputs, design.then(booster)), rows, [KEY, LABEL, "split"])
@@ -120,7 +126,7 @@ def cross_validation(
     outputs = Outputs(spark, output_dir)
     _, training = _in_folds(spark, data_dir, folds, seed)
     variants = [Variant(held_out=fold) for fold in range(folds)]
-    scored = score_held_out(training.rows, variants, fit_variants(training, variants))
+    scored = score_held_out(training, variants, fit_variants(training, variants))
     predictions = outputs.table("predictions").replace(scored.selectExpr(KEY, f"label {LABEL}", "fold", "probability"))
     # The row without a fold holds the means.
     per_fold = metrics.headline_metrics(predictions, LABEL, ["fold"]).rollup("fold")
@@ -212,12 +218,14 @@ def _saved(outputs: Outputs, model: PipelineModel) -> PipelineModel:
     return load_model(outputs.spark, outputs.path("model"))
 
 
-def _boosted(spark: SparkSession, data_dir: str, trees: int, seed: int) -> tuple[DataFrame, Design, Model]:
+def _boosted(
+    spark: SparkSession, data_dir: str, trees: int, seed: int, min_leaf_rows: int = 1
+) -> tuple[DataFrame, Design, Model]:
     table = read_table(spark, data_dir, "encounters")
     rows = stratified_split(encounters.labelled(table), KEY, LABEL, seed=seed)
     design = with_median_fill(extended_design(table), rows.where(TRAIN))
     training = TrainingSet.of(rows.where(TRAIN), design, LABEL)
-    return rows, design, classifiers.fit_boosted_trees(training, trees, seed=seed)
+    return rows, design, classifiers.fit_boosted_trees(training, trees, min_leaf_rows=min_leaf_rows, seed=seed)
 
 
 def _explained(outputs: Outputs, rows: DataFrame, design: Design, booster: Model, seed: int) -> DataFrame:
@@ -244,7 +252,7 @@ def _tuned(
     seed: int,
 ) -> list[tuning.Trial]:
     design, training = _in_folds(spark, data_dir, folds, seed)
-    trials = tuning.cross_validate(training, training, candidates, folds)
-    winner = design.then(tuning.best(trials).candidate.fit(training))
+    trials = tuning.cross_validate(training, training, candidates, range(folds), seed)
+    winner = design.then(tuning.best(trials).candidate.fit(training, seed))
     save_model(spark, winner, Outputs(spark, output_dir).path("model"))
     return trials

@@ -20,6 +20,8 @@ from afterward.sources.schemas import SCHEMAS, ddl
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -85,6 +87,29 @@ def pairwise_auc(labels: Iterable, scores: Iterable) -> float:
     return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
 
 
+def probabilities(inputs, weights):
+    """What a logistic model gives each row."""
+    return 1 / (1 + np.exp(-(inputs @ weights.drop("intercept") + weights.intercept)))
+
+
+def optimum(inputs, labels, c=1.0):
+    """The L2-penalised coefficients, by Newton's method on one machine."""
+    matrix = inputs.assign(intercept=1.0)
+    ridge = np.diag((matrix.columns != "intercept") / c)
+    weights = np.zeros(matrix.shape[1])
+    x = matrix.to_numpy()
+    for _ in range(15):
+        p = 1 / (1 + np.exp(-x @ weights))
+        weights -= np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge, x.T @ (p - labels.to_numpy()) + ridge @ weights)
+    return pd.Series(weights, matrix.columns)
+
+
+def objective(inputs, labels, weights):
+    """The summed log loss plus the L2 penalty."""
+    margins = inputs @ weights.drop("intercept") + weights.intercept
+    return np.logaddexp(0, np.where(labels == 1, -margins, margins)).sum() + (weights.drop("intercept") ** 2).sum() / 2
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run the query and return its final physical plan."""
     rows.collect()

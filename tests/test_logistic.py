@@ -15,28 +15,17 @@ from afterward.plans import scoring, study, training
 from afterward.plans.preparation import stratified_split
 from afterward.sources.store import Outputs, load_model
 from afterward.sources.tables import read_table
-from tests.support import arrow_table, deliver, pairwise_auc, run_sql, stated, to_pandas
-
-
-def probabilities(inputs, weights):
-    return 1 / (1 + np.exp(-(inputs @ weights.drop("intercept") + weights.intercept)))
-
-
-def optimum(inputs, labels, c=1.0):
-    """The L2-penalised coefficients, by Newton's method on one machine."""
-    matrix = inputs.assign(intercept=1.0)
-    ridge = np.diag((matrix.columns != "intercept") / c)
-    weights = np.zeros(matrix.shape[1])
-    x = matrix.to_numpy()
-    for _ in range(15):
-        p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge, x.T @ (p - labels.to_numpy()) + ridge @ weights)
-    return pd.Series(weights, matrix.columns)
-
-
-def objective(inputs, labels, weights):
-    margins = inputs @ weights.drop("intercept") + weights.intercept
-    return np.logaddexp(0, np.where(labels == 1, -margins, margins)).sum() + (weights.drop("intercept") ** 2).sum() / 2
+from tests.support import (
+    arrow_table,
+    deliver,
+    objective,
+    optimum,
+    pairwise_auc,
+    probabilities,
+    run_sql,
+    stated,
+    to_pandas,
+)
 
 
 def complete_encounters(data_dir):
@@ -138,7 +127,7 @@ def test_shared_scans_agree_with_mllib(spark, small_dir, monkeypatch):
     variants = [Variant(0.1, "l1"), Variant(10, "l2")]
     for variant, weights in zip(variants, fit_variants(training_set, variants)):
         penalty = {"regParam": 1 / (variant.c * training_set.size), "elasticNetParam": float(variant.penalty == "l1")}
-        model = LogisticRegression(**penalty, standardization=False, tol=1e-10).fit(training_set.vectors())
+        model = LogisticRegression(**penalty, standardization=False, tol=1e-10).fit(training_set.vectors)
         np.testing.assert_allclose(weights, [*model.coefficients.toArray(), model.intercept], atol=2e-3)
 
 

@@ -29,13 +29,15 @@ def test_an_index_equals_brute_force_even_among_ties(seed, size, width, spread):
     np.testing.assert_array_equal(found.reshape(expected.shape), expected)
 
 
-def test_neighbors_are_exact_across_cells_and_do_not_depend_on_them(spark, monkeypatch):
+@pytest.mark.parametrize("max_cells", [neighbors.MAX_CELLS, 9], ids=["whole cells", "cells in tiles"])
+def test_neighbors_are_exact_across_cells_and_do_not_depend_on_them(spark, monkeypatch, max_cells):
     matrix = np.random.default_rng(0).normal(size=(1500, 4)).round(1) + 0.0
     matrix[:500] = 0.5
     matrix[-3:] *= 1000
     points, asking = as_points(spark, matrix), F.col("id") % 3 != 1
     with_few_cells = neighbors.nearest_neighbors(points, 4, 5, asking)
     monkeypatch.setattr(neighbors, "POINTS_PER_CELL", 40)
+    monkeypatch.setattr(neighbors, "MAX_CELLS", max_cells)
     found = neighbors.nearest_neighbors(points.repartition(3), 4, 5, asking).toArrow()
 
     assert_same_rows(found, with_few_cells)

@@ -15,7 +15,7 @@ from afterward.plans import evaluation, incremental, scoring
 from afterward.sources.schemas import FORM_FIELDS, NUMERIC_FIELDS
 from afterward.sources.tables import read_table, small_table
 from tests.awkward import INVALID_BODIES, VALID_BODIES, request_body
-from tests.support import assert_same_rows, frame, pairwise_auc, run_sql
+from tests.support import assert_same_rows, frame, pairwise_auc, run_sql, stated
 
 
 def test_exactly_the_invalid_requests_get_a_reason(spark):
@@ -46,7 +46,8 @@ def test_margins_stay_exact_at_the_limits_of_their_types(spark):
 def test_a_record_is_aligned_to_the_inputs_that_a_model_expects(spark):
     design = Design([], ["size", "never_supplied"], [("kind", "a.b"), ("kind", "A.B")])
     records = small_table(spark, [(2, "A.B"), (None, "unseen"), (3, None)], "size int, kind string")
-    assert [row.inputs for row in design.encode(records).collect()] == [[2, 0, 0, 1], [0, 0, 0, 0], [3, 0, 0, 0]]
+    features = [row.features.toArray().tolist() for row in design.encode(records).collect()]
+    assert features == [[2, 0, 0, 1], [0, 0, 0, 0], [3, 0, 0, 0]]
 
 
 def test_long_code_tables_are_joined_with_the_same_result(spark, awkward_dir, monkeypatch):
@@ -56,8 +57,12 @@ def test_long_code_tables_are_joined_with_the_same_result(spark, awkward_dir, mo
     monkeypatch.setattr(encoding, "MAX_INLINE_CATEGORIES", 3)
 
     assert_same_rows(coding.apply(visits), inlined)
-    with pytest.raises(ValueError, match="too many for one-hot"):
-        encoding.indicator_levels(visits, ["race"])
+
+
+@pytest.mark.parametrize("job", [evaluation.roc_curve, evaluation.confusion_and_log_loss], ids=lambda job: job.__name__)
+def test_a_long_weight_table_is_joined_with_the_same_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(linear_models, "MAX_INLINE_WEIGHTS", 3)
+    assert_same_rows(job(spark, awkward_dir), stated(awkward_dir, job.__name__))
 
 
 def test_the_feature_list_names_the_numbers_and_then_every_indicator(spark, awkward_dir):

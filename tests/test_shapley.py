@@ -13,13 +13,14 @@ from afterward.plans import training
 from afterward.sources.tables import small_table
 from tests.support import run_sql, to_pandas
 
-NAMES = ["a", "b", "c", "d", "unused"]
+NAMES = ["a", "b", "c", "d", "raises", "lowers", "unused"]
 
 
 def test_attributions_equal_the_average_over_all_coalitions(spark):
     random = np.random.default_rng(0)
-    matrix = np.column_stack([random.integers(6, size=(400, 4)), np.ones(400)])
-    labels = (matrix[:, 0] * matrix[:, 1] + 3 * (matrix[:, 2] % 2) + random.normal(0, 2, 400) > 8).astype(int)
+    matrix = np.column_stack([random.integers(6, size=(400, 4)), random.integers(2, size=(400, 2)), np.ones(400)])
+    risks = matrix[:, 0] * matrix[:, 1] + 3 * (matrix[:, 2] % 2) + 4 * (matrix[:, 4] - matrix[:, 5])
+    labels = (risks + random.normal(0, 2, 400) > 8).astype(int)
     design = Design([], NAMES)
 
     def table(points, labels):

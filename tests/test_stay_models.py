@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from afterward.learning import configured
+from afterward.learning import configured, tuning
 from afterward.learning.settings import load_settings
-from afterward.learning.steps import predict
+from afterward.learning.steps import Design, predict
+from afterward.learning.training_set import TrainingSet
 from afterward.operators import reports
 from afterward.operators.cleaning_stages import clean_tables
 from afterward.plans import stay_models
@@ -14,6 +15,8 @@ from afterward.sources.tables import read_tables
 from tests.support import assert_same_rows, pairwise_auc, stated, to_pandas
 
 QUICK_SETTINGS = """
+seed = 7
+
 [cleaning]
 handle_missing = "flag"
 
@@ -53,6 +56,7 @@ def test_every_cleaned_stay_gets_a_prediction_from_older_stays(spark, medium_dir
     reported = Outputs(spark, str(tmp_path)).table("metrics").read().where("split = 'test'").first()
     assert reported.auc == pytest.approx(pairwise_auc(test.readmission_30_day, test.probability))
     assert reported.auc >= 0.57
+    assert to_pandas(Outputs(spark, str(tmp_path)).table("importances").read()).importance.sum() == pytest.approx(1)
 
 
 def test_a_configured_run_stores_models_that_reproduce_its_predictions(spark, medium_dir, tmp_path):
@@ -67,6 +71,7 @@ def test_a_configured_run_stores_models_that_reproduce_its_predictions(spark, me
     assert outputs.table("permutation_importance").read().count() == 13
     assert outputs.table("attributions").read().select("feature").distinct().count() == 12
     assert len(outputs.table("final_cross_validation").read().first().fold_aucs) == 3
+    assert load_model(spark, outputs.path("models/boosted_trees")).stages[-1].getSeed() == 7
 
     cleaned = reports.true_counts(clean_tables(read_tables(spark, medium_dir))).where("length_of_stay BETWEEN 1 AND 30")
     assert_same_rows(
@@ -91,6 +96,33 @@ def test_mistakes_in_the_settings_are_named(tmp_path, text, complaint):
         load_settings(str(tmp_path / "settings.toml"))
 
 
+def test_the_packaged_search_is_the_declared_one():
+    settings = load_settings()
+    assert configured.candidates(settings) == tuning.grid({**tuning.LOGISTIC_GRID, **tuning.TREE_GRIDS})
+    assert (len(configured.candidates(settings)), settings.search_folds, settings.final_folds) == (330, 5, 10)
+
+
+def test_a_target_encoded_id_gives_nothing_away_in_cross_validation(spark):
+    rows = spark.range(1500).selectExpr(
+        "id AS admission_id",
+        "string(id div 2) AS bed",
+        "pmod(hash(id, 1), 80) AS age",
+        "int(pmod(hash(id, 2), 3) = 0) AS readmission_30_day",
+        "'train' AS split",
+    )
+    features = {"numerical": ["age"], "categorical": ["bed"], "interactions": [], "encoding": "target"}
+    settings = load_settings(imbalance_method="none", features_to_select=1, **features)
+    folded = configured.in_folds(rows, 3, settings)
+    (trial,) = configured.cross_validate(*folded, [tuning.Candidate("logistic", {})], 3, settings)
+    assert trial.row_count == 1500 and trial.mean_auc == pytest.approx(0.5, abs=0.05)
+
+
+def test_returning_patients_survive_the_outlier_filter_where_most_stays_are_first_ones(spark):
+    rows = spark.range(1000).selectExpr("int(id % 5 = 0) AS previous_admissions", "if(id = 1, 900, id % 70) AS age")
+    kept = configured.without_outliers(rows, load_settings(numerical=rows.columns, interactions=[]))
+    assert kept.selectExpr("count(*)", "sum(previous_admissions)").first() == (999, 200)
+
+
 def test_dropping_incomplete_stays_before_a_temporal_split(stays):
     rows = to_pandas(configured.split_stays(stays, load_settings(handle_missing="drop", split="temporal", max_los=5)))
     assert rows.avg_previous_los.notna().all() and rows.length_of_stay.between(1, 5).all()
@@ -109,7 +141,8 @@ def test_each_outlier_method_removes_the_stay_with_the_most_labs(stays, method):
 def test_each_imbalance_method_evens_out_the_fitted_rows_only(stays, method):
     features = {"numerical": ["age", "avg_previous_los"], "categorical": [], "interactions": []}
     settings = load_settings(imbalance_method=method, **features)
-    balanced, original = configured.in_folds(stays, configured.fit_design(stays, settings), 2, settings)
+    folded = configured.in_folds(stays, 2, settings)
+    balanced, original = (TrainingSet.of(rows, Design([], ["age"]), "readmission_30_day") for rows in folded)
     assert balanced.positives == balanced.negatives and original.size == stays.count()
 
 

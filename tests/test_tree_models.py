@@ -1,14 +1,16 @@
 """Tree models find planted and sample signals, judged on rows that they have not seen."""
 
 import json
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from afterward.learning import tuning
+from afterward.learning import classifiers, tuning
 from afterward.learning.extra_trees import extra_trees_importances
-from afterward.learning.isolation import with_anomaly_scores
+from afterward.learning.isolation import IsolationForest, with_anomaly_scores
 from afterward.learning.selection import compare_importances
 from afterward.learning.steps import Design, predict
 from afterward.learning.training_set import TrainingSet
@@ -32,10 +34,43 @@ def test_extra_trees_find_a_planted_interaction_despite_an_extreme_value(spark):
     a, b, noise, constant = importances = extra_trees_importances(training_set, trees=30, max_depth=5)
 
     assert min(a, b) > 3 * noise and constant == 0 and importances.sum() == pytest.approx(1)
-    in_one_task = TrainingSet(training_set.rows.coalesce(1), training_set.names, 0, 0)
+    in_one_task = replace(training_set, rows=training_set.rows.coalesce(1))
     np.testing.assert_array_equal(extra_trees_importances(in_one_task, trees=30, max_depth=5), importances)
 
 
+@pytest.mark.parametrize("design", [Design([], ["noise", "flag"]), Design([], ["noise"], [("text", "1")])])
+def test_a_forest_finds_a_perfect_predictor_of_ten_rows_in_two_hundred_thousand(spark, design):
+    columns = "pmod(hash(id), 9) AS noise", "int(id < 10) AS label", "label AS flag", "string(label) AS text"
+    training_set = TrainingSet.of(spark.range(200_000).selectExpr(*columns), design, "label")
+    _, rare = classifiers.importances(classifiers.fit_random_forest(training_set, trees=10, max_depth=3))
+    assert rare > 0.99
+
+
+def test_leaf_sizes_and_the_seed_still_matter_on_many_rows(spark):
+    rows = spark.range(60_000).selectExpr(*(f"hash(id, {n}) AS x{n}" for n in range(3)), "int(id % 5 = 0) AS label")
+    training_set = TrainingSet.of(rows, Design([], rows.columns[:3]), "label")
+
+    def nodes(leaf: int, split: int, seed: int) -> int:
+        settings = {"trees": 2, "max_depth": 9, "min_leaf_rows": leaf, "min_split_rows": split}
+        return tuning.Candidate("random_forest", settings).fit(training_set, seed).totalNumNodes
+
+    assert nodes(4, 10, seed=1) < nodes(1, 2, seed=1) != nodes(1, 2, seed=2)
+
+
+def test_importances_are_ranked_and_do_not_depend_on_the_size_of_the_cluster(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    jobs = (study.forest_importance, study.extra_trees_importance)
+    forest, extra = (to_pandas(job(spark, medium_dir, max_depth=3)).set_index("feature") for job in jobs)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    both = to_pandas(study.importance_comparison(spark, medium_dir, max_depth=3)).set_index("feature")
+
+    np.testing.assert_allclose(both.importance_rf[forest.index], forest.importance, rtol=1e-9)
+    np.testing.assert_allclose(both.importance_et[extra.index], extra.importance, rtol=1e-9)
+    for table, score in ((forest, "importance"), (extra, "importance"), (both, "avg_importance")):
+        in_order = table.sort_values([score, "feature"], ascending=[False, True])
+        assert in_order["rank"].tolist() == list(range(1, len(table) + 1))
+
+
 def test_the_feature_study_gives_one_verdict_per_varying_feature(spark, medium_dir, tmp_path):
     verdicts = study.analyze_features(spark, medium_dir, str(tmp_path))
     assert_same_rows(verdicts.select("feature", "mi_score"), stated(medium_dir, "mutual_information"))
@@ -79,7 +114,13 @@ def test_the_boosted_model_scores_every_labelled_row_and_leans_towards_the_minor
     assert len(rows) == run_sql(medium_dir, "FROM encounters WHERE readmitted IN (0, 1)").num_rows
     assert pairwise_auc(test.readmitted, test.probability) >= 0.60
     assert rows.probability.mean() > rows.readmitted.mean()
-    explained = to_pandas(Outputs(spark, str(tmp_path)).table("attributions").read())
+    outputs = Outputs(spark, str(tmp_path))
+    accuracy = (test.prediction == test.readmitted).mean()
+    assert outputs.table("test_accuracy").read().first().accuracy == pytest.approx(accuracy)
+    assert to_pandas(outputs.table("class_balance").read()).row_count.sum() == len(rows)
+    explained = to_pandas(outputs.table("attributions").read())
+    sizes = explained.attribution.abs().groupby(explained.feature).mean()
+    assert dict(outputs.table("attribution_ranking").read().collect()) == pytest.approx(sizes.to_dict())
     # The predictions come from the reloaded model and the margins from the one in memory.
     margins = explained.groupby("patient_id").margin.first()
     np.testing.assert_allclose(1 / (1 + np.exp(-margins[test.index])), test.probability)
@@ -157,3 +198,14 @@ def test_anomaly_scores_do_not_depend_on_the_layout_and_identical_rows_are_ordin
     assert_same_rows(with_anomaly_scores(rows.repartition(5), "id", ["varied"]), scored)
     (verdict,) = with_anomaly_scores(rows, "id", ["same"]).select("anomaly_score", "is_outlier").distinct().collect()
     assert verdict == (pytest.approx(0.5), False)
+
+
+def test_each_isolation_tree_draws_from_the_whole_table_and_all_scores_set_the_cut_off(spark, monkeypatch):
+    samples, fit = [], IsolationForest.fit
+    monkeypatch.setattr(IsolationForest, "fit", lambda drawn, random: samples.append(drawn) or fit(drawn, random))
+    rows = spark.range(100_000).selectExpr("id", "hash(id) AS other")
+    outliers = with_anomaly_scores(rows, "id", ["id", "other"]).where("is_outlier").count()
+
+    ids = samples[0][:, :, 0]
+    assert ids.shape == (100, 256) and 22_000 < len(np.unique(ids)) < 23_200 and abs(ids.mean() - 50_000) < 1000
+    assert 1990 <= outliers <= 2000
