@@ -7,7 +7,7 @@ calendar with at most three rows per patient and day, and stays are never paired
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterward.operators.joins import lookup
+from afterward.operators.joins import lookup, near_keys
 
 RETURN_WINDOW_DAYS = 30
 
@@ -29,25 +29,34 @@ def first_returns(stays: DataFrame, admissions: DataFrame, within_days: int = RE
     ).where(F.col("days_between") <= within_days)
 
 
-def revised_returns(new_stays: DataFrame, admissions: DataFrame, within_days: int = RETURN_WINDOW_DAYS) -> DataFrame:
-    """The ``first_returns`` that ``new_stays``, which are already among ``admissions``, can have changed.
+def by_period(stays: DataFrame) -> DataFrame:
+    """Each stay under the ``period`` of its admission and, if that is another, of its discharge.
 
-    Time is cut into periods as long as the return window. Only a patient's periods next to a new stay are
-    looked at, so the work does not grow with the patient's past. A new stay never takes a return away.
+    Periods are as long as the return window, so a return lies in the period of the discharge or the next.
     """
+    periods = F.array_distinct(F.array_compact(F.array(_period("admission_date"), _period("discharge_date"))))
+    return stays.withColumn("period", F.explode(periods))
 
-    def in_period(rows: DataFrame, day: str, periods: DataFrame) -> DataFrame:
-        dated = rows.withColumn("period", period(day))
-        return lookup(dated, periods.distinct(), ["patient_id", "period"], "left_semi")
 
-    def period(day: str) -> Column:
-        return F.floor(F.unix_date(day) / within_days)
+def stays_around(new_stays: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of a history ``by_period`` that bear on the returns which ``new_stays``, already in it, can change.
+
+    ``affected`` marks the periods whose discharges have to be looked at again; the others only supply arrivals.
+    """
+    near = F.array(_period("discharge_date"), _period("admission_date"), _period("admission_date") - 1)
+    periods = (
+        new_stays.select("patient_id", F.explode(F.array_compact(near)).alias("near"))
+        .selectExpr("patient_id", "stack(2, near, true, near + 1, false) AS (period, affected)")
+        .groupBy("patient_id", "period")
+        .agg(F.max("affected").alias("affected"))
+    )
+    return lookup(near_keys(history, periods, "period"), periods, ["patient_id", "period"], "inner")
 
-    near = F.array(period("discharge_date"), period("admission_date"), period("admission_date") - 1)
-    affected = new_stays.select("patient_id", F.explode(near).alias("period"))
-    reachable = affected.select("patient_id", F.explode(F.array("period", F.col("period") + 1)).alias("period"))
-    stays = in_period(admissions, "discharge_date", affected)
-    return first_returns(stays, in_period(admissions, "admission_date", reachable), within_days)
+
+def revised_returns(around: DataFrame) -> DataFrame:
+    """The ``first_returns`` of the affected discharges among ``stays_around``. A new stay never takes a return away."""
+    discharges = around.where(F.col("affected") & (F.col("period") == _period("discharge_date")))
+    return first_returns(discharges, around.where(F.col("period") == _period("admission_date")))
 
 
 def return_chains(admissions: DataFrame, within_days: int = RETURN_WINDOW_DAYS) -> DataFrame:
@@ -73,6 +82,10 @@ def return_chains(admissions: DataFrame, within_days: int = RETURN_WINDOW_DAYS)
     )
 
 
+def _period(day: str) -> Column:
+    return F.floor(F.unix_date(day) / RETURN_WINDOW_DAYS)
+
+
 def _next_arrivals(stays: DataFrame, admissions: DataFrame, within_days: int) -> DataFrame:
     """Per patient and discharge day with an arrival soon after: the ``first`` and ``second`` later arrival."""
     arrivals = admissions.selectExpr(

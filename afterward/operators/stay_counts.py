@@ -26,24 +26,29 @@ COUNTED_TABLES = {
 FIGURES = (*COUNTED_TABLES.values(), "abnormal_lab_count")
 
 
-def count_rows(tables: Tables) -> DataFrame:
-    """The figures of every stay that the given rows name, in one aggregation over all six tables."""
+def contributions(tables: Tables) -> DataFrame:
+    """Per row of the six tables: its stay, its entry time and what it adds to each figure. Works on streams too."""
 
-    def contributions(name: str) -> DataFrame:
+    def of_table(name: str) -> DataFrame:
         ones = [f"{int(figure == COUNTED_TABLES[name])} AS {figure}" for figure in COUNTED_TABLES.values()]
         abnormal = flag(is_abnormal()) if name == "lab_results" else F.lit(0)
         stay = F.col(STAY_COLUMNS.get(name, "admission_id")).alias("admission_id")
-        return tables[name].select(stay, *map(F.expr, ones), abnormal.alias("abnormal_lab_count"))
+        return tables[name].select(stay, "created_date", *map(F.expr, ones), abnormal.alias("abnormal_lab_count"))
 
-    return per_stay(union_all(map(contributions, COUNTED_TABLES)), *[F.sum(name).alias(name) for name in FIGURES])
+    return union_all(map(of_table, COUNTED_TABLES))
 
 
-def initial_counts(tables: Tables, mark: int) -> DataFrame:
+def count_rows(rows: DataFrame) -> DataFrame:
+    """The figures of every stay that the given ``contributions`` name."""
+    return per_stay(rows, *[F.sum(name).alias(name) for name in FIGURES])
+
+
+def initial_counts(rows: DataFrame, mark: int) -> DataFrame:
     """The rows of a new table of counts."""
-    return count_rows(tables).withColumns({"action": F.lit("kept"), "mark": F.lit(mark).cast("bigint")})
+    return count_rows(rows).withColumns({"action": F.lit("kept"), "mark": F.lit(mark).cast("bigint")})
 
 
-def merged_counts(stored: DataFrame, new_rows: Tables, mark: int) -> DataFrame:
+def merged_counts(stored: DataFrame, new_rows: DataFrame, mark: int) -> DataFrame:
     """The rows to upsert: the stays that the new rows name, with their stored and new figures added up."""
     earlier = stored.select("admission_id", F.struct(*FIGURES).alias("earlier"))
     touched = count_rows(new_rows).join(earlier, "admission_id", "left")

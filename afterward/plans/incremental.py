@@ -4,27 +4,31 @@ Run again with the same ``output_dir``, a job takes up where it stopped. With ``
 as '1 minute', a streaming job keeps running instead of stopping when it has caught up.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from afterward.functions.columns import holds
 from afterward.learning import linear_models
 from afterward.operators import stay_counts
-from afterward.operators.joins import union_all
 from afterward.sources.store import Outputs, StoredTable
-from afterward.sources.tables import Tables, read_table, read_tables, stream_table
+from afterward.sources.tables import read_table, stream_table
 from afterward.streaming import labs, readmissions, scoring
+from afterward.streaming.sinks import maintain
 
 
 def stream_clean_labs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append arriving lab rows to a clean table: each once, plausible, of a known stay and rightly flagged."""
+    """Append arriving lab rows to a clean table: each once, plausible, of a known stay and rightly flagged.
+
+    A row that comes before its stay waits for it.
+    """
     table = Outputs(spark, output_dir).table("lab_results")
-    arriving = stream_table(spark, data_dir, "lab_results")
-    query = labs.append_clean_labs(arriving, lambda: read_table(spark, data_dir, "admissions"), table, every)
+    arriving = [stream_table(spark, data_dir, name) for name in ("lab_results", "admissions")]
+    query = labs.append_clean_labs(*arriving, lambda: read_table(spark, data_dir, "admissions"), table, every)
     return _when_caught_up(query, table).drop("created_date")
 
 
@@ -66,41 +70,26 @@ def stream_daily_risk(
 def refresh_stay_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_build_until: str = "2025-07-01"
 ) -> DataFrame:
-    """Merge the rows entered since the last run into a stored table of per-stay counts.
+    """Merge the rows delivered since the last run into a stored table of per-stay counts.
 
-    If there is no table yet, it is first built from the rows without an entry time and those entered before
-    ``first_build_until`` (UTC). Each write is marked with the last entry time that it covers, so no row is ever
-    merged twice. A row may concern any earlier stay, but must carry a later entry time than those merged so far.
+    The job notes which files of each table it has merged, so every row counts exactly once, whatever its entry time
+    and however far its table lags behind the others. The first run builds the table from the rows without an entry
+    time and those entered before ``first_build_until`` (UTC), and then merges the rest.
     """
     table = Outputs(spark, output_dir).table("stay_counts", key="admission_id")
-    tables = read_tables(spark, data_dir, stay_counts.COUNTED_TABLES)
-    entered = F.col("created_date")
+    is_new = holds(F.col("created_date") >= datetime.fromisoformat(first_build_until).replace(tzinfo=UTC))
 
-    def entered_where(condition: Column) -> Tables:
-        return {name: rows.where(condition) for name, rows in tables.items()}
+    def merged(rows: DataFrame, batch_id: int) -> DataFrame:
+        if not table.exists():
+            table.replace(stay_counts.initial_counts(rows.where(~is_new), mark=-1), mark=-1)
+        return stay_counts.merged_counts(table.read(), rows.where(is_new) if batch_id == 0 else rows, batch_id)
 
-    if not table.exists():
-        mark = _microseconds(first_build_until) - 1
-        old_rows = entered_where(entered.isNull() | (entered <= _instant(mark)))
-        table.replace(stay_counts.initial_counts(old_rows, mark), mark)
-
-    is_new = entered > _instant(table.mark())
-    entry_times = union_all(rows.select(entered) for rows in entered_where(is_new).values())
-    (newest,) = entry_times.select(F.unix_micros(F.max(entered))).first()
-    if newest is not None:
-        table.add(stay_counts.merged_counts(table.read(), entered_where(is_new), newest), newest)
-    return stay_counts.current_counts(table.read(), table.mark())
+    # Without a limit on its size, one micro-batch takes all that has been delivered, so a run is one merge.
+    delivered = {name: stream_table(spark, data_dir, name, None) for name in stay_counts.COUNTED_TABLES}
+    query = maintain(table, stay_counts.contributions(delivered), changes=merged)
+    return stay_counts.current_counts(_when_caught_up(query, table), table.mark())
 
 
 def _when_caught_up(query: StreamingQuery, table: StoredTable) -> DataFrame:
     query.awaitTermination()
     return table.read()
-
-
-def _microseconds(utc_time: str) -> int:
-    since_epoch = datetime.fromisoformat(utc_time).replace(tzinfo=UTC) - datetime.fromtimestamp(0, UTC)
-    return since_epoch // timedelta(microseconds=1)
-
-
-def _instant(microseconds: int) -> Column:
-    return F.timestamp_micros(F.lit(microseconds))

@@ -1,17 +1,21 @@
 """Jobs that score forms and requests with a saved model."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterward.functions.columns import flag
+from afterward.functions.draws import DEFAULT_SEED
 from afterward.learning import linear_models
 from afterward.learning.classifiers import fit_logistic
-from afterward.learning.designs import extended_design, with_median_fill
+from afterward.learning.designs import extended_design, request_design, with_median_fill
 from afterward.learning.steps import predict
 from afterward.learning.training_set import TrainingSet
-from afterward.operators import encounters
+from afterward.operators import encounters, metrics
+from afterward.operators.encounters import KEY, LABEL
 from afterward.operators.metrics import DECISION_THRESHOLD
-from afterward.sources.store import Outputs, load_model
+from afterward.operators.splits import TEST, TRAIN, stratified_split
+from afterward.sources.store import Outputs, load_model, newest_version, save_model
 from afterward.sources.tables import read_table, stream_table
 from afterward.streaming import scoring
 
@@ -53,7 +57,7 @@ def train_and_score_forms(spark: SparkSession, data_dir: str, output_dir: str |
     outputs = Outputs(spark, output_dir)
     rows = encounters.labelled(read_table(spark, data_dir, "encounters"))
     design = with_median_fill(extended_design(rows), rows)
-    outputs.store(model=design.then(fit_logistic(TrainingSet.of(rows, design, encounters.LABEL))))
+    outputs.store(model=design.then(fit_logistic(TrainingSet.of(rows, design, LABEL))))
     return score_forms_with_trained_model(spark, data_dir, outputs.location, outputs.location)
 
 
@@ -71,8 +75,57 @@ def score_request_stream(
     with the same ``output_dir``, the job takes up where it stopped.
     """
     model = linear_models.load_model(read_table(spark, model_dir or data_dir, "model_weights"), model_name)
-    answers = scoring.answers(stream_table(spark, data_dir, "api_requests"), model)
-    location = Outputs(spark, output_dir).path("answers")
-    scoring.append_answers(answers, location, every).awaitTermination()
-    stored = spark.read.schema(answers.schema).parquet(location)
+    return _answered(Outputs(spark, output_dir), data_dir, model, every)
+
+
+def train_request_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit a logistic model to just the four fields that a request has, save it, and store and return its test AUC."""
+    outputs, design = Outputs(spark, output_dir), request_design()
+    filled = encounters.labelled(read_table(spark, data_dir, "encounters")).dropna(subset=list(design.numbers))
+    rows = stratified_split(filled.where(encounters.gender_code().isNotNull()), KEY, LABEL, seed=seed)
+    model = design.then(fit_logistic(TrainingSet.of(rows.where(TRAIN), design, LABEL)))
+    test_auc = metrics.auc(predict(model, rows.where(TEST), [LABEL, "split"]), LABEL, ["split"], "probability")
+    return outputs.store(model=model, test_auc=test_auc)["test_auc"]
+
+
+def serve_requests(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Answer requests like ``score_request_stream``, with the model that ``train_request_model`` saved.
+
+    The model is copied next to the answers at the first start. A stream that is resumed therefore goes on with the
+    same model, even if ``model_dir`` has a newer one by then.
+    """
+    outputs = Outputs(spark, output_dir)
+    if not newest_version(spark, outputs.path("served_model")):
+        save_model(spark, load_model(spark, f"{model_dir}/model"), outputs.path("served_model"))
+    return _answered(outputs, data_dir, load_model(spark, outputs.path("served_model")), every)
+
+
+def train_and_serve_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    request_dir: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Go from the flat table to answered requests: ``train_request_model``, then ``serve_requests``.
+
+    The model is saved in ``model_dir``, or else in ``output_dir``. The requests arrive in ``request_dir``, or else
+    in ``data_dir``.
+    """
+    location = Outputs(spark, output_dir).location
+    train_request_model(spark, data_dir, model_dir or location)
+    return serve_requests(spark, request_dir or data_dir, model_dir or location, location, every)
+
+
+def _answered(
+    outputs: Outputs, data_dir: str, model: linear_models.LinearModel | PipelineModel, every: str | None
+) -> DataFrame:
+    answers = scoring.answers(stream_table(outputs.spark, data_dir, "api_requests"), model)
+    scoring.append_answers(answers, outputs.path("answers"), every).awaitTermination()
+    stored = outputs.spark.read.schema(answers.schema).parquet(outputs.path("answers"))
     return stored.select("request_id", "status", "probability", "readmitted")

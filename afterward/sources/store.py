@@ -6,9 +6,10 @@ therefore leaves the earlier output in force. Nothing is ever deleted, and each
 writer at a time.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -22,20 +23,26 @@ from afterward.sources import files
 from afterward.sources.scratch import scratch_folder
 
 MARKER = "_COMPLETE"
-FOLDER_NAME = re.compile(r"(?P<number>\d{8})\.(?P<kind>full|change)\.(?P<mark>-?\d*)\.\w+")
+FOLDER_NAME = re.compile(r"(?P<number>\d{8})\.(?P<kind>full|change|since(?P<since>\d+))\.(?P<mark>-?\d*)\.\w+")
 
-# The number of changes at which a table is consolidated.
-MAX_PENDING_CHANGES = 32
+# Every so many writes are merged into one folder, as are every so many of those folders, and so on. Over n writes
+# a row is thus rewritten log(n) times, and a table is read from as few folders times this number.
+MERGE_WIDTH = 8
 
 
 class Version(NamedTuple):
-    """One finished write. ``mark`` is the writer's note of how much input it has covered."""
+    """One finished write, which stands for all from number ``since`` on. ``mark`` notes how much input it covers."""
 
     number: int
-    full: bool
+    since: int
     mark: int | None
     folder: str
 
+    @property
+    def full(self) -> bool:
+        """Whether it holds the whole table."""
+        return self.since == 1
+
 
 def newest_version(spark: SparkSession, location: str) -> Version | None:
     """The newest finished write, if there is one."""
@@ -44,20 +51,18 @@ def newest_version(spark: SparkSession, location: str) -> Version | None:
 
 def live_versions(spark: SparkSession, location: str) -> list[Version]:
     """The newest full version and the changes made since, oldest first. It is an error if there is none."""
-    versions = []
-    for version in _newest_first(spark, location):
-        versions.append(version)
-        if version.full:
-            return versions[::-1]
+    if versions := list(_newest_first(spark, location)):
+        return versions[::-1]
     raise FileNotFoundError(f"nothing is stored at {location}")
 
 
 def publish(
-    spark: SparkSession, location: str, write: Callable[[str], None], full: bool = True, mark: int | None = None
+    spark: SparkSession, location: str, write: Callable[[str], None], since: int = 1, mark: int | None = None
 ) -> str:
     """Let ``write`` fill the location's next folder, then put that folder in force and return it."""
     earlier = newest_version(spark, location)
-    number, kind = earlier.number + 1 if earlier else 1, "full" if full or not earlier else "change"
+    number = earlier.number + 1 if earlier else 1
+    kind = "full" if since == 1 else "change" if since == number else f"since{since}"
     folder = f"{location}/{number:08d}.{kind}.{'' if mark is None else mark}.{uuid.uuid4().hex[:12]}"
     write(folder)
     files.touch(spark, f"{folder}/{MARKER}")
@@ -65,20 +70,29 @@ def publish(
 
 
 def _newest_first(spark: SparkSession, location: str) -> Iterator[Version]:
+    """The finished writes for which no later one stands."""
+    covered = math.inf
     for name in files.names_descending(spark, f"{location}/[0-9]*"):
         parts = FOLDER_NAME.fullmatch(name)
-        if parts and files.exists(spark, f"{location}/{name}/{MARKER}"):
+        if parts and int(parts["number"]) < covered and files.exists(spark, f"{location}/{name}/{MARKER}"):
+            covered = 1 if parts["kind"] == "full" else int(parts["since"] or parts["number"])
             mark = int(parts["mark"]) if parts["mark"] else None
-            yield Version(int(parts["number"]), parts["kind"] == "full", mark, f"{location}/{name}")
+            yield Version(int(parts["number"]), covered, mark, f"{location}/{name}")
+            if covered == 1:
+                return
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table. If it has a ``key``, an added row replaces the earlier row with that key."""
+    """A Parquet table. If it has a ``key``, an added row replaces the earlier row with that key.
+
+    Added rows are sorted by ``order``, so that a filter on its first column skips most of the table.
+    """
 
     spark: SparkSession
     location: str
     key: str | None = None
+    order: Sequence[str] = ()
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
@@ -89,14 +103,17 @@ class StoredTable:
         """Append or upsert ``rows``, unless the table has already reached ``mark``."""
         if self.has_reached(mark):
             return
-        if self.key:
-            self.consolidate()
-        publish(self.spark, self.location, rows.write.parquet, full=False, mark=mark)
-
-    def consolidate(self) -> None:
-        """Write the table in full if so many changes have piled up that reading it has become slow."""
-        if self.exists() and len(live_versions(self.spark, self.location)) > MAX_PENDING_CHANGES:
-            self.replace(self.read(), self.mark())
+        live = list(_newest_first(self.spark, self.location))[::-1]
+        number, span = live[-1].number + 1 if live else 1, 1
+        while number % (span * MERGE_WIDTH) == 0:
+            span *= MERGE_WIDTH
+        merged = [version for version in live if version.since > number - span]
+        if merged:
+            reader = self.spark.read.schema(rows.schema)
+            rows = self._newest_rows([*(reader.parquet(version.folder) for version in merged), rows])
+        if self.order:
+            rows = rows.sort(*self.order)
+        publish(self.spark, self.location, rows.write.parquet, merged[0].since if merged else number, mark)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -104,12 +121,9 @@ class StoredTable:
         if not (self.key and changes):
             return self.spark.read.parquet(base, *changes)
         rows = self.spark.read.parquet(base)
-        reader = self.spark.read.schema(rows.schema)
-        dated = [reader.parquet(folder).withColumn("_age", F.lit(age)) for age, folder in enumerate(reversed(changes))]
-        changed = reduce(DataFrame.unionByName, dated)
-        newest = changed.withColumn("_age", F.row_number().over(Window.partitionBy(self.key).orderBy("_age")))
-        untouched = rows.join(changed, self.key, "left_anti")
-        return untouched.unionByName(newest.where("_age = 1").drop("_age")).select(rows.columns)
+        changed = [self.spark.read.schema(rows.schema).parquet(folder) for folder in changes]
+        untouched = rows.join(reduce(DataFrame.unionByName, changed), self.key, "left_anti")
+        return untouched.unionByName(self._newest_rows(changed)).select(rows.columns)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -125,6 +139,14 @@ class StoredTable:
         reached = self.mark()
         return reached is not None and reached >= mark
 
+    def _newest_rows(self, writes: Sequence[DataFrame]) -> DataFrame:
+        """The rows of several writes, oldest first, without those that a later one replaces."""
+        if not self.key:
+            return reduce(DataFrame.unionByName, writes).hint("rebalance")
+        dated = reduce(DataFrame.unionByName, [rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(writes)])
+        newest = dated.withColumn("_age", F.row_number().over(Window.partitionBy(self.key).orderBy("_age")))
+        return newest.where("_age = 1").drop("_age")
+
 
 def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None:
     """Store a fitted pipeline in place of any earlier one."""

@@ -33,13 +33,16 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = HOSPI
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """Read the files of ``<data_dir>/<name>.parquet`` as they arrive."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+) -> DataFrame:
+    """Read the files of ``<data_dir>/<name>.parquet`` as they arrive, however old their timestamps are."""
     path = f"{data_dir}/{name}.parquet"
     if files.is_file(spark, path):
         # The file source takes folders and patterns, but not the plain name of one file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(SCHEMAS[name])).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
+    return spark.readStream.schema(ddl(SCHEMAS[name])).options(maxFileAge="36500d", **limit).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -3,32 +3,50 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterward.operators.cleaning import repair_lab_results
-from afterward.operators.joins import lookup
+from afterward.operators.joins import lookup, near_keys
 from afterward.operators.stay_features import summarize_labs
-from afterward.sources.scratch import checkpointed
+from afterward.sources.scratch import materialized
 from afterward.sources.store import StoredTable
 from afterward.streaming.copies import drop_copies
 from afterward.streaming.sinks import maintain
 
+# Ids follow entry, so the stays of one batch lie in few blocks of this many ids.
+IDS_PER_BLOCK = 65_536
+
 
 def append_clean_labs(
-    labs: DataFrame, admissions: Callable[[], DataFrame], table: StoredTable, every: str | None = None
+    labs: DataFrame,
+    new_stays: DataFrame,
+    admissions: Callable[[], DataFrame],
+    table: StoredTable,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each plausible lab row of a known stay to the table once, with its flag corrected.
 
-    ``admissions`` is called for every micro-batch, so a query that keeps running sees newly entered stays.
+    ``admissions`` gives all stays entered so far, of which a micro-batch reads only those near its own. A row whose
+    stay is not among them is parked under ``waiting``, and appended when the stay comes in the stream ``new_stays``.
     """
-
-    def of_known_stays(batch: DataFrame, batch_id: int) -> DataFrame:
-        stays = admissions().select("admission_id")
-        # The batch must be computed to advance the state, but a join with no stays at all would skip it.
-        return lookup(checkpointed(batch) if stays.isEmpty() else batch, stays, "admission_id", "left_semi")
-
-    once = drop_copies(repair_lab_results(labs).drop("flag_fixed"), "lab_id")
-    return maintain(table, once, every, of_known_stays)
+    waiting = StoredTable(table.spark, f"{table.location}/waiting", order=("admission_id", "lab_id"))
+
+    def accepted(batch: DataFrame, batch_id: int) -> DataFrame:
+        batch = materialized(batch)
+        arrived, entered = batch.where("lab_id IS NOT NULL"), batch.where("lab_id IS NULL").select("admission_id")
+        stays = near_keys(admissions(), arrived, "admission_id", IDS_PER_BLOCK).select("admission_id")
+        waiting.add(lookup(arrived, stays, "admission_id", "left_anti").withColumn("batch", F.lit(batch_id)), batch_id)
+        # What was parked decides what passes, so a replay that meets more stays cannot let a row through twice.
+        parked = waiting.read()
+        unknown = parked.where(F.col("batch") == batch_id).select("admission_id").distinct()
+        earlier = near_keys(parked.where(F.col("batch") < batch_id), entered, "admission_id", IDS_PER_BLOCK)
+        released = lookup(earlier.drop("batch"), entered, "admission_id", "left_semi")
+        return lookup(arrived, unknown, "admission_id", "left_anti").unionByName(released)
+
+    once = drop_copies(repair_lab_results(labs).drop("flag_fixed").where("admission_id IS NOT NULL"), "lab_id")
+    labs_and_stays = once.unionByName(new_stays.select("admission_id"), allowMissingColumns=True)
+    return maintain(table, labs_and_stays, every, accepted)
 
 
 def upsert_lab_features(labs: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from afterward.operators.returns import revised_returns
-from afterward.sources.store import StoredTable, newest_version
+from afterward.operators.returns import by_period, revised_returns, stays_around
+from afterward.sources.scratch import materialized
+from afterward.sources.store import StoredTable
 from afterward.streaming.sinks import maintain
 
 
@@ -12,17 +13,16 @@ def upsert_returns(admissions: DataFrame, table: StoredTable, every: str | None
     """Keep each stay's first return in a table keyed by ``original_admission_id``.
 
     The stays seen so far are kept in a table of their own rather than in streaming state, where all stays of
-    one patient would have to fit into one task.
+    one patient would have to fit into one task. It is sorted by period, and a micro-batch reads only the periods
+    next to its own stays, once.
     """
-    spark = table.spark
-    seen = StoredTable(spark, f"{table.location}/stays_seen")
+    seen = StoredTable(table.spark, f"{table.location}/stays_seen", order=("period", "patient_id", "admission_id"))
 
     def revise(batch: DataFrame, batch_id: int) -> DataFrame:
-        seen.consolidate()
-        seen.add(batch, batch_id)
-        # Read back, the batch has a known size, so Spark can broadcast it when it is small.
-        new_stays = spark.read.schema(batch.schema).parquet(newest_version(spark, seen.location).folder)
-        return revised_returns(new_stays, seen.read())
+        # Once stored, the batch has a known size, so Spark can broadcast it when it is small.
+        new_stays = materialized(batch)
+        seen.add(by_period(new_stays), batch_id)
+        return revised_returns(materialized(stays_around(new_stays, seen.read())))
 
     stays = admissions.select("admission_id", "patient_id", "admission_date", "discharge_date")
     return maintain(table, stays.where("patient_id IS NOT NULL"), every, revise)

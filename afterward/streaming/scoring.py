@@ -1,33 +1,41 @@
 """Scoring requests and forms as they arrive."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterward.functions.columns import flag, utc_date
 from afterward.learning.linear_models import LinearModel, probability, score_forms
+from afterward.learning.steps import predict
+from afterward.operators.metrics import DECISION_THRESHOLD
 from afterward.operators.requests import NUMBER_FIELDS, TEXT_FIELDS, parse_requests
 from afterward.sources.store import StoredTable
 from afterward.streaming.copies import drop_copies
 from afterward.streaming.sinks import maintain, start
 
 
-def answers(requests: DataFrame, model: LinearModel) -> DataFrame:
+def answers(requests: DataFrame, model: LinearModel | PipelineModel) -> DataFrame:
     """One row per request id: 'scored' with its prediction, or 'rejected' with its body and the reason."""
-    valid = F.isnull("reason")
-    # A request only says whether the patient is female; no other level of the model applies.
-    gender = F.when(F.col("gender").rlike(r"(?i)\Afemale\z"), "Female")
-    parsed = parse_requests(requests).withColumn("gender", gender)
-    checked = parsed.select(
+    parsed, valid = parse_requests(requests), F.isnull("reason")
+    # A request only says whether the patient is female; no other level of a weight table applies.
+    female = F.when(F.col("gender").rlike(r"(?i)\Afemale\z"), "Female")
+    if isinstance(model, LinearModel):
+        scored = parsed.withColumn("gender", female).withColumn("score", model.score(NUMBER_FIELDS, TEXT_FIELDS))
+        chance, is_high = probability("score"), F.col("score") > 0
+    else:
+        scored = predict(model, parsed.withColumn("gender", female.otherwise("Male")), [*requests.columns, "reason"])
+        chance, is_high = F.col("probability"), F.col("probability") > DECISION_THRESHOLD
+    checked = scored.select(
         "request_id",
         "received_at",
         F.when(valid, "scored").otherwise("rejected").alias("status"),
-        F.when(valid, model.score(NUMBER_FIELDS, TEXT_FIELDS)).alias("score"),
         F.when(~valid, F.col("request_body")).alias("request_body"),
         "reason",
+        F.when(valid, chance).alias("probability"),
+        F.when(valid, flag(is_high)).alias("readmitted"),
     )
-    verdicts = {"probability": probability("score"), "readmitted": F.when(valid, flag(F.col("score") > 0))}
-    return drop_copies(checked, "request_id").withColumns(verdicts).drop("score")
+    return drop_copies(checked, "request_id")
 
 
 def append_answers(answered: DataFrame, location: str, every: str | None = None) -> StreamingQuery:

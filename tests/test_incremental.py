@@ -1,5 +1,6 @@
 """Jobs that follow arriving rows end with the right table, whatever the order, the batches and the stops."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -7,13 +8,26 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from afterward.operators.joins import near_keys
+from afterward.operators.requests import NUMBER_FIELDS, parse_requests
+from afterward.operators.returns import by_period, stays_around
 from afterward.plans import incremental, scoring
 from afterward.sources import store
 from afterward.sources.schemas import HOSPITAL_SCHEMAS
-from afterward.sources.tables import stream_table
+from afterward.sources.tables import read_table, stream_table
 from afterward.streaming.readmissions import upsert_returns
 from afterward.streaming.sinks import STATE_SETTINGS
-from tests.support import arrow_table, assert_same_rows, deliver, run_sql, stated
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    deliver,
+    executed_plan,
+    optimum,
+    probabilities,
+    run_sql,
+    stated,
+    to_pandas,
+)
 
 # Each streaming job and the table that it follows.
 STREAMS = {
@@ -34,7 +48,7 @@ def forget_last_commit(output_dir: Path, batch_id: int) -> None:
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_batches_restarts_and_a_replay_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(store, "MAX_PENDING_CHANGES", 1)
+    monkeypatch.setattr(store, "MERGE_WIDTH", 2)
     data_dir, output_dir, followed = tmp_path / "data", tmp_path / "output", STREAMS[job]
     for name in {"admissions", "model_weights"} - {followed}:
         deliver(data_dir, name, pq.read_table(f"{awkward_dir}/{name}.parquet"))
@@ -73,10 +87,67 @@ def test_a_running_query_replaces_a_return_when_an_earlier_one_is_entered_late(s
         query.stop()
 
 
-def test_labs_that_arrive_before_any_stay_is_known_are_dropped(spark, small_dir, tmp_path):
-    deliver(tmp_path, "lab_results", run_sql(small_dir, "FROM lab_results"))
-    deliver(tmp_path, "admissions", run_sql(small_dir, "FROM admissions LIMIT 0"))
-    assert incremental.stream_clean_labs(spark, str(tmp_path)).isEmpty()
+def test_labs_that_arrive_before_their_stay_wait_for_it(spark, small_dir, tmp_path):
+    data_dir, output_dir = tmp_path / "data", tmp_path / "output"
+
+    def after_delivery(stays: str, labs: str | None = None):
+        deliver(data_dir, "admissions", run_sql(small_dir, f"FROM admissions WHERE {stays}"))
+        if labs:
+            deliver(data_dir, "lab_results", run_sql(small_dir, f"FROM lab_results WHERE {labs}"))
+        return incremental.stream_clean_labs(spark, str(data_dir), str(output_dir))
+
+    assert after_delivery("false", "lab_id % 2 = 0").isEmpty()
+    assert_same_rows(after_delivery("admission_id % 2 = 0", "true"), stated(data_dir, "stream_clean_labs"))
+    # As if the job had stopped after parking the batch's rows. Its replay then meets stays that it had not.
+    forget_last_commit(output_dir, 1)
+    Path(store.newest_version(spark, str(output_dir / "lab_results")).folder, store.MARKER).unlink()
+    assert_same_rows(after_delivery("admission_id % 2 = 1"), stated(small_dir, "stream_clean_labs"))
+
+
+def test_a_batch_of_stays_reads_only_its_own_periods_and_only_once(spark, medium_dir, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    stays = read_table(spark, medium_dir, "admissions")
+    history = store.StoredTable(spark, str(tmp_path / "history"), order=("period", "patient_id"))
+    history.add(by_period(stays), mark=0)
+    new_stays = stays.where("admission_date BETWEEN '2024-06-01' AND '2024-06-02' AND length_of_stay BETWEEN 1 AND 5")
+
+    final_plan, _ = executed_plan(stays_around(new_stays, history.read())).split("== Initial Plan ==")
+    (scan,) = [line for line in final_plan.splitlines() if "FileScan" in line and "/history/" in line]
+    low, high = map(int, re.findall(r"ThanOrEqual\(period,(\d+)\)", scan))
+    assert high - low == 2
+
+
+def test_scattered_keys_are_covered_by_few_ranges(spark):
+    table, wanted = spark.range(-5000, 5000), spark.range(-70, 70).selectExpr("if(id = 0, NULL, id * abs(id)) AS id")
+    kept = near_keys(table, wanted, "id", block=4)
+    assert wanted.dropna().subtract(kept).isEmpty() and kept.count() < 6000
+    assert near_keys(table, wanted.limit(0), "id").isEmpty()
+
+
+def test_requests_are_answered_by_the_trained_model_and_by_the_same_one_after_a_stop(spark, medium_dir, tmp_path):
+    data_dir, output_dir = tmp_path / "data", tmp_path / "output"
+    deliver(data_dir, "api_requests", run_sql(medium_dir, "FROM api_requests WHERE request_id % 2 = 0"))
+    with pytest.raises(FileNotFoundError):
+        scoring.serve_requests(spark, str(data_dir), str(output_dir))
+    scoring.train_and_serve_requests(spark, medium_dir, str(output_dir), request_dir=str(data_dir))
+    first_model = store.load_model(spark, str(output_dir / "model")).stages[-1].weights
+    assert scoring.train_request_model(spark, medium_dir, str(output_dir), seed=1).first().auc > 0.6
+    forget_last_commit(output_dir, 0)
+    deliver(data_dir, "api_requests", run_sql(medium_dir, "FROM api_requests"))
+    answers = scoring.serve_requests(spark, str(data_dir), str(output_dir), str(output_dir))
+
+    assert_same_rows(answers.select("request_id", "status"), stated(medium_dir, "score_request_stream").select([0, 1]))
+    requests = parse_requests(read_table(spark, medium_dir, "api_requests")).join(answers, "request_id")
+    rows = to_pandas(requests.where("status = 'scored'"))
+    inputs = rows[list(NUMBER_FIELDS)].assign(gender=rows.gender.str.lower() == "female").astype(float)
+    np.testing.assert_allclose(rows.probability, 1 / (1 + np.exp(-(inputs @ first_model[:-1] + first_model[-1]))))
+    assert (rows.readmitted == (rows.probability > 0.5)).all()
+    assert answers.where("status = 'rejected' AND (probability IS NOT NULL OR readmitted IS NOT NULL)").isEmpty()
+
+    known = run_sql(medium_dir, "FROM encounters WHERE readmitted IN (0, 1)").to_pandas()[[*inputs, "readmitted"]]
+    known = known.assign(gender=known.gender.str.strip().str.lower().map({"male": 0, "female": 1})).dropna()
+    best = optimum(known[list(inputs)], known.readmitted)
+    assert (rows.probability - probabilities(inputs, best)).abs().mean() < 0.015
 
 
 def test_rejected_requests_are_kept_apart_with_body_and_reason(spark, small_dir, tmp_path):
@@ -101,3 +172,24 @@ def test_counts_merged_in_steps_equal_a_rebuild_and_a_repeat_changes_nothing(spa
 
     assert_same_rows(merged, stated(awkward_dir, "refresh_stay_counts"))
     assert_same_rows(refresh(), merged)
+
+
+def test_a_lagging_table_and_rows_without_an_entry_time_are_counted_once(spark, awkward_dir, tmp_path):
+    data_dir, output_dir = tmp_path / "data", tmp_path / "output"
+    lagging = {"diagnoses": "true", "admissions": "admission_id % 3 = 0", "lab_results": "created_date IS NULL"}
+
+    def refresh():
+        return incremental.refresh_stay_counts(spark, str(data_dir), str(output_dir)).drop("last_action")
+
+    for name in HOSPITAL_SCHEMAS:
+        deliver(data_dir, name, run_sql(awkward_dir, f"FROM {name} WHERE NOT ({lagging.get(name, 'false')})"))
+    refresh()
+    for name, condition in lagging.items():
+        late = run_sql(awkward_dir, f"FROM {name} WHERE {condition}")
+        assert len(late) > 0
+        deliver(data_dir, name, late)
+
+    rebuilt = stated(awkward_dir, "refresh_stay_counts").drop_columns("last_action")
+    assert_same_rows(refresh(), rebuilt)
+    forget_last_commit(output_dir, 1)
+    assert_same_rows(refresh(), rebuilt)

@@ -40,7 +40,7 @@ def test_rows_are_appended_once_per_mark(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_of_each_key_and_are_folded_in(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_CHANGES", 2)
+    monkeypatch.setattr(store, "MERGE_WIDTH", 3)
     table = StoredTable(spark, str(tmp_path), key="id")
     for mark in range(5):
         table.add(numbers(spark, mark, mark + 3, mark), mark)
@@ -53,6 +53,18 @@ def test_upserts_keep_the_newest_row_of_each_key_and_are_folded_in(spark, tmp_pa
     ]
 
 
+@pytest.mark.parametrize("key", [None, "id"])
+def test_many_writes_leave_few_live_folders_and_rewrite_little(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(store, "MERGE_WIDTH", 2)
+    table = StoredTable(spark, str(tmp_path), key)
+    for mark in range(15):
+        table.add(numbers(spark, mark, mark + 1, mark), mark)
+        assert len(live_versions(spark, str(tmp_path))) == (mark + 1).bit_count()
+
+    assert sorted(table.read().collect()) == [(mark, mark) for mark in range(15)]
+    assert spark.read.parquet(f"{tmp_path}/*").count() == 32
+
+
 def test_missing_tables_and_models_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path / "model"))
