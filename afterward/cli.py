@@ -6,7 +6,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,8 +19,10 @@ logger = logging.getLogger(__name__)
 
 ROWS_SHOWN = 40
 
+type Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> Jobs:
     """Every public function of the ``plans`` package, by name."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__):
@@ -33,11 +35,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, whose options are the job's parameters."""
-    parser = argparse.ArgumentParser(prog="afterward", description="Analytics and models for hospital readmissions.")
+    parser = argparse.ArgumentParser(prog="afterward", description="Runs one Spark job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -50,14 +52,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> None:
     """Run one job, store its result if there is an output folder, and show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    available = available or jobs()
+    options = vars(build_parser(available).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("afterward").setLevel(logging.INFO)
 
     name, csv_location, output_dir = options.pop("job"), options.pop("csv"), options["output_dir"]
-    job = jobs()[name]
+    job = available[name]
     if "output_dir" not in inspect.signature(job).parameters:
         del options["output_dir"]
     spark = build_session()
