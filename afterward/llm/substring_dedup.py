@@ -28,11 +28,12 @@ _LONGEST_WORD = 32
 
 
 def remove_repeated_passages(docs: DataFrame, reach: int = 20, min_bytes: int = 128) -> DataFrame:
-    """Add ``removed_spans`` (code points, end exclusive) and ``deduplicated_text``, replacing such columns.
+    """Add ``removed_spans`` (in code points), ``deduplicated_text`` and ``shared_bytes``, replacing such columns.
 
     A chunk is a repeat if a document with a smaller ``doc_id`` has it, or its own text has it earlier. Runs of
     repeats of at least ``min_bytes`` are removed, less any word that their ends would split; shorter ones are
     common phrases. Chunks average ``2 * reach + 1`` bytes, and about one stays at either end of a passage.
+    ``shared_bytes`` is the size of all such runs that another document has too, first occurrences included.
 
     Null and empty texts stay as they are. Rows that share an id do not count against each other, and rows
     without an id lose only what they repeat themselves. An empty table gives an empty table.
@@ -44,27 +45,32 @@ def remove_repeated_passages(docs: DataFrame, reach: int = 20, min_bytes: int =
         .where("holders > 1")
         .drop("holders")
     )
-    seen, result = unused_name(), unused_name()
+    shared, seen, result = unused_name(), unused_name(), unused_name()
+    of_others = F.when(F.col("doc_id") > F.col("owner"), F.col("digest"))
     repeats = (
         lookup(chunks, owners, "digest", "inner")
-        .where("doc_id > owner")
         .groupBy("doc_id")
-        .agg(F.collect_set("digest").alias(seen))
+        .agg(F.collect_set("digest").alias(shared), F.collect_set(of_others).alias(seen))
     )
-    schema = f"spans {SPANS}, text string"
+    schema = f"spans {SPANS}, text string, shared_bytes bigint"
     to_batches = row_batcher(schema)
 
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, digests in batches:
-            for part in slices(texts):
-                pairs = zip(python_values(texts[part]), python_values(digests[part]))
-                rows = (_without_repeats(text, known, reach, min_bytes) for text, known in pairs)
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for part in slices(columns[0]):
+                documents = zip(*(python_values(column[part]) for column in columns))
+                rows = (_without_repeats(*document, reach, min_bytes) for document in documents)
                 yield from (batch.to_struct_array() for batch in to_batches(rows))
 
     cut_texts = F.arrow_udf(cut, schema).asNondeterministic()
-    marked = docs.join(repeats, "doc_id", "left").withColumn(result, cut_texts(whole_text(), seen))
-    added = {"removed_spans": F.col(result)["spans"], "deduplicated_text": F.coalesce(F.col(result)["text"], "text")}
-    return marked.withColumns(added).drop(seen, result)
+    digests = (F.coalesce(name, F.array()) for name in (shared, seen))
+    marked = docs.join(repeats, "doc_id", "left").withColumn(result, cut_texts(whole_text(), *digests))
+    added = {
+        "removed_spans": F.col(result)["spans"],
+        "deduplicated_text": F.coalesce(F.col(result)["text"], "text"),
+        "shared_bytes": F.col(result)["shared_bytes"],
+    }
+    return marked.withColumns(added).drop(shared, seen, result)
 
 
 def gear_hashes(encoded: bytes) -> np.ndarray:
@@ -109,20 +115,24 @@ def _chunk_digests(docs: DataFrame, reach: int) -> DataFrame:
     return texts.where("doc_id IS NOT NULL").mapInArrow(chunk, "doc_id bigint, digest bigint")
 
 
-def _without_repeats(text: str, known: np.ndarray | None, reach: int, min_bytes: int) -> tuple[list, str | None]:
-    """The spans to remove, and the text without them if there are any."""
+def _without_repeats(text: str, shared: np.ndarray, earlier: np.ndarray, reach: int, min_bytes: int) -> tuple:
+    """The spans to remove, the text without them if there are any, and the bytes in shared passages."""
     encoded = text.encode()
     bounds = chunk_bounds(encoded, reach)
-    seen, repeated = set(() if known is None else known.tolist()), []
+
+    def passages(flags: list[bool]) -> np.ndarray:
+        found = np.array(bounds)[runs(np.array(flags, bool))]
+        return found[found[:, 1] - found[:, 0] >= min_bytes]
+
+    seen, elsewhere, is_repeat, is_shared = set(earlier.tolist()), set(shared.tolist()), [], []
     for digest in _digests(encoded, bounds):
-        repeated.append(digest in seen)
+        is_repeat.append(digest in seen)
+        is_shared.append(digest in elsewhere)
         seen.add(digest)
-    passages = np.array(bounds)[runs(np.array(repeated, bool))]
-    passages = passages[passages[:, 1] - passages[:, 0] >= min_bytes]
-    if not len(passages):
-        return [], None
-    spans = [_whole_words(text, start, end) for start, end in in_code_points(encoded, passages)]
-    return spans, replace_spans(text, spans, "")
+    if not (elsewhere or any(is_repeat)):
+        return [], None, 0
+    spans = [_whole_words(text, start, end) for start, end in in_code_points(encoded, passages(is_repeat))]
+    return spans, replace_spans(text, spans, "") if spans else None, int(np.diff(passages(is_shared)).sum())
 
 
 def _whole_words(text: str, start: int, end: int) -> tuple[int, int]:

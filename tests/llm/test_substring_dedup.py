@@ -43,6 +43,7 @@ def test_passages_of_fifty_words_stay_only_in_their_first_document(spark):
 
     for key, text in enumerate(texts):
         left, passage = found[key]["deduplicated_text"], passages[key % 150]
+        assert MIN_BYTES <= found[key]["shared_bytes"] <= len(passage.encode()) + REACH
         if key < 150:
             assert left == text and found[key]["removed_spans"] == []
             continue
