@@ -39,7 +39,7 @@ class Similarity:
         return sum(chance <= self.miss_probability for chance in at_most)
 
     def shingles(self, text: str) -> np.ndarray:
-        """The sorted 64-bit hashes of the distinct shingles. A text of fewer words is one shingle, unless it has none."""
+        """The sorted 64-bit hashes of the distinct shingles. A shorter text is one shingle, if it has any word."""
         words = text.encode().lower().split()
         hashes = np.sort(window_hashes(words, max(1, min(len(words), self.shingle_words))))
         return hashes[np.concatenate((hashes[1:] != hashes[:-1], [True]))] if words else hashes

@@ -93,7 +93,7 @@ class _Plan:
             run = self._fill(run, length, each)
 
     def best_fit(self, length: int) -> None:
-        """Put each waiting piece in the fullest sequence with room, which stays the fullest for as long as it has any."""
+        """Put each waiting piece in the fullest sequence with room, which stays the fullest while it has any."""
         while waiting := int(self.waiting[length]):
             at = bisect_left(self._open, (length,))
             if at < len(self._open):

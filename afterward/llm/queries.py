@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table with production settings, reported as counts and digests for audits."""
+"""Each operator applied to a whole table with production settings, most reported as counts and digests."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from afterward.llm.near_dedup import near_duplicate_groups
 from afterward.llm.packing import cut_pieces, pack_pieces
 from afterward.llm.quality import MEASURES, apply_quality_rules
 from afterward.llm.secret_scan import PATTERNS, RANDOM, find_secrets
-from afterward.llm.sharding import assign_shards
+from afterward.llm.sharding import assign_shards, write_shards
 from afterward.llm.substring_dedup import remove_repeated_passages
 from afterward.llm.tables import read_corpus_table
 from afterward.llm.token_store import read_token_store, write_token_store
@@ -36,7 +36,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     return marked.select(
         "doc_id",
-        (F.size("removed_spans") > 0).alias("has_repeats"),
+        ((F.size("removed_spans") > 0) | (F.col("shared_bytes") > 0)).alias("has_repeats"),
+        "shared_bytes",
         F.size("removed_spans").cast("bigint").alias("n_removed_spans"),
         F.zeroifnull(F.length("text") - F.length("deduplicated_text")).cast("bigint").alias("n_removed_chars"),
         _joined(F.col("removed_spans"), "start", "end").alias("removed_spans"),
@@ -44,6 +45,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of what the assistant says."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format the turns, and per conversation digest the turns and the trained text as read back from the result.
 
@@ -78,13 +84,22 @@ def stored_tokens(
     folder = f"{output_dir or scratch_folder(spark)}/tokens"
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_store(docs, folder, tokenizer_file(STORE_VOCABULARY, tokenizer_dir), STORE_END_ID)
-    return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    stored = read_token_store(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
-def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 16, seed: int = 0) -> DataFrame:
-    """Per document: its shard and slot in a reproducible shuffle with equal row counts, its size and its checksum."""
+def shard_assignments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 16, seed: int = 0
+) -> DataFrame:
+    """Per document: its shard and slot in a reproducible shuffle with equal row counts, its size and its checksum.
+
+    With an ``output_dir``, the documents are also written to ``shards`` in that order.
+    """
+    sharded = assign_shards(read_corpus_table(spark, data_dir, "documents"), shards, seed)
+    if output_dir:
+        write_shards(sharded, f"{output_dir}/shards")
     encoded = F.coalesce("text", F.lit("")).cast("binary")
-    return assign_shards(read_corpus_table(spark, data_dir, "documents"), shards, seed).select(
+    return sharded.select(
         "doc_id",
         (F.octet_length(encoded).cast("bigint") + 1).alias("size"),
         F.crc32(encoded).alias("text_crc32"),

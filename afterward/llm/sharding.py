@@ -29,7 +29,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame
     counts = running_totals(docs.groupBy("doc_id").count(), ["doc_id"], {"rows": F.col("count")})
     firsts = counts.select(F.struct("doc_id").alias(key), (F.col("rows_so_far") - F.col("count")).alias(first))
     among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("text"))) - 1
-    numbered = docs.withColumn(key, F.struct("doc_id")).join(firsts, key).withColumn(place, F.col(first) + among_repeats)
+    keyed = docs.withColumn(key, F.struct("doc_id"))
+    numbered = keyed.join(firsts, key).withColumn(place, F.col(first) + among_repeats)
     shuffled = numbered.withColumn(place, permuted(F.col(place), docs.count(), seed))
     located = {"shard": (F.col(place) % shards).cast("int"), "slot": _quotient(F.col(place), shards)}
     return shuffled.withColumns(located).drop(key, first, place)

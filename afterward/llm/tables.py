@@ -1,15 +1,8 @@
-"""The text tables, and reading them with their declared columns."""
+"""Reading the text tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "pages": "page_id bigint, url string, html string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with whatever columns it has; ``SCHEMAS`` lists the usual ones."""
+    """Read ``<data_dir>/<name>.parquet`` with all its columns, since filters hand a corpus's own columns on."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -39,7 +39,9 @@ def write_archives(
     spark = pages.sparkSession
     location, to_batches = full_uri(spark, folder), row_batcher(MANIFEST)
     payloads = pages.select(
-        F.col("page_id").cast("bigint"), whole_text("url").alias("url"), whole_text("html").cast("binary").alias("payload")
+        F.col("page_id").cast("bigint"),
+        whole_text("url").alias("url"),
+        whole_text("html").cast("binary").alias("payload"),
     ).withColumns({"size": F.octet_length("payload"), "digest": F.sha2("payload", 256)})
     originals = (
         payloads.where(F.col("size") >= min_revisit_bytes)

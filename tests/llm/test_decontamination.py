@@ -70,12 +70,14 @@ def test_small_shards_and_blocks_with_short_shared_and_odd_items(spark, monkeypa
     item = words(30, 1)
     items = [(9, " ".join(item)), (10, " ".join(item[5:17])), (10, " ".join(item[5:17])), (2, "Zwölf Boxer"), (3, "q")]
     items += [(None, "nameless item"), (4, None), (5, "?!"), (6, "la " * 12)]
-    odd = [" ".join(item[:9]), " ".join(item[9:18]), "é, " + "--".join(item[3:20]).title(), "ZWÖLF BOXER zwölf_BOXER!"]
-    texts = dict(enumerate([*odd, "Q", None, "", "a nameless item", "la " * 500, *(prose(50, 9 + n) for n in range(9))]))
+    odd = [" ".join(item[:9]), " ".join(item[9:18]), "é, " + "--".join(item[3:20]).title()]
+    odd += ["ZWÖLF BOXER zwölf_BOXER!", "Q", None, "", "a nameless item", "la " * 500]
+    texts = dict(enumerate([*odd, *(prose(50, seed) for seed in range(9, 18))]))
     found = by_id(find_contamination(documents(spark, texts.items()), benchmark(spark, items), shard_bytes=700))
 
-    assert {key: (row["n_words"], row["n_hit"], row["item_ids"]) for key, row in found.items()} == plain_search(texts, items)
-    assert found[3]["hit_spans"] == [{"start": 12, "end": 23}] and found[3]["decontaminated_text"] == f"ZWÖLF BOXER {REMOVED}!"
+    figures = {key: (row["n_words"], row["n_hit"], row["item_ids"]) for key, row in found.items()}
+    assert figures == plain_search(texts, items) and found[3]["hit_spans"] == [{"start": 12, "end": 23}]
+    assert found[3]["decontaminated_text"] == f"ZWÖLF BOXER {REMOVED}!"
     cleaned = {key: row["decontaminated_text"] for key, row in found.items()}
     assert all(n_hit == 0 for _, n_hit, _ in plain_search(cleaned, items).values())
     assert all(cleaned[key] == texts[key] for key, row in found.items() if not row["n_hit"])

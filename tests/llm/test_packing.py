@@ -45,9 +45,9 @@ def planned_sizes(lengths: list[int]) -> list[int]:
     ranks = sorted((step.length, step.first_rank + nth) for step in plan for nth in range(step.n_pieces))
     assert ranks == sorted((length, rank) for length, count in Counter(lengths).items() for rank in range(count))
     pieces = [
-        (step.first_sequence + nth // step.per_sequence, step.offset + nth % step.per_sequence * step.length, step.length)
-        for step in plan
-        for nth in range(step.n_pieces)
+        (first_sequence + nth // per_sequence, offset + nth % per_sequence * length, length)
+        for length, _, n_pieces, per_sequence, first_sequence, offset in plan
+        for nth in range(n_pieces)
     ]
     return filled(pieces, CAPACITY)
 
@@ -111,7 +111,8 @@ def test_every_piece_of_the_sample_has_its_ids_and_a_place(spark, corpus_dir, te
 
 def test_awkward_rows_are_assembled_into_sequences(spark):
     rows = [(1, "a b c"), (1, "a b c"), (1, "x y z"), (None, "a " * 7), (2, None), (3, ""), (4, prose(20, 1))]
-    pieces = cut_pieces(with_clashing_columns(documents(spark, rows), "length"), tokenizer_file(PACKING_VOCABULARY), 1, 8)
+    docs = with_clashing_columns(documents(spark, rows), "length")
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_VOCABULARY), end_id=1, capacity=8)
     packed = pack_pieces(with_clashing_columns(pieces, "offset", "rank", "nth"), 8)
     sequences = {row["sequence_id"]: row["token_ids"] for row in rows_of(assemble_sequences(packed))}
     found = rows_of(packed)

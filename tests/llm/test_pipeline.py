@@ -35,11 +35,12 @@ def test_planted_cases_go_and_clean_documents_are_packed_whole(spark, tmp_path):
     pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")))
 
     cut, redacted = {30: LEAKS[30].replace(QUESTION, REMOVED)}, {40: SECRETS[40].replace("correct-horse", REDACTED)}
-    expected = [CLEAN | COPIES | LEAKS | SECRETS, CLEAN | LEAKS | SECRETS, CLEAN | cut | SECRETS, CLEAN | cut | redacted]
+    expected = [CLEAN | rest for rest in (COPIES | LEAKS | SECRETS, LEAKS | SECRETS, cut | SECRETS, cut | redacted)]
     for (name, _), texts in zip(corpus_pipeline.STAGES, expected):
         rows = pq.read_table(tmp_path / "stages" / name).to_pylist()
         assert spark.read.parquet(str(tmp_path / "stages" / name)).dtypes == columns
-        assert {row["doc_id"]: row["text"] for row in rows} == texts and len(rows) == len(texts) + (name == "quality_rules")
+        assert {row["doc_id"]: row["text"] for row in rows} == texts
+        assert len(rows) == len(texts) + (name == "quality_rules")
         assert all(row["n_chars"] == len(row["text"]) and set(list(row.values())[3:]) == {"mine"} for row in rows)
 
     whole = Tokenizer.from_file(tokenizer_file(PACKING_VOCABULARY))

@@ -90,7 +90,7 @@ def test_keys_are_told_from_identifiers_of_the_same_length(spark):
 
 
 def test_awkward_rows_are_redacted_for_good(spark):
-    rows = [(1, PLANTED[0]), (1, PLANTED[0]), (None, PLANTED[1]), (2, PLANTED[2]), (3, None), (4, ""), (5, "ab1" * 50_000)]
+    rows = [(1, PLANTED[0])] * 2 + [(None, PLANTED[1]), (2, PLANTED[2]), (3, None), (4, ""), (5, "ab1" * 50_000)]
     docs = with_clashing_columns(documents(spark, rows), "secret_spans", "tokens")
     redacted = [row["redacted_text"] for row in rows_of(find_secrets(docs))]
 

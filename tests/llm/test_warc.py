@@ -4,7 +4,7 @@ import gzip
 import random
 from hashlib import sha256
 from io import BytesIO
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,9 +38,9 @@ def salvaged(content: bytes) -> tuple[list[bytes], list[Gap]]:
 @settings(max_examples=400, deadline=None)
 @given(st.sampled_from([RECORDS, MEMBERS]), st.floats(0, 1), st.integers(0, 900), st.binary(max_size=30))
 def test_records_that_damage_does_not_touch_are_recovered(parts, place, removed, inserted):
-    content, ends = b"".join(parts), list(accumulate(map(len, parts)))
+    content, bounds = b"".join(parts), pairwise([0, *accumulate(map(len, parts))])
     start = int(place * len(content))
-    untouched = [one for one, part, end in zip(PAYLOADS, parts, ends) if end <= start or end - len(part) >= start + removed]
+    untouched = [one for one, (first, end) in zip(PAYLOADS, bounds) if end <= start or first >= start + removed]
     payloads, _ = salvaged(content[:start] + inserted + content[start + removed :])
     assert set(untouched) <= set(payloads) <= set(PAYLOADS)
 
@@ -70,7 +70,8 @@ def test_a_gap_names_its_bytes_and_the_failed_check(damaged, problem):
 
 def test_older_records_and_a_file_that_is_one_member():
     head = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Block-Digest:\r\n sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5\r\n"
-    older = head + b"warc-record-id: <urn:x:1>\r\nwarc-date: 2009-01-01T00:00:00Z\r\ncontent-length: 3\r\n\r\nabc\r\n\r\n"
+    head += b"warc-record-id: <urn:x:1>\r\nwarc-date: 2009-01-01T00:00:00Z\r\n"
+    older = head + b"content-length: 3\r\n\r\nabc\r\n\r\n"
     assert salvaged(gzip.compress(older + b"".join(RECORDS))) == ([b"abc", *PAYLOADS], [])
     assert salvaged(older.replace(b"abc", b"abd"))[0] == [] and salvaged(b"") == ([], [])
 
@@ -78,7 +79,8 @@ def test_older_records_and_a_file_that_is_one_member():
 def test_pages_come_back_as_responses_and_revisits(spark, small_dir, tmp_path):
     pages = [tuple(row.values()) for row in pq.read_table(f"{small_dir}/pages.parquet").to_pylist()]
     htmls = [None, "", *["é" * 50] * 3, *["x" * 99] * 2, pages[0][2], RECORDS[0].decode("latin-1"), prose(200_000, 1)]
-    pages += [(900 - key, [None, "http://example.org/é \r\nWARC-Type: x"][key % 2], html) for key, html in enumerate(htmls)]
+    urls = [None, "http://example.org/é \r\nWARC-Type: x"]
+    pages += [(900 - key, urls[key % 2], html) for key, html in enumerate(htmls)]
     small_table(spark, pages, SCHEMA).coalesce(3).write.parquet(str(tmp_path / "pages.parquet"))
     found = by_id(queries.archived_pages(spark, str(tmp_path)), "page_id")
 
