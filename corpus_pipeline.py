@@ -4,6 +4,8 @@ Each stage is a function of the session, the previous stage's documents and the
 return the columns that they were given, whatever their names, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from afterward.llm.queries import PACKING_END_ID, PACKING_VOCABULARY
 from afterward.llm.secret_scan import find_secrets
 from afterward.llm.tables import read_corpus_table
 from afterward.llm.tokenizing import tokenizer_file
+from afterward.session import build_session
 from afterward.sources.scratch import scratch_folder
 
 
@@ -75,3 +78,11 @@ def _with_text(boxed: DataFrame, text: str) -> DataFrame:
         length = F.when(F.col(text) != F.col("text"), F.length(text)).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", length)
     return boxed.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output-dir", required=True, help="a new folder, which gets a table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir)
