@@ -6,13 +6,13 @@
    under one of the first ``coordinates - min_matches + 1`` of each. Boilerplate sorts last and is not joined on.
 4. Each document is compared with the head of its prefix lists. That connects a large group in linear work.
 5. Lists that still hold several components are merged in tiles of bounded size. The merge skips pairs that are
-   already connected, that meet in a rarer list, or that can no longer reach ``min_matches``.
+   already connected, that meet in a rarer list, or that can no longer reach ``min_matches``. A group that fills
+   many lists meets all their other members at once.
 
 Every link is confirmed on the whole shingle sets. Step 4 only saves work; step 5 covers every pair that is left.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,11 @@ from afterward.operators.joins import lookup
 from afterward.sources.scratch import materialized
 
 # A tile pairs two blocks of one list. A text counts once per started ``BYTES_PER_PLACE`` towards a block's size.
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 512
 BYTES_PER_PLACE = 8192
-TILE = ("token", "probing", "probed")
+TILE = ("token", "host", "probing", "probed")
+# A list that holds this share of a component stands for the whole of it.
+POOLED_SHARE = 1 / 8
 LISTS_PER_STEP = 32
 
 
@@ -62,7 +64,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
     probes = materialized(shared.join(needed, "doc_id").withColumn("places", places))
 
     known = connected_components(_links_to_heads(probes, similarity))
-    tiles = _tiles(_prefix_postings(_with_component(probes, known), similarity, "component_id", "places"), block_size)
+    tiles = _tiles(materialized(_buckets(_with_component(probes, known), similarity)), block_size)
     links = _links_in_tiles(tiles, probes, similarity).union(known).union(copies)
     grouped = _with_component(sketches.select("doc_id", "n_shingles"), connected_components(links))
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -124,36 +126,59 @@ def _links_to_heads(probes: DataFrame, similarity: Similarity) -> DataFrame:
     return candidates.where(confirmed.asNondeterministic()("text", "other_text"))
 
 
-def _tiles(postings: DataFrame, block_size: int) -> DataFrame:
-    """Deal the members of each list that spans several components to tiles that cover its unconnected pairs.
+def _buckets(probes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the prefix lists that span several components, by ``token`` and ``host``.
 
-    The list's largest component fills the later blocks, which need not meet each other.
+    A list's host is its largest component, and the other members are guests. Where the list stands for its whole
+    host, it keeps only the guests. They meet the host in a bucket without a token, which all such lists share.
     """
-    parts = postings.groupBy("token", "component_id").agg(
-        F.sum("places").alias("places"),
-        F.sum("position").alias("position"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+    members = probes.select("doc_id", "component_id", "places")
+    postings = _prefix_postings(probes, similarity, "component_id", "places")
+    largest = F.max(F.struct("count", "component_id"))
+    lists = (
+        postings.groupBy("token", "component_id")
+        .count()
+        .groupBy("token")
+        .agg(largest["component_id"].alias("host"), largest["count"].alias("hosted"), F.count("*").alias("components"))
+        .where("components > 1")
+    )
+    lists = lookup(lists, members.groupBy(F.col("component_id").alias("host")).count(), "host", "inner")
+    lists = materialized(lists.withColumn("pooled", F.col("hosted") >= POOLED_SHARE * F.col("count")))
+
+    is_guest, pooled = F.col("component_id") != F.col("host"), F.col("pooled")
+    in_list = F.when(~pooled | (is_guest & (F.col("components") > 2)), F.struct("token", "position"))
+    in_pool = F.when(pooled & is_guest, F.expr("named_struct('token', bigint(NULL), 'position', 0)"))
+    listed = lookup(postings, lists, "token", "inner").select(
+        *members.columns, "host", F.inline(F.array_compact(F.array(in_list, in_pool)))
     )
-    largest = F.max(F.struct("places", "component_id"))
-    lists = parts.groupBy("token").agg(
+    pools = lists.where(pooled).select("host").distinct()
+    hosts = lookup(members.withColumn("host", F.col("component_id")), pools, "host", "left_semi")
+    return listed.distinct().unionByName(hosts, allowMissingColumns=True)
+
+
+def _tiles(buckets: DataFrame, block_size: int) -> DataFrame:
+    """Deal the members of each bucket to tiles that cover its unconnected pairs.
+
+    Guests fill the early blocks and the host the late ones, which need not meet each other. Nor need the guests of
+    a pool, who do so in their lists.
+    """
+    in_host, is_pool = F.col("component_id") == F.col("host"), F.isnull("token")
+    sizes = buckets.groupBy("token", "host").agg(
         F.sum("position").alias("position"),
-        F.bit_xor("members").alias("members"),
-        largest["component_id"].alias("largest"),
-        F.ceil((F.sum("places") - largest["places"]) / block_size).alias("early_blocks"),
-        F.ceil(largest["places"] / block_size).alias("late_blocks"),
+        F.bit_xor(F.xxhash64("doc_id", F.when(is_pool, F.col("host")))).alias("members"),
+        F.ceil(F.sum(F.when(in_host, 0).otherwise(F.col("places"))) / block_size).alias("early"),
+        F.ceil(F.sum(F.when(in_host, F.col("places")).otherwise(0)) / block_size).alias("late"),
     )
     # Lists with the same members hold the same pairs, which all meet in the rarest of them.
-    rarest = F.min(F.struct("position", "token", "largest", "early_blocks", "late_blocks"))
-    lists = lists.where("early_blocks > 0").groupBy("members").agg(rarest.alias("list")).select("list.*")
-
-    early, late, draw = F.col("early_blocks"), F.col("late_blocks"), F.xxhash64("doc_id")
-    in_largest = F.col("component_id") == F.col("largest")
-    dealt = lookup(postings.select("doc_id", "component_id", "token"), lists, "token", "inner").select(
-        "doc_id",
-        "component_id",
-        "token",
-        F.when(in_largest, early + F.pmod(draw, late)).otherwise(F.pmod(draw, early)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(in_largest, early).otherwise(early + late) - 1)).alias("met"),
+    rarest = F.min(F.struct("position", "token", "host", "early", "late"))
+    sizes = sizes.groupBy("members").agg(rarest.alias("bucket")).select("bucket.*")
+
+    early, late, draw = F.col("early"), F.col("late"), F.xxhash64("doc_id")
+    met = F.sequence(F.when(is_pool & ~in_host, early).otherwise(0), F.when(in_host, early).otherwise(early + late) - 1)
+    dealt = lookup(buckets.drop("position"), sizes, ["token", "host"], "inner", match_null=True).select(
+        *("doc_id", "component_id", "token", "host"),
+        F.when(in_host, early + F.pmod(draw, late)).otherwise(F.pmod(draw, early)).alias("block"),
+        F.explode(met).alias("met"),
     )
     return dealt.withColumns({"probing": F.least("block", "met"), "probed": F.greatest("block", "met")}).drop("met")
 
@@ -161,28 +186,27 @@ def _tiles(postings: DataFrame, block_size: int) -> DataFrame:
 def _links_in_tiles(tiles: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
     """Texts travel only for documents that have a candidate, and only once per tile."""
     schema = ", ".join([*(f"{name} bigint" for name in (*TILE, "doc_id", "component_id")), "candidates array<bigint>"])
-    collide = partial(_candidates_in_tile, min_matches=similarity.min_matches)
+    min_matches = similarity.min_matches
     with_tokens = lookup(tiles, probes.select("doc_id", "tokens"), "doc_id", "inner")
-    candidates = with_tokens.groupBy(*TILE).applyInArrow(lambda tile: collide(tile), schema)
+    candidates = with_tokens.groupBy(*TILE).applyInArrow(lambda tile: _candidates_in_tile(tile, min_matches), schema)
     with_texts = lookup(candidates, probes.select("doc_id", "text"), "doc_id", "inner")
     return with_texts.groupBy(*TILE).applyInArrow(lambda tile: _confirmed_in_tile(tile, similarity), LINKS)
 
 
 def _candidates_in_tile(tile: pa.Table, min_matches: int) -> pa.Table:
     """The tile's documents that are in a pair with ``min_matches`` collisions; one of a pair lists the other."""
-    token, probing, probed = (tile[name][0].as_py() for name in TILE)
+    token, _, probing, probed = (tile[name][0].as_py() for name in TILE)
     ids, components, blocks = (tile[name].to_numpy() for name in ("doc_id", "component_id", "block"))
     tokens = tile["tokens"].combine_chunks()
     bounds = np.concatenate(([0], np.cumsum(tokens.value_lengths().to_numpy())))
     distinct, lists = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
     posted = np.zeros((len(distinct), len(tile)), bool)
     posted[lists, np.repeat(np.arange(len(tile)), np.diff(bounds))] = True
-    this_list = np.searchsorted(distinct, token)
 
     candidates, involved = [ids[:0]] * len(tile), np.zeros(len(tile), bool)
     for probe in np.flatnonzero(blocks == probing):
         own = lists[bounds[probe] : bounds[probe + 1]]
-        at = int((own == this_list).argmax())
+        at = 0 if token is None else int((distinct[own] == token).argmax())
         apart = components > components[probe] if probing == probed else components != components[probe]
         others = np.flatnonzero(apart & (blocks == probed) & ~posted[own[:at]].any(axis=0))
         matches = np.zeros(len(others), np.int64)

@@ -49,7 +49,9 @@ def test_the_sample_equals_comparing_all_pairs(spark, corpus_dir, texts):
     assert by_id(queries.near_duplicates(spark, corpus_dir)) == plain_groups(texts)
 
 
-def test_crowded_lists_cut_into_small_tiles_lose_no_link(spark, tangle):
+@pytest.mark.parametrize("pooled_share", [near_dedup.POOLED_SHARE, 2], ids=["pooled", "list by list"])
+def test_crowded_lists_cut_into_small_tiles_lose_no_link(spark, tangle, monkeypatch, pooled_share):
+    monkeypatch.setattr(near_dedup, "POOLED_SHARE", pooled_share)
     assert by_id(near_duplicate_groups(documents(spark, tangle.items()), block_size=16)) == plain_groups(tangle)
 
 
@@ -58,6 +60,17 @@ def test_the_tiles_alone_find_every_link(spark, tangle, monkeypatch):
     assert by_id(near_duplicate_groups(documents(spark, tangle.items()))) == plain_groups(tangle)
 
 
+def test_a_large_group_is_dealt_out_about_once_to_meet_texts_that_nearly_belong(spark, monkeypatch):
+    original, dealt, deal = words(200, 1), [], near_dedup._tiles
+    monkeypatch.setattr(near_dedup, "_tiles", lambda *arguments: dealt.append(deal(*arguments)) or dealt[0])
+    group = [" ".join([*original[: key % 200], f"edit{key}", *original[key % 200 :]]) for key in range(1500)]
+    outsiders = [f"{prose(150, 1)} {prose(50, seed)}" for seed in range(10, 30)]
+    found = by_id(near_duplicate_groups(documents(spark, enumerate(group + outsiders))))
+
+    assert [found[key]["component_id"] for key in range(1520)] == [0] * 1500 + list(range(1500, 1520))
+    assert 1500 <= dealt[0].count() < 3 * 1500
+
+
 def test_signatures_agree_as_often_as_the_binomial_bound_assumes():
     similarity = Similarity()
     for size in (8, 200, 3000):
@@ -76,7 +89,8 @@ def test_contraction_finds_the_components_of_a_chain_and_a_star(spark):
 def test_awkward_rows_keep_their_columns(spark):
     text = prose(80, 1)
     rows = [(1, text), (1, text), (2, text + " more"), (3, "a"), (3, "b"), (None, text), (4, None), (5, None), (6, " ")]
-    kept = rows_of(drop_near_duplicates(with_clashing_columns(documents(spark, rows), "kept", "component_id", "tokens")))
+    docs = with_clashing_columns(documents(spark, rows), "kept", "component_id", "tokens")
+    kept = rows_of(drop_near_duplicates(docs))
 
     assert sorted((row["doc_id"] or 0, row["text"]) for row in kept) == [(0, text), rows[0], rows[4], *rows[6:]]
     assert all(row["kept"] == row["row"] == row["dotted.name"] == "mine" for row in kept)
