@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK,
 
     While there are more than ``links_per_task`` links, every node merges into the neighbour (or itself) with the
     smallest hash. That removes a fixed share of the nodes each time, even on a long chain. What is left then fits
-    in one task.
+    in one task. The first time, nodes merge only towards ``other_id``, so links that all point to one node go at once.
     """
     links = materialized(links.select("doc_id", "other_id").where("doc_id != other_id"))
     if links.count() <= links_per_task:
@@ -45,7 +45,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK,
 
     ends = F.array("doc_id", "other_id")
     nearby = links.select(F.explode(ends).alias("node"), ends.alias("ends")).withColumn("near", F.explode("ends"))
-    hub = F.min_by("near", F.xxhash64(F.lit(depth), "near"))
+    backwards = F.lit(depth == 0) & (F.col("near") == F.col("ends")[0])
+    hub = F.min_by("near", F.struct(backwards, F.xxhash64(F.lit(depth), "near")))
     hubs = nearby.groupBy("node").agg(hub.alias("hub"))
     # A merged node takes its smallest member's id, so that the smallest id of a component survives to the end.
     smallest = hubs.groupBy("hub").agg(F.min("node").alias("merged"))

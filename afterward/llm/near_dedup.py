@@ -63,10 +63,11 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
     places = F.ceil(F.octet_length("text") / BYTES_PER_PLACE)
     probes = materialized(shared.join(needed, "doc_id").withColumn("places", places))
 
-    known = connected_components(_links_to_heads(probes, similarity))
-    tiles = _tiles(materialized(_buckets(_with_component(probes, known), similarity)), block_size)
-    links = _links_in_tiles(tiles, probes, similarity).union(known).union(copies)
-    grouped = _with_component(sketches.select("doc_id", "n_shingles"), connected_components(links))
+    headed = _with_component(probes, connected_components(_links_to_heads(probes, similarity)))
+    tiles = _tiles(materialized(_buckets(headed, similarity)), block_size)
+    merged = connected_components(_links_in_tiles(tiles, probes, similarity))
+    originals = _followed(headed.select("doc_id", "component_id"), merged)
+    grouped = _with_component(sketches.select("doc_id", "n_shingles"), originals.union(_followed(copies, originals)))
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
@@ -74,12 +75,18 @@ def _with_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     return docs.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _followed(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Move each member on to the component that the first document of its own has joined, if it has."""
+    moved = lookup(members, components.toDF("component_id", "joined"), "component_id")
+    return moved.select("doc_id", F.coalesce("joined", "component_id").alias("component_id"))
+
+
 def _copies(sketches: DataFrame) -> DataFrame:
-    """A link from each document to the first one with the same shingle set."""
+    """Each document whose shingle set an earlier one has, with the first of those as its ``component_id``."""
     sets = sketches.select("doc_id", "set_digest")
-    firsts = sets.groupBy("set_digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("holders"))
+    firsts = sets.groupBy("set_digest").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("holders"))
     linked = lookup(sets, firsts.where("holders > 1"), "set_digest", "inner")
-    return linked.where("doc_id != other_id").select("doc_id", "other_id")
+    return linked.where("doc_id != component_id").select("doc_id", "component_id")
 
 
 def _shared_tokens(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -223,7 +230,7 @@ def _candidates_in_tile(tile: pa.Table, min_matches: int) -> pa.Table:
 
 
 def _confirmed_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Enough confirmed links to connect the components that all of the tile's true pairs connect."""
+    """Links between components, enough to connect those that all of the tile's true pairs connect."""
     ids = python_values(tile["doc_id"])
     component = dict(zip(ids, python_values(tile["component_id"])))
     shingles = dict(zip(ids, map(similarity.shingles, python_values(tile["text"]))))
@@ -233,6 +240,6 @@ def _confirmed_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
             apart = sets.find(component[one]) != sets.find(component[other])
             if apart and similarity.holds(shingles[one], shingles[other]):
                 sets.union(component[one], component[other])
-                links.append((one, other))
+                links.append((component[one], component[other]))
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})

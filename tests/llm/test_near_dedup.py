@@ -80,8 +80,9 @@ def test_signatures_agree_as_often_as_the_binomial_bound_assumes():
     assert similarity.min_matches == 71
 
 
-def test_contraction_finds_the_components_of_a_chain_and_a_star(spark):
+def test_contraction_finds_the_components_of_a_chain_and_of_stars(spark):
     links = [*((node, node + 1) for node in range(150)), *((500, leaf) for leaf in range(300, 360)), (-1, -2), (-2, -1)]
+    links += [(leaf, 700) for leaf in range(600, 800)]
     found = connected_components(small_table(spark, links, LINKS), links_per_task=30)
     assert dict(found.collect()) == smallest_reachable({node for link in links for node in link}, links)
 
