@@ -58,11 +58,11 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     turns_per_segment: int = 256,
 ) -> DataFrame:
-    """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, segment, formatted, loss_spans``.
+    """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, segment, whole, formatted, loss_spans``.
 
     ``loss_spans`` are the code points of ``formatted`` that hold the texts of the trained roles. A conversation
-    is one row, unless it has more than ``turns_per_segment`` turns: then it continues in further segments, which
-    are built apart and whose concatenation is the whole conversation.
+    is one ``whole`` row, unless it has more than ``turns_per_segment`` turns: then it continues in further
+    segments, which are built apart and whose concatenation is the conversation.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. Repeated rows all count. A null role or
     text is empty, rows without a ``conv_id`` form one conversation, other columns are ignored, and an empty
@@ -77,11 +77,12 @@ def format_conversations(
     )
     order = rows.columns[1:]
     ordered = F.sort_array(F.collect_list(F.struct(*order)))
-    segments = _with_segments(rows, order, turns_per_segment).groupBy("conv_id", "segment").agg(ordered.alias("turns"))
+    segment = ("conv_id", "segment", "whole")
+    segments = _with_segments(rows, order, turns_per_segment).groupBy(*segment).agg(ordered.alias("turns"))
     parts = F.flatten(F.transform(_blocks(F.col("turns")), lambda block: _parts(block, template, trained_roles)))
     formatted = F.array_join(F.transform("parts", lambda part: F.concat(part.lead, part.text, part.trail)), "")
     return segments.withColumn("parts", parts).select(
-        "conv_id", "segment", formatted.alias("formatted"), _loss_spans(F.col("parts")).alias("loss_spans")
+        *segment, formatted.alias("formatted"), _loss_spans(F.col("parts")).alias("loss_spans")
     )
 
 
@@ -105,14 +106,14 @@ def text_under_loss(formatted: Column, loss_spans: Column, template: ChatTemplat
 def _with_segments(rows: DataFrame, order: Sequence[str], turns_per_segment: int) -> DataFrame:
     """Only the turns of long conversations need numbering, which is spread over many tasks."""
     long = rows.groupBy("conv_id").count().where(F.col("count") > turns_per_segment).select("conv_id")
-    first_segment = F.lit(0).cast("bigint")
+    undivided = {"segment": F.lit(0).cast("bigint"), "whole": F.lit(True)}
     if long.isEmpty():
-        return rows.withColumn("segment", first_segment)
+        return rows.withColumns(undivided)
     long = materialized(long)
-    short = lookup(rows, long, "conv_id", "left_anti", match_null=True).withColumn("segment", first_segment)
+    short = lookup(rows, long, "conv_id", "left_anti", match_null=True).withColumns(undivided)
     numbered = number_rows(lookup(rows, long, "conv_id", "left_semi", match_null=True), order, ["conv_id"])
-    segment = F.expr(f"position div {turns_per_segment}")
-    return short.unionByName(numbered.withColumn("segment", segment).drop("position"))
+    divided = {"segment": F.expr(f"position div {turns_per_segment}"), "whole": F.lit(False)}
+    return short.unionByName(numbered.withColumns(divided).drop("position"))
 
 
 def _blocks(turns: Column) -> Column:

@@ -55,26 +55,28 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     A digest needs its whole input in one value, so unlike the formatting this needs each conversation to fit in one.
     """
-    formatted = F.col("formatted")
-    segments = format_conversations(turns).withColumn("turns", parse_turns(formatted))
+
+    def digests(lines: Column, loss: Column) -> Column:
+        return F.struct(
+            F.sha2(lines, 256).alias("turns_sha256"),
+            F.length(loss).cast("bigint").alias("loss_chars"),
+            F.sha2(loss, 256).alias("loss_sha256"),
+        )
+
+    formatted, whole = F.col("formatted"), F.col("whole")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    read_back = F.struct(
-        "segment", F.array_join(lines, "").alias("lines"), text_under_loss(formatted, F.col("loss_spans")).alias("loss")
-    )
+    read_back = {"lines": F.array_join(lines, ""), "loss": text_under_loss(formatted, F.col("loss_spans"))}
+    segments = format_conversations(turns).withColumn("turns", parse_turns(formatted)).withColumns(read_back)
+    # Only conversations of several segments are shuffled again as text.
     conversations = segments.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
-        F.sort_array(F.collect_list(read_back)).alias("segments"),
-    )
-    loss = F.array_join("segments.loss", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("segments.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.max(F.when(whole, digests(F.col("lines"), F.col("loss")))).alias("digests"),
+        F.sort_array(F.collect_list(F.when(~whole, F.struct("segment", *read_back)))).alias("segments"),
     )
+    joined = digests(*(F.array_join(f"segments.{name}", "") for name in read_back))
+    digested = conversations.withColumn("digests", F.coalesce("digests", joined))
+    return digested.select("conv_id", "n_turns", "digests.*", "formatted_chars")
 
 
 def stored_tokens(
