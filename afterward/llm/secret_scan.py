@@ -55,12 +55,18 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, significan
 def fit_cutoffs(docs: DataFrame, false_discovery_rate: float, significance: float) -> dict[tuple[str, int], float]:
     """The p-value that a token needs, by encoding and length band. Only a histogram of fixed size is collected."""
 
-    def tested(long_runs: list[str]) -> Iterator[tuple]:
-        for run in long_runs:
+    def long_runs(texts: list[str]) -> list[tuple]:
+        found = [([],) for _ in texts]
+        for row, run in _matches(texts, pa.array(texts, pa.large_string()), LONG_RUN):
+            found[row][0].append(run[0])
+        return found
+
+    def tested(runs: list[str]) -> Iterator[tuple]:
+        for run in runs:
             yield ([(*stratum, min(int(p * _BINS), _BINS - 1)) for _, stratum, p in _tested_tokens(run)],)
 
-    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LONG_RUN), 0)).alias("text")).distinct()
-    tokens = annotate(runs, "tokens array<struct<encoding: string, band: int, bin: int>>", tested)
+    runs = annotate(docs.select("text"), "runs array<string>", long_runs).select(F.explode("runs").alias("text"))
+    tokens = annotate(runs.distinct(), "tokens array<struct<encoding: string, band: int, bin: int>>", tested)
     counts = tokens.select(F.inline("tokens")).groupBy("encoding", "band", "bin").count()
     histograms = defaultdict(lambda: np.zeros(_BINS))
     for encoding, band, place, count in counts.collect():
@@ -91,20 +97,19 @@ def _tested_tokens(run: str) -> Iterator[tuple[tuple[int, int], tuple[str, int],
             yield (start, end), (encoding, int(2 * log2(len(token)))), randomness(token, encoding)
 
 
-def _scan(texts: list[str], cutoffs: Mapping[tuple[str, int], float]) -> Iterator[tuple]:
-    column = pa.array(texts, pa.large_string())
+def _matches(texts: list[str], column: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
+    """Arrow's automaton quickly finds the few texts of the column that need the slower search for offsets."""
+    for row in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
+        yield from ((row, match) for match in re.finditer(pattern, texts[row], re.ASCII))
 
-    def matches(pattern: str) -> Iterator[tuple[int, re.Match]]:
-        # Arrow's automaton quickly finds the few texts that need the slower search for offsets.
-        for row in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
-            yield from ((row, match) for match in re.finditer(pattern, texts[row], re.ASCII))
 
-    found = defaultdict(list)
+def _scan(texts: list[str], cutoffs: Mapping[tuple[str, int], float]) -> Iterator[tuple]:
+    column, found = pa.array(texts, pa.large_string()), defaultdict(list)
     for kind, (pattern, min_length) in PATTERNS.items():
-        for row, match in matches(pattern):
+        for row, match in _matches(texts, column, pattern):
             if len(match[1]) >= min_length:
                 found[row].append((kind, *match.span(1)))
-    for row, run in matches(LONG_RUN):
+    for row, run in _matches(texts, column, LONG_RUN):
         for (start, end), stratum, p in _tested_tokens(run[0]):
             if p >= cutoffs[stratum]:
                 found[row].append((RANDOM, run.start() + start, run.start() + end))
