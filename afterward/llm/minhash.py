@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 from math import comb
 
@@ -31,7 +32,7 @@ class Similarity:
         if self.min_matches < 1:
             raise ValueError("too few coordinates for this similarity and miss probability")
 
-    @property
+    @cached_property
     def min_matches(self) -> int:
         """The number of equal coordinates that makes a pair worth comparing, from the binomial distribution."""
         share, n = self.min_percent / 100, self.coordinates
@@ -44,12 +45,14 @@ class Similarity:
         hashes = np.sort(window_hashes(words, max(1, min(len(words), self.shingle_words))))
         return hashes[np.concatenate((hashes[1:] != hashes[:-1], [True]))] if words else hashes
 
-    def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """Whether two whole, non-empty shingle sets are near copies."""
-        if 100 * min(len(one), len(other)) < self.min_percent * max(len(one), len(other)):
-            return False
-        shared = int(np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one))
-        return 100 * shared >= self.min_percent * (len(one) + len(other) - shared)
+    def suffices(self, shared: int | np.ndarray, both_sizes: int | np.ndarray) -> bool | np.ndarray:
+        """Whether two sets of these sizes together, which have ``shared`` shingles in common, are near copies."""
+        return 100 * shared >= self.min_percent * (both_sizes - shared)
+
+    def holds(self, one: str, other: str) -> bool:
+        """Whether two texts that have words are near copies."""
+        sets = self.shingles(one), self.shingles(other)
+        return self.suffices(len(np.intersect1d(*sets, assume_unique=True)), sum(map(len, sets)))
 
     def sketches(self, texts: list[str]) -> Iterator[tuple]:
         """Per text, the columns of ``SKETCH``.
@@ -69,3 +72,22 @@ class Similarity:
             firsts = np.array([at + (multipliers * keys[at : at + _SHINGLES_PER_STEP]).argmin(axis=1) for at in starts])
             first = firsts[(multipliers.T * keys[firsts]).argmin(axis=0), each] if len(firsts) > 1 else firsts[0]
             yield len(shingles), xxh3_128_digest(shingles), (shingles[first] ^ salts).view(np.int64)
+
+
+class ShingleSets:
+    """The whole shingle sets of some texts, as bit sets over the shingles that more than one of them has."""
+
+    def __init__(self, similarity: Similarity, texts: list[str]):
+        sets = list(map(similarity.shingles, texts))
+        self._similarity, self._sizes = similarity, np.array(list(map(len, sets)))
+        _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        is_shared, words = holders[shingle] > 1, np.count_nonzero(holders > 1) // 64 + 1
+        text = np.repeat(np.arange(len(sets)), self._sizes)[is_shared]
+        bit = (np.cumsum(holders > 1) - 1)[shingle[is_shared]]
+        self._bits = np.zeros((len(sets), words), np.uint64)
+        np.add.at(self._bits.ravel(), text * words + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
+
+    def near_copies(self, text: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other texts that are near copies of the one, all given by position."""
+        shared = np.bitwise_count(self._bits[others] & self._bits[text]).sum(axis=1, dtype=np.int64)
+        return others[self._similarity.suffices(shared, self._sizes[others] + self._sizes[text])]

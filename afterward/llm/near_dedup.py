@@ -9,7 +9,8 @@
    already connected, that meet in a rarer list, or that can no longer reach ``min_matches``. A group that fills
    many lists meets all their other members at once.
 
-Every link is confirmed on the whole shingle sets. Step 4 only saves work; step 5 covers every pair that is left.
+Every link is confirmed on the whole shingle sets. Step 4 only saves work; step 5 covers every pair that is left,
+and no pair leaves its tile unless it joins two components.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from afterward.llm.components import LINKS, DisjointSets, connected_components
 from afterward.llm.ids import id_filter, one_row_per_id
-from afterward.llm.minhash import SKETCH, Similarity
+from afterward.llm.minhash import SKETCH, ShingleSets, Similarity
 from afterward.llm.tasks import annotate, python_values, slices, whole_text
 from afterward.operators.joins import lookup
 from afterward.sources.scratch import materialized
@@ -31,7 +32,7 @@ BLOCK_SIZE = 512
 BYTES_PER_PLACE = 8192
 TILE = ("token", "host", "probing", "probed")
 # A list that holds this share of a component stands for the whole of it.
-POOLED_SHARE = 1 / 8
+POOLED_SHARE = 1 / 64
 LISTS_PER_STEP = 32
 
 
@@ -65,7 +66,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
 
     headed = _with_component(probes, connected_components(_links_to_heads(probes, similarity)))
     tiles = _tiles(materialized(_buckets(headed, similarity)), block_size)
-    merged = connected_components(_links_in_tiles(tiles, probes, similarity))
+    filled = lookup(tiles, probes.select("doc_id", "tokens", "text"), "doc_id", "inner").groupBy(*TILE)
+    merged = connected_components(filled.applyInArrow(lambda tile: _links_in_tile(tile, similarity), LINKS))
     originals = _followed(headed.select("doc_id", "component_id"), merged)
     grouped = _with_component(sketches.select("doc_id", "n_shingles"), originals.union(_followed(copies, originals)))
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -107,7 +109,7 @@ def _shared_tokens(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _prefix_postings(probes: DataFrame, similarity: Similarity, *columns: str) -> DataFrame:
     prefix = F.slice("tokens", 1, F.size("tokens") - similarity.min_matches + 1)
-    return probes.select("doc_id", *columns, F.posexplode(prefix).alias("position", "token"))
+    return probes.select("doc_id", *columns, F.explode(prefix).alias("token"))
 
 
 def _links_to_heads(probes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -120,8 +122,8 @@ def _links_to_heads(probes: DataFrame, similarity: Similarity) -> DataFrame:
     def confirmed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, others in batches:
             for part in slices(texts):
-                sets = (map(similarity.shingles, python_values(side[part])) for side in (texts, others))
-                yield pa.array(list(map(similarity.holds, *sets)), pa.bool_())
+                sides = (python_values(side[part]) for side in (texts, others))
+                yield pa.array(list(map(similarity.holds, *sides)), pa.bool_())
 
     postings = _prefix_postings(probes, similarity, "weight")
     heads = postings.groupBy("token").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("other_id"))
@@ -136,8 +138,8 @@ def _links_to_heads(probes: DataFrame, similarity: Similarity) -> DataFrame:
 def _buckets(probes: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of the prefix lists that span several components, by ``token`` and ``host``.
 
-    A list's host is its largest component, and the other members are guests. Where the list stands for its whole
-    host, it keeps only the guests. They meet the host in a bucket without a token, which all such lists share.
+    A list's host is its largest component, and the other members are guests. The lists that stand for one whole
+    host have much the same members, so they are pooled in one bucket without a token.
     """
     members = probes.select("doc_id", "component_id", "places")
     postings = _prefix_postings(probes, similarity, "component_id", "places")
@@ -152,11 +154,11 @@ def _buckets(probes: DataFrame, similarity: Similarity) -> DataFrame:
     lists = lookup(lists, members.groupBy(F.col("component_id").alias("host")).count(), "host", "inner")
     lists = materialized(lists.withColumn("pooled", F.col("hosted") >= POOLED_SHARE * F.col("count")))
 
-    is_guest, pooled = F.col("component_id") != F.col("host"), F.col("pooled")
-    in_list = F.when(~pooled | (is_guest & (F.col("components") > 2)), F.struct("token", "position"))
-    in_pool = F.when(pooled & is_guest, F.expr("named_struct('token', bigint(NULL), 'position', 0)"))
-    listed = lookup(postings, lists, "token", "inner").select(
-        *members.columns, "host", F.inline(F.array_compact(F.array(in_list, in_pool)))
+    pooled = F.col("pooled")
+    listed = (
+        lookup(postings, lists, "token", "inner")
+        .where(~pooled | (F.col("component_id") != F.col("host")))
+        .select(*members.columns, "host", F.when(~pooled, F.col("token")).alias("token"))
     )
     pools = lists.where(pooled).select("host").distinct()
     hosts = lookup(members.withColumn("host", F.col("component_id")), pools, "host", "left_semi")
@@ -166,51 +168,50 @@ def _buckets(probes: DataFrame, similarity: Similarity) -> DataFrame:
 def _tiles(buckets: DataFrame, block_size: int) -> DataFrame:
     """Deal the members of each bucket to tiles that cover its unconnected pairs.
 
-    Guests fill the early blocks and the host the late ones, which need not meet each other. Nor need the guests of
-    a pool, who do so in their lists.
+    Guests fill the early blocks and the host the late ones, which need not meet each other.
     """
-    in_host, is_pool = F.col("component_id") == F.col("host"), F.isnull("token")
+    in_host = F.col("component_id") == F.col("host")
     sizes = buckets.groupBy("token", "host").agg(
-        F.sum("position").alias("position"),
-        F.bit_xor(F.xxhash64("doc_id", F.when(is_pool, F.col("host")))).alias("members"),
-        F.ceil(F.sum(F.when(in_host, 0).otherwise(F.col("places"))) / block_size).alias("early"),
-        F.ceil(F.sum(F.when(in_host, F.col("places")).otherwise(0)) / block_size).alias("late"),
+        F.ceil(F.sum(F.when(~in_host, F.col("places"))) / block_size).alias("early"),
+        F.ceil(F.sum(F.when(in_host, F.col("places"))) / block_size).alias("late"),
     )
-    # Lists with the same members hold the same pairs, which all meet in the rarest of them.
-    rarest = F.min(F.struct("position", "token", "host", "early", "late"))
-    sizes = sizes.groupBy("members").agg(rarest.alias("bucket")).select("bucket.*")
-
     early, late, draw = F.col("early"), F.col("late"), F.xxhash64("doc_id")
-    met = F.sequence(F.when(is_pool & ~in_host, early).otherwise(0), F.when(in_host, early).otherwise(early + late) - 1)
-    dealt = lookup(buckets.drop("position"), sizes, ["token", "host"], "inner", match_null=True).select(
+    dealt = lookup(buckets, sizes, ["token", "host"], "inner", match_null=True).select(
         *("doc_id", "component_id", "token", "host"),
         F.when(in_host, early + F.pmod(draw, late)).otherwise(F.pmod(draw, early)).alias("block"),
-        F.explode(met).alias("met"),
+        F.explode(F.sequence(F.lit(0), F.when(in_host, early).otherwise(early + late) - 1)).alias("met"),
     )
     return dealt.withColumns({"probing": F.least("block", "met"), "probed": F.greatest("block", "met")}).drop("met")
 
 
-def _links_in_tiles(tiles: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Texts travel only for documents that have a candidate, and only once per tile."""
-    schema = ", ".join([*(f"{name} bigint" for name in (*TILE, "doc_id", "component_id")), "candidates array<bigint>"])
-    min_matches = similarity.min_matches
-    with_tokens = lookup(tiles, probes.select("doc_id", "tokens"), "doc_id", "inner")
-    candidates = with_tokens.groupBy(*TILE).applyInArrow(lambda tile: _candidates_in_tile(tile, min_matches), schema)
-    with_texts = lookup(candidates, probes.select("doc_id", "text"), "doc_id", "inner")
-    return with_texts.groupBy(*TILE).applyInArrow(lambda tile: _confirmed_in_tile(tile, similarity), LINKS)
+def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Links between components, enough to connect those that all of the tile's true pairs connect."""
+    candidates, sets, links = dict(_candidates(tile, similarity.min_matches)), DisjointSets(), []
+    if candidates:
+        involved = np.unique(np.concatenate([list(candidates), *candidates.values()]))
+        whole_sets = ShingleSets(similarity, python_values(tile["text"].take(involved)))
+        components = tile["component_id"].to_numpy()[involved]
+        for probe, others in candidates.items():
+            probe, others = np.searchsorted(involved, probe), np.searchsorted(involved, others)
+            own = int(components[probe])
+            for other in set(components[whole_sets.near_copies(probe, others)].tolist()):
+                if sets.find(own) != sets.find(other):
+                    sets.union(own, other)
+                    links.append((own, other))
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})
 
 
-def _candidates_in_tile(tile: pa.Table, min_matches: int) -> pa.Table:
-    """The tile's documents that are in a pair with ``min_matches`` collisions; one of a pair lists the other."""
+def _candidates(tile: pa.Table, min_matches: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of the probing block, each with the rows of the probed block that it collides with often enough."""
     token, _, probing, probed = (tile[name][0].as_py() for name in TILE)
-    ids, components, blocks = (tile[name].to_numpy() for name in ("doc_id", "component_id", "block"))
+    components, blocks = tile["component_id"].to_numpy(), tile["block"].to_numpy()
     tokens = tile["tokens"].combine_chunks()
     bounds = np.concatenate(([0], np.cumsum(tokens.value_lengths().to_numpy())))
     distinct, lists = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
     posted = np.zeros((len(distinct), len(tile)), bool)
     posted[lists, np.repeat(np.arange(len(tile)), np.diff(bounds))] = True
 
-    candidates, involved = [ids[:0]] * len(tile), np.zeros(len(tile), bool)
     for probe in np.flatnonzero(blocks == probing):
         own = lists[bounds[probe] : bounds[probe + 1]]
         at = 0 if token is None else int((distinct[own] == token).argmax())
@@ -223,23 +224,4 @@ def _candidates_in_tile(tile: pa.Table, min_matches: int) -> pa.Table:
             in_reach = matches + len(own) - at >= min_matches
             others, matches = others[in_reach], matches[in_reach]
         if len(others):
-            candidates[probe] = ids[others[np.argsort(-matches)]]
-            involved[others] = involved[probe] = True
-    listed = pa.array(candidates, pa.list_(pa.int64()))
-    return tile.select([*TILE, "doc_id", "component_id"]).append_column("candidates", listed).filter(involved)
-
-
-def _confirmed_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links between components, enough to connect those that all of the tile's true pairs connect."""
-    ids = python_values(tile["doc_id"])
-    component = dict(zip(ids, python_values(tile["component_id"])))
-    shingles = dict(zip(ids, map(similarity.shingles, python_values(tile["text"]))))
-    sets, links = DisjointSets(), []
-    for one, candidates in zip(ids, python_values(tile["candidates"])):
-        for other in candidates.tolist():
-            apart = sets.find(component[one]) != sets.find(component[other])
-            if apart and similarity.holds(shingles[one], shingles[other]):
-                sets.union(component[one], component[other])
-                links.append((component[one], component[other]))
-    ends = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})
+            yield probe, others
