@@ -9,13 +9,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # A task works on about this much text at a time, whatever the size of its partition.
 SLICE_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python just under a slice at a time, unless the session has chosen a size.
+
+    Its default batches are sixteen times as large, and both the JVM and the worker hold them outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 15 // 16)
 
 
 def whole_text(name: str = "text") -> Column:
@@ -35,6 +45,7 @@ def annotate(
 
     Only the text travels to Python; all other columns stay in the JVM.
     """
+    use_small_batches(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     row_type = to_arrow_type(struct)
 

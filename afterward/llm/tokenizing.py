@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from afterward.llm.tasks import binary_array, python_values
+from afterward.llm.tasks import binary_array, python_values, use_small_batches
 
 CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 64
@@ -33,6 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], "CachingTokenizer"]:
     """A function that gives a task its worker's tokenizer. Only the submitting machine needs the file."""
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
     def of_this_worker() -> CachingTokenizer:
