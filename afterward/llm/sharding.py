@@ -7,11 +7,13 @@ so nothing is sorted by a random key, and the result does not depend on the layo
 
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterward.llm.tasks import unused_name
-from afterward.operators.ordering import running_totals
+from afterward.operators.joins import lookup
+from afterward.operators.ordering import number_rows, running_totals
+from afterward.sources.scratch import materialized
 
 FEISTEL_ROUNDS = 6
 
@@ -20,20 +22,19 @@ def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame
     """Add ``shard`` and ``slot`` (gapless from 0), replacing such columns. Row counts are at most one apart.
 
     Every row gets a place of its own, whatever its text. Rows without an id are numbered first, and rows that
-    share an id in the order of their texts' hashes. An empty table gives an empty table.
+    share an id in the order of their texts' hashes, by many tasks if they are many. An empty table gives an empty
+    table.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    # As a struct, a null id equals itself in a plain join, whose partitioning the window below can reuse.
-    key, first, place = unused_name(), unused_name(), unused_name()
+    first, repeat, place = unused_name(), unused_name(), unused_name()
     counts = running_totals(docs.groupBy("doc_id").count(), ["doc_id"], {"rows": F.col("count")})
-    firsts = counts.select(F.struct("doc_id").alias(key), (F.col("rows_so_far") - F.col("count")).alias(first))
-    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("text"))) - 1
-    keyed = docs.withColumn(key, F.struct("doc_id"))
-    numbered = keyed.join(firsts, key).withColumn(place, F.col(first) + among_repeats)
-    shuffled = numbered.withColumn(place, permuted(F.col(place), docs.count(), seed))
+    firsts = counts.select("doc_id", (F.col("rows_so_far") - F.col("count")).alias(first))
+    rows = _number_repeats(docs, counts.where("count > 1").select("doc_id"), repeat)
+    numbered = lookup(rows, firsts, "doc_id", "inner", match_null=True)
+    shuffled = numbered.withColumn(place, permuted(F.col(first) + F.col(repeat), docs.count(), seed))
     located = {"shard": (F.col(place) % shards).cast("int"), "slot": _quotient(F.col(place), shards)}
-    return shuffled.withColumns(located).drop(key, first, place)
+    return shuffled.withColumns(located).drop(first, repeat, place)
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
@@ -70,5 +71,16 @@ def permuted(number: Column, count: int, seed: int) -> Column:
     return F.aggregate(F.lit(list(range(FEISTEL_ROUNDS))), number.cast("bigint"), feistel_round, walk)
 
 
+def _number_repeats(docs: DataFrame, repeated: DataFrame, name: str) -> DataFrame:
+    """Number the rows of each id from 0. Only those of the ``repeated`` ids are sorted, in ranges of even size."""
+    if repeated.isEmpty():
+        return docs.withColumn(name, F.lit(0))
+    alone, together = (lookup(docs, repeated, "doc_id", how, match_null=True) for how in ("left_anti", "left_semi"))
+    # The serial lets a range end among equal rows. It is stored, so a task that runs again sees the same one.
+    boxed = together.select("doc_id", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial"))
+    numbered = number_rows(materialized(boxed), [F.xxhash64("row.text"), "serial"], ["doc_id"], name)
+    return alone.withColumn(name, F.lit(0)).union(numbered.select("row.*", name))
+
+
 def _quotient(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor))

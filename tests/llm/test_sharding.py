@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from afterward.llm import queries
 from afterward.llm.sharding import assign_shards, permuted, write_shards
+from afterward.operators import ordering
 from tests.llm.support import by_id, documents, rows_of, runs_no_python, with_clashing_columns
 
 
@@ -59,3 +60,16 @@ def test_awkward_rows_are_found_in_the_file_and_row_that_their_slot_names(spark,
         (path,) = (tmp_path / f"shards/shard={row.pop('shard')}/part={row['slot'] // 5}").glob("*.parquet")
         assert pq.ParquetFile(path).read().to_pylist()[row["slot"] % 5] == row
     assert rows_of(assign_shards(docs.limit(0))) == []
+
+
+@pytest.mark.parametrize("crowded_id", ["NULL", "7"])
+def test_an_id_that_fills_a_third_of_the_table_is_numbered_by_many_tasks(spark, configure, monkeypatch, crowded_id):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored, checkpointed = [], ordering.checkpointed
+    monkeypatch.setattr(ordering, "checkpointed", lambda rows: stored.append(checkpointed(rows)) or stored[-1])
+    docs = spark.range(9000).selectExpr(f"if(id < 3000, {crowded_id}, id) AS doc_id", "'same' AS text")
+    found = rows_of(assign_shards(docs))
+
+    assert sorted(row["slot"] * 16 + row["shard"] for row in found) == list(range(9000))
+    rows_per_task = Counter(row["_range"] for row in rows_of(stored[-1]))
+    assert rows_per_task.total() == 3000 and max(rows_per_task.values()) < 750
