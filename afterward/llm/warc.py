@@ -9,12 +9,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterward.llm.tasks import SLICE_BYTES, new_file, open_file, python_values, row_batcher, slices, whole_text
 from afterward.llm.warc_records import Gap, Record, encode_record, salvage
 from afterward.operators.joins import lookup
+from afterward.session import shuffle_partitions
 from afterward.sources.files import full_uri
 from afterward.sources.scratch import materialized
 
@@ -23,6 +24,7 @@ ENTRIES = (
     "file string, offset bigint, length bigint, problem string, record_type string, page_id bigint, url string, "
     "refers_to bigint, stated_bytes bigint, stated_digest string, payload binary"
 )
+SPLIT_BYTES = 2**27
 
 
 def write_archives(
@@ -78,30 +80,56 @@ def write_archives(
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
-def scan_archives(spark: SparkSession, location: str) -> DataFrame:
-    """One row per record or gap of each ``.warc`` and ``.warc.gz`` file under the location, streamed file by file.
+def scan_archives(spark: SparkSession, location: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """A stored table with one row per record or gap of each ``.warc`` and ``.warc.gz`` file under the location.
 
     ``offset`` and ``length`` are bytes of the file. A gap has a ``problem`` and no other values. ``stated_bytes``
     and ``stated_digest`` are what the headers say of the full payload, which a revisit record does not carry.
+
+    A large file is read by many tasks, in splits of ``split_bytes``. Each finds its first record by the same search
+    that follows damage. An empty file gives no rows.
     """
-    to_batches = row_batcher(ENTRIES)
+    schema = f"split bigint, {ENTRIES}"
+    to_batches = row_batcher(schema)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for path in chain.from_iterable(python_values(batch["path"]) for batch in batches):
-            with BufferedReader(open_file(quote(path, safe=":/@")), SLICE_BYTES) as source:
-                yield from ((path, found.offset, found.length, *_described(found)) for found in salvage(source))
+        for batch in batches:
+            for path, split in zip(python_values(batch["path"]), python_values(batch["split"])):
+                with BufferedReader(open_file(quote(path, safe=":/@")), SLICE_BYTES) as source:
+                    for found in salvage(source, split, split + split_bytes):
+                        yield split, path, found.offset, found.length, *_described(found)
 
     files = spark.read.load(location, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return files.select("path").mapInArrow(lambda batches: to_batches(entries(batches)), ENTRIES)
+    (total_bytes,) = files.select(F.zeroifnull(F.sum("length"))).first()
+    firsts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    splits = files.where("length > 0").select("path", F.explode(firsts).alias("split"))
+    spread = splits.repartition(max(shuffle_partitions(spark), total_bytes // SPLIT_BYTES))
+    found = materialized(spread.mapInArrow(lambda batches: to_batches(entries(batches)), schema))
+    return _without_overlaps(found).drop("split")
 
 
-def salvage_archives(spark: SparkSession, location: str, quarantine_log: str) -> DataFrame:
+def salvage_archives(
+    spark: SparkSession, location: str, quarantine_log: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """The sound records of ``scan_archives``. Each gap's file, place and problem go to a new Parquet table."""
-    entries = materialized(scan_archives(spark, location))
+    entries = scan_archives(spark, location, split_bytes)
     entries.where("problem IS NOT NULL").select("file", "offset", "length", "problem").write.parquet(quarantine_log)
     return entries.where("problem IS NULL").drop("problem")
 
 
+def _without_overlaps(entries: DataFrame) -> DataFrame:
+    """Drop what a split found inside a record of an earlier split, as it does if that record holds an archive."""
+    extents = entries.groupBy("file", "split").agg(
+        F.min("offset").alias("first"), F.max(F.col("offset") + F.col("length")).alias("end")
+    )
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    overlaps = extents.withColumn("covered", F.max("end").over(earlier)).where("first < covered").drop("first", "end")
+    if overlaps.isEmpty():
+        return entries
+    marked = entries.join(materialized(overlaps), ["file", "split"], "left")
+    return marked.where(F.col("offset") >= F.zeroifnull("covered")).drop("covered")
+
+
 def _described(found: Record | Gap) -> tuple:
     if isinstance(found, Gap):
         return found.problem, *[None] * 7

@@ -69,27 +69,36 @@ def encode_record(
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def salvage(source: BinaryIO, starts: re.Pattern = RECORD_START) -> Iterator[Record | Gap]:
+def salvage(
+    source: BinaryIO, first: int = 0, stop: int | None = None, starts: re.Pattern = RECORD_START
+) -> Iterator[Record | Gap]:
     """Read plain or gzipped records. After a failed check, go on at the next gzip member or version line.
 
     Records and gaps together cover the file. What a gzip member holds is reported with the member's place.
+
+    Given ``first`` and ``stop``, only the records that begin between them are read, each with the gap that follows
+    it. What lies before the first such record is left to the reader of the bytes before ``first``.
     """
-    size, at, gap = source.seek(0, SEEK_END), 0, None
-    while at < size:
+    size, at, gap, in_step = source.seek(0, SEEK_END), first, None, first == 0
+    stop = size if stop is None else min(stop, size)
+    while at < (horizon := size if in_step else stop):
         try:
             source.seek(at)
             is_member = starts is RECORD_START and source.read(len(GZIP_MAGIC)) == GZIP_MAGIC
             found, end = _read_member(source, at) if is_member else _read_record(source, at, size)
         except Damage as damage:
-            gap = gap or Gap(at, 0, str(damage))
-            at = _next_start(source, starts, at + 1, size)
+            if in_step and not gap:
+                gap = Gap(at, 0, str(damage))
+            at = _next_start(source, starts, at + 1, horizon)
             continue
+        if at >= stop:
+            break
         if gap:
             yield gap._replace(length=at - gap.offset)
         yield from found
-        at, gap = end, None
+        at, gap, in_step = end, None, True
     if gap:
-        yield gap._replace(length=size - gap.offset)
+        yield gap._replace(length=at - gap.offset)
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
@@ -118,7 +127,7 @@ def _read_member(source: BinaryIO, at: int) -> tuple[Iterator[Record | Gap], int
         if content.tell() > MAX_MEMBER_BYTES:
             raise Damage("the gzip member is too large")
     end = source.tell() - len(inflater.unused_data)
-    return (found._replace(offset=at, length=end - at) for found in salvage(content, VERSION_LINE)), end
+    return (found._replace(offset=at, length=end - at) for found in salvage(content, starts=VERSION_LINE)), end
 
 
 def _read_record(source: BinaryIO, at: int, size: int) -> tuple[list[Record], int]:

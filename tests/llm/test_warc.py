@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from afterward.llm import queries
-from afterward.llm.warc import salvage_archives, write_archives
+from afterward.llm.warc import salvage_archives, scan_archives, write_archives
 from afterward.llm.warc_records import Gap, Record, encode_record, salvage
 from afterward.sources.tables import small_table
 from tests.llm.support import by_id, prose, rows_of, with_clashing_columns
@@ -26,6 +26,7 @@ RECORDS = [
     for key, payload in enumerate(PAYLOADS)
 ]
 MEMBERS = [gzip.compress(record, mtime=0) for record in RECORDS]
+DAMAGE = st.floats(0, 1), st.integers(0, 900), st.binary(max_size=30)
 
 
 def salvaged(content: bytes) -> tuple[list[bytes], list[Gap]]:
@@ -36,7 +37,7 @@ def salvaged(content: bytes) -> tuple[list[bytes], list[Gap]]:
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.sampled_from([RECORDS, MEMBERS]), st.floats(0, 1), st.integers(0, 900), st.binary(max_size=30))
+@given(st.sampled_from([RECORDS, MEMBERS]), *DAMAGE)
 def test_records_that_damage_does_not_touch_are_recovered(parts, place, removed, inserted):
     content, bounds = b"".join(parts), pairwise([0, *accumulate(map(len, parts))])
     start = int(place * len(content))
@@ -45,6 +46,37 @@ def test_records_that_damage_does_not_touch_are_recovered(parts, place, removed,
     assert set(untouched) <= set(payloads) <= set(PAYLOADS)
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.sampled_from([RECORDS, MEMBERS]), *DAMAGE, st.integers(1, 3000))
+def test_splits_of_any_size_together_find_what_one_reader_finds(parts, place, removed, inserted, split_bytes):
+    whole = b"".join(parts)
+    start = int(place * len(whole))
+    content = whole[:start] + inserted + whole[start + removed :]
+    splits = [salvage(BytesIO(content), first, first + split_bytes) for first in range(0, len(content), split_bytes)]
+    assert [found for split in splits for found in split] == list(salvage(BytesIO(content)))
+
+
+@pytest.mark.parametrize("split_bytes", [97, len(RECORDS[0]), 5000])
+def test_a_split_that_begins_inside_an_archived_archive_adds_no_records(spark, tmp_path, split_bytes):
+    inner = b"".join([*RECORDS, *MEMBERS])
+    outer = encode_record(9, None, inner, len(inner), sha256(inner).hexdigest(), None, DATE)
+    files = {
+        "nested.warc": RECORDS[0] + outer + b"\0" * 700 + RECORDS[1] + outer,
+        "cut.warc.gz": b"".join(MEMBERS)[5:-5],
+        "empty.warc": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    entries = rows_of(scan_archives(spark, str(tmp_path), split_bytes))
+    places = [(row["file"].rpartition("/")[2], row["offset"], row["length"], row["payload"]) for row in entries]
+
+    assert sorted(places) == [
+        (name, found.offset, found.length, getattr(found, "payload", None))
+        for name in sorted(files)
+        for found in salvage(BytesIO(files[name]))
+    ]
+
+
 def test_a_header_that_runs_into_the_next_record_does_not_hide_it():
     for cut in range(1, len(RECORDS[0])):
         *_, last = salvage(BytesIO(RECORDS[0][:cut] + RECORDS[1]))
