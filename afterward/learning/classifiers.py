@@ -1,5 +1,7 @@
 """The three model families. Each fit returns a pipeline stage that adds the class probabilities."""
 
+from collections.abc import Collection, Iterator
+
 import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.classification import (
@@ -8,17 +10,23 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterward.functions.draws import DEFAULT_SEED
 from afterward.learning.logistic import Variant, fit_variants
 from afterward.learning.steps import PROBABILITIES, LogisticScore
 from afterward.learning.training_set import TrainingSet
+from afterward.sources.scratch import checkpointed
 
 OUTPUT_COLUMNS = {"probabilityCol": PROBABILITIES, "rawPredictionCol": "raw_scores", "predictionCol": "likeliest_class"}
 
 # Fully grown trees would grow with the data, so forests stop at this depth unless told otherwise.
 FOREST_DEPTH = 8
+TREES = 100
+# Trees are applied one on top of the other, so the plan is cut after this many.
+TREES_PER_PLAN = 25
 
 
 def fit_logistic(training: TrainingSet, c: float = 1.0, penalty: str = "l2") -> LogisticScore:
@@ -29,20 +37,17 @@ def fit_logistic(training: TrainingSet, c: float = 1.0, penalty: str = "l2") ->
 
 def fit_random_forest(
     training: TrainingSet,
-    trees: int = 100,
+    trees: int = TREES,
     max_depth: int = FOREST_DEPTH,
     min_leaf_rows: int = 1,
     min_split_rows: int = 2,
     seed: int = DEFAULT_SEED,
 ) -> RandomForestClassificationModel:
-    """Gini trees on bootstrap samples, each split choosing among the square root of the number of inputs.
-
-    MLlib limits only leaves, so ``min_split_rows`` is met by leaves of at least half that size.
-    """
+    """Gini trees on bootstrap samples, each split choosing among the square root of the number of inputs."""
     estimator = RandomForestClassifier(
         numTrees=trees,
         maxDepth=max_depth,
-        minInstancesPerNode=max(min_leaf_rows, (min_split_rows + 1) // 2),
+        minInstancesPerNode=smallest_leaf(min_leaf_rows, min_split_rows),
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
         seed=seed,
@@ -51,9 +56,14 @@ def fit_random_forest(
     return estimator.fit(training.vectors)
 
 
+def smallest_leaf(min_leaf_rows: int = 1, min_split_rows: int = 2) -> int:
+    """MLlib limits only leaves, so ``min_split_rows`` is met by leaves of at least half that size."""
+    return max(min_leaf_rows, (min_split_rows + 1) // 2)
+
+
 def fit_boosted_trees(
     training: TrainingSet,
-    trees: int = 100,
+    trees: int = TREES,
     max_depth: int = 6,
     learning_rate: float = 0.3,
     row_share: float = 1.0,
@@ -83,6 +93,24 @@ def fit_boosted_trees(
 FAMILIES = {"logistic": fit_logistic, "random_forest": fit_random_forest, "boosted_trees": fit_boosted_trees}
 
 
+def staged_scores(
+    ensemble: RandomForestClassificationModel | GBTClassificationModel, rows: DataFrame, sizes: Collection[int]
+) -> Iterator[tuple[int, DataFrame]]:
+    """For each of the ``sizes``, rising: the rows' ``label`` and the ``score`` from that many first trees.
+
+    The score is the sum of the trees' votes, which orders rows as the probability of such a smaller ensemble does.
+    """
+    is_forest = isinstance(ensemble, RandomForestClassificationModel)
+    vote = vector_to_array(PROBABILITIES)[1] if is_forest else F.col(OUTPUT_COLUMNS["predictionCol"])
+    scored = rows.select("label", "features", F.lit(0.0).alias("score"))
+    for size, tree, weight in zip(range(1, max(sizes) + 1), ensemble.trees, ensemble.treeWeights):
+        scored = tree.transform(scored).select("label", "features", (F.col("score") + weight * vote).alias("score"))
+        if size % TREES_PER_PLAN == 0:
+            scored = checkpointed(scored)
+        if size in sizes:
+            yield size, scored.drop("features")
+
+
 def importances(model: Transformer) -> np.ndarray:
     """Each input's share of the trees' decrease in impurity, or of the sizes of a linear model's coefficients."""
     if isinstance(model, LogisticScore):

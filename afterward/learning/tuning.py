@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterward.functions.draws import DEFAULT_SEED
-from afterward.learning.classifiers import FAMILIES
+from afterward.learning.classifiers import FAMILIES, TREES, smallest_leaf, staged_scores
 from afterward.learning.logistic import Variant, fit_variants, score_held_out
 from afterward.learning.steps import PROBABILITIES, feature_vector
 from afterward.learning.training_set import TrainingSet
@@ -100,8 +101,8 @@ def cross_validate(
 ) -> list[Trial]:
     """Fit each candidate without each of the ``folds`` of ``training`` and score that fold of ``held_out``.
 
-    The two differ when the training rows were resampled. Logistic candidates share their scans; tree models
-    are fitted side by side.
+    The two differ when the training rows were resampled. Logistic candidates share their scans. Of ensembles that
+    differ only in size, the largest is fitted and its first trees stand for the others.
     """
     if min(held_out.positives, held_out.negatives) < len(folds):
         raise ValueError(f"{len(folds)} folds need at least {len(folds)} rows of each class")
@@ -155,8 +156,30 @@ def _tree_aucs(
     remainders = dict(zip(folds, concurrently(spark, [partial(training.without_fold, fold) for fold in folds])))
     unseen = held_out.rows.withColumn("features", feature_vector(held_out.shape[0], len(held_out.names)))
 
-    def held_out_auc(candidate: Candidate, fold: int) -> float:
-        scored = candidate.fit(remainders[fold], seed).transform(unseen.where(F.col("fold") == fold))
-        return BinaryClassificationEvaluator(rawPredictionCol=PROBABILITIES, numBins=0).evaluate(scored)
+    sizes = defaultdict(set)
+    for recipe, size in map(_recipe_and_size, candidates):
+        sizes[recipe].add(size)
 
-    return concurrently(spark, [partial(held_out_auc, one, fold) for one in candidates for fold in folds])
+    def held_out_aucs(recipe: tuple[str, frozenset], fold: int) -> dict[int, float]:
+        (family, settings), (*smaller, largest) = recipe, sorted(sizes[recipe])
+        ensemble = Candidate(family, dict(settings, trees=largest)).fit(remainders[fold], seed)
+        rows = unseen.where(F.col("fold") == fold)
+        stages = staged_scores(ensemble, rows, smaller) if smaller else []
+        aucs = {size: _auc(scored, "score") for size, scored in stages}
+        return aucs | {largest: _auc(ensemble.transform(rows), PROBABILITIES)}
+
+    fits = list(product(sizes, folds))
+    found = dict(zip(fits, concurrently(spark, [partial(held_out_aucs, *fit) for fit in fits])))
+    return [found[recipe, fold][size] for recipe, size in map(_recipe_and_size, candidates) for fold in folds]
+
+
+def _recipe_and_size(candidate: Candidate) -> tuple[tuple[str, frozenset], int]:
+    """What decides how each of an ensemble's trees grows, and how many there are."""
+    settings = dict(candidate.settings)
+    size = settings.pop("trees", TREES)
+    limits = {name: settings.pop(name) for name in ("min_leaf_rows", "min_split_rows") if name in settings}
+    return (candidate.family, frozenset(dict(settings, min_leaf_rows=smallest_leaf(**limits)).items())), size
+
+
+def _auc(scored: DataFrame, score: str) -> float:
+    return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(scored)

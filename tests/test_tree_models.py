@@ -7,6 +7,8 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.linalg import Vectors
 
 from afterward.learning import classifiers, tuning
 from afterward.learning.extra_trees import extra_trees_importances
@@ -171,6 +173,31 @@ def test_the_ends_of_the_declared_grids_can_be_fitted(spark):
         assert pairwise_auc(scored.label, scored.probability) > 0.95
 
 
+def test_ensembles_that_differ_only_in_size_share_one_fit(spark, monkeypatch):
+    columns = "pmod(hash(id, 1), 20) AS a", "pmod(hash(id, 2), 20) AS b", "int(id % 2) AS fold"
+    rows = spark.range(800).selectExpr(*columns, "int(a + b + pmod(hash(id, 3), 30) > 40) AS label")
+    design = Design([], ["a", "b"])
+    training_set = TrainingSet.of(rows, design, "label", keep=["fold"])
+    forests = {"trees": [1, 3, 4], "max_depth": [2], "min_leaf_rows": [4], "min_split_rows": [2, 5]}
+    candidates = tuning.grid({"boosted_trees": {"trees": [1, 3, 4], "max_depth": [2]}, "random_forest": forests})
+    fitted, fit = [], tuning.Candidate.fit
+    monkeypatch.setattr(tuning.Candidate, "fit", lambda *arguments: fitted.append(model := fit(*arguments)) or model)
+    monkeypatch.setattr(classifiers, "TREES_PER_PLAN", 2)
+    trials = tuning.cross_validate(training_set, training_set, candidates, [0])
+
+    assert [model.getNumTrees for model in fitted] == [4, 4]
+    for trial in trials[:3]:
+        alone = design.then(fit(trial.candidate, training_set.without_fold(0)))
+        scored = to_pandas(predict(alone, rows.where("fold = 0"), ["label"]))
+        assert trial.mean_auc == pytest.approx(pairwise_auc(scored.label, scored.probability))
+    (forest,) = [model for model in fitted if isinstance(model, RandomForestClassificationModel)]
+    unseen = rows.where("fold = 0").collect()
+    votes = np.array([[tree.predictProbability(Vectors.dense(row[:2]))[1] for row in unseen] for tree in forest.trees])
+    for trial in trials[3:]:
+        scores = votes[: trial.candidate.settings["trees"]].sum(axis=0)
+        assert trial.mean_auc == pytest.approx(pairwise_auc([row.label for row in unseen], scores))
+
+
 def test_the_random_search_saves_the_draw_with_the_best_held_out_auc(spark, medium_dir, tmp_path):
     grids = {"random_forest": {"trees": [1, 30], "max_depth": [4]}, "boosted_trees": {"trees": [2], "max_depth": [1]}}
     trials = training.tree_random_search(spark, medium_dir, str(tmp_path), draws=3, folds=2, grids=grids).collect()
