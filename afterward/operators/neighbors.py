@@ -6,7 +6,6 @@ findings are merged. Identical points are collapsed beforehand, so a common poin
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,19 +60,21 @@ def nearest_neighbors(
         visitor, cell = tree.leaves_within(to_matrix(point, width), reach.to_numpy())
         return to_lists(cell[np.argsort(visitor)].astype(np.int32), np.bincount(visitor, minlength=len(point)))
 
-    def search(members: DataFrame) -> DataFrame:
+    residents = checkpointed(candidates.select("id", "point", home_cell("point").alias("cell")))
+
+    def search(visitors: DataFrame) -> DataFrame:
         tasks = int((tree.left < 0).sum()) * parts**2
+        members = visitors.unionByName(residents, allowMissingColumns=True)
         tiles = _in_tiles(members, parts).repartitionById(tasks, "tile").groupBy("tile")
         return tiles.applyInArrow(lambda tile: _search_cell(tile, width, wanted), FINDINGS)
 
-    combine = partial(DataFrame.unionByName, allowMissingColumns=True)
-    at_home = checkpointed(search(combine(sites, candidates).withColumn("cell", home_cell("point"))))
+    at_home = checkpointed(search(sites.withColumn("cell", home_cell("point"))))
     other_cells = F.array_remove(cells_within("point", "reach"), F.col("cell"))
     # What a site found among any one part of its cell's candidates bounds how far it has to look.
     first_part = at_home.where(F.col("tile") % parts == 0)
     bounded = first_part.withColumn("reach", F.coalesce(F.get("found.distance", wanted - 1), full_reach))
     visits = bounded.select("id", "point", "reach", F.explode(other_cells).alias("cell"))
-    abroad = search(combine(visits, candidates.withColumn("cell", home_cell("point"))))
+    abroad = search(visits)
 
     # A site has one list of findings per cell that it was searched for in.
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, wanted)["id"]
