@@ -128,16 +128,24 @@ def split_label_rows(tables: Tables, test_share: float = 0.2, validation_share:
     return temporal_split(labelled, ["admission_id", "readmission_id"], test_share, validation_share)
 
 
-def training_table(tables: Tables, test_share: float = 0.2, validation_share: float = 0.2) -> DataFrame:
+def training_table(
+    tables: Tables, test_share: float = 0.2, validation_share: float = 0.2, only: str | None = None
+) -> DataFrame:
     """All 65 columns, filled, and the ``split``. A stay has one row per register row, or one without any.
 
     The split is decided on the narrow label rows, so the wide rows are computed only once. They are already
     partitioned by stay, and are shuffled again only if one stay has more label rows than a task should get.
+
+    ``only`` is a condition on the split. The scans of the stays' records then skip all ids beyond those that meet it.
     """
     features = stay_features.attach(
         clinical_features(tables), stay_features.summarize_medications(tables["medications"])
     )
     labelled = split_label_rows(tables, test_share, validation_share).drop("admission_date")
+    if only:
+        labelled = labelled.where(only)
+        first, last = labelled.select(F.min("admission_id"), F.max("admission_id")).first()
+        features = features.where(F.col("admission_id").between(first, last))
     derived = derived_columns()
     join = lookup if is_crowded(tables["readmissions"], "original_admission_id") else DataFrame.join
     rows = join(labelled, features, "admission_id", "inner").withColumns(derived)

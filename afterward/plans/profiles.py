@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterward.operators import cohort, encounters, metrics, profiling
-from afterward.operators.feature_table import BOOKKEEPING
+from afterward.operators.feature_table import BOOKKEEPING, SOURCE_TABLES, training_table
 from afterward.operators.missing import numeric_and_text
 from afterward.operators.quantiles import QUARTILES
 from afterward.operators.splits import TRAIN
@@ -12,7 +12,7 @@ from afterward.plans.features import build_training_dataset
 from afterward.plans.preparation import analysis_cohort
 from afterward.sources.scratch import checkpointed
 from afterward.sources.store import Outputs
-from afterward.sources.tables import read_table
+from afterward.sources.tables import read_table, read_tables
 
 
 def explore_encounters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +33,8 @@ def explore_encounters(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every feature exactly as a model will see it, on the training split alone."""
-    return profiling.feature_profile(build_training_dataset(spark, data_dir).where(TRAIN).drop(*BOOKKEEPING))
+    train = training_table(read_tables(spark, data_dir, SOURCE_TABLES), only=TRAIN)
+    return profiling.feature_profile(train.drop(*BOOKKEEPING))
 
 
 def feature_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:

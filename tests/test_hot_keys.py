@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from afterward.operators import cleaning, joins, labels, reports, returns
 from afterward.operators.cleaning_stages import clean_and_audit
+from afterward.operators.feature_table import training_table
 from afterward.operators.history import with_earlier_stays
 from afterward.operators.joins import lookup
+from afterward.operators.splits import TRAIN
 from afterward.plans.cleaning import stay_length_filter
 from afterward.plans.features import build_training_dataset, medication_features
 from afterward.plans.reports import admission_features
@@ -126,6 +128,17 @@ def test_wide_rows_are_shuffled_for_their_label_only_if_one_stay_fills_the_regis
     assert_same_rows(crowded, usual)
 
 
+def test_asking_for_one_split_narrows_the_scans_of_the_records(spark, awkward_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    tables = read_tables(spark, awkward_dir)
+    train = training_table(tables, only=TRAIN)
+
+    for name in ("diagnoses", "lab_results", "medications"):
+        assert re.search(rf"{name}\.parquet.*PushedFilters: .*LessThanOrEqual\(admission_id", planned(train))
+    assert_same_rows(train, training_table(tables).where(TRAIN))
+    assert training_table(tables, test_share=1, validation_share=0, only=TRAIN).isEmpty()
+
+
 def test_auditing_the_cleaning_reads_no_column_again(spark, small_dir):
     counters = clean_and_audit(read_tables(spark, small_dir), Outputs(spark).store)
     assert set(re.findall(r"ReadSchema: (\S+)", planned(counters))) == {"struct<>"}
