@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from afterward.llm.tasks import python_values, row_batcher, slices, unused_name, whole_text
+from afterward.llm.tasks import annotate, python_values, row_batcher, slices, unused_name, whole_text
 from afterward.llm.text import SPANS, in_code_points, replace_spans, runs
 from afterward.operators.joins import lookup
+from afterward.sources.scratch import materialized
 
 # A random 16-bit value for each byte. The hash shifts left once a byte, so it depends on the last 16 bytes.
 GEAR = np.array([xxh3_64_intdigest(bytes([value])) >> 48 for value in range(256)], np.uint16)
@@ -101,18 +102,15 @@ def _digests(encoded: bytes, bounds: list[int]) -> list[int]:
 
 
 def _chunk_digests(docs: DataFrame, reach: int) -> DataFrame:
-    """Each document's distinct chunks, as ``doc_id`` and ``digest``."""
-
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                found = [set(_digests(text, chunk_bounds(text, reach))) for text in python_values(batch["text"][part])]
-                ids = np.repeat(batch["doc_id"][part].to_numpy(), [len(digests) for digests in found])
-                digests = np.fromiter((digest for digests in found for digest in digests), np.int64, len(ids))
-                yield pa.record_batch({"doc_id": ids, "digest": digests})
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
-    return texts.where("doc_id IS NOT NULL").mapInArrow(chunk, "doc_id bigint, digest bigint")
+    """Each document's distinct chunks, as ``doc_id`` and ``digest``. They are stored, to be both counted and joined."""
+
+    def chunk(texts: list[str]) -> Iterator[tuple]:
+        for encoded in map(str.encode, texts):
+            yield (list(set(_digests(encoded, chunk_bounds(encoded, reach)))),)
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
+    stored = materialized(annotate(texts, "digests array<bigint>", chunk).drop("text"))
+    return stored.select("doc_id", F.explode("digests").alias("digest"))
 
 
 def _without_repeats(text: str, shared: np.ndarray, earlier: np.ndarray, reach: int, min_bytes: int) -> tuple:
