@@ -58,8 +58,8 @@ def configured_training_run(
     split's metrics. Stores each family's model in ``models/<family>``, and the predictions, importances, trials,
     curves and explanations. Everything is fitted on the training split alone.
 
-    The packaged grids hold 330 settings, each fitted five times, which takes a cluster. A settings file can name
-    smaller ones.
+    The packaged grids hold 330 settings, each measured on five folds, which takes a cluster. A settings file can
+    name smaller ones.
     """
     settings = load_settings(settings_file)
     outputs = Outputs(spark, output_dir)

@@ -170,7 +170,7 @@ def tree_random_search(
 ) -> DataFrame:
     """Try random settings of forests and boosted trees on held-out folds, and save the best fitted to all rows.
 
-    With the declared grids this fits 250 large ensembles, which takes hours even on small tables.
+    With the declared grids this fits up to 250 large ensembles, which takes hours even on small tables.
     """
     candidates = tuning.random_draws(grids, draws, seed)
     return tuning.trial_table(spark, _tuned(spark, data_dir, output_dir, candidates, folds, seed))
