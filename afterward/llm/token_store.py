@@ -32,9 +32,9 @@ def write_token_store(
 ) -> None:
     """Tokenize every whole text, append ``end_id``, and write the ids to a new store in ascending ``doc_id`` order.
 
-    A null or empty text is the end id alone. Rows that share an id are all stored, in the order of their texts.
-    Rows without an id could not be asked for and are left out. Other columns are ignored, and an empty table
-    gives an empty store. A task that runs again writes the same files again.
+    A null or empty text is the end id alone. Rows that share an id are all stored, in the order of their texts'
+    hashes, by many tasks if their texts differ. Rows without an id could not be asked for and are left out. Other
+    columns are ignored, and an empty table gives an empty store. A task that runs again writes the same files again.
     """
     spark = docs.sparkSession
     frames_folder = full_uri(spark, f"{folder}/frames")
@@ -59,7 +59,8 @@ def write_token_store(
                 writer.finish()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
-    ordered = texts.where("doc_id IS NOT NULL").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = "doc_id", F.xxhash64("text")
+    ordered = texts.where("doc_id IS NOT NULL").repartitionByRange(*order).sortWithinPartitions(*order)
     placed = ordered.mapInArrow(lambda batches: to_batches(written(tokenized(batches))), DOCUMENTS)
     placed.write.parquet(f"{folder}/documents")
 

@@ -107,6 +107,18 @@ def test_awkward_rows_in_many_files_and_reading_only_some(spark, tmp_path):
     assert some == [row for row in everything if row["doc_id"] in (3, 17)]
 
 
+def test_texts_that_all_have_one_id_are_written_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = documents(spark, [(1, prose(5, seed)) for seed in range(400)])
+    write_token_store(docs, str(tmp_path), tokenizer_file(STORE_VOCABULARY), end_id=2)
+    sizes = [row["n_documents"] for row in rows_of(spark.read.parquet(str(tmp_path / "files")))]
+    stored = sorted((row["start"], row["n_tokens"]) for row in rows_of(read_token_store(spark, str(tmp_path), docs)))
+    starts, lengths = np.array(stored).T
+
+    assert sum(sizes) == len(stored) == 400 and max(sizes) < 100
+    np.testing.assert_array_equal(starts, np.cumsum(lengths) - lengths)
+
+
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), tokenizer_file(STORE_VOCABULARY), end_id=2)
     assert rows_of(read_token_store(spark, str(tmp_path))) == []
