@@ -3,7 +3,7 @@
 import os
 from array import array
 from collections.abc import Callable
-from itertools import islice
+from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from afterward.llm.tasks import binary_array, python_values, use_small_batches
 
 CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 64
 WORDS_PER_CALL = 10_000
+WORDS_PER_RUN = 32
 
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -68,8 +70,10 @@ class CachingTokenizer:
         self._alphanumeric = bytes(bytes([value]).isalnum() for value in range(256))
 
         probe = " ".join([_PROBE, *added, _PROBE]).encode()
-        self._by_word = True
+        self._by_word, self._token_bytes = True, None
         self._by_word = self.encode([probe], 0)[0][:-1].tobytes() == self._packed_ids([probe])[0]
+        if self._by_word:
+            self._token_bytes = _token_bytes(self._tokenizer)
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts, each followed by ``end_id``, and the offsets that part the texts' ids."""
@@ -104,17 +108,43 @@ class CachingTokenizer:
         missing = [place for place, ids in enumerate(found) if ids is None]
         for first in range(0, len(missing), WORDS_PER_CALL):
             places = missing[first : first + WORDS_PER_CALL]
-            for place, ids in zip(places, self._packed_ids([words[place] for place in places])):
+            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
                 found[place] = ids
                 if len(words[place]) <= LONGEST_CACHED_WORD:
                     self._known[words[place]] = ids
         return found
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Words that begin with a space are encoded in runs, which halves their cost, and parted by their lengths."""
+        if self._token_bytes is None:
+            return self._packed_ids(words)
+        spaced = [len(word) > 1 and self._space[word[0]] and self._opens_word[word[1]] for word in words]
+        joined = [word for word, is_spaced in zip(words, spaced) if is_spaced]
+        packed = b"".join(self._packed_ids([b"".join(run) for run in batched(joined, WORDS_PER_RUN)]))
+        token_ends = np.cumsum(self._token_bytes[np.frombuffer(packed, np.uint32)])
+        bounds = np.searchsorted(token_ends, np.cumsum([0, *map(len, joined)]), "right")
+        parted = iter(python_values(binary_array(packed, 4 * bounds)))
+        alone = iter(self._packed_ids([word for word, is_spaced in zip(words, spaced) if not is_spaced]))
+        return [next(parted if is_spaced else alone) for is_spaced in spaced]
+
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the tokenizer is one that spells out every byte."""
+    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+    is_byte_level = isinstance(tokenizer.pre_tokenizer, ByteLevel) and vocabulary.keys() >= set(ByteLevel.alphabet())
+    if not is_byte_level or tokenizer.normalizer is not None or any(one.lstrip or one.rstrip for one in added.values()):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    lengths[list(added)] = [len(token.content.encode()) for token in added.values()]
+    spelled = lengths[tokenizer.encode(_PROBE, add_special_tokens=False).ids].sum()
+    return lengths if spelled == len(_PROBE.encode()) else None
+
+
 def _byte_flags(members: bytes) -> bytes:
     """A table for ``bytes.translate`` that gives 1 for the members and 0 for all other bytes."""
     return bytes(value in members for value in range(256))
