@@ -83,16 +83,23 @@ def gear_hashes(encoded: bytes) -> np.ndarray:
 
 
 def chunk_bounds(encoded: bytes, reach: int) -> list[int]:
-    """The byte offsets that part the chunks, from 0 to the text's length."""
+    """The byte offsets that part the chunks, from 0 to the text's length.
+
+    Text of a short period has equal peaks close together. Those within ``reach`` of the last cut are passed over,
+    so its chunks are all alike, wherever it starts. A long stretch without any peak is cut by length.
+    """
     hashes = gear_hashes(encoded)
     padding = np.zeros(reach, np.uint16)
     highest, width = np.concatenate((padding, hashes, padding)), 1
     while width < reach:
         step = min(width, reach - width)
         highest, width = np.maximum(highest[:-step], highest[step:]), width + step
-    peaks = np.flatnonzero(hashes > np.maximum(highest[: len(hashes)], highest[reach + 1 :])) + 1
-    # Text of a short period has no peaks and is cut by length.
-    natural = pairwise([0, *peaks.tolist(), len(encoded)])
+    peaks = np.flatnonzero(hashes >= np.maximum(highest[: len(hashes)], highest[reach + 1 :])) + 1
+    cuts = peaks[:1].tolist()
+    for peak in peaks.tolist():
+        if peak - cuts[-1] > reach:
+            cuts.append(peak)
+    natural = pairwise([0, *cuts, len(encoded)])
     return [*(cut for start, end in natural for cut in range(start, end, MAX_CHUNK_BYTES)), len(encoded)]
 
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from afterward.llm import queries
 from afterward.llm.substring_dedup import GEAR, MAX_CHUNK_BYTES, chunk_bounds, gear_hashes, remove_repeated_passages
-from tests.llm.support import by_id, documents, prose, rows_of, with_clashing_columns
+from tests.llm.support import by_id, documents, prose, rows_of, with_clashing_columns, words
 
 REACH, MIN_BYTES = 20, 128
 
@@ -17,14 +17,17 @@ def chunks(text: str) -> list[bytes]:
     return [encoded[start:end] for start, end in pairwise(chunk_bounds(encoded, REACH))]
 
 
-@given(st.binary(max_size=700), st.integers(1, 40))
+@given(st.binary(max_size=700) | st.binary(max_size=30).map(lambda period: 20 * period), st.integers(1, 40))
 def test_cuts_follow_the_peaks_of_a_byte_by_byte_gear_hash(data, reach):
     hashes, rolling = [], 0
     for byte in data:
         rolling = (2 * rolling + int(GEAR[byte])) % 2**16
         hashes.append(rolling)
     around = [hashes[max(0, at - reach) : at] + hashes[at + 1 : at + reach + 1] for at in range(len(data))]
-    peaks = {at + 1 for at, others in enumerate(around) if hashes[at] > max(others, default=0)}
+    peaks = set()
+    for at, others in enumerate(around):
+        if hashes[at] >= max(others, default=0) and peaks.isdisjoint(range(at + 1 - reach, at + 1)):
+            peaks.add(at + 1)
     bounds = chunk_bounds(data, reach)
 
     assert gear_hashes(data).tolist() == hashes and peaks <= set(bounds) and bounds[0] == 0
@@ -52,6 +55,15 @@ def test_passages_of_fifty_words_stay_only_in_their_first_document(spark):
         assert text[span["start"] : span["end"]] in f"{passage} " and passage not in left
 
 
+def test_a_passage_of_a_short_period_is_found_whatever_stands_before_it(spark):
+    passages = [f"{word} and " * 30 for word in dict.fromkeys(words(40, 1))]
+    texts = [f"{prose(30, key)} {passage}{prose(30, 1000 + key)}" for key, passage in enumerate(2 * passages)]
+    found = by_id(remove_repeated_passages(documents(spark, enumerate(texts))))
+
+    for key, passage in enumerate(passages, len(passages)):
+        assert found[key]["shared_bytes"] >= MIN_BYTES and passage not in found[key]["deduplicated_text"]
+
+
 def test_removals_equal_a_walk_through_the_corpus_in_order(spark, corpus_dir, texts):
     found, seen = by_id(queries.repeated_passages(spark, corpus_dir)), set()
 
