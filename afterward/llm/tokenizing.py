@@ -1,10 +1,12 @@
 """Tokenizing whole texts with a ``tokenizers`` vocabulary, each distinct word only once per worker."""
 
 import os
+import string
 from array import array
 from collections.abc import Callable
-from itertools import batched, islice
+from itertools import batched, compress, islice
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ WORDS_PER_RUN = 32
 
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_PROBE = "One, two.\nIt's 3.14 of the  U.S.A.!\n\n New York: a.b;c    é?\r\n\tIn the end... www.example.com "
+_PROBE = "One, two.\nIt's 3.14 of the  U.S.A.!\n\n New York: a.b;c    é?\r\n\tIn the end... (www.x-y.com/a_1) "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,6 +50,13 @@ def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], "CachingToke
     return of_this_worker
 
 
+class _Widths(NamedTuple):
+    """A measure by which a word's tokens add up to the word. A word whose width is not known has 0."""
+
+    of_tokens: np.ndarray
+    of_word: Callable[[bytes], int]
+
+
 class CachingTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
@@ -66,14 +75,15 @@ class CachingTokenizer:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         not_words = bytes(range(0x21)) + _WIDE_SPACE_LEADS + b"".join(token.encode()[:1] for token in added)
         self._opens_word = _byte_flags(bytes(range(256)).translate(None, not_words))
-        self._space, self._punctuation = _byte_flags(b" \n"), _byte_flags(b".,;:!?")
+        self._space = _byte_flags(b" \n")
+        self._punctuation = _byte_flags(string.punctuation.encode().translate(None, "".join(added).encode()))
         self._alphanumeric = bytes(bytes([value]).isalnum() for value in range(256))
 
         probe = " ".join([_PROBE, *added, _PROBE]).encode()
-        self._by_word, self._token_bytes = True, None
+        self._by_word, self._widths = True, None
         self._by_word = self.encode([probe], 0)[0][:-1].tobytes() == self._packed_ids([probe])[0]
         if self._by_word:
-            self._token_bytes = _token_bytes(self._tokenizer)
+            self._widths = _widths_in_bytes(self._tokenizer) or _widths_in_words(self._tokenizer)
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts, each followed by ``end_id``, and the offsets that part the texts' ids."""
@@ -115,24 +125,27 @@ class CachingTokenizer:
         return found
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Words that begin with a space are encoded in runs, which halves their cost, and parted by their lengths."""
-        if self._token_bytes is None:
+        """Words that begin with a space are encoded in runs, which halves their cost, and parted by their widths."""
+        if self._widths is None:
+            return self._packed_ids(words)
+        (of_tokens, of_word), space, opens_word = self._widths, self._space, self._opens_word
+        widths = [len(word) > 1 and space[word[0]] and opens_word[word[1]] and of_word(word) for word in words]
+        packed = b"".join(self._packed_ids([b"".join(run) for run in batched(compress(words, widths), WORDS_PER_RUN)]))
+        token_ends = np.cumsum(np.append(0, of_tokens[np.frombuffer(packed, np.uint32)]))
+        word_ends = np.cumsum([0, *filter(None, widths)])
+        if token_ends[-1] != word_ends[-1]:
+            # Normalising has split a word, as it does where it takes a mark off a letter.
             return self._packed_ids(words)
-        spaced = [len(word) > 1 and self._space[word[0]] and self._opens_word[word[1]] for word in words]
-        joined = [word for word, is_spaced in zip(words, spaced) if is_spaced]
-        packed = b"".join(self._packed_ids([b"".join(run) for run in batched(joined, WORDS_PER_RUN)]))
-        token_ends = np.cumsum(self._token_bytes[np.frombuffer(packed, np.uint32)])
-        bounds = np.searchsorted(token_ends, np.cumsum([0, *map(len, joined)]), "right")
-        parted = iter(python_values(binary_array(packed, 4 * bounds)))
-        alone = iter(self._packed_ids([word for word, is_spaced in zip(words, spaced) if not is_spaced]))
-        return [next(parted if is_spaced else alone) for is_spaced in spaced]
+        parted = iter(python_values(binary_array(packed, 4 * np.searchsorted(token_ends, word_ends))))
+        alone = iter(self._packed_ids([word for word, width in zip(words, widths) if not width]))
+        return [next(parted if width else alone) for width in widths]
 
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+def _widths_in_bytes(tokenizer: Tokenizer) -> _Widths | None:
     """The bytes of text that each id stands for, if the tokenizer is one that spells out every byte."""
     vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
     is_byte_level = isinstance(tokenizer.pre_tokenizer, ByteLevel) and vocabulary.keys() >= set(ByteLevel.alphabet())
@@ -142,7 +155,17 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     lengths[list(vocabulary.values())] = list(map(len, vocabulary))
     lengths[list(added)] = [len(token.content.encode()) for token in added.values()]
     spelled = lengths[tokenizer.encode(_PROBE, add_special_tokens=False).ids].sum()
-    return lengths if spelled == len(_PROBE.encode()) else None
+    return _Widths(lengths, len) if spelled == len(_PROBE.encode()) else None
+
+
+def _widths_in_words(tokenizer: Tokenizer) -> _Widths | None:
+    """1 for each id that ends a word and for each word of letters alone, if the tokenizer marks every word's end."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix or any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+        return None
+    ends = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    ends[list(vocabulary.values())] = [token.endswith(suffix) for token in vocabulary]
+    return _Widths(ends, lambda word: word[1:].decode().lower().isalpha())
 
 
 def _byte_flags(members: bytes) -> bytes:

@@ -16,9 +16,9 @@ from afterward.llm.queries import PACKING_VOCABULARY, STORE_VOCABULARY
 from afterward.llm.token_files import TokenFileWriter, read_documents
 from afterward.llm.token_store import read_token_store, write_token_store
 from afterward.llm.tokenizing import CachingTokenizer, tokenizer_file
-from tests.llm.support import by_id, documents, prose, rows_of, with_clashing_columns
+from tests.llm.support import by_id, documents, prose, rows_of, with_clashing_columns, words
 
-CHARACTERS = "    \n\n\t\r\x1c\x85\xa0\u2003\u3000.,;:!?'<|0aZéΣ漢\u0301"
+CHARACTERS = "    \n\n\t\r\x1c\x85\xa0\u2003\u3000.,;:!?'<|>#$-_/()=0aZéΣİ漢\u0301\u0338\u0958"
 FRAGMENTS = [*CHARACTERS, "'s", "'ll", "word", "42", "<|endoftext|>"]
 
 
@@ -50,6 +50,16 @@ def test_looking_up_words_gives_the_ids_of_whole_texts(vocabulary, monkeypatch):
     compare()
 
 
+@pytest.mark.parametrize("odd_word", ["plain", "İzmir", "a\u0958b", "it's", "well-known", "<|endoftext|>"])
+def test_a_run_of_words_is_parted_at_their_ends_even_if_one_has_several(odd_word):
+    whole = Tokenizer.from_file(tokenizer_file(PACKING_VOCABULARY))
+    cached, run = CachingTokenizer(whole.to_str()), [*words(40, 1), odd_word, *words(40, 2)]
+
+    # The second text has the words in another order, and finds them all in the cache.
+    for text in (f" {' '.join(run)}", f" {' '.join(reversed(run))}"):
+        assert split_ids(cached, [text]) == [[*whole.encode(text, add_special_tokens=False).ids, 7]]
+
+
 def test_a_tokenizer_that_cannot_be_applied_by_word_gets_whole_texts():
     whole = Tokenizer.from_file(tokenizer_file(STORE_VOCABULARY))
     whole.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
