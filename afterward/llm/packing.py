@@ -19,6 +19,8 @@ from afterward.sources.scratch import materialized
 from afterward.sources.tables import small_table
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
+# Tokenizing takes working arrays of many times the text's size, and small ones are cheaper to come by.
+BYTES_PER_STEP = 2**20
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -32,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], BYTES_PER_STEP):
                 ids, offsets = tokenizer().encode(python_values(batch["text"][part]), end_id)
                 n_pieces = -(-np.diff(offsets) // capacity)
                 document = np.repeat(np.arange(len(n_pieces)), n_pieces)

@@ -1,10 +1,14 @@
 """Tokenizing whole texts with a ``tokenizers`` vocabulary, each distinct word only once per worker."""
 
+import codecs
 import os
+import re
 import string
 from array import array
 from collections.abc import Callable
+from functools import partial
 from itertools import batched, compress, islice
+from operator import eq
 from pathlib import Path
 from typing import NamedTuple
 
@@ -13,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from afterward.llm.tasks import binary_array, python_values, use_small_batches
 
@@ -24,6 +28,11 @@ WORDS_PER_RUN = 32
 
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# The first bytes of the marks that can combine with an ASCII letter, some of them only in one of its cases.
+_MARK_LEADS = (b"\xcc", b"\xcd")
+_FOLDED = bytes(range(256)).lower().replace(b"\n", b" ")
+# Latin, Greek and Cyrillic letters, which never combine with each other.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 _PROBE = "One, two.\nIt's 3.14 of the  U.S.A.!\n\n New York: a.b;c    é?\r\n\tIn the end... (www.x-y.com/a_1) "
 
 
@@ -50,11 +59,12 @@ def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], "CachingToke
     return of_this_worker
 
 
-class _Widths(NamedTuple):
-    """A measure by which a word's tokens add up to the word. A word whose width is not known has 0."""
+class _Runs(NamedTuple):
+    """A way to ``encode`` runs of words. A word's width is the sum of its tokens', or 0 if it has to go alone."""
 
-    of_tokens: np.ndarray
-    of_word: Callable[[bytes], int]
+    encode: Callable[[list[bytes]], list[bytes]]
+    token_widths: np.ndarray
+    word_width: Callable[[bytes], int]
 
 
 class CachingTokenizer:
@@ -62,6 +72,7 @@ class CachingTokenizer:
 
     Word-splitting tokenizers always start a token at the space before a word and at the punctuation after it, so
     texts are cut there and the parts looked up. If that changes the ids of a probe text, texts are encoded whole.
+    Where neither case nor line breaks matter, a word's spellings share one entry.
     """
 
     def __init__(self, definition: str):
@@ -80,14 +91,18 @@ class CachingTokenizer:
         self._alphanumeric = bytes(bytes([value]).isalnum() for value in range(256))
 
         probe = " ".join([_PROBE, *added, _PROBE]).encode()
-        self._by_word, self._widths = True, None
-        self._by_word = self.encode([probe], 0)[0][:-1].tobytes() == self._packed_ids([probe])[0]
+        self._by_word, self._folds, self._runs = True, False, None
+        self._by_word = self.encode([probe], 0)[0][:-1].tobytes() == _packed_ids(self._tokenizer, [probe])[0]
         if self._by_word:
-            self._widths = _widths_in_bytes(self._tokenizer) or _widths_in_words(self._tokenizer)
+            self._runs = _runs_by_bytes(self._tokenizer) or _runs_by_word_ends(self._tokenizer)
+
+        mixed = (_PROBE + string.ascii_uppercase).encode()
+        self._folds = len(set(_packed_ids(self._tokenizer, [mixed, mixed.translate(_FOLDED)]))) == 1
+        self._bars_folding = [*_MARK_LEADS, *(token.encode().translate(_FOLDED) for token in added)]
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts, each followed by ``end_id``, and the offsets that part the texts' ids."""
-        data = b"".join(texts)
+        data = b"".join(map(self._folded, texts) if self._folds else texts)
         bounds = np.cumsum([0, *map(len, texts)])
         cuts = self._cuts(data, bounds)
         words = pc.dictionary_encode(binary_array(data, cuts))
@@ -97,6 +112,11 @@ class CachingTokenizer:
         offsets = ids_before[np.searchsorted(cuts, bounds)]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def _folded(self, text: bytes) -> bytes:
+        folded = text.translate(_FOLDED)
+        # The search for one byte is by far the faster one.
+        return text if any(bar[0] in folded and bar in folded for bar in self._bars_folding) else folded
+
     def _cuts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
         def are(flags: bytes) -> np.ndarray:
             return np.frombuffer(data.translate(flags), bool)
@@ -126,27 +146,25 @@ class CachingTokenizer:
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Words that begin with a space are encoded in runs, which halves their cost, and parted by their widths."""
-        if self._widths is None:
-            return self._packed_ids(words)
-        (of_tokens, of_word), space, opens_word = self._widths, self._space, self._opens_word
-        widths = [len(word) > 1 and space[word[0]] and opens_word[word[1]] and of_word(word) for word in words]
-        packed = b"".join(self._packed_ids([b"".join(run) for run in batched(compress(words, widths), WORDS_PER_RUN)]))
-        token_ends = np.cumsum(np.append(0, of_tokens[np.frombuffer(packed, np.uint32)]))
-        word_ends = np.cumsum([0, *filter(None, widths)])
-        if token_ends[-1] != word_ends[-1]:
-            # Normalising has split a word, as it does where it takes a mark off a letter.
-            return self._packed_ids(words)
-        parted = iter(python_values(binary_array(packed, 4 * np.searchsorted(token_ends, word_ends))))
-        alone = iter(self._packed_ids([word for word, width in zip(words, widths) if not width]))
+        if self._runs is None:
+            return _packed_ids(self._tokenizer, words)
+        (encode, token_widths, word_width), space, opens_word = self._runs, self._space, self._opens_word
+        widths = [len(word) > 1 and space[word[0]] and opens_word[word[1]] and word_width(word) for word in words]
+        packed = b"".join(encode([b"".join(run) for run in batched(compress(words, widths), WORDS_PER_RUN)]))
+        token_ends = np.cumsum(np.append(0, token_widths[np.frombuffer(packed, np.uint32)]))
+        bounds = np.searchsorted(token_ends, np.cumsum([0, *filter(None, widths)]))
+        parted = iter(python_values(binary_array(packed, 4 * bounds)))
+        alone = iter(_packed_ids(self._tokenizer, [word for word, width in zip(words, widths) if not width]))
         return [next(parted if width else alone) for width in widths]
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
+def _packed_ids(tokenizer: Tokenizer, texts: list[bytes], decode: Callable[[bytes], str] = bytes.decode) -> list[bytes]:
+    encodings = tokenizer.encode_batch_fast(list(map(decode, texts)), add_special_tokens=False)
+    return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
-def _widths_in_bytes(tokenizer: Tokenizer) -> _Widths | None:
-    """The bytes of text that each id stands for, if the tokenizer is one that spells out every byte."""
+
+def _runs_by_bytes(tokenizer: Tokenizer) -> _Runs | None:
+    """Runs that are parted by the bytes that each id stands for, if the tokenizer spells out every byte."""
     vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
     is_byte_level = isinstance(tokenizer.pre_tokenizer, ByteLevel) and vocabulary.keys() >= set(ByteLevel.alphabet())
     if not is_byte_level or tokenizer.normalizer is not None or any(one.lstrip or one.rstrip for one in added.values()):
@@ -155,17 +173,34 @@ def _widths_in_bytes(tokenizer: Tokenizer) -> _Widths | None:
     lengths[list(vocabulary.values())] = list(map(len, vocabulary))
     lengths[list(added)] = [len(token.content.encode()) for token in added.values()]
     spelled = lengths[tokenizer.encode(_PROBE, add_special_tokens=False).ids].sum()
-    return _Widths(lengths, len) if spelled == len(_PROBE.encode()) else None
+    return _Runs(partial(_packed_ids, tokenizer), lengths, len) if spelled == len(_PROBE.encode()) else None
+
 
+def _runs_by_word_ends(tokenizer: Tokenizer) -> _Runs | None:
+    """Runs that are parted at the ids that end a word, if the tokenizer has one for every byte.
 
-def _widths_in_words(tokenizer: Tokenizer) -> _Widths | None:
-    """1 for each id that ends a word and for each word of letters alone, if the tokenizer marks every word's end."""
+    They hold only words of letters that the tokenizer neither changes nor splits at, and go straight to its model.
+    """
     vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
-    if not suffix or any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+    alphabet = sorted(ByteLevel.alphabet())
+    if not suffix or any(symbol + suffix not in vocabulary for symbol in alphabet):
         return None
     ends = np.zeros(max(vocabulary.values()) + 1, np.int64)
     ends[list(vocabulary.values())] = [token.endswith(suffix) for token in vocabulary]
-    return _Widths(ends, lambda word: word[1:].decode().lower().isalpha())
+
+    # A printable byte is its own symbol. The others take the symbols above 255, in order.
+    stand_ins = (symbol for symbol in alphabet if ord(symbol) > 255)
+    symbols = "".join(symbol if symbol in alphabet else next(stand_ins) for symbol in map(chr, range(256)))
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = CharDelimiterSplit(symbols[ord(" ")])
+    encode = partial(_packed_ids, bare, decode=lambda run: codecs.charmap_decode(run, "strict", symbols)[0])
+
+    trials = [f" {letter}a{letter}".encode() for letter in _LETTERS]
+    plain = "".join(compress(_LETTERS, map(eq, encode(trials), _packed_ids(tokenizer, trials))))
+    if not plain:
+        return None
+    plain_word = re.compile(f" [{plain}]+")
+    return _Runs(encode, ends, lambda word: plain_word.fullmatch(word.decode()) is not None)
 
 
 def _byte_flags(members: bytes) -> bytes:

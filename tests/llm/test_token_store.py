@@ -19,7 +19,8 @@ from afterward.llm.tokenizing import CachingTokenizer, tokenizer_file
 from tests.llm.support import by_id, documents, prose, rows_of, with_clashing_columns, words
 
 CHARACTERS = "    \n\n\t\r\x1c\x85\xa0\u2003\u3000.,;:!?'<|>#$-_/()=0aZéΣİ漢\u0301\u0338\u0958"
-FRAGMENTS = [*CHARACTERS, "'s", "'ll", "word", "42", "<|endoftext|>"]
+FRAGMENTS = [*CHARACTERS, "'s", "'ll", "word", "42", "<|endoftext|>", "<|EndOfText|>", "J\u030c"]
+ODD_WORDS = ["Plain", "İzmir", "Été", "ωмир", "a\u0958b", "J\u030c", "it's", "a-b", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def split_ids(tokenizer: CachingTokenizer, texts: list[str]) -> list[list[int]]:
@@ -50,7 +51,7 @@ def test_looking_up_words_gives_the_ids_of_whole_texts(vocabulary, monkeypatch):
     compare()
 
 
-@pytest.mark.parametrize("odd_word", ["plain", "İzmir", "a\u0958b", "it's", "well-known", "<|endoftext|>"])
+@pytest.mark.parametrize("odd_word", ODD_WORDS)
 def test_a_run_of_words_is_parted_at_their_ends_even_if_one_has_several(odd_word):
     whole = Tokenizer.from_file(tokenizer_file(PACKING_VOCABULARY))
     cached, run = CachingTokenizer(whole.to_str()), [*words(40, 1), odd_word, *words(40, 2)]
