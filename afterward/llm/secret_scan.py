@@ -39,7 +39,9 @@ _BINS = 100
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, significance: float = 0.01) -> DataFrame:
-    """Add ``secret_spans`` and ``redacted_text``, with ``REDACTED`` for each span, replacing such columns.
+    """Add ``secret_spans`` and ``redacted_text``, with ``REDACTED`` for each secret, replacing such columns.
+
+    A pattern's span is its whole match. That of an assignment thus starts at the name, but only the value is redacted.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points; they are ordered by start and then
     as in ``KINDS``. Spans of different kinds may overlap, but a random token that lies within another span is not
@@ -104,19 +106,21 @@ def _matches(texts: list[str], column: pa.Array, pattern: str) -> Iterator[tuple
 
 
 def _scan(texts: list[str], cutoffs: Mapping[tuple[str, int], float]) -> Iterator[tuple]:
-    column, found = pa.array(texts, pa.large_string()), defaultdict(list)
+    column, found, secrets = pa.array(texts, pa.large_string()), defaultdict(list), defaultdict(list)
     for kind, (pattern, min_length) in PATTERNS.items():
         for row, match in _matches(texts, column, pattern):
             if len(match[1]) >= min_length:
-                found[row].append((kind, *match.span(1)))
+                found[row].append((kind, *match.span()))
+                secrets[row].append(match.span(1))
     for row, run in _matches(texts, column, LONG_RUN):
         for (start, end), stratum, p in _tested_tokens(run[0]):
             if p >= cutoffs[stratum]:
                 found[row].append((RANDOM, run.start() + start, run.start() + end))
+                secrets[row].append((run.start() + start, run.start() + end))
 
     for row, text in enumerate(texts):
         spans = _listed(found.get(row, []))
-        yield spans, replace_spans(text, [span[1:] for span in spans], REDACTED) if spans else None
+        yield spans, replace_spans(text, secrets[row], REDACTED) if spans else None
 
 
 def _listed(spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:

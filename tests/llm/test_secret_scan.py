@@ -30,7 +30,7 @@ def plain_spans(text: str) -> list[str]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, shortest) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -43,13 +43,19 @@ def test_pattern_spans_equal_a_plain_search_and_prose_gets_no_others(spark, text
     documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
     found = by_id(queries.secret_findings(spark, str(tmp_path)))
 
-    assert found.keys() == texts.keys() and found[1001]["spans"] == "assign:6:38,hex:6:38" and not found[1003]["spans"]
+    assert found.keys() == texts.keys() and found[1001]["spans"] == "assign:0:38,hex:6:38" and not found[1003]["spans"]
     for doc_id, text in texts.items():
         spans = ",".join(plain_spans(text or ""))
         counts = [spans.count(kind) for kind in ("assign", "access", "hex")]
         assert tuple(found[doc_id].values()) == (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans, 0)
 
 
+def test_an_assignment_is_reported_from_its_name_but_only_its_value_is_redacted(spark):
+    (row,) = rows_of(find_secrets(documents(spark, [(1, "😀 Secret = 'AKIAAAAABBBBCCCC'")])))
+    assert [tuple(span.values()) for span in row["secret_spans"]] == [("assign", 2, 28), ("access", 12, 28)]
+    assert row["redacted_text"] == f"😀 Secret = '{REDACTED}'"
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 @pytest.mark.parametrize("length", [20, 64])
 def test_p_values_of_random_tokens_are_about_uniform(encoding, length):
