@@ -1,12 +1,14 @@
 """The declared constraints of the hospital tables, which Parquet files cannot enforce themselves."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterward.functions.columns import nan_to_null
 from afterward.operators.joins import union_all
+from afterward.session import concurrently
 from afterward.sources.schemas import HOSPITAL_SCHEMAS, STAY_COLUMNS, Schema, key_of
 from afterward.sources.tables import Tables
 
@@ -43,6 +45,9 @@ FOREIGN_KEYS = (
     ("readmissions", "readmission_admission_id", "admissions"),
 )
 
+# A task counts about this many keys at most, however large the tables are.
+KEYS_PER_TASK = 500_000
+
 
 class ConstraintError(ValueError):
     """A table cannot be loaded as it is."""
@@ -78,14 +83,22 @@ def row_violations(tables: Tables) -> DataFrame:
 
 def key_violations(tables: Tables) -> DataFrame:
     """One row per repeated primary key and per foreign key value that its parent table lacks."""
+    spark = tables["admissions"].sparkSession
+    sizes = dict(zip(tables, concurrently(spark, [rows.count for rows in tables.values()])))
 
     def counted(columns: list[tuple[str, str]], problem: str) -> DataFrame:
         values = union_all(
-            tables[table].selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", f"{column} AS key_value")
-            for table, column in columns
+            tables[table].selectExpr(f"{source} AS source", f"{column} AS key_value")
+            for source, (table, column) in enumerate(columns)
+        )
+        table_names, column_names = map(list, zip(*columns))
+        return _count_keys(values.where("key_value IS NOT NULL"), sum(map(sizes.get, table_names))).select(
+            F.get(F.lit(table_names), "source").alias("table_name"),
+            F.get(F.lit(column_names), "source").alias("column_name"),
+            "key_value",
+            F.lit(problem).alias("problem"),
+            "row_count",
         )
-        groups = values.where("key_value IS NOT NULL").groupBy("table_name", "column_name", "key_value")
-        return groups.agg(F.lit(problem).alias("problem"), F.count("*").alias("row_count"))
 
     findings = [counted([(table, key_of(table)) for table in tables], "duplicate").where("row_count > 1")]
     for parent in dict.fromkeys(parent for _, _, parent in FOREIGN_KEYS):
@@ -95,6 +108,24 @@ def key_violations(tables: Tables) -> DataFrame:
     return union_all(findings)
 
 
+def _count_keys(values: DataFrame, size: int) -> DataFrame:
+    """The ``row_count`` per ``source`` and ``key_value`` of at most ``size`` rows, in bounded memory.
+
+    Keys are mostly distinct and compress well, so a plain aggregation, whose tasks are sized by bytes, holds many
+    millions at once. Here a hot key is reduced batch by batch, and the number of tasks follows the number of rows.
+    """
+    by = ["source", "key_value"]
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.table(batch).group_by(by, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select([*by, "count_all"]).to_batches()
+
+    counted = values.mapInArrow(count_batches, f"{values.schema.toDDL()}, count_all bigint")
+    dealt = counted.repartition(size // KEYS_PER_TASK + 1, "key_value")
+    return dealt.groupBy(by).agg(F.sum("count_all").alias("row_count"))
+
+
 def conform(rows: DataFrame, schema: Schema, defaults: Mapping[str, object]) -> DataFrame:
     """Select the declared columns. NaN becomes null; an omitted column takes its default, or null."""
 
