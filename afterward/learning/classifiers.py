@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterward.functions.draws import DEFAULT_SEED
+from afterward.learning import boosting
 from afterward.learning.logistic import Variant, fit_variants
 from afterward.learning.steps import PROBABILITIES, LogisticScore
 from afterward.learning.training_set import TrainingSet
@@ -74,6 +75,7 @@ def fit_boosted_trees(
     """Gradient-boosted trees on log loss, in which the positives together weigh as much as the negatives.
 
     On few rows, a ``min_leaf_rows`` of some dozens keeps the trees from learning single rows by heart.
+    Many rows are fitted by ``boosting``, which grows the same trees with less work per row.
     """
     estimator = GBTClassifier(
         maxIter=trees,
@@ -86,6 +88,8 @@ def fit_boosted_trees(
         seed=seed,
     )
     outputs = {estimator.getParam(name): column for name, column in OUTPUT_COLUMNS.items()}
+    if training.size >= boosting.MIN_ROWS and max_depth in boosting.DEPTHS and row_share == column_share == 1:
+        return boosting.fit(estimator.copy(outputs), training)
     weight = F.when(F.col("label") == 1, training.negatives / training.positives).otherwise(1.0)
     return estimator.fit(training.vectors.withColumn("weight", weight), outputs)
 
