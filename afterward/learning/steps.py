@@ -19,6 +19,8 @@ from afterward.operators.metrics import class_counts
 from afterward.sources.tables import small_table
 
 PROBABILITIES = "class_probabilities"
+# Up to this many indicators, a dense vector is about as small as a sparse one, and much faster to build and read.
+MAX_DENSE_INDICATORS = 32
 
 
 class Step(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -161,9 +163,12 @@ class Design:
 
 
 def feature_vector(numbers: int, width: int) -> Column:
-    """A row's ``inputs`` and ``levels`` as an MLlib vector of ``width`` entries, sparse if there are indicators."""
+    """A row's ``inputs`` and ``levels`` as an MLlib vector of ``width`` entries, sparse with many indicators."""
     if numbers == width:
         return array_to_vector(F.col("inputs"))
+    if width - numbers <= MAX_DENSE_INDICATORS:
+        indicators = [F.array_contains("levels", position).cast("double") for position in range(numbers, width)]
+        return array_to_vector(F.concat("inputs", F.array(*indicators)))
     set_ones = F.array_remove("levels", -1)
     sparse = F.struct(
         F.lit(0).alias("type"),
