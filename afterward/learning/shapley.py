@@ -28,8 +28,6 @@ ship_with_tasks(__name__)
 BACKGROUND_ROWS = 100
 # The tables have 4 ** depth cells per tree.
 MAX_DEPTH = 10
-# Rows are explained in slices of about this many (row, leaf) pairs, which stay in the processor's cache.
-LOOKUPS_PER_SLICE = 32_768
 MIN_ROWS_PER_TASK = 200
 
 
@@ -42,18 +40,6 @@ class Leaves:
     low: np.ndarray
     high: np.ndarray
 
-    def patterns(self, points: np.ndarray) -> np.ndarray:
-        """Per point and leaf, the conditions that the point meets, as bits."""
-        patterns = np.zeros((len(points), len(self.value)), np.int16)
-        for bit, (feature, low, high) in enumerate(zip(self.feature.T, self.low.T, self.high.T)):
-            values = points.take(feature, axis=1)
-            patterns |= ((values > low) & (values <= high)).astype(np.int16) << bit
-        return patterns
-
-    def margins(self, patterns: np.ndarray) -> np.ndarray:
-        """Each point's log-odds: those of the leaf whose conditions it all meets."""
-        return (patterns == 2 ** self.feature.shape[1] - 1) @ self.value
-
 
 def background_sample(rows: DataFrame, key: str, size: int = BACKGROUND_ROWS, seed: int = DEFAULT_SEED) -> np.ndarray:
     """All inputs of a repeatable random sample of encoded rows."""
@@ -80,7 +66,7 @@ def attributions(
 
     place_of = dict(zip(used.tolist(), range(width)))
     places = [{"feature": name, "place": place_of.get(position)} for position, name in enumerate(names)]
-    base_value = float(sum(leaves.margins(leaves.patterns(background)).mean() for leaves in trees))
+    base_value = float(_explain(trees, background, background)[:, -1].mean())
     return (
         spread(rows.select(key, "inputs", "levels"), rows.count(), MIN_ROWS_PER_TASK)
         .select(key, explain("inputs", "levels").alias("figures"))
@@ -112,21 +98,41 @@ def _input_columns(inputs: pa.Array, levels: pa.Array, positions: np.ndarray) ->
 def _explain(trees: Sequence[Leaves], background: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Per point: the attribution of each input, followed by the margin."""
     depth, width = trees[0].feature.shape[1], points.shape[1]
-    credit = _credit(depth).reshape(2**depth, -1)
-    explained = np.zeros((len(points), width + 1))
-    for leaves in trees:
-        offsets = np.arange(len(leaves.value)) * 2**depth
-        seen = np.bincount((leaves.patterns(background) + offsets).ravel(), minlength=len(offsets) * 2**depth)
+    credit = _credit(depth).transpose(0, 2, 1).reshape(2**depth, -1)
+    explained = np.zeros((width + 1, len(points)))
+    for leaves, of_background, of_points in zip(trees, _patterns(trees, background), _patterns(trees, points)):
+        offsets = np.arange(len(leaves.value))[:, None] * 2**depth
+        seen = np.bincount((of_background + offsets).ravel(), minlength=len(offsets) * 2**depth)
         weighted = seen.reshape(len(offsets), -1) * (leaves.value / len(background))[:, None]
-        table = (weighted @ credit).reshape(-1, depth)
-        to_inputs = np.eye(width)[leaves.feature.ravel()]
-        step = max(1, LOOKUPS_PER_SLICE // len(offsets))
-        for start in range(0, len(points), step):
-            patterns = leaves.patterns(points[start : start + step])
-            contributions = table.take(patterns + offsets, axis=0).reshape(len(patterns), -1)
-            explained[start : start + step, :-1] += contributions @ to_inputs
-            explained[start : start + step, -1] += leaves.margins(patterns)
-    return explained
+        tables = (weighted @ credit).reshape(len(offsets), depth, -1)
+        earns = tables.any(axis=-1)
+        for leaf, patterns in enumerate(of_points):
+            explained[-1, np.flatnonzero(patterns == 2**depth - 1)] += leaves.value[leaf]
+            places = patterns.astype(np.intp)
+            for condition in np.flatnonzero(earns[leaf]):
+                explained[leaves.feature[leaf, condition]] += tables[leaf, condition].take(places, mode="wrap")
+    return explained.T
+
+
+def _patterns(trees: Sequence[Leaves], points: np.ndarray) -> Iterator[np.ndarray]:
+    """Per tree: for each leaf and point, the conditions that the point meets, as bits.
+
+    The trees share a few cuts per input, so the points are compared with each cut only once.
+    """
+    ends = np.concatenate([np.stack([leaves.low, leaves.high]) for leaves in trees], axis=1)
+    features = np.concatenate([leaves.feature for leaves in trees])
+    cuts = np.unique(ends)
+    wanted = features * len(cuts) + cuts.searchsorted(ends)
+    tests = np.unique(wanted)
+    columns, bits = np.ascontiguousarray(points.T), np.min_scalar_type(2 ** features.shape[1] - 1)
+    above = np.array([columns[feature] > cuts[cut] for feature, cut in zip(*np.divmod(tests, len(cuts)))], bits)
+    firsts = np.cumsum([len(leaves.value) for leaves in trees])[:-1]
+    for lows, highs in np.split(tests.searchsorted(wanted), firsts, axis=1):
+        patterns = np.zeros((len(lows), len(points)), bits)
+        for low, high in zip(lows.T[::-1], highs.T[::-1]):
+            patterns += patterns
+            patterns += above[low] & ~above[high]
+        yield patterns
 
 
 def _credit(depth: int) -> np.ndarray:

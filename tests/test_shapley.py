@@ -56,3 +56,10 @@ def test_every_test_row_is_explained_and_its_attributions_add_up(spark, awkward_
     (base_value,) = result.base_value.unique()
     margins = result.groupby("patient_id").margin.first()
     np.testing.assert_allclose(attributions.sum(axis=1) + base_value, margins, atol=1e-9)
+
+
+def test_trees_that_share_a_cut_give_each_leaf_its_pattern():
+    low, high = np.array([[-np.inf, -np.inf], [1.5, 0.5]]), np.array([[1.5, np.inf], [np.inf, np.inf]])
+    tree = shapley.Leaves(np.array([1.0, 2.0]), np.array([[0, 0], [0, 1]]), low, high)
+    points = np.array([[1.5, 1], [2, 0], [2, 1]])
+    assert [found.tolist() for found in shapley._patterns([tree, tree], points)] == [[[3, 2, 2], [2, 1, 3]]] * 2
