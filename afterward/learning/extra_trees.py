@@ -2,6 +2,7 @@
 
 All trees grow together, one level at a time, on all rows. A level takes two scans: one finds the range of
 each node's candidate inputs, within which the cuts are drawn, and one counts the classes on either side.
+Both hold a node's rows as bits, and so compare and count 64 rows at a time.
 """
 
 import math
@@ -19,6 +20,9 @@ from afterward.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# On a level with more nodes than this, following each row is less work than a bit per row and node.
+MAX_NODES_AS_BITS = 256
+
 
 def extra_trees_importances(
     training: TrainingSet, trees: int = 100, max_depth: int = FOREST_DEPTH, seed: int = DEFAULT_SEED
@@ -30,7 +34,8 @@ def extra_trees_importances(
     for depth in range(max_depth):
         # Arrays of candidates are indexed by tree, candidate and node.
         candidates = random.random((trees, width, 2**depth)).argsort(axis=1)[:, : math.isqrt(width)].copy()
-        low, minus_high = training.minimum(partial(_ranges, levels, candidates, width), (2, *candidates.shape))
+        known = np.full((2, *candidates.shape), np.inf)
+        low, minus_high = training.minimum(partial(_ranges, levels, candidates, known, width), known.shape)
         varies = low < -minus_high
         cuts = np.full(candidates.shape, np.inf)
         cuts[varies] = random.uniform(low[varies], -minus_high[varies])
@@ -51,32 +56,96 @@ def _impurity(counts: np.ndarray) -> np.ndarray:
     return 2 * counts.prod(axis=-1) / counts.sum(axis=-1).clip(min=1)
 
 
-def _candidate_values(levels: list, candidates: np.ndarray, width: int, batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Per tree and candidate: the node that each row has reached, and the row's value of that node's candidate."""
-    cells = to_matrix(batch["inputs"], width).ravel()
-    row_starts = np.arange(len(batch)) * width
-    for tree, tree_candidates in enumerate(candidates):
-        node = np.zeros(len(batch), np.intp)
-        for feature, cut in levels:
-            node = 2 * node + (cells.take(row_starts + feature[tree].take(node)) > cut[tree].take(node))
-        for candidate, features in enumerate(tree_candidates):
-            yield (tree, candidate), node, cells.take(row_starts + features.take(node))
-
-
-def _ranges(levels: list, candidates: np.ndarray, width: int, batch: pa.RecordBatch) -> np.ndarray:
-    """The smallest value, and the negated largest, of every candidate."""
-    low, high = np.full(candidates.shape, np.inf), np.full(candidates.shape, -np.inf)
-    for place, node, values in _candidate_values(levels, candidates, width, batch):
-        np.minimum.at(low[place], node, values)
-        np.maximum.at(high[place], node, values)
-    return np.stack([low, -high])
+def _candidate_values(levels: list, candidates: np.ndarray, tree: int, points: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per candidate and row: its place among the tree's candidates of all nodes, and the row's value of it."""
+    cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
+    node = np.zeros(len(points), np.intp)
+    for feature, cut in levels:
+        node = 2 * node + (cells.take(row_starts + feature[tree].take(node)) > cut[tree].take(node))
+    places = np.arange(0, candidates[tree].size, candidates.shape[2])[:, None] + node
+    return places.ravel(), cells.take(row_starts + candidates[tree].take(places)).ravel()
+
+
+def _as_bits(flags: np.ndarray) -> np.ndarray:
+    return np.packbits(np.pad(flags, (0, -len(flags) % 64)), bitorder="little").view("<u8")
+
+
+def _rows_above(points: np.ndarray, tests: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sets of rows as bits, and for each array of inputs with its array of cuts, which set lies above each cut."""
+    features, cuts = (np.concatenate([array.ravel() for array in arrays]) for arrays in zip(*tests))
+    word, bit = np.divmod(np.arange(len(points)), 64)
+    bits = np.uint64(1) << bit.astype(np.uint64)
+    sets, places = [], np.empty(len(cuts), np.intp)
+    for feature, column in enumerate(points.T):
+        asked = np.flatnonzero(features == feature)
+        values, ranks = np.unique(column, return_inverse=True)
+        # Cuts with no value between them share a set.
+        first_above = values.searchsorted(cuts[asked], "right")
+        passed = np.cumsum(np.bincount(first_above, minlength=len(values) + 1) > 0)
+        between = np.zeros((passed[-1] + 1, math.ceil(len(points) / 64)), np.uint64)
+        np.add.at(between.ravel(), (passed[-1] - passed[ranks]) * between.shape[1] + word, bits)
+        places[asked] = sum(map(len, sets)) + passed[-1] - passed[first_above]
+        sets.append(between.cumsum(axis=0))
+    parts = np.split(places, np.cumsum([cut.size for _, cut in tests]))
+    return np.concatenate(sets), [part.reshape(cut.shape) for part, (_, cut) in zip(parts, tests)]
+
+
+def _node_rows(root: np.ndarray, above: np.ndarray, splits: list[np.ndarray], tree: int) -> np.ndarray:
+    """The rows of each node on the tree's lowest level, as bits."""
+    nodes = root[None]
+    for places in splits:
+        upper = nodes & above[places[tree]]
+        nodes = np.concatenate([nodes ^ upper, upper], axis=1).reshape(2 * len(nodes), -1)
+    return nodes
+
+
+def _ranges(levels: list, candidates: np.ndarray, known: np.ndarray, width: int, batch: pa.RecordBatch) -> np.ndarray:
+    """The smallest value, and the negated largest, of every candidate in this and the task's earlier batches.
+
+    They are kept in ``known``. Only the rows outside these ranges, which soon are few, are followed down the trees.
+    """
+    points = to_matrix(batch["inputs"], width)
+    low, minus_high = known
+    if as_bits := candidates.shape[2] <= MAX_NODES_AS_BITS:
+        ends = [(candidates, np.nextafter(low, -np.inf)), (candidates, -minus_high)]
+        above, (*splits, from_low, past_high) = _rows_above(points, [*levels, *ends])
+        root = _as_bits(np.ones(len(points), bool))
+    for tree in range(len(candidates)):
+        followed = points
+        if as_bits:
+            outside = _node_rows(root, above, splits, tree) & (~above[from_low[tree]] | above[past_high[tree]])
+            anywhere = np.bitwise_or.reduce(outside, axis=(0, 1)).astype("<u8").view(np.uint8)
+            followed = points[np.unpackbits(anywhere, count=len(points), bitorder="little").view(bool)]
+        if len(followed):
+            places, values = _candidate_values(levels, candidates, tree, followed)
+            np.minimum.at(low[tree].ravel(), places, values)
+            np.minimum.at(minus_high[tree].ravel(), places, -values)
+    return known
 
 
 def _sides(levels: list, candidates: np.ndarray, cuts: np.ndarray, width: int, batch: pa.RecordBatch) -> np.ndarray:
     """The rows of each class on each side of every candidate's cut."""
-    label = batch["label"].to_numpy()
+    points, label = to_matrix(batch["inputs"], width), batch["label"].to_numpy()
     counts = np.zeros((*candidates.shape, 2, 2))
-    for place, node, values in _candidate_values(levels, candidates, width, batch):
-        cell = 4 * node + 2 * (values > cuts[place].take(node)) + label
-        counts[place] = np.bincount(cell, minlength=counts[place].size).reshape(-1, 2, 2)
+    if candidates.shape[2] > MAX_NODES_AS_BITS:
+        for tree, own in enumerate(counts):
+            places, values = _candidate_values(levels, candidates, tree, points)
+            cell = 4 * places + 2 * (values > cuts[tree].take(places)) + np.tile(label, len(own))
+            own.flat = np.bincount(cell, minlength=own.size)
+        return counts
+
+    # Each class gets words of its own. The rows that fill up its last word are in no node.
+    classes = [np.flatnonzero(label == value) for value in (0, 1)]
+    negatives, positives = (np.pad(rows, (0, 64 - len(rows) % 64), constant_values=-1) for rows in classes)
+    order = np.append(negatives, positives)
+    above, (*splits, past_cut) = _rows_above(points[order], [*levels, (candidates, cuts)])
+    root = _as_bits(order >= 0)
+
+    def by_class(sets: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.bitwise_count(sets), [0, len(negatives) // 64], axis=-1, dtype=np.int32)
+
+    for tree, own in enumerate(counts):
+        nodes = _node_rows(root, above, splits, tree)
+        own[:, :, 1] = by_class(nodes & above[past_cut[tree]])
+        own[:, :, 0] = by_class(nodes) - own[:, :, 1]
     return counts
