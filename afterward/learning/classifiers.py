@@ -54,7 +54,10 @@ def fit_random_forest(
         seed=seed,
         **OUTPUT_COLUMNS,
     )
-    return estimator.fit(training.vectors)
+    forest = estimator.fit(training.vectors)
+    # The training summary holds the session, which cannot be sent to tasks once it has observed metrics.
+    forest._java_obj.setSummary(getattr(training.rows.sparkSession._jvm, "scala.Option").empty())
+    return forest
 
 
 def smallest_leaf(min_leaf_rows: int = 1, min_split_rows: int = 2) -> int:

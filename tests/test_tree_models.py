@@ -9,6 +9,8 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from afterward.learning import classifiers, tuning
 from afterward.learning.extra_trees import extra_trees_importances
@@ -48,6 +50,14 @@ def test_a_forest_finds_a_perfect_predictor_of_ten_rows_in_two_hundred_thousand(
     assert rare > 0.99
 
 
+def test_a_forest_scores_rows_in_a_session_that_has_observed_metrics(spark):
+    rows, design = spark.range(200).selectExpr("id", "int(id >= 150) AS label"), Design([], ["id"])
+    rows.observe(Observation(), F.count("id")).collect()
+    forest = classifiers.fit_random_forest(TrainingSet.of(rows, design, "label"), trees=2, max_depth=2)
+    scored = to_pandas(predict(design.then(forest), rows, ["label"]))
+    assert pairwise_auc(scored.label, scored.probability) > 0.95
+
+
 def test_leaf_sizes_and_the_seed_still_matter_on_many_rows(spark):
     rows = spark.range(60_000).selectExpr(*(f"hash(id, {n}) AS x{n}" for n in range(3)), "int(id % 5 = 0) AS label")
     training_set = TrainingSet.of(rows, Design([], rows.columns[:3]), "label")
